@@ -1,0 +1,163 @@
+"""Fitted trees kept as a table of nodes, and scoring rows with any cut of them.
+
+A search over tree counts, depths and split sizes need not fit each combination: the smaller model
+is the first trees of the larger one, with each walk stopped early. MLlib's own models cannot be
+cut that way, so their nodes are read from the table that MLlib saves.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tabrisk.functions.distances import row_chunks
+from tabrisk.functions.matrices import from_matrix, to_matrix
+from tabrisk.functions.scores import class_above, sigmoid
+from tabrisk.operators.stages import Stage, param
+from tabrisk.runtime import storage
+
+# Deep trees grow with the data. They are broadcast in batches of at most this many nodes (about
+# 80 MB), and an ensemble of several batches takes one pass over the rows for each.
+MAX_BROADCAST_NODES = 2_000_000
+
+
+class Cut(NamedTuple):
+    """The first ``trees`` trees, to ``depth`` levels, without splits of under ``min_split`` rows."""
+
+    trees: int
+    depth: int
+    min_split: int = 2
+
+
+def node_table(spark: SparkSession, model: Model, value: Column, first_tree: int = 0) -> DataFrame:
+    """The nodes of an MLlib ensemble. ``value`` is what a walk that ends at a node scores."""
+    path = storage.scratch_folder(spark, "trees")
+    model.write().session(spark).save(path)
+    return (
+        spark.read.parquet(storage.child(path, "data"))
+        .select("treeID", "nodeData.*")
+        .select(
+            (F.col("treeID") + first_tree).alias("tree"),
+            F.col("id").alias("node"),
+            F.col("split.featureIndex").alias("feature"),
+            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+            F.col("leftChild").alias("left"),
+            F.col("rightChild").alias("right"),
+            F.col("rawCount").alias("rows"),
+            value.alias("value"),
+        )
+    )
+
+
+def with_tree_sums(rows: DataFrame, nodes: DataFrame, cuts: Sequence[Cut]) -> DataFrame:
+    """Add ``tree_sums``: for each cut, the sum of the values at which the row's walks end."""
+    plain_cuts = [tuple(cut) for cut in cuts]
+    for number, (first, last) in enumerate(_tree_batches(nodes)):
+        table = nodes.where(F.col("tree").between(first, last)).toArrow()
+        table = table.sort_by([("tree", "ascending"), ("node", "ascending")])
+        batch = rows.sparkSession.sparkContext.broadcast(
+            {name: table[name].to_numpy() for name in table.column_names}
+        )
+        sums = _batch_sums(batch, plain_cuts)
+        if number:
+            rows = storage.checkpoint(rows)
+            sums = F.zip_with("tree_sums", sums, lambda before, added: before + added)
+        rows = rows.withColumn("tree_sums", sums)
+    return rows
+
+
+def _tree_batches(nodes: DataFrame) -> list[list[int]]:
+    """The first and last tree of each batch."""
+    batches, room = [], 0
+    for tree, size in sorted(nodes.groupBy("tree").count().collect()):
+        if size > MAX_BROADCAST_NODES:
+            raise ValueError(
+                f"a tree of {size} nodes is too large to apply; lower max_depth or raise min_leaf"
+            )
+        if size > room:
+            batches.append([tree, tree])
+            room = MAX_BROADCAST_NODES
+        batches[-1][1] = tree
+        room -= size
+    return batches
+
+
+def _batch_sums(batch, cuts: Sequence[tuple[int, int, int]]) -> Column:
+    @F.arrow_udf("array<double>")
+    def sums(features: pa.Array) -> pa.Array:
+        points, nodes = to_matrix(features), batch.value
+        roots = np.flatnonzero(nodes["node"] == 0)
+        parts = [_walk(points[part], nodes, roots, cuts) for part in row_chunks(len(points), 16 * len(roots))]
+        return from_matrix(np.concatenate(parts))
+
+    return sums("features")
+
+
+def _walk(points: np.ndarray, nodes: dict, roots: np.ndarray, cuts: Sequence[tuple]) -> np.ndarray:
+    """Walk all rows down all trees a level at a time, once for each split size among the cuts."""
+    sums = np.empty((len(points), len(cuts)))
+    walked_for = None
+    for index in sorted(range(len(cuts)), key=lambda index: cuts[index][::-1]):
+        trees, depth, min_split = cuts[index]
+        if min_split != walked_for:
+            at = np.tile(roots, len(points))
+            moving, level, walked_for = np.arange(len(at)), 0, min_split
+        while level < depth and len(moving):
+            here = at[moving]
+            splits = (nodes["left"][here] >= 0) & (nodes["rows"][here] >= min_split)
+            moving, here = moving[splits], here[splits]
+            goes_left = points[moving // len(roots), nodes["feature"][here]] <= nodes["threshold"][here]
+            child = np.where(goes_left, nodes["left"][here], nodes["right"][here])
+            at[moving] = here + (child - nodes["node"][here])
+            level += 1
+        included = np.searchsorted(nodes["tree"][roots], trees)
+        sums[:, index] = nodes["value"][at].reshape(len(points), -1)[:, :included].sum(axis=1)
+    return sums
+
+
+class TreeEnsembleModel(Stage, Model):
+    """A forest, whose trees' shares are averaged, or boosted trees, whose log-odds are added."""
+
+    cut = param("cut", "trees, depth and smallest split of the part of the nodes that is used")
+    averaged = param("averaged", "whether node values are class shares rather than log-odds")
+
+    def __init__(self, nodes: DataFrame | None = None, **values):
+        super().__init__(**values)
+        self.nodes = nodes
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        cut, total = Cut(*self["cut"]), F.col("tree_sums")[0]
+        if self["averaged"]:
+            probability = total / cut.trees
+            margin = probability - 0.5
+        else:
+            margin, probability = total, sigmoid(total)
+        scores = {"margin": margin, "probability": probability, "prediction": class_above(margin, 0)}
+        return with_tree_sums(dataset, self.nodes, [cut]).withColumns(scores).drop("tree_sums")
+
+    def write(self) -> DefaultParamsWriter:
+        return _EnsembleWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _EnsembleReader(cls)
+
+
+class _EnsembleWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.nodes.write.parquet(storage.child(path, "nodes"))
+
+
+class _EnsembleReader(DefaultParamsReader):
+    def load(self, path: str) -> TreeEnsembleModel:
+        model = super().load(path)
+        model.nodes = self.sparkSession.read.parquet(storage.child(path, "nodes"))
+        return model
