@@ -29,6 +29,15 @@ def as_doubles(names: Sequence[str]) -> Column:
     return F.expr(f"cast(array({', '.join(map(quoted, names))}) as array<double>)")
 
 
+def computed_once(value: Column) -> Column:
+    """The value, behind a one-row generator.
+
+    Spark pushes a filter below a projection by copying the projected expression into it. For a
+    model's margin that is the whole chain of encoding and scaling, once for every term.
+    """
+    return F.explode(F.array(value))
+
+
 def label_at(labels: Sequence[str], position: Column | str) -> Column:
     """The element of ``labels`` at a position counted from 0."""
     return F.get(F.lit(list(labels)).cast("array<string>"), position)

@@ -16,7 +16,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import double_literal
+from tabrisk.functions.columns import computed_once, double_literal
 from tabrisk.functions.draws import SEED
 from tabrisk.functions.scores import class_above, sigmoid
 from tabrisk.models.calibration import Sigmoid, fit_sigmoid
@@ -57,7 +57,7 @@ class MarginModel(Stage, Model):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         slope, intercept = self["calibration"]
         margin = F.col("margin")
-        return dataset.withColumn("margin", self.margin()).withColumns(
+        return dataset.withColumn("margin", computed_once(self.margin())).withColumns(
             {"probability": sigmoid(slope * margin + intercept), "prediction": class_above(margin, 0)}
         )
 
