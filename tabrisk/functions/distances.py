@@ -41,30 +41,30 @@ def close_pairs(
     left, right = queries - origin, corpus - origin
     left_norms, right_norms = squared_norms(left), squared_norms(right)
     precision = np.finfo("f4" if max(left_norms.max(), right_norms.max()) < 1e30 else "f8")
+    largest, rounding = float(precision.max), 2 * (corpus.shape[1] + 3)
+
+    # The corpus is dealt into stripes and padded to fill them. A query's count-th smallest stripe
+    # minimum bounds its count-th distance, and only stripes within that bound are looked into.
+    stripes = max(_STRIPES, count)
+    padded = np.zeros((corpus.shape[1] + 1, -(-len(corpus) // stripes) * stripes), precision.dtype)
+    padded[-1] = largest
+    padded[:, : len(corpus)] = np.vstack([-2 * right.T, right_norms])
     left = np.column_stack([left, np.ones(len(left))]).astype(precision.dtype)
-    right = np.vstack([-2 * right.T, right_norms]).astype(precision.dtype)
 
-    for chunk in row_chunks(len(queries), len(corpus)):
+    for chunk in row_chunks(len(queries), padded.shape[1]):
         norms = left_norms[chunk]
         # Squared distances, short of the query's own squared norm.
-        rough = left[chunk] @ right
-        limit = np.minimum(_at_least_below(rough, count) + norms, radius[chunk] ** 2)
+        rough = (left[chunk] @ padded).reshape(len(norms), -1, stripes)
+        minima = rough.min(axis=1)
+        bound = np.partition(minima, count - 1, axis=1)[:, count - 1] + norms
+        limit = np.minimum(bound, radius[chunk] ** 2)
         size = (2 * np.sqrt(norms) + np.sqrt(np.maximum(limit, 0))) ** 2
-        limit += 2 * (len(right) + 2) * (size * float(precision.eps) + float(precision.tiny))
-        limit = np.minimum(limit - norms, float(precision.max)).astype(precision.dtype)
-        rows, columns = np.divmod(np.flatnonzero(rough <= limit[:, None]), len(corpus))
-        rows += chunk.start
+        limit += rounding * (size * float(precision.eps) + float(precision.tiny))
+        limit = np.minimum(limit - norms, largest / 2)[:, None]
+        rows, stripe = np.nonzero(minima <= limit)
+        hits, depth = np.nonzero(rough[rows, :, stripe] <= limit[rows])
+        rows, columns = rows[hits] + chunk.start, depth * stripes + stripe[hits]
         distances = np.empty(len(rows))
         for part in row_chunks(len(rows), queries.shape[1]):
             distances[part] = np.sqrt(squared_norms(queries[rows[part]] - corpus[columns[part]]))
         yield rows, columns, distances
-
-
-def _at_least_below(matrix: np.ndarray, count: int) -> np.ndarray:
-    """Per row, a tight bound with ``count`` entries at or below it, without sorting the row."""
-    rows, columns = matrix.shape
-    if columns < count:
-        return np.full(rows, np.inf)
-    stripes = min(max(_STRIPES, count), columns)
-    minima = matrix[:, : columns - columns % stripes].reshape(rows, -1, stripes).min(axis=1)
-    return np.partition(minima, count - 1, axis=1)[:, count - 1].astype(float)

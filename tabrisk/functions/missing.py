@@ -60,6 +60,11 @@ def missing_cells(fields: Iterable[StructField]) -> Column:
     return F.expr(" + ".join(f"int({_missing_sql(field)})" for field in fields) or "0")
 
 
+def all_present(fields: Iterable[StructField]) -> Column:
+    """Whether none of a row's cells is missing, as terms that Spark can push down one by one."""
+    return F.expr(" and ".join(f"not {_missing_sql(field)}" for field in fields) or "true")
+
+
 def is_finite(number: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for infinities; null for null."""
     return F.abs(number) < math.inf
@@ -76,4 +81,5 @@ def finite_sql(name: str) -> str:
 
 def all_finite(names: Sequence[str]) -> Column:
     """Whether all the given cells are finite numbers. Never null."""
-    return F.expr(f"coalesce({' and '.join(map(finite_sql, names)) or 'true'}, false)")
+    terms = (f"{quoted(name)} is not null and {finite_sql(name)}" for name in names)
+    return F.expr(" and ".join(terms) or "true")

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_HOUR = 3_600_000_000
+SECONDS_PER_HOUR = 3600
 
 _EXACT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DATE_IN_NAME = re.compile(r"(\d{4})\D?(\d\d)\D?(\d\d)")
@@ -31,18 +31,19 @@ def decimal_hour(time: Column) -> Column:
     return F.hour(time) + F.minute(time) / 60
 
 
-def epoch_seconds(time: Column) -> Column:
-    """Seconds since 1970 on the time's own clock."""
-    return micros_between(F.expr("timestamp_ntz'1970-01-01 00:00:00'"), time) / 1e6
+def seconds_between(start: Column, end: Column) -> Column:
+    """Subtraction ignores the session's zone, where ``timestampdiff`` follows its clock changes."""
+    return (end - start).cast("decimal(18, 6)").cast("double")
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+def epoch_seconds(time: Column) -> Column:
+    """Seconds since 1970 on the time's own clock."""
+    return seconds_between(F.expr("timestamp_ntz'1970-01-01 00:00:00'"), time)
 
 
 def hours_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in hours. Seconds count, and negative results are kept."""
-    return micros_between(start, end) / MICROS_PER_HOUR
+    return seconds_between(start, end) / SECONDS_PER_HOUR
 
 
 def date_in_name(name: str) -> datetime.date:

@@ -21,7 +21,6 @@ from tabrisk.models.learner import Learner, TrainingSet
 from tabrisk.models.linear import LinearSvm, MarginModel
 from tabrisk.operators.examples import ClassWeight
 from tabrisk.operators.stages import param
-from tabrisk.runtime.storage import checkpoint
 
 KERNELS = ("rbf", "poly", "sigmoid", "linear")
 
@@ -95,7 +94,7 @@ class KernelSvm(Learner):
         projection = directions[:, strong] / np.sqrt(strengths[strong])
 
         described = training.rows.withColumn("features", _kernel_products(landmarks, projection, shape))
-        linear = svm.fit(replace(training, rows=checkpoint(described), width=int(strong.sum())))
+        linear = svm.fit(TrainingSet.store(described, training.counts, int(strong.sum())))
         return KernelModel(
             shape=shape,
             landmarks=landmarks.tolist(),

@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from typing import Self
 
 from pyspark.ml import Estimator, Model, Transformer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.functions.draws import SEED
@@ -34,7 +34,7 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class TrainingSet:
     """Examples in shared storage, laid out so that a seeded fit gives the same model every time."""
 
-    rows: DataFrame
+    vectors: DataFrame
     counts: ClassCounts
     width: int
 
@@ -49,19 +49,40 @@ class TrainingSet:
         """Resample the examples and store the result. Pass their ``counts`` if they are known."""
         counts = counts or count_classes(examples)
         if not min(counts):
-            raise ValueError(f"training needs both classes, but class {counts.minority} has no rows")
+            raise ValueError(f"training needs both classes, but class {counts.minority} is empty")
         names = examples.schema["features"].metadata.get("names")
         width = len(names or examples.first().features)
-        rows, counts = rebalance(examples, counts, sampler, seed)
+        return cls.store(*rebalance(examples, counts, sampler, seed), width)
+
+    @classmethod
+    def store(cls, examples: DataFrame, counts: ClassCounts, width: int) -> TrainingSet:
         # A fit makes hundreds of passes, so a small set is not spread thinner than pays off.
-        tasks = max(math.sqrt(counts.total / _ROWS_FOR_ONE_TASK), counts.total * width / _VALUES_PER_TASK)
-        ordered = rows.repartition(math.ceil(tasks), "row_id").sortWithinPartitions("row_id")
-        return cls(checkpoint(ordered), counts, width)
+        worthwhile = math.sqrt(counts.total / _ROWS_FOR_ONE_TASK)
+        needed = counts.total * width / _VALUES_PER_TASK
+        vectors = (
+            examples.repartition(math.ceil(max(worthwhile, needed)), "row_id")
+            .sortWithinPartitions("row_id")
+            .withColumn("features", array_to_vector("features"))
+        )
+        return cls(checkpoint(vectors), counts, width)
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.vectors.sparkSession
+
+    @property
+    def rows(self) -> DataFrame:
+        """The examples, with their features as arrays again."""
+        return self.vectors.withColumn("features", vector_to_array("features"))
+
+    def where(self, condition: Column) -> TrainingSet:
+        part = self.vectors.where(condition)
+        return replace(self, vectors=part, counts=count_classes(part))
 
     def fit(self, estimator: Estimator, weights: tuple[float, float]) -> Model:
         """Fit an MLlib estimator on the columns ``features``, ``label`` and ``weight``."""
-        frame = self.rows.select(
-            array_to_vector("features").alias("features"),
+        frame = self.vectors.select(
+            F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": self.width}}),
             F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
             row_weight(weights).alias("weight"),
         )
@@ -71,7 +92,7 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class Learner(ABC):
-    """A kind of classifier with its settings. Instances are values: vary them with ``replace``."""
+    """A kind of classifier with its settings. Instances are immutable values."""
 
     @abstractmethod
     def fit(self, training: TrainingSet) -> Transformer:
@@ -97,6 +118,12 @@ class Learner(ABC):
         scored = learners[0].fit_margin(training).transform(rows)
         return scored.withColumn("margins", F.array_repeat("margin", len(learners)))
 
+    def with_settings(self, settings: Mapping) -> Self:
+        known = [field.name for field in fields(self)]
+        if unknown := sorted(set(settings) - set(known)):
+            raise ValueError(f"{type(self).__name__} has no setting {unknown}; it has {known}")
+        return replace(self, **settings)
+
     def settings(self) -> dict:
         """The kind of learner and its settings, as plain values."""
         values = {field.name: getattr(self, field.name) for field in fields(self)}

@@ -8,7 +8,7 @@ same problem for ``regParam = 1 / (c * total weight)``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.ml import Model
@@ -21,13 +21,16 @@ from tabrisk.functions.draws import SEED
 from tabrisk.functions.scores import class_above, sigmoid
 from tabrisk.models.calibration import Sigmoid, fit_sigmoid
 from tabrisk.models.learner import Learner, TrainingSet
-from tabrisk.operators.examples import ClassWeight, count_classes, row_weight
-from tabrisk.operators.splits import with_folds
+from tabrisk.operators.examples import ClassWeight, row_weight
+from tabrisk.operators.splits import fold_of
 from tabrisk.operators.stages import Stage, param
 from tabrisk.runtime.concurrency import run_together
 
 CALIBRATION_FOLDS = 5
 
+# The default tolerances settle a model's predictions. Reading its coefficients takes a finer one.
+FINE_TOLERANCE = 1e-8
+
 _L1_SHARE = {"l1": 1.0, "l2": 0.0}
 
 
@@ -93,7 +96,7 @@ class Logistic(Learner):
     penalty: str = "l2"
     class_weight: ClassWeight = "balanced"
     max_iter: int = 2000
-    tolerance: float = 1e-8
+    tolerance: float = 1e-6
 
     def fit(self, training: TrainingSet) -> LinearModel:
         if self.penalty not in _L1_SHARE:
@@ -112,7 +115,7 @@ class LinearSvm(Learner):
     class_weight: ClassWeight = "balanced"
     calibrated: bool = True
     max_iter: int = 1000
-    tolerance: float = 1e-6
+    tolerance: float = 1e-4
     seed: int = SEED
 
     def fit_margin(self, training: TrainingSet) -> LinearModel:
@@ -121,17 +124,16 @@ class LinearSvm(Learner):
     def fit(self, training: TrainingSet) -> LinearModel:
         if not self.calibrated:
             return self.fit_margin(training)
-        folded = with_folds(training.rows, "row_id", "label", CALIBRATION_FOLDS, self.seed)
+        fold = fold_of(training.vectors, "row_id", "label", CALIBRATION_FOLDS, self.seed)
 
-        def out_of_fold(fold: int) -> DataFrame:
-            others = folded.where(F.col("fold") != fold)
-            model = self.fit_margin(replace(training, rows=others, counts=count_classes(others)))
-            return model.transform(folded.where(F.col("fold") == fold)).select("label", "margin")
+        def out_of_fold(number: int) -> DataFrame:
+            model = self.fit_margin(training.where(fold != number))
+            return model.transform(training.rows.where(fold == number)).select("label", "margin")
 
         model, *margins = run_together(
-            training.rows.sparkSession,
+            training.spark,
             [partial(self.fit_margin, training)]
-            + [partial(out_of_fold, fold) for fold in range(1, CALIBRATION_FOLDS + 1)],
+            + [partial(out_of_fold, number) for number in range(1, CALIBRATION_FOLDS + 1)],
         )
         calibration = fit_sigmoid(reduce(DataFrame.union, margins), training.counts)
         return model.copy({model.calibration: list(calibration)})

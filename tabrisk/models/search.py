@@ -6,7 +6,7 @@ import itertools
 import json
 import random
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -49,7 +49,7 @@ def search(folds: Sequence[Fold], learner: Learner, candidates: Sequence[dict])
     """Cross-validate ``learner`` with each candidate's settings. The first of the best wins."""
     if not candidates:
         raise ValueError("a search needs at least one candidate")
-    learners = [replace(learner, **settings) for settings in candidates]
+    learners = [learner.with_settings(settings) for settings in candidates]
     summaries = []
     for side in ("test", "train"):
         on_side = F.col("side") == side

@@ -71,7 +71,7 @@ class RandomForest(Learner):
     def _grow(self, training: TrainingSet, trees: int, depth: int) -> DataFrame:
         if self.max_features not in _FEATURES_PER_SPLIT:
             raise ValueError(f"unknown max_features {self.max_features!r}")
-        spark = training.rows.sparkSession
+        spark = training.spark
         features = max(1, int(_FEATURES_PER_SPLIT[self.max_features](training.width)))
         likely_nodes = min(2 ** (depth + 1), training.counts.total / 4)
         per_grove = max(1, int(_NODES_PER_GROVE / likely_nodes))
@@ -142,4 +142,4 @@ class BoostedTrees(Learner):
         model = training.fit(booster, self.weights(training.counts))
         # MLlib's trees add up to half the log-odds.
         log_odds = 2 * F.col("prediction") * F.lit(np.array(model.treeWeights))[F.col("treeID")]
-        return node_table(training.rows.sparkSession, model, log_odds)
+        return node_table(training.spark, model, log_odds)

@@ -8,6 +8,7 @@ and loads can be merged, and the features follow from them alone.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,22 @@ from pyspark.sql import functions as F
 from tabrisk.functions import times
 from tabrisk.functions.columns import named, quoted, require_columns
 from tabrisk.functions.missing import is_missing
+from tabrisk.runtime.storage import checkpoint
 from tabrisk.schema import BADGE_FEATURES, EMPLOYEE_ID
-from tabrisk.sources.tables import spread
+from tabrisk.sources.tables import broadcast_if_small, is_columnar, never_broadcast
 
 DAY_KEY = (EMPLOYEE_ID, "work_date")
 
 # Days with an arrival, the sum and the sum of squares of their arrival minute, days with both
-# times, and the microseconds worked on those. Sums are whole numbers held in doubles.
-TOTALS = ("arrival_days", "minutes", "squared_minutes", "worked_days", "worked_micros")
+# times, and the seconds worked on those. All are doubles, which cannot overflow.
+TOTALS = ("arrival_days", "minutes", "squared_minutes", "worked_days", "worked_seconds")
+
+# Spark compiles a scan only up to 100 columns, so a columnar sheet is read a quarter of a working
+# year at a time.
+_QUARTER = 66
+
+# An id whose rows would make more pairs than this is summed without pairing them.
+_MAX_PAIRS = 64
 
 
 def sheet_dates(arrivals: DataFrame, departures: DataFrame | None = None) -> list[str]:
@@ -39,30 +48,61 @@ def _id(sheet: DataFrame) -> Column:
     return named(sheet.columns[0]).alias(EMPLOYEE_ID)
 
 
-def _cells(dates: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(f'string({quoted(name)})' for name in dates)})")
-
-
 def _work_date(dates: Sequence[str]) -> Column:
     calendar = ", ".join(f"date'{times.date_in_name(name)}'" for name in dates)
     return F.expr(f"array({calendar})[day] as work_date")
 
 
-def _long_form(sheet: DataFrame, dates: Sequence[str]) -> DataFrame:
-    rows = spread(sheet.select(_id(sheet), _cells(dates).alias("cells")))
-    return rows.select(EMPLOYEE_ID, F.posexplode("cells").alias("day", "cell"))
+def _quarters(sheet: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """Each row of a sheet as a few rows, each with the ``cells`` from its ``first_day`` on."""
+
+    def cells(names: Sequence[str]) -> Column:
+        listed = ", ".join(f"string({quoted(name)})" for name in names)
+        return F.expr(f"array({listed}) as cells")
+
+    starts = list(range(0, len(dates), _QUARTER))
+    if is_columnar(sheet):
+        parts = (
+            sheet.select(_id(sheet), F.lit(day).alias("first_day"), cells(dates[day:][:_QUARTER]))
+            for day in starts
+        )
+        return reduce(DataFrame.union, parts)
+    return (
+        sheet.select(_id(sheet), cells(dates))
+        .select(EMPLOYEE_ID, F.explode(F.lit(starts)).alias("first_day"), "cells")
+        .withColumn("cells", F.slice("cells", F.col("first_day") + 1, _QUARTER))
+    )
+
+
+def _by_day(quarters: DataFrame, cells: Column | str = "cells") -> DataFrame:
+    """One row per ``cell``, with the position of its ``day`` among the dates."""
+    return quarters.select(
+        EMPLOYEE_ID, "first_day", F.posexplode(cells).alias("offset", "cell")
+    ).select(EMPLOYEE_ID, (F.col("first_day") + F.col("offset")).alias("day"), "cell")
+
+
+def _pair(came: DataFrame, left: DataFrame, pattern: str | None) -> DataFrame:
+    joined = came.withColumnRenamed("cells", "came").join(
+        never_broadcast(left.withColumnRenamed("cells", "left")), [EMPLOYEE_ID, "first_day"]
+    )
+    return _by_day(joined, F.arrays_zip("came", "left")).select(
+        EMPLOYEE_ID,
+        "day",
+        times.parse_time(F.col("cell.came"), pattern).alias("arrival"),
+        times.parse_time(F.col("cell.left"), pattern).alias("departure"),
+    )
 
 
 def unpivot_sheet(sheet: DataFrame) -> DataFrame:
     """One row per row and date of a sheet, with the ``cell`` exactly as stored."""
     dates = sheet_dates(sheet)
-    return _long_form(sheet, dates).select(EMPLOYEE_ID, _work_date(dates), "cell")
+    return _by_day(_quarters(sheet, dates)).select(EMPLOYEE_ID, _work_date(dates), "cell")
 
 
 def audit_cells(sheet: DataFrame, pattern: str | None = None) -> DataFrame:
     """Per date, how many of a sheet's cells are ``times``, ``missing`` and ``unreadable``."""
     dates = sheet_dates(sheet)
-    cells = _long_form(sheet, dates)
+    cells = _by_day(_quarters(sheet, dates))
     counts = cells.groupBy("day").agg(
         F.count("*").alias("cells"),
         F.count(times.parse_time(F.col("cell"), pattern)).alias("times"),
@@ -75,22 +115,11 @@ def audit_cells(sheet: DataFrame, pattern: str | None = None) -> DataFrame:
 def pair_sheets(arrivals: DataFrame, departures: DataFrame, pattern: str | None = None) -> DataFrame:
     """One day, with ``arrival`` and ``departure``, per date and pair of rows with the same id.
 
-    The sheets are joined while still wide, which shuffles one row per employee and not per day.
+    The sheets are joined while still wide, which shuffles a few rows per employee, not hundreds.
     """
     dates = sheet_dates(arrivals, departures)
-    came = arrivals.select(_id(arrivals), _cells(dates).alias("came"))
-    left = departures.select(_id(departures), _cells(dates).alias("left"))
-    return (
-        spread(came)
-        .join(left, EMPLOYEE_ID)
-        .select(EMPLOYEE_ID, F.posexplode(F.arrays_zip("came", "left")).alias("day", "pair"))
-        .select(
-            EMPLOYEE_ID,
-            _work_date(dates),
-            times.parse_time(F.col("pair.came"), pattern).alias("arrival"),
-            times.parse_time(F.col("pair.left"), pattern).alias("departure"),
-        )
-    )
+    days = _pair(_quarters(arrivals, dates), _quarters(departures, dates), pattern)
+    return days.select(EMPLOYEE_ID, _work_date(dates), "arrival", "departure")
 
 
 def with_hours(days: DataFrame) -> DataFrame:
@@ -107,25 +136,32 @@ def with_hours(days: DataFrame) -> DataFrame:
 def sheet_totals(
     arrivals: DataFrame, departures: DataFrame, pattern: str | None = None
 ) -> DataFrame:
-    """The totals of the days of :func:`pair_sheets`, without forming the pairs.
-
-    An id with a arrival rows and d departure rows has a * d pairs per date. Their sums follow from
-    each sheet's own sums, which Spark pre-aggregates, so a much repeated id costs a + d.
-    """
+    """The totals of the days of :func:`pair_sheets`, at a cost that is linear for any id."""
     dates = sheet_dates(arrivals, departures)
+    sheets = [_quarters(sheet, dates) for sheet in (arrivals, departures)]
+    came, left = (sheet.groupBy(_id(sheet)).count() for sheet in (arrivals, departures))
+    hot = checkpoint(
+        came.toDF(EMPLOYEE_ID, "came")
+        .join(left.toDF(EMPLOYEE_ID, "left"), EMPLOYEE_ID)
+        .where(F.col("came") > _MAX_PAIRS / F.col("left"))
+        .select(EMPLOYEE_ID)
+    )
+    hot_ids = hot.count()
+    if not hot_ids:
+        return day_totals(_pair(*sheets, pattern))
+    hot = broadcast_if_small(hot, hot_ids)
+    ordinary = (sheet.join(hot, EMPLOYEE_ID, "left_anti") for sheet in sheets)
+    repeated = (sheet.join(hot, EMPLOYEE_ID, "left_semi") for sheet in sheets)
+    return day_totals(_pair(*ordinary, pattern)).union(_totals_unpaired(*repeated, pattern))
 
-    def stamps(sheet: DataFrame, is_arrival: bool) -> DataFrame:
-        time = times.parse_time(F.col("cell"), pattern)
-        return (
-            _long_form(sheet, dates)
-            .where(F.col(EMPLOYEE_ID).isNotNull())
-            .select(
-                EMPLOYEE_ID,
-                "day",
-                F.lit(is_arrival).alias("is_arrival"),
-                times.epoch_seconds(time).alias("second"),
-            )
-        )
+
+def _totals_unpaired(arrivals: DataFrame, departures: DataFrame, pattern: str | None) -> DataFrame:
+    """An id with a arrival rows and d departure rows has a * d pairs per date. Their totals follow
+    from each sheet's own sums, which Spark takes before it shuffles."""
+
+    def stamps(quarters: DataFrame, is_arrival: bool) -> DataFrame:
+        second = times.epoch_seconds(times.parse_time(F.col("cell"), pattern))
+        return _by_day(quarters).withColumns({"is_arrival": F.lit(is_arrival), "second": second})
 
     is_arrival = F.col("is_arrival")
     came, left = F.when(is_arrival, F.col("second")), F.when(~is_arrival, F.col("second"))
@@ -137,15 +173,14 @@ def sheet_totals(
         .union(stamps(departures, False))
         .groupBy(EMPLOYEE_ID, "day")
         .agg(
-            (F.bool_or(is_arrival) & (departure_rows > 0)).alias("in_both"),
             (F.count(came).cast("double") * departure_rows).alias("arrival_days"),
             (F.sum(minute) * departure_rows).alias("minutes"),
             (F.sum(minute * minute) * departure_rows).alias("squared_minutes"),
             pairs.alias("worked_days"),
-            (pairs * (F.avg(left) - F.avg(came)) * 1e6).alias("worked_micros"),
+            (pairs * (F.avg(left) - F.avg(came))).alias("worked_seconds"),
         )
     )
-    return add_totals(days.where("in_both"))
+    return add_totals(days)
 
 
 def swipe_days(swipes: DataFrame) -> DataFrame:
@@ -175,7 +210,7 @@ def day_totals(days: DataFrame, weight: Column | int = 1) -> DataFrame:
     """The totals of a table of days. A ``weight`` of -1 takes a day back."""
     arrival = F.col("arrival")
     minute = (F.hour(arrival) * 60 + F.minute(arrival)).cast("double")
-    worked = times.micros_between(arrival, F.col("departure")).cast("double")
+    worked = times.seconds_between(arrival, F.col("departure"))
     amounts = (minute.isNotNull(), minute, minute * minute, worked.isNotNull(), worked)
     return add_totals(
         days.select(
@@ -203,7 +238,7 @@ def with_features(totals: DataFrame) -> DataFrame:
         {
             "avg_arrival_time": F.try_divide(minutes, days) / 60,
             "std_arrival_time": F.sqrt(F.try_divide(scatter, days * (days - 1))) / 60,
-            "avg_work_hours": F.try_divide("worked_micros", "worked_days") / times.MICROS_PER_HOUR,
+            "avg_work_hours": F.try_divide("worked_seconds", "worked_days") / times.SECONDS_PER_HOUR,
         }
     )
 

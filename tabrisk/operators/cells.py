@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import as_doubles
-from tabrisk.sources.tables import small_table
+from tabrisk.sources.tables import small_table, spread
 
 
 def numeric_cells(df: DataFrame, columns: Sequence[str], *keep: Column | str) -> DataFrame:
     """One row per cell: the column's ``position`` in ``columns`` and the ``value``, -0 as 0."""
-    cells = df.select(*keep, F.posexplode(as_doubles(columns)).alias("position", "value"))
+    cells = spread(df).select(*keep, F.posexplode(as_doubles(columns)).alias("position", "value"))
     return cells.withColumn("value", F.col("value") + 0.0)
 
 

@@ -63,6 +63,10 @@ class IndicatorEncoderModel(Stage, Model, HasInputCols):
         coded = dataset.withColumns(
             {name: _level_code(name, levels) for name, levels in self._learned()}
         )
+        for name, levels in self._learned():
+            if len(levels) < 2:
+                # No indicator reads this code, so without a filter its check would be pruned.
+                coded = coded.where(named(name) == 0)
         tests = [
             f"double({quoted(name)} = {code})"
             for name, levels in self._learned()

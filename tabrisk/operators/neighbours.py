@@ -4,11 +4,12 @@
    rest are taken out of the searched rows, so a huge group of copies costs no more than its size.
 2. K-means centres cut the space into cells, and each row searches its own cell.
 3. A row then visits only the cells whose border is nearer than its neighbours so far. Visiting
-   all of those is exact. The approximate search skips borders that are nearly that far away:
-   in many dimensions hardly any of a ball's volume lies beyond such a plane.
+   all of those is exact. In many dimensions, though, few neighbours lie beyond a border that is
+   nearly that far away. The approximate search measures on a sample how far it has to reach to
+   find :data:`TARGET_RECALL` of the true neighbours, and goes no further.
 
-A cell's work is cut into tiles of bounded size however many rows it holds. A task gets one tile
-and returns at most ``count`` neighbours for each row in it.
+A cell's work is cut into tiles of bounded size however many rows it holds. A task takes one
+tile at a time and returns at most ``count`` neighbours for each row in it.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabrisk.functions.distances import close_pairs, row_chunks, squared_distances, squared_norms
-from tabrisk.functions.draws import SEED, draw_below, draw_fraction
+from tabrisk.functions.draws import SEED, draw, draw_below, draw_fraction
 from tabrisk.functions.matrices import to_lists, to_matrix
 from tabrisk.operators.examples import EXAMPLE_COLUMNS
 from tabrisk.runtime.storage import checkpoint
-from tabrisk.sources.tables import small_table
+from tabrisk.sources.tables import never_broadcast, small_table
 
 # Rows on each side of a tile.
 TILE_ROWS = 32_768
@@ -40,13 +42,16 @@ SINGLE_CELL_ROWS = 65_536
 EXACT_CELL_ROWS = 16_384
 APPROXIMATE_CELL_ROWS = 4_096
 
-# The approximate search crosses borders within this share of the distance to its last neighbour.
-APPROXIMATE_REACH = 0.25
+# The share of the true neighbours that the approximate search finds.
+TARGET_RECALL = 0.97
 
 # The centres are broadcast, and so limited to this many numbers (32 MB).
 MAX_CENTRE_VALUES = 1 << 22
 
+_COMPARISONS_PER_TASK = 1 << 28
 _SAMPLE_ROWS_PER_CELL = 128
+_CALIBRATION_ROWS = 1_000
+_LEAST_REACH = 0.1
 _NEIGHBOURS = "row_id long, neighbours array<struct<distance: double, row_id: long, label: int>>"
 
 
@@ -64,21 +69,19 @@ def nearest_neighbours(
         points = points.withColumns({"cell": F.lit(0), "radius": F.lit(math.inf)})
         return _search(points, _without_spare_copies(points, count), {0: rows}, {0: rows}, count)
 
-    cell_rows, reach = (EXACT_CELL_ROWS, 1) if exact else (APPROXIMATE_CELL_ROWS, APPROXIMATE_REACH)
-    centres = points.sparkSession.sparkContext.broadcast(_find_centres(points, rows, cell_rows))
-    points = checkpoint(points.withColumns({"cell": _home_cell(centres), "radius": F.lit(math.inf)}))
+    found = _find_centres(points, rows, EXACT_CELL_ROWS if exact else APPROXIMATE_CELL_ROWS)
+    centres = points.sparkSession.sparkContext.broadcast(found)
+    points = points.withColumns({"cell": _home_cell(centres), "radius": F.lit(math.inf)})
+    points = checkpoint(points)
     corpus = checkpoint(_without_spare_copies(points, count))
     corpus_sizes = _cell_sizes(corpus)
 
     at_home = _search(points, corpus, _cell_sizes(points), corpus_sizes, count)
     radius = F.coalesce(F.get("neighbours", count - 1)["distance"], F.lit(math.inf))
-    points = checkpoint(
-        points.join(at_home, "row_id")
-        .withColumn("radius", radius)
-        .withColumn("visits", _cells_in_reach(centres, reach))
-    )
-    visitors = points.select("row_id", "features", "radius", F.explode("visits").alias("cell"))
-    elsewhere = _search_tiles(visitors, corpus, _cell_sizes(visitors), corpus_sizes, count)
+    points = checkpoint(points.join(never_broadcast(at_home), "row_id").withColumn("radius", radius))
+
+    reach = 1.0 if exact else _sufficient_reach(points, corpus, corpus_sizes, centres, count)
+    elsewhere = _visit(points, corpus, corpus_sizes, _cells_in_reach(centres, reach), count)
     return _keep_nearest(points.select("row_id", "neighbours").union(elsewhere), count)
 
 
@@ -93,9 +96,12 @@ def neighbour_list(neighbours: DataFrame) -> DataFrame:
 
 
 def _without_spare_copies(points: DataFrame, count: int) -> DataFrame:
-    # Spark applies this limit in each task before the shuffle as well as after it.
-    among_copies = F.row_number().over(Window.partitionBy("features").orderBy("row_id"))
-    return points.withColumn("copy", among_copies).where(F.col("copy") <= count + 1).drop("copy")
+    # Spark applies this limit in each task before the shuffle as well as after it. Sorting by
+    # 128 bits of hash is many times faster than sorting by the arrays themselves.
+    hashed = points.withColumns({half: draw(half, 0, "features") for half in ("high", "low")})
+    among_copies = F.row_number().over(Window.partitionBy("high", "low").orderBy("row_id"))
+    first_few = hashed.withColumn("copy", among_copies).where(F.col("copy") <= count + 1)
+    return first_few.select(*points.columns)
 
 
 def _find_centres(points: DataFrame, rows: int, cell_rows: int) -> np.ndarray:
@@ -106,6 +112,7 @@ def _find_centres(points: DataFrame, rows: int, cell_rows: int) -> np.ndarray:
         points.where(draw_fraction("centres", SEED, "row_id") < sample_rows / rows)
         .repartition(math.ceil(sample_rows / APPROXIMATE_CELL_ROWS), "row_id")
         .sortWithinPartitions("row_id")
+        .select(array_to_vector("features").alias("features"))
     )
     model = KMeans(k=cells, initMode="random", maxIter=10, seed=SEED).fit(checkpoint(sample))
     return np.unique(np.array(model.clusterCenters()), axis=0)
@@ -124,30 +131,67 @@ def _home_cell(centres: Broadcast) -> Column:
     return nearest_centre("features")
 
 
-def _cells_in_reach(centres: Broadcast, reach: float) -> Column:
-    """The other cells whose border with a row's own cell lies within ``reach * radius`` of it.
+def _border_distances(points: np.ndarray, homes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each point lies at least from each cell, rounded down; 0 or less for its own.
 
-    With own centre a and another centre b, that border is (|x-b|² - |x-a|²) / 2|a-b| away.
+    With own centre a and another centre b, their border is (|x-b|² - |x-a|²) / 2|a-b| away.
     """
+    distances = squared_distances(points, centres)
+    own = np.take_along_axis(distances, homes[:, None], axis=1)
+    rounding = 1e-12 * (squared_norms(points)[:, None] + squared_norms(centres)) + 1e-300
+    apart = np.sqrt(squared_distances(centres[homes], centres) + rounding)
+    return (distances - own - rounding) / (2 * apart)
+
+
+def _cells_in_reach(centres: Broadcast, reach: float) -> Column:
+    """The other cells whose border lies within ``reach`` times a row's ``radius``."""
 
     @F.arrow_udf("array<int>")
     def in_reach(features: pa.Array, cells: pa.Array, radii: pa.Array) -> pa.Array:
-        sites, lists = centres.value, []
-        points, homes = to_matrix(features), cells.to_numpy()
-        limits = reach * radii.to_numpy()
-        for chunk in row_chunks(len(points), len(sites)):
-            own = np.arange(len(homes[chunk])), homes[chunk]
-            distances = squared_distances(points[chunk], sites)
-            rounding = 1e-12 * (squared_norms(points[chunk])[:, None] + squared_norms(sites) + 1e-300)
-            apart = np.sqrt(squared_distances(sites[homes[chunk]], sites) + rounding)
-            near = distances - distances[own][:, None] <= 2 * limits[chunk, None] * apart + rounding
-            near[own] = False
+        points, homes, limits = to_matrix(features), cells.to_numpy(), reach * radii.to_numpy()
+        lists = []
+        for chunk in row_chunks(len(points), len(centres.value)):
+            borders = _border_distances(points[chunk], homes[chunk], centres.value)
+            near = borders <= limits[chunk, None]
+            np.put_along_axis(near, homes[chunk, None], False, axis=1)
             lists.append(to_lists(pa.array(near.nonzero()[1], pa.int32()), near.sum(axis=1)))
         return pa.concat_arrays(lists)
 
     return in_reach("features", "cell", "radius")
 
 
+def _visit(
+    points: DataFrame, corpus: DataFrame, corpus_sizes: Mapping[int, int], cells: Column, count: int
+) -> DataFrame:
+    """What each row finds within its radius in each of the given ``cells``."""
+    planned = checkpoint(points.select("row_id", "features", "radius", cells.alias("cells")))
+    visitors = planned.withColumn("cell", F.explode("cells"))
+    return _search_tiles(visitors, corpus, _cell_sizes(visitors), corpus_sizes, count)
+
+
+def _sufficient_reach(
+    points: DataFrame,
+    corpus: DataFrame,
+    corpus_sizes: Mapping[int, int],
+    centres: Broadcast,
+    count: int,
+) -> float:
+    """Search exactly for a sample of the rows, and see what share of its radius each needed."""
+    unsettled = points.where(F.col("radius") > 0)
+    sample = checkpoint(unsettled.orderBy(draw("reach", SEED, "row_id")).limit(_CALIBRATION_ROWS))
+    # Labelled with its cell, a neighbour says where it was found.
+    at_home = F.transform("neighbours", lambda found: found.withField("label", F.col("cell")))
+    by_cell = corpus.withColumn("label", F.col("cell"))
+    elsewhere = _visit(sample, by_cell, corpus_sizes, _cells_in_reach(centres, 1.0), count)
+    nearest = _keep_nearest(sample.select("row_id", at_home.alias("neighbours")).union(elsewhere), count)
+
+    needed = [0.0]
+    for row in sample.drop("neighbours").join(nearest, "row_id").collect():
+        borders = _border_distances(np.array([row.features]), np.array([row.cell]), centres.value)
+        needed += [borders[0, found.label] / row.radius for found in row.neighbours]
+    return max(float(np.quantile(needed, TARGET_RECALL, method="higher")), _LEAST_REACH)
+
+
 def _cell_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("cell").count().collect())
 
@@ -174,14 +218,17 @@ def _search_tiles(
 ) -> DataFrame:
     """The nearest rows of each query within each block of its cell's searched rows."""
     spark = queries.sparkSession
-    per_core = sum(query_sizes.values()) / spark.sparkContext.defaultParallelism
-    query_rows = min(TILE_ROWS, max(per_core, TILE_ROWS / 32))
+    cores = spark.sparkContext.defaultParallelism
+    query_rows = min(TILE_ROWS, max(sum(query_sizes.values()) / cores, TILE_ROWS / 32))
     grids, tiles = [], 0
     for cell in sorted(query_sizes.keys() & corpus_sizes.keys()):
         down = max(1, math.ceil(query_sizes[cell] / query_rows))
         across = max(1, math.ceil(corpus_sizes[cell] / TILE_ROWS))
         grids.append((cell, tiles, down, across))
         tiles += down * across
+    comparisons = sum(query_sizes[cell] * corpus_sizes[cell] for cell, *_ in grids)
+    tasks = max(1, min(tiles, max(2 * cores, comparisons // _COMPARISONS_PER_TASK)))
+    # One row per cell, and the limit on the centres bounds the cells.
     grid = F.broadcast(small_table(spark, grids, "cell int, first int, down int, across int"))
 
     def in_tiles(rows: DataFrame, own: str, other: str, payload: str):
@@ -192,7 +239,7 @@ def _search_tiles(
             .withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .withColumn("tile", F.expr("`first` + down_at * across + across_at"))
             .select("tile", "row_id", "features", payload)
-            .repartitionById(max(tiles, 1), "tile")
+            .repartitionById(tasks, "tile")
             .toDF("tile", f"{own}_id", f"{own}_features", payload)
             .groupBy("tile")
         )

@@ -17,6 +17,7 @@ from tabrisk.operators.examples import EXAMPLE_COLUMNS, ClassCounts, count_class
 from tabrisk.operators.neighbours import nearest_neighbours
 from tabrisk.operators.splits import ShuffledRows
 from tabrisk.runtime.storage import checkpoint
+from tabrisk.sources.tables import never_broadcast
 
 SMOTE_NEIGHBOURS = 5
 CLEANING_NEIGHBOURS = 3
@@ -50,9 +51,10 @@ def synthetic_rows(
     minority = examples.where(F.col("label") == counts.minority).select(*EXAMPLE_COLUMNS)
     each, spare = divmod(max(counts) - parents, parents)
     lottery = ShuffledRows(minority, "row_id", None, "parent", seed)
-    families = minority.join(
-        nearest_neighbours(minority, SMOTE_NEIGHBOURS, exact, parents), "row_id"
-    ).withColumn("children", each + 1 - lottery.cuts_passed({0: [spare]}))
+    neighbours = nearest_neighbours(minority, SMOTE_NEIGHBOURS, exact, parents)
+    families = minority.join(never_broadcast(neighbours), "row_id").withColumn(
+        "children", each + 1 - lottery.cuts_passed({0: [spare]})
+    )
 
     first_choice = F.pmod(draw("neighbour", seed, "row_id"), F.lit(SMOTE_NEIGHBOURS))
     chosen = F.get("neighbours", ((first_choice + F.col("child")) % SMOTE_NEIGHBOURS).cast("int"))
@@ -69,7 +71,8 @@ def synthetic_rows(
     )
     ends = minority.select(F.col("row_id").alias("end_id"), F.col("features").alias("end"))
     between = F.zip_with("features", "end", lambda x, y: x + F.col("step") * (y - x))
-    return children.join(ends, "end_id").withColumn("features", between).drop("end_id", "end")
+    segments = children.join(never_broadcast(ends), "end_id")
+    return segments.withColumn("features", between).drop("end_id", "end")
 
 
 def oversample(
@@ -88,7 +91,7 @@ def with_agreement(examples: DataFrame, exact: bool = False, rows: int | None =
     labels = neighbours.select("row_id", F.col("neighbours.label").alias("labels_nearby"))
     agreeing = F.size(F.filter("labels_nearby", lambda label: label == F.col("label")))
     return (
-        examples.join(labels, "row_id")
+        examples.join(never_broadcast(labels), "row_id")
         .withColumns({"agreeing": agreeing, "kept": agreeing == CLEANING_NEIGHBOURS})
         .drop("labels_nearby")
     )

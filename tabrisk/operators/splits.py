@@ -125,8 +125,8 @@ def with_split(
     return df.withColumn("split", F.when(rows.cuts_passed(cuts) == 0, "test").otherwise("train"))
 
 
-def with_folds(df: DataFrame, key: str, label: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 1. The folds' sizes differ by at most 1, per class and in total."""
+def fold_of(df: DataFrame, key: str, label: str, folds: int = FOLDS, seed: int = SEED) -> Column:
+    """Each row's fold, from 1. The folds' sizes differ by at most 1, per class and in total."""
     if folds < 2:
         raise ValueError(f"at least 2 folds are needed, not {folds}")
     rows = ShuffledRows(df, key, label, "fold", seed)
@@ -136,4 +136,11 @@ def with_folds(df: DataFrame, key: str, label: str, folds: int = FOLDS, seed: in
         sizes = [size // folds + ((fold - dealt) % folds < size % folds) for fold in range(folds)]
         cuts[value] = list(accumulate(sizes))[:-1]
         dealt += size
-    return df.withColumn("fold", rows.cuts_passed(cuts) + 1)
+    return rows.cuts_passed(cuts) + 1
+
+
+def with_folds(
+    df: DataFrame, key: str, label: str, folds: int = FOLDS, seed: int = SEED
+) -> DataFrame:
+    """Add :func:`fold_of` as ``fold``."""
+    return df.withColumn("fold", fold_of(df, key, label, folds, seed))

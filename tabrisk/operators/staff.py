@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tabrisk.functions.columns import named, quoted, require_columns
-from tabrisk.functions.missing import missing_cells
+from tabrisk.functions.missing import all_present
 from tabrisk.functions.scores import encode_label
 from tabrisk.schema import EMPLOYEE_ID, HR_ROLES, Roles
 
@@ -23,7 +23,7 @@ def enrich(staff: DataFrame, side_tables: Sequence[DataFrame], key: str = EMPLOY
 
 def drop_incomplete(df: DataFrame) -> DataFrame:
     """Keep the rows without a null, NaN or missing token in any column."""
-    return df.where(missing_cells(df.schema) == 0)
+    return df.where(all_present(df.schema))
 
 
 def complete_staff(

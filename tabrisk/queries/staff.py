@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tabrisk import schema
 from tabrisk.functions.columns import as_doubles, numeric_columns
-from tabrisk.functions.missing import missing_cells
+from tabrisk.functions.missing import all_present
 from tabrisk.operators import outliers, profile, quality, staff, statistics
 from tabrisk.operators.encoding import IndicatorEncoder
 from tabrisk.operators.scaling import Standardizer
@@ -59,7 +59,7 @@ def minimise_staff_table(
     """Complete staff rows with a numeric label and without sensitive or constant columns."""
     tables = _staff(spark, data_dir), _surveys(spark, data_dir)
     joined = staff.enrich(*tables)
-    rows, dropped = joined.agg(F.count("*"), F.count_if(missing_cells(joined.schema) > 0)).first()
+    rows, dropped = joined.agg(F.count("*"), F.count_if(~all_present(joined.schema))).first()
     Outputs(spark, output_dir).note("incomplete_rows", joined=rows, dropped=dropped)
     return staff.minimise(staff.complete_staff(*tables))
 
@@ -122,7 +122,7 @@ def cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The nominal columns as 0/1 indicators, with the names of those that are 1."""
     nominals = _staff(spark, data_dir).select(EMPLOYEE_ID, *NOMINALS)
-    filled = nominals.where(missing_cells(nominals.schema[name] for name in NOMINALS) == 0)
+    filled = nominals.where(all_present(nominals.schema[name] for name in NOMINALS))
     encoder = IndicatorEncoder(inputCols=NOMINALS).fit(filled)
     Outputs(spark, output_dir).save_stage("encoder", encoder)
     return encoder.transform(filled).select(

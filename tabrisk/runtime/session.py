@@ -13,6 +13,8 @@ _SETTINGS = {
     # Split a skewed join even where the next operator then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs add no jars of their own, and isolation makes every task generate its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for each column expression is slow on tables hundreds of columns wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -29,7 +31,9 @@ def local_session(cores: int | str = "*", memory: str = "12g") -> SparkSession:
         settings={
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
+            "spark.python.unix.domain.socket.enabled": "true",
         }
     )
     spark.sparkContext.setLogLevel("ERROR")

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tabrisk import schema
@@ -81,7 +82,7 @@ def read_prepared(
     table = _read_features(spark, path, StructType([StructField(key, LongType())]))
     require_columns(table.columns, [label], f"the training table at {path}")
     # Tools that keep a column with gaps as floating point write its labels as 0.0 and 1.0.
-    table = table.withColumn(label, named(label).try_cast("long"))
+    table = table.withColumn(label, F.when(named(label) % 1 == 0, named(label).try_cast("long")))
     if key not in table.columns:
         table = with_row_key(table, key)
     return table.withColumnsRenamed({key: schema.ROW_ID, label: schema.LABEL})

@@ -6,10 +6,15 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabrisk.runtime.storage import child
+from tabrisk.runtime.storage import child, file_size
+
+_TINY_BYTES = 4 << 20
+_LARGE_BYTES = 1 << 30
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,13 +22,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def is_columnar(df: DataFrame) -> bool:
+    """Whether reading some of the table's columns leaves the others unread."""
+    return all(name.endswith((".parquet", ".orc")) for name in df.inputFiles() or [""])
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a table that lies in fewer files than there are cores.
+    """Give every core a share of a modest table that lies in fewer files than there are cores.
 
-    Worth it only ahead of heavy per-row work. A table of many files is left as it is.
+    Worth it only ahead of heavy per-row work. Tiny and large tables are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if 0 < len(df.inputFiles()) < cores else df
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return df
+    size = sum(file_size(spark, name) for name in files)
+    return df.repartition(cores) if _TINY_BYTES < size < _LARGE_BYTES else df
+
+
+def broadcast_if_small(narrow: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of a few fixed-size columns for broadcast if its counted ``rows`` allow it."""
+    return F.broadcast(narrow) if rows <= _MAX_BROADCAST_ROWS else narrow
+
+
+def never_broadcast(df: DataFrame) -> DataFrame:
+    """Ask for a shuffled join. Spark's size estimates count an array as one element, so it would
+    broadcast a table of long arrays that is many times over its own limit."""
+    return df.hint("merge")
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -101,3 +101,34 @@ def brute_force_auc(labels, scores) -> float:
     labels, scores = np.asarray(labels), np.asarray(scores)
     differences = scores[labels == 1][:, None] - scores[labels == 0]
     return float(((differences > 0) + (differences == 0) / 2).mean())
+
+
+def newton_logistic(features, targets, weights, penalty: float) -> np.ndarray:
+    """Coefficients, then intercept, that minimise weighted log-loss plus an L2 penalty."""
+    design = np.column_stack([features, np.ones(len(features))])
+    ridge = np.diag([penalty] * features.shape[1] + [0])
+    solution = np.zeros(design.shape[1])
+    for _ in range(50):
+        fitted = 1 / (1 + np.exp(-design @ solution))
+        gradient = design.T @ (weights * (fitted - targets)) + ridge @ solution
+        curvature = (design.T * weights * fitted * (1 - fitted)) @ design + ridge
+        solution -= np.linalg.solve(curvature, gradient)
+    return solution
+
+
+def svm_lower_bound(features, labels, weights) -> float:
+    """A value of the linear SVM's dual problem, which no coefficients can undercut."""
+    signs, duals, slope = 2 * labels - 1, np.zeros(len(labels)), np.zeros(features.shape[1])
+    low, high = np.minimum(signs * weights, 0), np.maximum(signs * weights, 0)
+    for _ in range(200_000):
+        gains = signs - features @ slope
+        up = np.where(duals < high, gains, -np.inf).argmax()
+        down = np.where(duals > low, gains, np.inf).argmin()
+        if gains[up] - gains[down] < 1e-4:
+            break
+        direction = features[up] - features[down]
+        free_step = (gains[up] - gains[down]) / max(direction @ direction, 1e-12)
+        step = min(free_step, high[up] - duals[up], duals[down] - low[down])
+        duals[[up, down]] += step, -step
+        slope += step * direction
+    return float(signs @ duals - slope @ slope / 2)
