@@ -72,7 +72,7 @@ def fit_or_load(
     fit: Callable[[], Sequence[Transformer]],
     reuse: bool = False,
 ) -> Bundle:
-    """With ``reuse``, the bundle at ``path`` if there is one; otherwise fit the stages and save them.
+    """With ``reuse``, the bundle at ``path`` if there is one; otherwise fit and save the stages.
 
     A saved bundle with other features or settings is refused, not silently used or replaced.
     """

@@ -64,7 +64,8 @@ def fit_sigmoids(out_of_fold: DataFrame) -> DataFrame:
         return model, *fit_sigmoid(rows.where(F.col("model").eqNullSafe(model)), counts)
 
     fits = [partial(fit, row.model, ClassCounts(row.negatives, row.positives)) for row in models]
-    return small_table(spark, run_together(spark, fits), "model string, slope double, intercept double")
+    schema = "model string, slope double, intercept double"
+    return small_table(spark, run_together(spark, fits), schema)
 
 
 def calibrate(margins: DataFrame, out_of_fold: DataFrame) -> DataFrame:

@@ -27,9 +27,11 @@ from tabrisk.runtime import storage
 # 80 MB), and an ensemble of several batches takes one pass over the rows for each.
 MAX_BROADCAST_NODES = 2_000_000
 
+_ARRAYS_PER_WALK = 16
+
 
 class Cut(NamedTuple):
-    """The first ``trees`` trees, to ``depth`` levels, without splits of under ``min_split`` rows."""
+    """The first ``trees`` trees, to ``depth`` levels, not splitting under ``min_split`` rows."""
 
     trees: int
     depth: int
@@ -94,7 +96,8 @@ def _batch_sums(batch, cuts: Sequence[tuple[int, int, int]]) -> Column:
     def sums(features: pa.Array) -> pa.Array:
         points, nodes = to_matrix(features), batch.value
         roots = np.flatnonzero(nodes["node"] == 0)
-        parts = [_walk(points[part], nodes, roots, cuts) for part in row_chunks(len(points), 16 * len(roots))]
+        chunks = row_chunks(len(points), _ARRAYS_PER_WALK * len(roots))
+        parts = [_walk(points[chunk], nodes, roots, cuts) for chunk in chunks]
         return from_matrix(np.concatenate(parts))
 
     return sums("features")
@@ -113,7 +116,8 @@ def _walk(points: np.ndarray, nodes: dict, roots: np.ndarray, cuts: Sequence[tup
             here = at[moving]
             splits = (nodes["left"][here] >= 0) & (nodes["rows"][here] >= min_split)
             moving, here = moving[splits], here[splits]
-            goes_left = points[moving // len(roots), nodes["feature"][here]] <= nodes["threshold"][here]
+            tested = points[moving // len(roots), nodes["feature"][here]]
+            goes_left = tested <= nodes["threshold"][here]
             child = np.where(goes_left, nodes["left"][here], nodes["right"][here])
             at[moving] = here + (child - nodes["node"][here])
             level += 1
@@ -139,7 +143,8 @@ class TreeEnsembleModel(Stage, Model):
             margin = probability - 0.5
         else:
             margin, probability = total, sigmoid(total)
-        scores = {"margin": margin, "probability": probability, "prediction": class_above(margin, 0)}
+        prediction = class_above(margin, 0)
+        scores = {"margin": margin, "probability": probability, "prediction": prediction}
         return with_tree_sums(dataset, self.nodes, [cut]).withColumns(scores).drop("tree_sums")
 
     def write(self) -> DefaultParamsWriter:

@@ -20,7 +20,7 @@ class Recipe:
     stratify: bool = True
 
     def settings(self) -> dict:
-        steps = {"sampler": self.sampler, "standardize": self.standardize, "stratify": self.stratify}
+        steps = {name: getattr(self, name) for name in ("sampler", "standardize", "stratify")}
         return self.learner.settings() | steps
 
 

@@ -93,7 +93,8 @@ class KernelSvm(Learner):
         strong = strengths > _WEAKEST_DIRECTION * strengths.max()
         projection = directions[:, strong] / np.sqrt(strengths[strong])
 
-        described = training.rows.withColumn("features", _kernel_products(landmarks, projection, shape))
+        description = _kernel_products(landmarks, projection, shape)
+        described = training.rows.withColumn("features", description)
         linear = svm.fit(TrainingSet.store(described, training.counts, int(strong.sum())))
         return KernelModel(
             shape=shape,

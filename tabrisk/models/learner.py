@@ -25,7 +25,7 @@ _VALUES_PER_TASK = 1 << 24
 _ROWS_FOR_ONE_TASK = 6_000
 
 # Each running fit caches its training rows, so their number is limited across nested searches.
-_running_fits = threading.BoundedSemaphore(DEFAULT_PARALLELISM)
+RUNNING_FITS = threading.BoundedSemaphore(DEFAULT_PARALLELISM)
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -86,7 +86,7 @@ class TrainingSet:
             F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
             row_weight(weights).alias("weight"),
         )
-        with _running_fits:
+        with RUNNING_FITS:
             return estimator.fit(frame)
 
 
@@ -113,7 +113,9 @@ class Learner(ABC):
         return replace(self, class_weight=self.weights(counts))
 
     @classmethod
-    def trial_margins(cls, learners: Sequence[Self], training: TrainingSet, rows: DataFrame) -> DataFrame:
+    def trial_margins(
+        cls, learners: Sequence[Self], training: TrainingSet, rows: DataFrame
+    ) -> DataFrame:
         """Add ``margins`` to ``rows``: an array with the margin of each of the learners."""
         scored = learners[0].fit_margin(training).transform(rows)
         return scored.withColumn("margins", F.array_repeat("margin", len(learners)))

@@ -1,18 +1,21 @@
 """Logistic regression and the linear SVM.
 
 Both minimise a penalty plus ``c`` times the weighted *sum* of the losses, and leave the intercept
-free. MLlib minimises the weighted *mean* loss plus ``regParam`` times the penalty, which is the
-same problem for ``regParam = 1 / (c * total weight)``.
+free.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import ElementwiseProduct
+from pyspark.ml.linalg import Vectors
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,8 @@ from tabrisk.functions.columns import computed_once, double_literal
 from tabrisk.functions.draws import SEED
 from tabrisk.functions.scores import class_above, sigmoid
 from tabrisk.models.calibration import Sigmoid, fit_sigmoid
-from tabrisk.models.learner import Learner, TrainingSet
+from tabrisk.models.hinge import fit_hinge
+from tabrisk.models.learner import RUNNING_FITS, Learner, TrainingSet
 from tabrisk.operators.examples import ClassWeight, row_weight
 from tabrisk.operators.splits import fold_of
 from tabrisk.operators.stages import Stage, param
@@ -28,7 +32,7 @@ from tabrisk.runtime.concurrency import run_together
 
 CALIBRATION_FOLDS = 5
 
-# The default tolerances settle a model's predictions. Reading its coefficients takes a finer one.
+# The default tolerance settles a regression's predictions; its coefficients take a finer one.
 FINE_TOLERANCE = 1e-8
 
 _L1_SHARE = {"l1": 1.0, "l2": 0.0}
@@ -61,7 +65,10 @@ class MarginModel(Stage, Model):
         slope, intercept = self["calibration"]
         margin = F.col("margin")
         return dataset.withColumn("margin", computed_once(self.margin())).withColumns(
-            {"probability": sigmoid(slope * margin + intercept), "prediction": class_above(margin, 0)}
+            {
+                "probability": sigmoid(slope * margin + intercept),
+                "prediction": class_above(margin, 0),
+            }
         )
 
 
@@ -74,23 +81,9 @@ class LinearModel(MarginModel):
         return weighted_sum(terms, self["coefficients"], self["intercept"])
 
 
-def _fit_linear(learner: Logistic | LinearSvm, estimator, training: TrainingSet) -> LinearModel:
-    weights = learner.weights(training.counts)
-    total_weight = sum(weight * rows for weight, rows in zip(weights, training.counts))
-    estimator.setParams(
-        regParam=1 / (learner.c * total_weight),
-        maxIter=learner.max_iter,
-        tol=learner.tolerance,
-        standardization=False,
-        weightCol="weight",
-    )
-    model = training.fit(estimator, weights)
-    return LinearModel(coefficients=model.coefficients.toArray().tolist(), intercept=model.intercept)
-
-
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """Log-loss, penalised by half the squared coefficients (l2) or by their absolute values (l1)."""
+    """Log-loss, penalised by half the squared coefficients (l2) or their absolute values (l1)."""
 
     c: float = 1.0
     penalty: str = "l2"
@@ -101,25 +94,57 @@ class Logistic(Learner):
     def fit(self, training: TrainingSet) -> LinearModel:
         if self.penalty not in _L1_SHARE:
             raise ValueError(f"unknown penalty {self.penalty!r}; choose l1 or l2")
-        return _fit_linear(self, LogisticRegression(elasticNetParam=_L1_SHARE[self.penalty]), training)
+        weights = self.weights(training.counts)
+        regression = LogisticRegression(
+            # MLlib weighs the penalty against the mean loss, not against the sum.
+            regParam=1 / (self.c * math.sumprod(weights, training.counts)),
+            elasticNetParam=_L1_SHARE[self.penalty],
+            maxIter=self.max_iter,
+            tol=self.tolerance,
+            standardization=False,
+            weightCol="weight",
+        )
+        model = _without_constants(training).fit(regression, weights)
+        coefficients = model.coefficients.toArray().tolist()
+        return LinearModel(coefficients=coefficients, intercept=model.intercept)
+
+
+def _without_constants(training: TrainingSet) -> TrainingSet:
+    """Zero the features that do not vary, as a rare indicator may not after cleaning.
+
+    Their coefficients are 0 at the optimum. But MLlib divides each feature by its deviation, and
+    where that is mere rounding noise the solver never leaves its starting point.
+    """
+    extremes = Summarizer.metrics("min", "max").summary(F.col("features"))
+    low, high = (vector.toArray() for vector in training.vectors.select(extremes).first()[0])
+    if not low[low == high].any():
+        return training
+    varying = Vectors.dense(low < high)
+    mask = ElementwiseProduct(scalingVec=varying, inputCol="given", outputCol="features")
+    masked = mask.transform(training.vectors.withColumnRenamed("features", "given"))
+    return replace(training, vectors=masked)
 
 
 @dataclass(frozen=True)
 class LinearSvm(Learner):
     """Hinge loss, penalised by half the squared coefficients.
 
-    With ``calibrated``, the sigmoid is fitted on out-of-fold margins, at the cost of five more fits.
+    With ``calibrated``, the sigmoid is fitted on out-of-fold margins, which takes five more fits.
     """
 
     c: float = 1.0
     class_weight: ClassWeight = "balanced"
     calibrated: bool = True
-    max_iter: int = 1000
-    tolerance: float = 1e-4
+    max_iter: int = 200
+    tolerance: float = 1e-3
     seed: int = SEED
 
     def fit_margin(self, training: TrainingSet) -> LinearModel:
-        return _fit_linear(self, LinearSVC(), training)
+        costs = self.c * row_weight(self.weights(training.counts))
+        rows = training.rows.select("features", "label", costs.alias("cost"))
+        with RUNNING_FITS:
+            solution = fit_hinge(rows, training.width, self.tolerance, self.max_iter).tolist()
+        return LinearModel(coefficients=solution[:-1], intercept=solution[-1])
 
     def fit(self, training: TrainingSet) -> LinearModel:
         if not self.calibrated:
@@ -141,5 +166,6 @@ class LinearSvm(Learner):
     def objective(self, model: LinearModel, training: TrainingSet) -> float:
         """What the fit minimises, at the model's coefficients."""
         hinge = F.greatest(1 - (2 * F.col("label") - 1) * model.margin(), F.lit(0.0))
-        loss = training.rows.agg(F.sum(row_weight(self.weights(training.counts)) * hinge)).first()[0]
+        weighted = row_weight(self.weights(training.counts)) * hinge
+        loss = training.rows.agg(F.sum(weighted)).first()[0]
         return sum(weight * weight for weight in model["coefficients"]) / 2 + self.c * loss

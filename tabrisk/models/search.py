@@ -22,6 +22,8 @@ RANDOM_DRAWS = 50
 
 Grid = Mapping[str, Sequence]
 
+_PLAIN_TYPES = (({int}, pa.int32()), ({int, float}, pa.float64()), ({str}, pa.string()))
+
 
 def candidates_from(grid: Grid, draws: int | None = None, seed: int = SEED) -> list[dict]:
     """Every combination of a grid's values, or ``draws`` different ones taken at random."""
@@ -71,7 +73,7 @@ def search(folds: Sequence[Fold], learner: Learner, candidates: Sequence[dict])
     )
     best = table.orderBy("place", "candidate").first()
     index = best.candidate - 1
-    return SearchResult(table, len(candidates), candidates[index], learners[index], best.mean_test_f1)
+    return SearchResult(table, len(learners), candidates[index], learners[index], best.mean_test_f1)
 
 
 def _settings_table(candidates: Sequence[dict]) -> pa.Table:
@@ -83,7 +85,7 @@ def _settings_table(candidates: Sequence[dict]) -> pa.Table:
     for name in candidates[0]:
         values = [settings.get(name) for settings in candidates]
         kinds = {type(value) for value in values if value is not None}
-        for plain, data_type in (({int}, pa.int32()), ({int, float}, pa.float64()), ({str}, pa.string())):
+        for plain, data_type in _PLAIN_TYPES:
             if kinds <= plain:
                 columns[name] = pa.array(values, data_type)
                 break

@@ -66,7 +66,8 @@ class RandomForest(Learner):
         trees, depth = max(cut.trees for cut in cuts), max(cut.depth for cut in cuts)
         scored = with_tree_sums(rows, learners[0]._grow(training, trees, depth), cuts)
         sizes = F.lit([cut.trees for cut in cuts])
-        return scored.withColumn("margins", F.zip_with("tree_sums", sizes, lambda s, n: s / n - 0.5))
+        margins = F.zip_with("tree_sums", sizes, lambda total, size: total / size - 0.5)
+        return scored.withColumn("margins", margins)
 
     def _grow(self, training: TrainingSet, trees: int, depth: int) -> DataFrame:
         if self.max_features not in _FEATURES_PER_SPLIT:
@@ -91,7 +92,8 @@ class RandomForest(Learner):
             model = training.fit(forest, self.weights(training.counts))
             return node_table(spark, model, share, first_tree)
 
-        groves = run_together(spark, [partial(grove, first) for first in range(0, trees, per_grove)])
+        starts = range(0, trees, per_grove)
+        groves = run_together(spark, [partial(grove, first_tree) for first_tree in starts])
         return reduce(DataFrame.union, groves)
 
 

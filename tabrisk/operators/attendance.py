@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tabrisk.functions import times
 from tabrisk.functions.columns import named, quoted, require_columns
 from tabrisk.functions.missing import is_missing
+from tabrisk.operators.joins import broadcast_if_small, never_broadcast
 from tabrisk.runtime.storage import checkpoint
 from tabrisk.schema import BADGE_FEATURES, EMPLOYEE_ID
-from tabrisk.sources.tables import broadcast_if_small, is_columnar, never_broadcast
+from tabrisk.sources.tables import is_columnar
 
 DAY_KEY = (EMPLOYEE_ID, "work_date")
 
@@ -112,7 +113,9 @@ def audit_cells(sheet: DataFrame, pattern: str | None = None) -> DataFrame:
     return counts.select(_work_date(dates), "times", "missing", unreadable.alias("unreadable"))
 
 
-def pair_sheets(arrivals: DataFrame, departures: DataFrame, pattern: str | None = None) -> DataFrame:
+def pair_sheets(
+    arrivals: DataFrame, departures: DataFrame, pattern: str | None = None
+) -> DataFrame:
     """One day, with ``arrival`` and ``departure``, per date and pair of rows with the same id.
 
     The sheets are joined while still wide, which shuffles a few rows per employee, not hundreds.
@@ -234,11 +237,12 @@ def with_features(totals: DataFrame) -> DataFrame:
     """Add the mean and sample deviation of the arrival hour, and the mean hours worked."""
     days, minutes = F.col("arrival_days"), F.col("minutes")
     scatter = F.greatest(days * F.col("squared_minutes") - minutes * minutes, F.lit(0.0))
+    hours = F.col("worked_seconds") / times.SECONDS_PER_HOUR
     return totals.withColumns(
         {
             "avg_arrival_time": F.try_divide(minutes, days) / 60,
             "std_arrival_time": F.sqrt(F.try_divide(scatter, days * (days - 1))) / 60,
-            "avg_work_hours": F.try_divide("worked_seconds", "worked_days") / times.SECONDS_PER_HOUR,
+            "avg_work_hours": F.try_divide(hours, "worked_days"),
         }
     )
 

@@ -20,6 +20,9 @@ from tabrisk.runtime.storage import checkpoint
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 METRICS = ("accuracy", "precision", "recall", "f1", "auc")
 
+# With so few leavers, a model that never predicts one is already accurate.
+DECISIVE_METRICS = ("precision", "recall", "f1", "auc")
+
 _PROBABILITY_BINS = 8192
 
 
@@ -57,13 +60,15 @@ def class_report(
     groups: Sequence[str] = (),
     class_names: tuple[str, str] = ("no_attrition", "attrition"),
 ) -> DataFrame:
-    """From :func:`confusion`, four rows per group: each class, and their plain and weighted mean."""
+    """From :func:`confusion`, four rows per group: each class, their plain and weighted mean."""
     tn, fp, fn, tp = map(F.col, CELLS)
     negatives, positives = tn + fp, fn + tp
     rows = negatives + positives
     first, second = _class_scores(tn, fn, fp), _class_scores(tp, fp, fn)
     plain = {name: (first[name] + second[name]) / 2 for name in first}
-    weighted = {name: share(first[name] * negatives + second[name] * positives, rows) for name in first}
+    weighted = {
+        name: share(first[name] * negatives + second[name] * positives, rows) for name in first
+    }
     entries = [
         F.struct(
             F.lit(entry).alias("entry"),
@@ -116,7 +121,9 @@ def roc_auc(scored: DataFrame, groups: Sequence[str] = (), score: str = "probabi
     return _area(ranked.groupBy(*groups, score).agg(*_class_counts()), groups, [score])
 
 
-def evaluate(scored: DataFrame, groups: Sequence[str] = (), score: str = "probability") -> DataFrame:
+def evaluate(
+    scored: DataFrame, groups: Sequence[str] = (), score: str = "probability"
+) -> DataFrame:
     """The confusion matrix and all five metrics in one scan, over rows fit for all of them."""
     complete = scored.where(is_class("label") & is_class("prediction") & is_finite(F.col(score)))
     tallies = complete.groupBy(*groups, score).agg(*_class_counts(), *_cell_counts())
@@ -126,7 +133,7 @@ def evaluate(scored: DataFrame, groups: Sequence[str] = (), score: str = "probab
 def estimated_roc_auc(
     scored: DataFrame, groups: Sequence[str] = (), tolerance: float = 0.001
 ) -> DataFrame:
-    """``auc_estimate``, never further than ``tolerance`` from the area, for probabilities in [0, 1].
+    """``auc_estimate``, always within ``tolerance`` of the area, for probabilities in [0, 1].
 
     Probabilities are binned, so a task shuffles a fixed number of rows per group. Pairs within a
     bin count as ties, which errs by at most the tolerance as long as no bin holds more than that

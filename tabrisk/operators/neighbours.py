@@ -29,8 +29,9 @@ from tabrisk.functions.distances import close_pairs, row_chunks, squared_distanc
 from tabrisk.functions.draws import SEED, draw, draw_below, draw_fraction
 from tabrisk.functions.matrices import to_lists, to_matrix
 from tabrisk.operators.examples import EXAMPLE_COLUMNS
+from tabrisk.operators.joins import never_broadcast
 from tabrisk.runtime.storage import checkpoint
-from tabrisk.sources.tables import never_broadcast, small_table
+from tabrisk.sources.tables import small_table
 
 # Rows on each side of a tile.
 TILE_ROWS = 32_768
@@ -78,7 +79,8 @@ def nearest_neighbours(
 
     at_home = _search(points, corpus, _cell_sizes(points), corpus_sizes, count)
     radius = F.coalesce(F.get("neighbours", count - 1)["distance"], F.lit(math.inf))
-    points = checkpoint(points.join(never_broadcast(at_home), "row_id").withColumn("radius", radius))
+    points = points.join(never_broadcast(at_home), "row_id").withColumn("radius", radius)
+    points = checkpoint(points)
 
     reach = 1.0 if exact else _sufficient_reach(points, corpus, corpus_sizes, centres, count)
     elsewhere = _visit(points, corpus, corpus_sizes, _cells_in_reach(centres, reach), count)
@@ -183,7 +185,8 @@ def _sufficient_reach(
     at_home = F.transform("neighbours", lambda found: found.withField("label", F.col("cell")))
     by_cell = corpus.withColumn("label", F.col("cell"))
     elsewhere = _visit(sample, by_cell, corpus_sizes, _cells_in_reach(centres, 1.0), count)
-    nearest = _keep_nearest(sample.select("row_id", at_home.alias("neighbours")).union(elsewhere), count)
+    found_at_home = sample.select("row_id", at_home.alias("neighbours"))
+    nearest = _keep_nearest(found_at_home.union(elsewhere), count)
 
     needed = [0.0]
     for row in sample.drop("neighbours").join(nearest, "row_id").collect():

@@ -25,7 +25,9 @@ def in_slices(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str
     return df.repartitionByRange(*groups, *order).withColumn("slice", F.spark_partition_id())
 
 
-def sum_before(weight: Column | str, groups: Sequence[str], order: Sequence[Column | str]) -> Column:
+def sum_before(
+    weight: Column | str, groups: Sequence[str], order: Sequence[Column | str]
+) -> Column:
     """The weight of the rows ahead of each row in its window; for windows of bounded size."""
     ahead = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(weight).over(ahead), F.lit(0))

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import label_at, named
-from tabrisk.functions.missing import is_missing, missing_as_null, missing_cells
+from tabrisk.functions.missing import is_missing, missing_as_null
 from tabrisk.operators.cells import per_column
 from tabrisk.operators.ordering import with_place
 from tabrisk.runtime.storage import checkpoint
@@ -48,31 +47,6 @@ def overview(df: DataFrame, roles: Roles = HR_ROLES) -> DataFrame:
     )
 
 
-def columns_with_gaps(df: DataFrame) -> DataFrame:
-    """The columns that have missing cells, with their number and the table's total."""
-    total = F.sum("missing_cells").over(Window.partitionBy())
-    return (
-        missing_counts(df)
-        .where(F.col("missing_cells") > 0)
-        .select("column_name", "missing_cells", total.alias("total_missing"))
-    )
-
-
-def stage_sizes(stages: Mapping[str, DataFrame], key: str) -> DataFrame:
-    """Rows, columns, distinct keys and missing cells of each named table."""
-
-    def size(stage: str, df: DataFrame) -> DataFrame:
-        return df.agg(
-            F.lit(stage).alias("stage"),
-            F.count("*").alias("row_count"),
-            F.lit(len(df.columns)).alias("column_count"),
-            F.count_distinct(named(key)).alias("employees"),
-            F.coalesce(F.sum(missing_cells(df.schema)), F.lit(0)).alias("missing_cells"),
-        )
-
-    return reduce(DataFrame.unionByName, (size(stage, df) for stage, df in stages.items()))
-
-
 def levels(df: DataFrame, columns: Sequence[str], *keep: Column) -> DataFrame:
     """One row per filled cell of ``columns``: the ``column_name`` and, as text, the ``level``."""
     texts = F.array(*(missing_as_null(df.schema[name]).cast("string") for name in columns))

@@ -41,8 +41,8 @@ def scale_disparity(moments: DataFrame) -> DataFrame:
     )
 
 
-def feature_profile(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """Moments, defects, correlation with the label and kind of each feature, computed once."""
+def feature_summary(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Each feature's moments, defects and correlation with the label, from one scan."""
     value = F.col("value")
     summary = (
         numeric_cells(df, features, named(label).cast("double").alias("target"))
@@ -53,8 +53,13 @@ def feature_profile(df: DataFrame, features: Sequence[str], label: str) -> DataF
             *statistics.correlation_columns(value, F.col("target")),
         )
     )
-    profile = by_feature(summary, features, counts=["n", "missing", "infinite", "pairs"])
-    return checkpoint(profile.join(per_column(statistics.kinds(df, features)), "feature"))
+    return by_feature(summary, features, counts=["n", "missing", "infinite", "pairs"])
+
+
+def feature_profile(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """:func:`feature_summary` and each feature's kind, stored for a report's many uses of them."""
+    kinds = per_column(statistics.kinds(df, features))
+    return checkpoint(feature_summary(df, features, label).join(kinds, "feature"))
 
 
 def _entry(section: str, item: Column | str, amount: Column | int, shown: Column | bool = True):
@@ -117,7 +122,9 @@ def data_report(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
     """The whole profile of a training table as rows of ``section``, ``item`` and ``amount``."""
     profile = feature_profile(df, features, label)
     feature, kind, surplus = F.col("feature"), F.col("kind"), F.col("surplus")
-    defects = [_entry(name, feature, F.col(name), F.col(name) > 0) for name in ("missing", "infinite")]
+    defects = [
+        _entry(name, feature, F.col(name), F.col(name) > 0) for name in ("missing", "infinite")
+    ]
     sections = [
         _entries(
             class_balance(df, label),

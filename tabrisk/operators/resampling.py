@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from tabrisk.functions.draws import SEED, draw, draw_fraction
 from tabrisk.operators.copies import repeat_rows
 from tabrisk.operators.examples import EXAMPLE_COLUMNS, ClassCounts, count_classes
+from tabrisk.operators.joins import never_broadcast
 from tabrisk.operators.neighbours import nearest_neighbours
 from tabrisk.operators.splits import ShuffledRows
 from tabrisk.runtime.storage import checkpoint
-from tabrisk.sources.tables import never_broadcast
 
 SMOTE_NEIGHBOURS = 5
 CLEANING_NEIGHBOURS = 3
@@ -46,7 +46,8 @@ def synthetic_rows(
     parents = counts[counts.minority]
     if parents <= SMOTE_NEIGHBOURS:
         raise ResamplingError(
-            f"oversampling needs more than {SMOTE_NEIGHBOURS} minority rows, but there are {parents}"
+            f"oversampling needs more than {SMOTE_NEIGHBOURS} minority rows,"
+            f" but there are {parents}"
         )
     minority = examples.where(F.col("label") == counts.minority).select(*EXAMPLE_COLUMNS)
     each, spare = divmod(max(counts) - parents, parents)
@@ -86,7 +87,7 @@ def oversample(
 
 
 def with_agreement(examples: DataFrame, exact: bool = False, rows: int | None = None) -> DataFrame:
-    """Add ``agreeing``, how many of a row's three nearest share its label, and ``kept`` if all do."""
+    """Add ``agreeing``, how many of a row's three nearest share its label, and ``kept`` if all."""
     neighbours = nearest_neighbours(examples, CLEANING_NEIGHBOURS, exact, rows)
     labels = neighbours.select("row_id", F.col("neighbours.label").alias("labels_nearby"))
     agreeing = F.size(F.filter("labels_nearby", lambda label: label == F.col("label")))

@@ -9,15 +9,16 @@ from pyspark.sql import DataFrame
 from tabrisk.functions.columns import named, quoted, require_columns
 from tabrisk.functions.missing import all_present
 from tabrisk.functions.scores import encode_label
+from tabrisk.operators.joins import balanced_join
 from tabrisk.schema import EMPLOYEE_ID, HR_ROLES, Roles
 
 
 def enrich(staff: DataFrame, side_tables: Sequence[DataFrame], key: str = EMPLOYEE_ID) -> DataFrame:
-    """Left-join side tables, so that nobody is lost. Repeated keys multiply; null matches nothing."""
+    """Left-join side tables, losing nobody. Repeated keys multiply, and null matches nothing."""
     require_columns(staff.columns, [key], "the staff table")
     for side in side_tables:
         require_columns(side.columns, [key], "a side table")
-        staff = staff.join(side, key, "left")
+        staff = balanced_join(staff, side, [key], "left")
     return staff
 
 
@@ -34,7 +35,7 @@ def complete_staff(
     complete = drop_incomplete(staff)
     for side in side_tables:
         require_columns(side.columns, [key], "a side table")
-        complete = complete.join(drop_incomplete(side), key)
+        complete = balanced_join(complete, drop_incomplete(side), [key])
     return complete
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabrisk.operators import attendance
-from tabrisk.runtime.storage import checkpoint, child
+from tabrisk.runtime.concurrency import run_together
+from tabrisk.runtime.storage import child
 from tabrisk.schema import BADGE_FEATURES, EMPLOYEE_ID
 from tabrisk.sources.keyed_table import BUCKET, KeyedTable, with_bucket
 
@@ -15,26 +16,34 @@ _DAYS = "employee_id long, work_date date, arrival timestamp_ntz, departure time
 _SHEETS_LOAD = "sheets"
 
 
+def _days_of(swipes: DataFrame) -> DataFrame:
+    return attendance.with_hours(attendance.swipe_days(swipes))
+
+
+def _merge_days(rows: DataFrame) -> DataFrame:
+    return attendance.with_hours(attendance.merge_days(rows))
+
+
+def _as_features(totals: DataFrame) -> DataFrame:
+    return with_bucket(attendance.with_features(totals), EMPLOYEE_ID)
+
+
+def _merge_features(rows: DataFrame) -> DataFrame:
+    return _as_features(attendance.add_totals(rows))
+
+
 class DayStore:
     """Each employee's arrival, departure and hours per day, partitioned by date."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = StructType.fromDDL(f"{_DAYS}, work_hours double")
-        self.table = KeyedTable(spark, child(folder, "days"), schema, "work_date")
+        self.table = KeyedTable(spark, child(folder, "days"), schema, "work_date", _merge_days)
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def add_days(self, load: str, days: DataFrame) -> None:
-        """Merge days in. Only the dates that occur among them are read and written."""
-        self.table.upsert(
-            load,
-            attendance.with_hours(days),
-            lambda rows: attendance.with_hours(attendance.merge_days(rows)),
-        )
-
     def add_swipes(self, load: str, swipes: DataFrame) -> None:
-        self.add_days(load, attendance.swipe_days(swipes))
+        self.table.upsert(load, _days_of(swipes))
 
 
 class FeatureStore:
@@ -47,40 +56,43 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, folder: str):
         amounts = ", ".join(f"{name} double" for name in (*attendance.TOTALS, *BADGE_FEATURES))
         schema = StructType.fromDDL(f"employee_id long, {amounts}, {BUCKET} int")
-        self.table = KeyedTable(spark, child(folder, "features"), schema, BUCKET)
+        self.table = KeyedTable(spark, child(folder, "features"), schema, BUCKET, _merge_features)
         self.days = DayStore(spark, folder)
 
     def read(self) -> DataFrame:
-        return self.table.read().select(
-            EMPLOYEE_ID, F.col("arrival_days").cast("long").alias("arrival_days"), *BADGE_FEATURES
-        )
+        days = F.col("arrival_days").cast("long").alias("arrival_days")
+        return self.table.read().select(EMPLOYEE_ID, days, *BADGE_FEATURES)
 
     def add_sheets(self, arrivals: DataFrame, departures: DataFrame) -> None:
         """Take in the badge sheets, unless that has been done."""
+        self.table.recover()
         if not self.table.has(_SHEETS_LOAD):
-            self._add_totals(_SHEETS_LOAD, attendance.sheet_totals(arrivals, departures))
+            totals = attendance.sheet_totals(arrivals, departures)
+            self.table.upsert(_SHEETS_LOAD, _as_features(totals))
 
     def add_swipes(self, load: str, swipes: DataFrame) -> None:
         """Take in door swipes. Repeating a load, or any of its swipes, changes nothing."""
-        if self.days.table.has(load):
-            return
-        if unfinished := self.table.loads() - self.days.table.loads() - {_SHEETS_LOAD, load}:
-            raise RuntimeError(f"load {min(unfinished)} must be finished before {load}")
-        days = checkpoint(attendance.swipe_days(swipes))
-        # The totals go first: their change is worked out against the days before this load.
-        if not self.table.has(load):
-            before = self.days.table.partitions_of(days).join(days, list(attendance.DAY_KEY), "left_semi")
-            before = before.select(*days.columns)
-            after = attendance.merge_days(before.union(days))
-            signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
-            self._add_totals(load, attendance.day_totals(signed, F.col("sign")))
-        self.days.add_days(load, days)
-
-    def _add_totals(self, load: str, totals: DataFrame) -> None:
-        def as_stored(rows: DataFrame) -> DataFrame:
-            return with_bucket(attendance.with_features(rows), EMPLOYEE_ID)
-
-        self.table.upsert(load, as_stored(totals), lambda rows: as_stored(attendance.add_totals(rows)))
+        self._catch_up()
+        self.days.table.receive(load, _days_of(swipes))
+        self._catch_up()
+
+    def _catch_up(self) -> None:
+        """Pass a load that the days have on to the totals, also one that a stopped run left.
+
+        Only then may the days fold it in, since that loses how they stood before it.
+        """
+        for table in (self.table, self.days.table):
+            table.recover()
+        for load in self.days.table.loads() - self.table.loads():
+            self.table.receive(load, _as_features(self._change_in_totals(load)))
+        run_together(self.table.spark, [self.table.fold_if_due, self.days.table.fold_if_due])
+
+    def _change_in_totals(self, load: str) -> DataFrame:
+        days, stored = self.days.table.changes(load), self.days.table.before(load)
+        before = stored.join(days, list(attendance.DAY_KEY), "left_semi")
+        after = _merge_days(before.unionByName(days)).select(*before.columns)
+        signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
+        return attendance.day_totals(signed, F.col("sign"))
 
 
 def refresh(store: FeatureStore, swipes: DataFrame) -> None:
@@ -89,8 +101,8 @@ def refresh(store: FeatureStore, swipes: DataFrame) -> None:
     A load is named after its month and size, so a month that has since grown is loaded again and
     a finished one is skipped.
     """
-    month = F.date_format(F.col("logged_at").cast("date"), "yyyy-MM")
-    for name, size in sorted(swipes.groupBy(month).count().collect()):
-        start = F.lit(f"{name}-01").cast("timestamp_ntz")
-        logged = (F.col("logged_at") >= start) & (F.col("logged_at") < start + F.expr("interval 1 month"))
-        store.add_swipes(f"swipes-{name}-{size}", swipes.where(logged))
+    logged_at = F.col("logged_at")
+    for month, size in sorted(swipes.groupBy(F.trunc(logged_at, "month")).count().collect()):
+        start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
+        logged = swipes.where((start <= logged_at) & (logged_at < end))
+        store.add_swipes(f"swipes-{month:%Y-%m}-{size}", logged)

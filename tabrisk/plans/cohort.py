@@ -35,7 +35,9 @@ class Cohort:
     test_counts: ClassCounts = ClassCounts(0, 0)
 
     @classmethod
-    def of(cls, table: DataFrame, outputs: Outputs, features: Sequence[str] | None = None) -> Cohort:
+    def of(
+        cls, table: DataFrame, outputs: Outputs, features: Sequence[str] | None = None
+    ) -> Cohort:
         """All usable rows of a prepared table, as training rows. The others are counted."""
         require_columns(table.columns, [ROW_ID, LABEL], "the training table")
         features = list(features or other_columns(table, ROW_ID, LABEL))

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 
-from tabrisk.functions.columns import as_doubles, named, other_columns, quoted
+from tabrisk.functions.columns import as_doubles, named, other_columns, quoted, require_columns
 from tabrisk.operators import attendance, outliers, profile, staff, statistics
 from tabrisk.operators.encoding import IndicatorEncoder, IndicatorEncoderModel
+from tabrisk.operators.join_audit import stage_sizes
 from tabrisk.operators.scaling import Standardizer
 from tabrisk.runtime.concurrency import run_together
 from tabrisk.runtime.outputs import Outputs
 from tabrisk.runtime.storage import stage
-from tabrisk.schema import BADGE_FEATURES, EMPLOYEE_ID, HR_ROLES, SCALABLE_ROLES, Roles
+from tabrisk.schema import EMPLOYEE_ID, HR_ROLES, SCALABLE_ROLES, Roles
 from tabrisk.sources.hr import STAFF_TABLE, RawTables
 
 
 @dataclass(frozen=True)
 class Prepared:
-    """``table`` holds the key, the scaled columns, the encoder's numbered indicators and the label."""
+    """``table`` holds the key, the scaled columns, the numbered indicators and the label."""
 
     table: DataFrame
     encoder: IndicatorEncoderModel
@@ -42,25 +44,34 @@ class Prepared:
         )
 
 
-def feature_table(
+def join_tables(
     raw: RawTables, roles: Roles = HR_ROLES, time_pattern: str | None = None
 ) -> DataFrame:
-    """Complete, minimised staff rows with their badge features, neither encoded nor scaled.
+    """The complete rows of the HR record and the surveys, with their badge features.
 
     Incomplete rows go before the badge features come, so someone without badge data keeps a row.
     """
-    complete = staff.complete_staff(raw.staff, list(raw.surveys.values()), roles.key)
-    badges = attendance.sheet_features(raw.arrivals, raw.departures, time_pattern)
-    badges = badges.withColumnRenamed(EMPLOYEE_ID, roles.key)
-    return stage(staff.enrich(staff.minimise(complete, roles), [badges], roles.key), "features")
+    tables = [raw.staff, *raw.surveys.values()]
+    present = [name for table in tables for name in table.columns]
+    require_columns(present, roles.required, "the HR record with its surveys")
 
+    def complete() -> DataFrame:
+        return stage(staff.complete_staff(raw.staff, tables[1:], roles.key), "staff")
 
-def stages_before(raw: RawTables, features: DataFrame, roles: Roles) -> dict[str, DataFrame]:
-    """The table as it stands after each join and after the removal of incomplete rows."""
-    stages, joined = {STAFF_TABLE: raw.staff, **raw.surveys}, raw.staff
-    for name, survey in raw.surveys.items():
-        joined = stages[f"with_{name}"] = staff.enrich(joined, [survey], roles.key)
-    return stages | {"complete": staff.drop_incomplete(joined), "with_badge_features": features}
+    def badges() -> DataFrame:
+        features = attendance.sheet_features(raw.arrivals, raw.departures, time_pattern)
+        return stage(features.withColumnRenamed(EMPLOYEE_ID, roles.key), "badges")
+
+    people, hours = run_together(raw.staff.sparkSession, [complete, badges])
+    return stage(staff.enrich(people, [hours], roles.key), "joined")
+
+
+def row_counts(raw: RawTables, roles: Roles, **later_stages: DataFrame) -> DataFrame:
+    """The size of the table around each join, once complete, and at the given later stages."""
+    sizes = stage_sizes({STAFF_TABLE: raw.staff, **raw.surveys}, roles.key, each_join=True)
+    for name, table in later_stages.items():
+        sizes = sizes.union(stage_sizes({name: table}, roles.key))
+    return sizes
 
 
 def prepare_dataset(
@@ -71,39 +82,51 @@ def prepare_dataset(
     time_pattern: str | None = None,
 ) -> Prepared:
     """Join, clean, encode and standardize; export the table, its fitted stages and the audits."""
-    features = feature_table(raw, roles, time_pattern)
-    nominal = roles.columns(features.schema, "nominal")
-    scalable = roles.columns(features.schema, *SCALABLE_ROLES)
-    steps = [IndicatorEncoder(inputCols=nominal), Standardizer(inputCols=scalable)]
+    joined = join_tables(raw, roles, time_pattern)
+    prepared, *_ = run_together(
+        outputs.spark,
+        [
+            partial(_encode_and_scale, staff.minimise(joined, roles), roles, cap_outliers, outputs),
+            partial(_audit, joined, roles, outputs),
+            lambda: outputs.report(row_counts=row_counts(raw, roles, with_badges=joined)),
+        ],
+    )
+    return prepared
+
+
+def _encode_and_scale(
+    table: DataFrame, roles: Roles, cap_outliers: bool, outputs: Outputs
+) -> Prepared:
+    scalable = roles.columns(table.schema, *SCALABLE_ROLES)
+    steps = [IndicatorEncoder(inputCols=roles.columns(table.schema, "nominal"))]
     if cap_outliers:
-        steps.insert(1, outliers.OutlierCapper(inputCols=roles.columns(features.schema, "continuous")))
-
-    def encode_and_export() -> Prepared:
-        fitted = Pipeline(stages=steps).fit(features)
-        encoder = fitted.stages[0]
-        columns = [roles.key, *scalable, *encoder.output_columns, roles.label]
-        prepared = Prepared(fitted.transform(features).select(*map(quoted, columns)), encoder, roles)
-        run_together(
-            outputs.spark,
-            [
-                lambda: outputs.export("prepared_data", prepared.for_export()),
-                lambda: outputs.report(scaling_audit=statistics.scaling_audit(prepared.table, scalable)),
-                lambda: outputs.save_stage("preparation", fitted),
-            ],
-        )
-        return prepared
-
-    def audit() -> None:
-        stages = stages_before(raw, features, roles)
+        steps.append(outliers.OutlierCapper(inputCols=roles.columns(table.schema, "continuous")))
+    fitted = Pipeline(stages=[*steps, Standardizer(inputCols=scalable)]).fit(table)
+
+    encoder = fitted.stages[0]
+    columns = [roles.key, *scalable, *encoder.output_columns, roles.label]
+    prepared = Prepared(fitted.transform(table).select(*map(quoted, columns)), encoder, roles)
+    scaling = statistics.scaling_audit(prepared.table, scalable)
+    run_together(
+        outputs.spark,
+        [
+            partial(outputs.export, "prepared_data", prepared.for_export()),
+            partial(outputs.report, scaling_audit=scaling),
+            partial(outputs.save_stage, "preparation", fitted),
+        ],
+    )
+    return prepared
+
+
+def _audit(joined: DataFrame, roles: Roles, outputs: Outputs) -> None:
+    """Report on the rows as they are before sensitive columns go and units are lost."""
+    scalable = roles.columns(joined.schema, *SCALABLE_ROLES)
+    reports = {
+        "class_balance": profile.class_balance(staff.minimise(joined, roles), roles.label),
+        "statistics": statistics.moments(joined, scalable),
+        "outliers": outliers.outlier_report(joined, scalable),
+    }
+    if grouping := roles.columns(joined.schema, "sensitive", "constant", "nominal"):
         is_leaver = named(roles.label).cast("string") == roles.positive
-        reports = {
-            "row_counts": profile.stage_sizes(stages, roles.key),
-            "class_balance": profile.class_balance(features, roles.label),
-            "badge_features": statistics.moments(features, BADGE_FEATURES),
-            "outliers": outliers.outlier_report(features, scalable),
-        }
-        if audited := [*roles.sensitive, *roles.constant, *nominal]:
-            reports["attrition_by_level"] = profile.rate_by_level(stages["complete"], audited, is_leaver)
-        outputs.report(**reports)
-
-    return run_together(outputs.spark, [encode_and_export, audit])[0]
+        reports["attrition_by_level"] = profile.rate_by_level(joined, grouping, is_leaver)
+    outputs.report(**reports)

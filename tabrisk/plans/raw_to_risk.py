@@ -9,12 +9,12 @@ from pyspark.ml import PipelineModel
 from tabrisk.functions.draws import SEED
 from tabrisk.models.bundle import Bundle
 from tabrisk.models.families import RECIPES, Recipe
-from tabrisk.operators import profile
+from tabrisk.operators import staff
 from tabrisk.operators.copies import with_row_key
 from tabrisk.operators.encoding import IndicatorEncoder
 from tabrisk.operators.resampling import ResamplingError
 from tabrisk.plans.cohort import Cohort
-from tabrisk.plans.preparation import feature_table, stages_before
+from tabrisk.plans.preparation import join_tables, row_counts
 from tabrisk.plans.training import Trained, report_test_metrics, resampled
 from tabrisk.runtime.concurrency import run_together
 from tabrisk.runtime.outputs import Outputs
@@ -31,11 +31,12 @@ def raw_tables_to_risk(
 ) -> Trained:
     """Save encoder, scaler and classifier as one bundle, and score everyone with the saved copy."""
     spark = outputs.spark
-    features = feature_table(raw, roles)
+    features = staff.minimise(join_tables(raw, roles), roles)
     nominal = roles.columns(features.schema, "nominal")
     numeric = roles.columns(features.schema, *SCALABLE_ROLES)
     keyed = with_row_key(features.withColumnRenamed(roles.label, LABEL), ROW_ID)
-    cohort = Cohort.of(keyed, outputs, numeric).hold_out(outputs, stratify=recipe.stratify, seed=seed)
+    everyone = Cohort.of(keyed, outputs, numeric)
+    cohort = everyone.hold_out(outputs, stratify=recipe.stratify, seed=seed)
 
     def fit_and_save() -> None:
         encoder = IndicatorEncoder(inputCols=nominal).fit(features)
@@ -54,8 +55,8 @@ def raw_tables_to_risk(
         Bundle(stages, nominal + numeric, recipe.settings()).save(spark, outputs.path("model"))
 
     def report_losses() -> None:
-        stages = stages_before(raw, features, roles) | {"usable": cohort.rows.drop(ROW_ID, "split")}
-        outputs.report(row_counts=profile.stage_sizes(stages, roles.key))
+        usable = cohort.rows.drop(ROW_ID, "split")
+        outputs.report(row_counts=row_counts(raw, roles, minimised=features, usable=usable))
 
     run_together(spark, [fit_and_save, report_losses])
     bundle = Bundle.load(spark, outputs.path("model"))

@@ -70,7 +70,8 @@ def fit_recipe(
 def score_test_rows(cohort: Cohort, bundles: Mapping[str, Bundle]) -> DataFrame:
     """The test rows once for each bundle, with its name in ``model`` and its scores."""
     scored = (
-        bundle.score(cohort.test).withColumn("model", F.lit(name)) for name, bundle in bundles.items()
+        bundle.score(cohort.test).withColumn("model", F.lit(name))
+        for name, bundle in bundles.items()
     )
     return reduce(DataFrame.unionByName, scored)
 

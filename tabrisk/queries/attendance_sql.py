@@ -65,7 +65,9 @@ HOURS_BY_ATTRITION = f"""
 """
 
 SWIPE_ATTENDANCE_FEATURES = f"""
-    SELECT employee_id, count(arrival) AS arrival_days, {_FEATURES} FROM ({_SWIPE_DAYS}) GROUP BY ALL
+    SELECT employee_id, count(arrival) AS arrival_days, {_FEATURES}
+    FROM ({_SWIPE_DAYS})
+    GROUP BY ALL
 """
 
 REFRESH_ATTENDANCE_FEATURES = f"""

@@ -57,7 +57,8 @@ def holdout_leaderboard(
 ) -> DataFrame:
     """The models ranked on held-out rows by the F1 of their own classes; saved, best first."""
     ranked = leaderboards.holdout_leaderboard(_predictions(spark, data_dir, "holdout"))
-    board = checkpoint(ranked.select("model", "place", *metrics.CELLS, "f1", "precision", "recall", "auc"))
+    scores = ("f1", "precision", "recall", "auc")
+    board = checkpoint(ranked.select("model", "place", *metrics.CELLS, *scores))
     Outputs(spark, output_dir).report(holdout_leaderboard=board)
     return board
 
@@ -98,6 +99,7 @@ def best_hyperparameters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The winning parameters of every logged search as a long table; also exported."""
-    winners = checkpoint(search_logs.winning_parameters(read_table(spark, data_dir, "search_results")))
+    log = read_table(spark, data_dir, "search_results")
+    winners = checkpoint(search_logs.winning_parameters(log))
     Outputs(spark, output_dir).export("best_hyperparameters", winners)
     return winners

@@ -35,7 +35,8 @@ _FOLDS = _metrics("model, side, fold", f"side IN ('train', 'test') AND {_JUDGED}
 _AT_HALF = "(SELECT * REPLACE ((probability > 0.5)::INT AS prediction) FROM model_scores)"
 
 CONFUSION_METRICS = f"""
-    SELECT model, side, fold, {MATRIX_AND_RATES} FROM model_scores WHERE {_JUDGED} GROUP BY model, side, fold
+    SELECT model, side, fold, {MATRIX_AND_RATES}
+    FROM model_scores WHERE {_JUDGED} GROUP BY model, side, fold
 """
 
 CLASSIFICATION_REPORT = f"""
@@ -49,7 +50,8 @@ CLASSIFICATION_REPORT = f"""
     )
     SELECT model, entry, precision, recall, f1, support, accuracy FROM classes
     UNION ALL
-    SELECT model, 'macro_avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT, max(accuracy)
+    SELECT model, 'macro_avg', avg(precision), avg(recall), avg(f1), sum(support)::BIGINT,
+           max(accuracy)
     FROM classes GROUP BY model
     UNION ALL
     SELECT model, 'weighted_avg', weighted_avg(precision, support), weighted_avg(recall, support),
@@ -58,7 +60,8 @@ CLASSIFICATION_REPORT = f"""
 """
 
 ROC_AUC = f"""
-    SELECT model, side, fold, positives, negatives, auc FROM {_metrics("model, side, fold", _RANKED)}
+    SELECT model, side, fold, positives, negatives, auc
+    FROM {_metrics("model, side, fold", _RANKED)}
 """
 
 COMPARE_MODELS = f"""
@@ -80,7 +83,8 @@ CV_SUMMARY = f"""
            stddev_pop(score) FILTER (side = 'train') AS train_std, train_mean - test_mean AS gap,
            CASE WHEN gap > 0.10 THEN 'overfit' WHEN gap > 0.05 THEN 'mild'
                 WHEN gap IS NOT NULL THEN 'ok' END AS verdict
-    FROM (SELECT model, side, unnest({list(_METRICS)}) AS metric, unnest([{listed(_METRICS)}]) AS score
+    FROM (SELECT model, side, unnest({list(_METRICS)}) AS metric,
+                 unnest([{listed(_METRICS)}]) AS score
           FROM {_FOLDS})
     GROUP BY model, metric
 """
@@ -102,7 +106,8 @@ CV_LEADERBOARD = f"""
 FOLD_SCORE_DISTRIBUTION = f"""
     SELECT *, f1 < q1 - 1.5 * (q3 - q1) - 1e-9 OR f1 > q3 + 1.5 * (q3 - q1) + 1e-9 AS outlier
     FROM (SELECT model, fold, f1, min(f1) OVER folds AS minimum,
-                 quantile_cont(f1, 0.25) OVER folds AS q1, quantile_cont(f1, 0.5) OVER folds AS median,
+                 quantile_cont(f1, 0.25) OVER folds AS q1,
+                 quantile_cont(f1, 0.5) OVER folds AS median,
                  quantile_cont(f1, 0.75) OVER folds AS q3, max(f1) OVER folds AS maximum
           FROM ({CONFUSION_METRICS}) WHERE side = 'test' WINDOW folds AS (PARTITION BY model))
 """
@@ -119,7 +124,8 @@ _PLACED = f"""(
 TOP_CANDIDATES = f"""
     SELECT search_id, place, candidate_id, model, mean_test_f1,
            list_stddev_pop(test_scores) AS std_test_f1,
-           CASE WHEN {_FIVE_FINITE.format("train_scores")} THEN list_avg(train_scores) END AS mean_train_f1
+           CASE WHEN {_FIVE_FINITE.format("train_scores")}
+                THEN list_avg(train_scores) END AS mean_train_f1
     FROM {_PLACED} WHERE place <= 20
 """
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import as_doubles, other_columns
 from tabrisk.operators import copies, outliers, profile, quality, statistics
@@ -18,7 +19,8 @@ def _prepared(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows."""
     table, features = _prepared(spark, data_dir)
-    return profile.preview(table, ROW_ID).select(ROW_ID, as_doubles(features).alias("features"), LABEL)
+    first_rows = profile.preview(table, ROW_ID)
+    return first_rows.select(ROW_ID, as_doubles(features).alias("features"), LABEL)
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +55,36 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.label_correlation(*_prepared(spark, data_dir), LABEL)
 
 
+def _ranking(spark: SparkSession, data_dir: str, *sections: str) -> DataFrame:
+    summary = quality.feature_summary(*_prepared(spark, data_dir), LABEL)
+    return quality.feature_rankings(summary).where(F.col("section").isin(*sections))
+
+
+def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten features that correlate most strongly with leaving, in either direction."""
+    return _ranking(spark, data_dir, "correlation").drop("section").toDF("feature", "strength")
+
+
+def correlation_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features that go most with leaving and the five that go most with staying."""
+    return _ranking(spark, data_dir, "highest", "lowest").toDF("extreme", "feature", "r")
+
+
+def lowest_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features that vary least, and so have least to tell a model."""
+    return _ranking(spark, data_dir, "low_variance").drop("section").toDF("feature", "variance")
+
+
+def infinite_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that hold infinities, with the number of such cells."""
+    summary = statistics.moments(*_prepared(spark, data_dir))
+    return summary.where(F.col("infinite") > 0).select("feature", "infinite")
+
+
 def iqr_outliers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's outliers, against fences from approximate quartiles."""
-    return outliers.outlier_counts(*_prepared(spark, data_dir), approximate=True).drop("outlier_pct")
+    counts = outliers.outlier_counts(*_prepared(spark, data_dir), approximate=True)
+    return counts.drop("outlier_pct")
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,26 @@ TARGET_CORRELATION = f"""
           FROM {_FINITE_CELLS} GROUP BY name)
 """
 
+_CORRELATED = f"(SELECT feature, r FROM ({TARGET_CORRELATION}) WHERE r IS NOT NULL)"
+
+TOP_CORRELATIONS = f"""
+    SELECT feature, abs(r) AS strength FROM {_CORRELATED} ORDER BY strength DESC, feature LIMIT 10
+"""
+
+CORRELATION_EXTREMES = f"""
+    (SELECT 'highest' AS extreme, * FROM {_CORRELATED} ORDER BY r DESC, feature LIMIT 5)
+    UNION ALL (SELECT 'lowest', * FROM {_CORRELATED} ORDER BY r, feature LIMIT 5)
+"""
+
+LOWEST_VARIANCE = f"""
+    SELECT name AS feature, var_samp(x) AS variance FROM {_FINITE_CELLS}
+    GROUP BY name HAVING count(x) > 1 ORDER BY variance, feature LIMIT 5
+"""
+
+INFINITE_COLUMNS = f"""
+    SELECT name AS feature, count(*) AS infinite FROM {FEATURE_CELLS} WHERE isinf(x) GROUP BY name
+"""
+
 DUPLICATE_ROWS = """
     SELECT row_id, min(row_id) OVER copies AS first_row_id, count(*) OVER copies AS group_size
     FROM (SELECT row_id, list_value(*COLUMNS(* EXCLUDE (row_id))) AS cells FROM prepared_data)
@@ -47,7 +67,7 @@ DUPLICATE_ROWS = """
 QUALITY_ISSUES = f"""
     SELECT 'constant' AS issue, feature AS subject, 1::DOUBLE AS amount
     FROM ({CARDINALITY_PROFILE}) WHERE distinct_values = 1
-    UNION ALL SELECT 'infinite', name, count(*) FROM {FEATURE_CELLS} WHERE isinf(x) GROUP BY name
+    UNION ALL SELECT 'infinite', * FROM ({INFINITE_COLUMNS})
     UNION ALL SELECT 'duplicates', 'table', count(*) FROM ({DUPLICATE_ROWS}) HAVING count(*) > 0
     UNION ALL SELECT 'scale', 'table', coalesce(max(std) / nullif(min(std), 0), 'inf')
               FROM ({DESCRIBE_NUMERIC}) HAVING max(std) > 100 * min(std)

@@ -23,7 +23,9 @@ def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every new record's scores from both classifiers; null if a feature is not finite."""
     records, terms = _records_and_terms(spark, data_dir)
     check_features(terms.features, other_columns(records, *RECORD_COLUMNS))
-    margins = records.withColumns({"log_odds": terms.margin("logistic"), "svm_margin": terms.margin("svm")})
+    margins = records.withColumns(
+        {"log_odds": terms.margin("logistic"), "svm_margin": terms.margin("svm")}
+    )
     return margins.select(
         "record_id",
         EMPLOYEE_ID,

@@ -17,9 +17,11 @@ def _margin(weight: str) -> str:
 
 SCORE_SAVED_MODEL = f"""
     SELECT record_id, employee_id, 1 / (1 + exp(-log_odds)) AS logistic_probability,
-           (log_odds > 0)::INT AS logistic_prediction, svm_margin, (svm_margin > 0)::INT AS svm_prediction
+           (log_odds > 0)::INT AS logistic_prediction, svm_margin,
+           (svm_margin > 0)::INT AS svm_prediction
     FROM new_employees JOIN (
-        SELECT record_id, {_margin("logistic_weight")} AS log_odds, {_margin("svm_weight")} AS svm_margin
+        SELECT record_id, {_margin("logistic_weight")} AS log_odds,
+               {_margin("svm_weight")} AS svm_margin
         FROM {_SCALED_CELLS} GROUP BY record_id
     ) USING (record_id)
 """
@@ -33,7 +35,8 @@ SCALING_AUDIT = f"""
 
 RANK_COEFFICIENTS = """
     SELECT model, row_number() OVER largest::INT AS place, term AS feature, coefficient,
-           CASE sign(coefficient) WHEN 1 THEN 'raises' WHEN -1 THEN 'lowers' ELSE 'none' END AS effect
+           CASE WHEN coefficient > 0 THEN 'raises' WHEN coefficient < 0 THEN 'lowers'
+                ELSE 'none' END AS effect
     FROM (SELECT term, unnest(['logistic', 'svm']) AS model,
                  unnest([logistic_weight, svm_weight]) AS coefficient
           FROM saved_model WHERE term <> 'intercept')

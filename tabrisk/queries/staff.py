@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tabrisk import schema
 from tabrisk.functions.columns import as_doubles, numeric_columns
 from tabrisk.functions.missing import all_present
-from tabrisk.operators import outliers, profile, quality, staff, statistics
+from tabrisk.operators import join_audit, outliers, profile, quality, staff, statistics
 from tabrisk.operators.encoding import IndicatorEncoder
 from tabrisk.operators.scaling import Standardizer
-from tabrisk.runtime.concurrency import run_together
 from tabrisk.runtime.outputs import Outputs
 from tabrisk.schema import EMPLOYEE_ID, HR_RECORD, LABEL, MEASURES, NOMINALS
 from tabrisk.sources import csv, extracts
@@ -30,7 +29,8 @@ def _surveys(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type in the raw extracts, and how many fields keep it from being numeric."""
     lines = spread(read_table(spark, data_dir, "hr_csv_lines"))
-    return csv.type_profile(extracts.split_fields(extracts.judge_lines(lines, HR_RECORD), HR_RECORD))
+    judged = extracts.judge_lines(lines, HR_RECORD)
+    return csv.type_profile(extracts.split_fields(judged, HR_RECORD))
 
 
 def write_csv_round_trip(
@@ -42,15 +42,22 @@ def write_csv_round_trip(
     return csv.read_csv(spark, outputs.path(STAFF_TABLE), table.schema, multiline=True)
 
 
+def _stage_rows(records: DataFrame, surveys: list[DataFrame]) -> dict[str, int]:
+    return dict(_stage_sizes(records, surveys).select("stage", "row_count").collect())
+
+
+def _stage_sizes(records: DataFrame, surveys: list[DataFrame]) -> DataFrame:
+    tables = dict(zip((STAFF_TABLE, *SURVEY_TABLES), (records, *surveys), strict=True))
+    return join_audit.stage_sizes(tables, EMPLOYEE_ID)
+
+
 def enrich_with_surveys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Every HR row with the employee's and the manager's answers, where there are any."""
-    records = _staff(spark, data_dir)
-    joined = staff.enrich(records, _surveys(spark, data_dir))
-    before, after = run_together(spark, [records.count, joined.count])
-    Outputs(spark, output_dir).note("joins", rows_before=before, rows_after=after)
-    return joined
+    tables = _staff(spark, data_dir), _surveys(spark, data_dir)
+    Outputs(spark, output_dir).note("row_counts", **_stage_rows(*tables))
+    return staff.enrich(*tables)
 
 
 def minimise_staff_table(
@@ -58,22 +65,14 @@ def minimise_staff_table(
 ) -> DataFrame:
     """Complete staff rows with a numeric label and without sensitive or constant columns."""
     tables = _staff(spark, data_dir), _surveys(spark, data_dir)
-    joined = staff.enrich(*tables)
-    rows, dropped = joined.agg(F.count("*"), F.count_if(~all_present(joined.schema))).first()
-    Outputs(spark, output_dir).note("incomplete_rows", joined=rows, dropped=dropped)
+    rows = _stage_rows(*tables)
+    Outputs(spark, output_dir).note("row_counts", **rows, dropped=rows["joined"] - rows["complete"])
     return staff.minimise(staff.complete_staff(*tables))
 
 
 def preparation_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, employees and missing cells before the joins, after them, and once complete."""
-    records, surveys = _staff(spark, data_dir), _surveys(spark, data_dir)
-    stages = {
-        STAFF_TABLE: records,
-        **dict(zip(SURVEY_TABLES, surveys, strict=True)),
-        "joined": staff.enrich(records, surveys),
-        "complete": staff.complete_staff(records, surveys),
-    }
-    return profile.stage_sizes(stages, EMPLOYEE_ID)
+    return _stage_sizes(_staff(spark, data_dir), _surveys(spark, data_dir))
 
 
 def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +82,8 @@ def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the joined staff table that have gaps."""
-    return profile.columns_with_gaps(staff.enrich(_staff(spark, data_dir), _surveys(spark, data_dir)))
+    tables = [_staff(spark, data_dir), *_surveys(spark, data_dir)]
+    return join_audit.joined_gaps(tables, EMPLOYEE_ID)
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The queries on the raw HR tables in DuckDB SQL."""
 
+from pyspark.sql.types import StructField
+
 from tabrisk import schema
 from tabrisk.queries.common_sql import listed, long_form, missing, standardized
 from tabrisk.schema import HR_RECORD, MEASURES, NOMINALS, ORDINALS
@@ -36,7 +38,8 @@ def _stage(name: str, table: str, columns: list[str]) -> str:
     """
 
 
-def _typed_field(position: int, name: str, data_type: str) -> str:
+def _typed_field(position: int, field: StructField) -> str:
+    name, data_type = field.name, field.dataType.simpleString()
     text = f"fields[{position}]"
     if data_type == "string":
         return f"CASE WHEN NOT {missing(text)} THEN {text} END AS {name}"
@@ -45,8 +48,10 @@ def _typed_field(position: int, name: str, data_type: str) -> str:
 
 
 def _capped(name: str) -> str:
-    lower, upper = (f"(SELECT {end}_fence FROM fences WHERE name = '{name}')" for end in ("lower", "upper"))
-    return f"CASE WHEN NOT isnan({name}) THEN least(greatest({name}, {lower}), {upper}) END AS {name}"
+    lower = f"(SELECT lower_fence FROM fences WHERE name = '{name}')"
+    upper = f"(SELECT upper_fence FROM fences WHERE name = '{name}')"
+    clipped = f"least(greatest({name}, {lower}), {upper})"
+    return f"CASE WHEN NOT isnan({name}) THEN {clipped} END AS {name}"
 
 
 _EXTRACT_FIELDS = f"""
@@ -59,7 +64,7 @@ _EXTRACT_FIELDS = f"""
 """
 
 EXTRACT_RECORDS = f"""
-    SELECT {listed(_typed_field(n, f.name, f.dataType.simpleString()) for n, f in enumerate(HR_RECORD, 1))},
+    SELECT {listed(_typed_field(n, field) for n, field in enumerate(HR_RECORD, 1))},
            line_id
     FROM ({_EXTRACT_FIELDS})
 """
@@ -70,13 +75,15 @@ INFER_CSV_TYPES = f"""
     ), kinds AS (
         SELECT column_name,
                CASE WHEN {missing("x")} THEN 'missing'
-                    WHEN {_IS_INTEGER.format("x")} AND try_cast(x AS BIGINT) IS NOT NULL THEN 'integer'
+                    WHEN {_IS_INTEGER.format("x")}
+                         AND try_cast(x AS BIGINT) IS NOT NULL THEN 'integer'
                     WHEN {_IS_DECIMAL.format("x")} THEN 'decimal' ELSE 'text' END AS kind
         FROM cells
     ), counts AS (
         SELECT column_name, count(*) FILTER (kind = 'missing') AS missing,
                count(*) FILTER (kind = 'integer') AS integers,
-               count(*) FILTER (kind = 'decimal') AS decimals, count(*) FILTER (kind = 'text') AS texts
+               count(*) FILTER (kind = 'decimal') AS decimals,
+               count(*) FILTER (kind = 'text') AS texts
         FROM kinds GROUP BY ALL
     )
     SELECT column_name, list_position({_HR_COLUMNS}, column_name) AS position,
@@ -155,9 +162,11 @@ ATTRITION_RATE_BY_GROUP = f"""
 """
 
 SCALE_DISPARITY = f"""
-    SELECT first(name ORDER BY std DESC, name) AS widest, first(name ORDER BY std, name) AS narrowest,
+    SELECT first(name ORDER BY std DESC, name) AS widest,
+           first(name ORDER BY std, name) AS narrowest,
            max(std) AS widest_std, min(std) AS narrowest_std,
-           CASE WHEN min(std) > 0 THEN max(std) / min(std) WHEN max(std) > 0 THEN 'inf' END AS ratio,
+           CASE WHEN min(std) > 0 THEN max(std) / min(std)
+                WHEN max(std) > 0 THEN 'inf' END AS ratio,
            coalesce(ratio > 100, false) AS flagged
     FROM (SELECT name, stddev_samp(x) AS std FROM {long_form("general_data", repr(list(MEASURES)))}
           WHERE isfinite(x) GROUP BY name HAVING count(*) > 1)
@@ -181,7 +190,8 @@ CAP_OUTLIERS = f"""
 def with_indicators(table: str) -> str:
     """A subquery that adds ``indicators`` and ``active`` to a table whose nominals are filled."""
     learned = " || ".join(
-        f"['{name}_' || level FOR level IN list_sort(list(DISTINCT {name}))[2:]]" for name in NOMINALS
+        f"['{name}_' || level FOR level IN list_sort(list(DISTINCT {name}))[2:]]"
+        for name in NOMINALS
     )
     own = listed(f"'{name}_' || {name}" for name in NOMINALS)
     return f"""(

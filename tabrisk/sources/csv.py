@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import zlib
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -51,11 +53,27 @@ def read_text_cells(spark: SparkSession, path: str, multiline: bool = False) ->
 
     Set ``multiline`` if quoted fields may hold line breaks; a file is then read by one task.
     """
-    reader = spark.read.options(header=True, multiLine=multiline, **DIALECT)
-    header = reader.csv(str(path)).schema
-    # Spark numbers blank and clashing names. It can check the others against each file's header.
-    renamed = any(name.endswith(str(position)) for position, name in enumerate(header.names))
-    return reader.schema(header).option("enforceSchema", renamed).csv(str(path))
+
+    def reader(**options) -> DataFrameReader:
+        return spark.read.options(multiLine=multiline, **DIALECT, **options)
+
+    header = reader().csv(str(path)).first()
+    if header is None:
+        raise ValueError(f"the CSV table at {path} has no header")
+    names = _distinct_names(header)
+    as_text = ", ".join(f"{quoted(name)} string" for name in names)
+    # With the names as they stand in the first file, Spark checks every other file's header.
+    return reader(header=True, enforceSchema=names != list(header)).csv(str(path), as_text)
+
+
+def _distinct_names(header: Sequence[str | None]) -> list[str]:
+    """Number blank names, and tag those that differ only in case, wherever they stand."""
+    names = [name or f"_c{position}" for position, name in enumerate(header)]
+    uses = Counter(name.lower() for name in names)
+    return [
+        name if uses[name.lower()] == 1 else f"{name}_{zlib.crc32(name.encode()):08x}"
+        for name in names
+    ]
 
 
 def read_csv(

@@ -1,16 +1,20 @@
-"""A partitioned Parquet table that takes named loads exactly once.
+"""Upserts into a partitioned Parquet table, each named load exactly once.
 
-A load replaces only the partitions that it touches. Replacing partitions is not atomic, so the
-merged rows are first written beside the table: if a run dies while publishing them, the next run
-publishes the same rows again. One writer at a time is assumed.
+Parquet cannot change a row in place, and rewriting a large table for every small load would cost
+far more than the load. A load is therefore stored as it comes and merged in when the table is read.
+Once the waiting loads are worth it, they are folded into the partitions that they touch.
+
+Replacing partitions is not atomic, so the folded rows are first written beside the table: if a run
+dies while publishing them, the next one publishes the same rows again. One writer is assumed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,10 +24,12 @@ from tabrisk.sources.tables import small_table
 
 BUCKET = "bucket"
 
-# Large buckets are split between tasks when written, so few are enough for a table of any size.
+# A large bucket is split between tasks when it is written, so few serve a table of any size.
 BUCKETS = 8
 
-_DONE = ".done"
+# Waiting loads are folded in when they reach this share of the table's size, or this number.
+FOLD_AT_SHARE = 0.125
+FOLD_AT_LOADS = 64
 
 
 def with_bucket(df: DataFrame, key: str) -> DataFrame:
@@ -33,66 +39,107 @@ def with_bucket(df: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table ``<folder>/rows``, which any Parquet reader can use, and its log of loads."""
+    """A table in ``folder``. ``merge`` reduces any rows of its schema to one row per key, and must
+    give the same whether rows are merged all at once or in parts."""
 
     spark: SparkSession
     folder: str
     schema: StructType
     partition: str
+    merge: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        if not storage.exists(self.spark, self._rows):
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._rows).select(*self.schema.names)
+        """One row per key, as of the last load."""
+        return self._merged(self._waiting(), F.lit(True))
+
+    def before(self, load: str) -> DataFrame:
+        """The partitions that a waiting load touches, without that load. No others are read."""
+        others = [name for name in self._waiting() if name != load]
+        return self._merged(others, self._touched_by(self.changes(load)))
 
-    def partitions_of(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``changes`` falls in; no others are read."""
-        touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
-        return self.read().where(F.col(self.partition).isin(touched))
+    def changes(self, *loads: str) -> DataFrame:
+        """The rows that some loads brought."""
+        return self._parquet(*(self._path("changes", load) for load in loads))
 
     def loads(self) -> set[str]:
-        """The names of the loads that are wholly in the table."""
-        names = storage.list_names(self.spark, storage.child(self.folder, "loads"))
-        return {name.removesuffix(_DONE) for name in names if name.endswith(_DONE)}
+        return set(storage.list_names(self.spark, self._path("received")))
 
     def has(self, load: str) -> bool:
-        return storage.exists(self.spark, self._marker(load))
-
-    def upsert(self, load: str, changes: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> None:
-        """Apply a load, unless that has been done.
-
-        ``merge`` gets stored rows and ``changes`` together and must reduce them to one row per key.
-        """
-        if self.has(load):
+        return storage.exists(self.spark, self._path("received", load))
+
+    def upsert(self, load: str, changes: DataFrame) -> None:
+        self.receive(load, changes)
+        self.fold_if_due()
+
+    def receive(self, load: str, changes: DataFrame) -> None:
+        """Take in a load, all of it or none, unless one of this name has been taken in before."""
+        self.recover()
+        if not self.has(load):
+            writer = changes.select(*self.schema.names).write.mode("overwrite")
+            writer.parquet(self._path("changes", load))
+            storage.write_text(self.spark, self._path("received", load), "")
+
+    def fold_if_due(self) -> None:
+        waiting = self._waiting()
+        size = sum(storage.size_of(self.spark, self._path("changes", name)) for name in waiting)
+        table_size = storage.size_of(self.spark, self._path("rows"))
+        if len(waiting) >= FOLD_AT_LOADS or size >= FOLD_AT_SHARE * table_size:
+            self.fold()
+
+    def fold(self) -> None:
+        """Bring ``<folder>/rows`` up to date, for readers that take it as plain Parquet."""
+        self.recover()
+        if not (waiting := self._waiting()):
             return
-        self._refuse_to_overtake(load)
-        pending = storage.child(self.folder, "pending", load)
-        resumed = storage.exists(self.spark, storage.child(pending, "_READY"))
-        if not resumed:
-            changes = storage.checkpoint(changes.select(*self.schema.names))
-            merged = merge(self.partitions_of(changes).union(changes)).select(*self.schema.names)
-            merged.hint("rebalance", self.partition).write.mode("overwrite").parquet(pending)
-            storage.write_text(self.spark, storage.child(pending, "_READY"), "")
-        (
-            self.spark.read.schema(self.schema)
-            .parquet(pending)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
-            .parquet(self._rows)
-        )
-        storage.write_text(self.spark, self._marker(load), "")
-        if not resumed:
-            storage.remove_own(self.spark, pending)
-
-    def _refuse_to_overtake(self, load: str) -> None:
-        for name in storage.list_names(self.spark, storage.child(self.folder, "pending")):
-            if name != load and not self.has(name):
-                raise RuntimeError(f"load {name} of {self.folder} must be finished before {load}")
-
-    @property
-    def _rows(self) -> str:
-        return storage.child(self.folder, "rows")
-
-    def _marker(self, load: str) -> str:
-        return storage.child(self.folder, "loads", load + _DONE)
+        pending = self._path("pending", waiting[-1])
+        merged = self._merged(waiting, self._touched_by(self.changes(*waiting)))
+        merged.hint("rebalance", self.partition).write.mode("overwrite").parquet(pending)
+        storage.write_text(self.spark, storage.child(pending, "_LOADS"), json.dumps(waiting))
+        storage.write_text(self.spark, storage.child(pending, "_READY"), "")
+        self._publish(pending)
+        storage.remove_own(self.spark, pending)
+
+    def recover(self) -> None:
+        """Finish a fold that an earlier run left half published."""
+        for pending in self._half_published():
+            self._publish(pending)
+
+    def _half_published(self) -> list[str]:
+        # A fold is named after its last load, whose marker is also the last thing that it writes.
+        return [
+            self._path("pending", name)
+            for name in storage.list_names(self.spark, self._path("pending"))
+            if storage.exists(self.spark, self._path("pending", name, "_READY"))
+            and not storage.exists(self.spark, self._path("folded", name))
+        ]
+
+    def _publish(self, pending: str) -> None:
+        writer = self._parquet(pending).write.mode("overwrite").partitionBy(self.partition)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._path("rows"))
+        for load in json.loads(storage.read_text(self.spark, storage.child(pending, "_LOADS"))):
+            storage.write_text(self.spark, self._path("folded", load), "")
+
+    def _waiting(self) -> list[str]:
+        if self._half_published():
+            raise RuntimeError(f"{self.folder} is half written; let its job finish or restart it")
+        return sorted(self.loads() - set(storage.list_names(self.spark, self._path("folded"))))
+
+    def _merged(self, loads: Collection[str], wanted: Column) -> DataFrame:
+        if storage.exists(self.spark, self._path("rows")):
+            stored = self._parquet(self._path("rows"))
+        else:
+            stored = small_table(self.spark, [], self.schema)
+        if not loads:
+            return stored.where(wanted)
+        rows = stored.union(self.changes(*loads)).where(wanted)
+        return self.merge(rows).select(*self.schema.names)
+
+    def _touched_by(self, rows: DataFrame) -> Column:
+        partitions = [row[0] for row in rows.select(self.partition).distinct().collect()]
+        return F.col(self.partition).isin(partitions)
+
+    def _parquet(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+
+    def _path(self, *names: str) -> str:
+        return storage.child(self.folder, *names)

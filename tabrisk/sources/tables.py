@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tabrisk.runtime.storage import child, file_size
+from tabrisk.runtime.storage import child, size_of
 
 _TINY_BYTES = 4 << 20
 _LARGE_BYTES = 1 << 30
-_MAX_BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,22 +35,13 @@ def spread(df: DataFrame) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if len(files) >= cores:
         return df
-    size = sum(file_size(spark, name) for name in files)
+    size = sum(size_of(spark, unquote(uri)) for uri in files)
     return df.repartition(cores) if _TINY_BYTES < size < _LARGE_BYTES else df
 
 
-def broadcast_if_small(narrow: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of a few fixed-size columns for broadcast if its counted ``rows`` allow it."""
-    return F.broadcast(narrow) if rows <= _MAX_BROADCAST_ROWS else narrow
-
-
-def never_broadcast(df: DataFrame) -> DataFrame:
-    """Ask for a shuffled join. Spark's size estimates count an array as one element, so it would
-    broadcast a table of long arrays that is many times over its own limit."""
-    return df.hint("merge")
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """Parameters or summary figures as a local relation, which is read without any task."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]

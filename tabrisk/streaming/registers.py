@@ -22,16 +22,18 @@ _RISK = "employee_id long, record_id long, as_of timestamp_ntz, probability doub
 class Register:
     """One row per employee: the one that comes last by ``version``, whenever it arrived."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, version: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType, version: Sequence[str]
+    ):
         stored = StructType(list(schema)).add(BUCKET, "integer")
-        self.table = KeyedTable(spark, child(folder, "register"), stored, BUCKET)
+        self.table = KeyedTable(spark, child(folder, "register"), stored, BUCKET, self._latest)
         self.version = version
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET)
 
     def add(self, load: str, rows: DataFrame) -> None:
-        self.table.upsert(load, with_bucket(rows, EMPLOYEE_ID), self._latest)
+        self.table.upsert(load, with_bucket(rows, EMPLOYEE_ID))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*rows.columns), F.struct(*self.version))

@@ -14,7 +14,7 @@ DATES = ["2024-01-01", "2024-01-02", "2024-01-03"]
 def sheet(spark, rows):
     """Rows of an id and one cell per date; a time of day is put on its column's date."""
     dated = [
-        (key, *(f"{day} {cell}" if ":" in (cell or "") else cell for day, cell in zip(DATES, cells)))
+        (key, *(f"{day} {c}" if ":" in (c or "") else c for day, c in zip(DATES, cells)))
         for key, *cells in rows
     ]
     return spark.createDataFrame(dated, "id long, a string, b string, c string").toDF("id", *DATES)

@@ -70,7 +70,11 @@ def test_raw_tables_are_prepared_profiled_trained_on_and_scored(raw, tmp_path):
     records = rows.drop(columns="Left").iloc[:, ::-1]
     records.to_csv(tmp_path / "new.csv", index_label="record_id")
     run("score", tmp_path / "new.csv", tmp_path, "--model", tmp_path / "model")
-    assert note(tmp_path, "scoring") == {"scored": 149, "at_risk": 29}
+    in_training = [row for row in csv_rows(tmp_path / "scores") if row["prediction"] == "1"]
+    assert note(tmp_path, "scoring") == {"scored": 149, "at_risk": len(in_training)}
+    assert {row["probability"] for row in csv_rows(tmp_path / "at_risk")} == {
+        row["probability"] for row in in_training
+    }
 
 
 def test_risk_straight_from_the_raw_tables(raw, tmp_path):

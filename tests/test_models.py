@@ -35,6 +35,15 @@ def test_l2_logistic_regression_matches_a_newton_solve(training):
     assert [*model["coefficients"], model["intercept"]] == pytest.approx(expected, abs=1e-5)
 
 
+@pytest.mark.parametrize("penalty", ["l1", "l2"])
+def test_a_constant_other_than_zero_changes_nothing(spark, training, penalty):
+    shifted = TrainingSet.of(examples_from(spark, FEATURES - [0, 0, 0, 0, 0.0581238], LABELS))
+    learner = Logistic(penalty=penalty, tolerance=1e-10)
+    expected = learner.fit(training)["coefficients"]
+    in_three_tasks = replace(shifted, vectors=shifted.vectors.repartition(3))
+    assert learner.fit(in_three_tasks)["coefficients"] == pytest.approx(expected, abs=1e-4)
+
+
 def test_l1_logistic_regression_is_sparse_and_optimal(training):
     model = Logistic(c=0.05, penalty="l1", tolerance=1e-10).fit(training)
     coefficients = np.array(model["coefficients"])
@@ -58,6 +67,12 @@ def test_the_svm_reaches_its_optimum_and_its_probability_follows_the_margin(trai
     assert probabilities.mean() == pytest.approx(LABELS.mean(), abs=0.02)
 
 
+def test_the_svm_is_the_same_from_many_partitions(training):
+    scattered = replace(training, vectors=training.vectors.repartition(20))
+    expected = LinearSvm().fit_margin(training)["coefficients"]
+    assert LinearSvm().fit_margin(scattered)["coefficients"] == pytest.approx(expected, abs=1e-9)
+
+
 def test_kernels_separate_rings_that_a_line_cannot(spark):
     angles, labels = np.random.default_rng(1).uniform(0, 7, 400), np.arange(400) % 2
     points = np.column_stack([np.cos(angles), np.sin(angles)]) * (1 + labels[:, None])
@@ -92,7 +107,8 @@ def test_boosted_nodes_score_as_mllib_does(training):
 
 def test_fewer_rounds_cut_from_one_fit_equal_a_fit_of_their_own(training):
     short = BoostedTrees(rounds=2, max_depth=2, row_share=0.8, feature_share=0.7)
-    together = BoostedTrees.trial_margins([replace(short, rounds=5), short], training, training.rows)
+    both = [replace(short, rounds=5), short]
+    together = BoostedTrees.trial_margins(both, training, training.rows)
     alone = column(short.fit(training).transform(training.rows), "margin")
     assert column(together, "margins")[:, 1] == pytest.approx(alone)
 

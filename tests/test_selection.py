@@ -68,12 +68,15 @@ def test_the_first_best_candidate_wins_and_equal_fits_are_shared(folds):
     assert len(FITS) == 3 * 3
 
 
-@pytest.mark.parametrize(("size", "expected"), [("small", [3, 3, 12, 16]), ("full", [12, 8, 810, 3072])])
+@pytest.mark.parametrize(
+    ("size", "expected"), [("small", [3, 3, 12, 16]), ("full", [12, 8, 810, 3072])]
+)
 def test_the_standard_grids_name_real_settings(size, expected):
     candidates = {family: candidates_from(GRIDS[size][family]) for family in FAMILIES}
     assert [len(found) for found in candidates.values()] == expected
     for family, found in candidates.items():
-        assert found[-1].items() <= RECIPES[family].learner.with_settings(found[-1]).settings().items()
+        learner = RECIPES[family].learner.with_settings(found[-1])
+        assert found[-1].items() <= learner.settings().items()
 
 
 def test_random_candidates_differ_and_repeat():

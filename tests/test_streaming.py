@@ -10,6 +10,7 @@ from tabrisk.models.coefficients import TermTable
 from tabrisk.operators import attendance as batch
 from tabrisk.plans.attendance_store import DayStore, FeatureStore, refresh
 from tabrisk.runtime import storage
+from tabrisk.sources import keyed_table
 from tabrisk.sources.tables import small_table
 from tabrisk.streaming import attendance, monitoring, registers
 from tabrisk.streaming.runner import file_stream
@@ -71,7 +72,9 @@ def test_a_late_swipe_corrects_its_day_and_leaves_other_dates_unwritten(spark, d
     assert untouched and untouched == set(Path(store).rglob("work_date=2024-01-03/*.parquet"))
 
 
-@pytest.mark.parametrize("crash", ["features/pending", "features/loads", "days/pending", "days/loads"])
+@pytest.mark.parametrize(
+    "crash", ["days/received", "features/received", "days/pending", "features/folded"]
+)
 def test_a_crash_at_any_step_loses_and_doubles_nothing(spark, deliver, store, monkeypatch, crash):
     deliver(attendance.track_features, schema.DOOR_SWIPE, EARLY)
     fail_once_at(monkeypatch, crash)
@@ -89,13 +92,29 @@ def test_a_refresh_takes_in_a_grown_month_and_is_otherwise_idle(spark, store):
     assert len(features.table.loads()) == 3
 
 
-def test_an_unfinished_load_cannot_be_overtaken(spark, store, monkeypatch):
-    features, swipes = FeatureStore(spark, store), small_table(spark, EARLY, schema.DOOR_SWIPE)
-    fail_once_at(monkeypatch, "days/pending")
+def test_a_half_done_load_is_finished_before_the_next(spark, store, monkeypatch):
+    features = FeatureStore(spark, store)
+    fail_once_at(monkeypatch, "features/received")
     with pytest.raises(OSError):
-        features.add_swipes("first", swipes)
-    with pytest.raises(RuntimeError, match="first must be finished before second"):
-        features.add_swipes("second", swipes)
+        features.add_swipes("first", small_table(spark, EARLY, schema.DOOR_SWIPE))
+    features.add_swipes("second", small_table(spark, LATE, schema.DOOR_SWIPE))
+    assert_same_rows(features.read(), all_at_once(spark, EARLY + LATE))
+
+
+def test_small_loads_count_at_once_but_do_not_rewrite_the_table(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_AT_SHARE", 100)
+    features = FeatureStore(spark, store)
+    features.add_swipes("first", small_table(spark, EARLY, schema.DOOR_SWIPE))
+    files = set(Path(store).glob("*/rows/*/*.parquet"))
+    for load, swipes in (("second", LATE[:1]), ("third", LATE)):
+        features.add_swipes(load, small_table(spark, swipes, schema.DOOR_SWIPE))
+    assert files == set(Path(store).glob("*/rows/*/*.parquet"))
+    expected = all_at_once(spark, EARLY + LATE)
+    assert_same_rows(features.read(), expected)
+
+    features.table.fold()
+    plain = spark.read.parquet(f"{store}/features/rows")
+    assert_same_rows(plain.select(expected.columns), expected)
 
 
 def test_the_line_with_the_largest_id_replaces_the_whole_record(spark, deliver, store):
@@ -113,7 +132,8 @@ def test_the_line_with_the_largest_id_replaces_the_whole_record(spark, deliver,
 
 def test_an_older_or_unscorable_record_never_replaces_a_risk(spark, deliver, store):
     terms = [("intercept", 0.0, 1.0, 0.0), ("pay", 0.0, 1.0, 1.0)]
-    model = TermTable.of(spark.createDataFrame(terms, ["term", "center", "spread", "logistic_weight"]))
+    columns = ["term", "center", "spread", "logistic_weight"]
+    model = TermTable.of(spark.createDataFrame(terms, columns))
     layout = "record_id long, employee_id long, as_of timestamp_ntz, pay double"
     may, june = datetime(2024, 5, 1), datetime(2024, 6, 1)
 

@@ -3,8 +3,10 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
+from tabrisk.models.adapter import SparkClassifier
 from tabrisk.models.bundle import Bundle, ModelMismatchError
 from tabrisk.models.coefficients import TermTable
 from tabrisk.models.families import RECIPES, Recipe
@@ -39,6 +41,13 @@ def test_a_model_learns_the_signal_and_scores_alike_when_loaded(spark, planted,
     assert_same_rows(loaded.select(scores), trained.scores.select(scores))
 
 
+def test_any_spark_classifier_can_be_trained_and_saved(spark, planted, outputs):
+    learner = SparkClassifier(NaiveBayes(), "balanced").with_settings({"modelType": "gaussian"})
+    for reuse in (False, True):
+        trained = train(planted.drop("flat"), Recipe(learner, "none"), outputs, reuse)
+        assert trained.test_metrics.first().auc > 0.88
+
+
 def test_test_rows_never_shape_the_model(planted, outputs):
     first = train(planted, RECIPES["logistic"], outputs)
     held_out = [row.row_id for row in first.scores.where("split = 'test'").collect()]
@@ -82,7 +91,8 @@ def test_models_are_compared_on_the_same_test_rows(planted, outputs, monkeypatch
 
 
 def test_samplers_are_compared_on_the_same_folds(planted, outputs, tmp_path):
-    rows = {row.sampler: row for row in validation.compare_samplers(planted, outputs, folds=2).collect()}
+    compared = validation.compare_samplers(planted, outputs, folds=2)
+    rows = {row.sampler: row for row in compared.collect()}
     stayers = note(tmp_path, "cohort")["usable"]["negatives"]
     assert (rows["none"].fitted_rows, rows["smote"].fitted_rows) == (USABLE, 2 * stayers)
     assert rows["smote_enn"].fitted_rows < 2 * stayers

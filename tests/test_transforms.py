@@ -74,7 +74,8 @@ def test_fitted_stages_can_be_saved_and_loaded(spark, tmp_path):
 
 
 def test_filtering_before_the_joins_equals_filtering_after_them(spark):
-    people = [(1, "Yes", 30.0), (1, "yes", 31.0), (2, "No", NAN), (3, "No", 40.0), (None, "No", 5.0)]
+    people = [(1, "Yes", 30.0), (1, "yes", 31.0), (2, "No", NAN), (3, "No", 40.0)]
+    people.append((None, "No", 50.0))
     records = spark.createDataFrame(people, "id long, left string, age double")
     answers = [spark.createDataFrame([(1, 4), (1, None), (2, 1), (None, 2)], "id long, mood long")]
     joined = staff.enrich(records, answers, "id")
