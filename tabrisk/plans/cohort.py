@@ -21,8 +21,9 @@ from tabrisk.operators.examples import (
 from tabrisk.operators.scaling import Standardizer
 from tabrisk.operators.splits import TEST_SHARE, with_split
 from tabrisk.runtime.outputs import Outputs
-from tabrisk.runtime.storage import stage
+from tabrisk.runtime.storage import checkpoint, stage
 from tabrisk.schema import LABEL, ROW_ID
+from tabrisk.sources.tables import spread
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,8 @@ class Cohort:
 
     def examples(self, preparation: Sequence[Transformer]) -> DataFrame:
         """The training rows as examples, stored for the many passes of resampling."""
-        prepared = PipelineModel(list(preparation)).transform(self.train)
-        return stage(prepared.select(*EXAMPLE_COLUMNS), "examples")
+        prepared = PipelineModel(list(preparation)).transform(spread(self.train))
+        return checkpoint(prepared.select(*EXAMPLE_COLUMNS))
 
 
 def split_and_scale(
