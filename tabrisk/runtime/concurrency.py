@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -15,21 +16,33 @@ T = TypeVar("T")
 PARALLELISM_SETTING = "spark.tabrisk.parallelism"
 DEFAULT_PARALLELISM = 12
 
+_CANCEL_EVERY_SECONDS = 0.05
+
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run ``steps`` from a few threads and return their results in order.
 
     An iterative fit leaves the cluster idle between its passes; another fold's fit can use that
-    time. Steps inherit the caller's job group, and the first failure cancels those not yet begun.
+    time. Steps inherit the caller's job group. A failure or an interrupt stops all of them.
     """
-    pool = ThreadPoolExecutor(int(spark.conf.get(PARALLELISM_SETTING, str(DEFAULT_PARALLELISM))))
-    try:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        for future in as_completed(futures):
-            future.result()
-        return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+    context, tag = spark.sparkContext, f"tabrisk-{uuid.uuid4().hex}"
+
+    def tagged(step: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return step()
+
+    workers = int(spark.conf.get(PARALLELISM_SETTING, str(DEFAULT_PARALLELISM)))
+    with ThreadPoolExecutor(workers) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        except BaseException:
+            begun = [future for future in futures if not future.cancel()]
+            while wait(begun, _CANCEL_EVERY_SECONDS).not_done:
+                context.cancelJobsWithTag(tag)
+            raise
+    return [future.result() for future in futures]
 
 
 def once(step: Callable[..., T]) -> Callable[..., T]:

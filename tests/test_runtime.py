@@ -34,6 +34,10 @@ def test_steps_keep_their_order_and_share_what_is_done_once(spark):
     assert sorted(calls) == [2, 3]
 
 
-def test_a_failed_step_fails_the_whole(spark):
+def test_a_failed_step_stops_the_others_and_their_own_steps(spark):
+    def endless():
+        while True:
+            spark.range(1000).count()
+
     with pytest.raises(ZeroDivisionError):
-        run_together(spark, [lambda: 1, lambda: 1 / 0])
+        run_together(spark, [partial(run_together, spark, [endless] * 30), lambda: 1 / 0])
