@@ -35,7 +35,7 @@ from tabrisk.plans import (
     validation,
 )
 from tabrisk.runtime.outputs import Outputs
-from tabrisk.runtime.session import get_session
+from tabrisk.runtime.session import get_session, local_session
 from tabrisk.sources import hr
 from tabrisk.sources.csv import read_csv
 from tabrisk.streaming import attendance, monitoring, registers
@@ -49,10 +49,10 @@ def _prepared(args: argparse.Namespace, spark: SparkSession) -> DataFrame:
 
 
 def _raw(args: argparse.Namespace, spark: SparkSession) -> tuple[hr.RawTables, schema.Roles]:
+    raw = hr.RawTables.from_csv(spark, args.input, bool(args.roles), not args.single_line)
     if not args.roles:
-        return hr.RawTables.from_csv(spark, args.input), schema.HR_ROLES
-    roles = schema.Roles(**json.loads(Path(args.roles).read_text()))
-    return hr.RawTables.from_csv(spark, args.input, infer_types=True), roles
+        return raw, schema.HR_ROLES
+    return raw, schema.Roles(**json.loads(Path(args.roles).read_text()))
 
 
 def _model(path: str, spark: SparkSession) -> scoring.SavedModel:
@@ -192,12 +192,14 @@ def _parser() -> argparse.ArgumentParser:
         own = jobs.add_parser(name, help=run.__doc__, description=run.__doc__, parents=shared)
         own.add_argument("input", help="file or folder to read")
         own.add_argument("output", help="folder for tables, reports and models")
+        own.add_argument("--local", metavar="MEMORY", help="run on this machine, with e.g. 8g")
         own.set_defaults(run=run)
         return own
 
     raw, table, seeded, held_out, reusing, folded, searched = (options() for _ in range(7))
     raw.add_argument("--roles", help="JSON file of column roles, for tables of another layout")
-    table.add_argument("--key", default=schema.ROW_ID, help="row key; made up if it is absent")
+    raw.add_argument("--single-line", action="store_true", help="no field holds a line break")
+    table.add_argument("--key", default=schema.ROW_ID, help="row key; derived if it is absent")
     table.add_argument("--label", default=schema.LABEL, help="column that holds 1 or 0")
     seeded.add_argument("--seed", type=int, default=SEED)
     held_out.add_argument("--test-share", type=float, default=TEST_SHARE)
@@ -242,8 +244,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tabrisk").setLevel(logging.INFO)
+    spark = local_session(memory=args.local) if args.local else get_session()
     try:
-        summary = args.run(args, Outputs(get_session(), args.output))
+        summary = args.run(args, Outputs(spark, args.output))
     except (ValueError, FileNotFoundError, AnalysisException) as problem:
         parser.exit(1, f"{parser.prog}: {problem}\n")
     if summary is not None:

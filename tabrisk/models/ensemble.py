@@ -13,14 +13,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.functions.distances import row_chunks
 from tabrisk.functions.matrices import from_matrix, to_matrix
 from tabrisk.functions.scores import class_above, sigmoid
-from tabrisk.operators.stages import Stage, param
+from tabrisk.operators.stages import Stage, StageWriter, param
 from tabrisk.runtime import storage
 
 # Deep trees grow with the data. They are broadcast in batches of at most this many nodes (about
@@ -147,7 +147,7 @@ class TreeEnsembleModel(Stage, Model):
         scores = {"margin": margin, "probability": probability, "prediction": prediction}
         return with_tree_sums(dataset, self.nodes, [cut]).withColumns(scores).drop("tree_sums")
 
-    def write(self) -> DefaultParamsWriter:
+    def write(self) -> StageWriter:
         return _EnsembleWriter(self)
 
     @classmethod
@@ -155,10 +155,10 @@ class TreeEnsembleModel(Stage, Model):
         return _EnsembleReader(cls)
 
 
-class _EnsembleWriter(DefaultParamsWriter):
+class _EnsembleWriter(StageWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
-        self.instance.nodes.write.parquet(storage.child(path, "nodes"))
+        self.stage.nodes.write.parquet(storage.child(path, "nodes"))
 
 
 class _EnsembleReader(DefaultParamsReader):

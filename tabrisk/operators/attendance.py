@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions import times
 from tabrisk.functions.columns import named, quoted, require_columns
 from tabrisk.functions.missing import is_missing
+from tabrisk.operators.cells import per_column
 from tabrisk.operators.joins import broadcast_if_small, never_broadcast
 from tabrisk.runtime.storage import checkpoint
 from tabrisk.schema import BADGE_FEATURES, EMPLOYEE_ID
@@ -51,7 +52,7 @@ def _id(sheet: DataFrame) -> Column:
 
 def _work_date(dates: Sequence[str]) -> Column:
     calendar = ", ".join(f"date'{times.date_in_name(name)}'" for name in dates)
-    return F.expr(f"array({calendar})[day] as work_date")
+    return F.expr(f"array({calendar})[int(day)] as work_date")
 
 
 def _quarters(sheet: DataFrame, dates: Sequence[str]) -> DataFrame:
@@ -109,6 +110,8 @@ def audit_cells(sheet: DataFrame, pattern: str | None = None) -> DataFrame:
         F.count(times.parse_time(F.col("cell"), pattern)).alias("times"),
         F.count_if(is_missing(cells.schema["cell"])).alias("missing"),
     )
+    calendar = sheet.sparkSession.range(len(dates), numPartitions=1).toDF("day")
+    counts = calendar.join(per_column(counts), "day", "left").fillna(0)
     unreadable = F.col("cells") - F.col("times") - F.col("missing")
     return counts.select(_work_date(dates), "times", "missing", unreadable.alias("unreadable"))
 

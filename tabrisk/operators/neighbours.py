@@ -108,7 +108,9 @@ def _without_spare_copies(points: DataFrame, count: int) -> DataFrame:
 
 def _find_centres(points: DataFrame, rows: int, cell_rows: int) -> np.ndarray:
     width = len(points.first().features)
-    cells = max(2, min(math.ceil(rows / cell_rows), MAX_CENTRE_VALUES // width))
+    # With many more cells than the root of the rows, choosing cells costs more than searching them.
+    wanted = min(math.ceil(rows / cell_rows), 2 * math.isqrt(rows))
+    cells = max(2, min(wanted, MAX_CENTRE_VALUES // width))
     sample_rows = cells * _SAMPLE_ROWS_PER_CELL
     sample = (
         points.where(draw_fraction("centres", SEED, "row_id") < sample_rows / rows)

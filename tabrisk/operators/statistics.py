@@ -1,6 +1,7 @@
 """Profiles of numeric columns: moments, quartiles, cardinality and correlation with the label.
 
 Every function gives one row per column, named in ``feature``. Statistics use finite values only.
+Windows without a partition run over those few rows, never over the data.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ from tabrisk.operators.cells import by_feature, deviation, numeric_cells, per_co
 from tabrisk.operators.ordering import QUARTILES, exact_quantiles
 
 # Approximate quartiles are off by at most this share of the rows.
-RANK_ERROR = 0.0005
+RANK_ERROR = 0.00025
 
-# A sketch of 2^14 registers estimates a distinct count with a standard error of 0.8%.
+# A sketch of 2^14 hashes estimates a distinct count with a standard error of 0.8%.
 _SKETCH_BITS = 14
 
 
@@ -111,40 +112,30 @@ def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return profile.withColumn("kind", _kind(F.col("distinct_values")))
 
 
-def kinds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Whether each column is empty, constant, binary or has many values, without counting them.
+def estimated_cardinality(
+    df: DataFrame, columns: Sequence[str], sketch_bits: int = _SKETCH_BITS
+) -> DataFrame:
+    """The exact number of ``present`` cells, a ``distinct_estimate`` and the column's ``kind``.
 
-    A column has more than two values exactly if one lies strictly between its extremes. That takes
-    two scans, but shuffles one row per task and column rather than every distinct value.
+    The sketch keeps the smallest 2^bits hashes. Up to that many values it is exact, and so is the
+    kind; beyond, it does not depend on the order or the repeats of the rows.
     """
-    cells = _present_cells(df, columns)
-    extremes = cells.groupBy("position").agg(
-        F.min("value").alias("low"), F.max("value").alias("high")
-    )
-    value = F.col("value")
-    at_least = F.when(value == F.col("low"), 1).when(value == F.col("high"), 2).otherwise(3)
-    counts = (
-        cells.join(per_column(extremes), "position")
-        .groupBy("position")
-        .agg(F.max(at_least).alias("at_least"))
-    )
-    profile = by_feature(counts, columns, counts=["at_least"])
-    return profile.select("feature", _kind(F.col("at_least")).alias("kind"))
-
-
-def estimated_cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact ``present`` counts and kinds, with a sketch's ``distinct_estimate``."""
-    sketch = F.hll_sketch_agg(F.xxhash64("value"), _SKETCH_BITS)
+    sketch = F.theta_sketch_agg("value", sketch_bits)
     estimates = (
         _present_cells(df, columns)
         .groupBy("position")
         .agg(
             F.count("*").alias("present"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.theta_sketch_estimate(sketch).alias("distinct_estimate"),
         )
     )
     profile = by_feature(estimates, columns, counts=["present", "distinct_estimate"])
-    return profile.join(per_column(kinds(df, columns)), "feature")
+    return profile.withColumn("kind", _kind(F.col("distinct_estimate")))
+
+
+def kinds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Whether each column is empty, constant, binary or has many values, without counting them."""
+    return estimated_cardinality(df, columns, sketch_bits=4).select("feature", "kind")
 
 
 def label_correlation(df: DataFrame, columns: Sequence[str], label: str) -> DataFrame:

@@ -45,15 +45,20 @@ class RawTables:
         return cls._of(run_together(spark, [partial(read_table, spark, folder, n) for n in names]))
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, infer_types: bool = False) -> RawTables:
+    def from_csv(
+        cls, spark: SparkSession, folder: str, infer_types: bool = False, multiline: bool = True
+    ) -> RawTables:
         """Read ``<folder>/<table>.csv``, a file or a folder, for each of the five tables.
 
-        Tables with other columns than the standard ones need ``infer_types``.
+        Tables with other columns than the standard ones need ``infer_types``. If no text in the
+        HR record holds a line break, turn ``multiline`` off, so that its files can be split.
         """
 
         def table(name: str) -> DataFrame:
             declared = None if infer_types else _SCHEMAS[name]
-            return read_csv(spark, child(folder, f"{name}.csv"), declared, multiline=True)
+            has_text = infer_types or name == STAFF_TABLE
+            path = child(folder, f"{name}.csv")
+            return read_csv(spark, path, declared, multiline=multiline and has_text)
 
         readers = [partial(table, name) for name in _SCHEMAS]
         readers += [partial(read_sheet, spark, child(folder, f"{n}.csv")) for n in SHEET_TABLES]

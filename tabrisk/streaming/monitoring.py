@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.operators.metrics import confusion
-from tabrisk.runtime.storage import child
+from tabrisk.runtime.storage import child, exists
+from tabrisk.schema import LOGGED_PREDICTION
+from tabrisk.sources.tables import small_table
 from tabrisk.streaming import runner
 
 
+def _held_out_metrics(predictions: DataFrame) -> DataFrame:
+    return confusion(predictions.where(F.col("side") == "holdout"), ["model"])
+
+
 def track_metrics(predictions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Store each model's held-out confusion matrix and rates, since the start, after every batch.
 
     The state is four counters per model, so Spark's own checkpointed aggregation holds it.
     """
-    totals = confusion(predictions.where(F.col("side") == "holdout"), ["model"])
 
     def publish(batch: str, rows: DataFrame) -> None:
         rows.repartition(1).write.mode("overwrite").parquet(child(folder, "metrics"))
 
-    return runner.start(totals, folder, publish, every, output_mode="complete")
+    return runner.start(_held_out_metrics(predictions), folder, publish, every, "complete")
 
 
 def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics as of the last batch; no rows before the first."""
+    if not exists(spark, child(folder, "metrics")):
+        return _held_out_metrics(small_table(spark, [], LOGGED_PREDICTION))
     return spark.read.parquet(child(folder, "metrics"))
