@@ -48,6 +48,7 @@ class Bundle:
         return self.pipeline.transform(table).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
+        storage.require_replaceable(spark, path)
         self.pipeline.write().session(spark).overwrite().save(str(path))
         manifest = json.dumps({"features": self.features, "settings": self.settings}, indent=2)
         storage.write_text(spark, storage.child(path, _MANIFEST), manifest)

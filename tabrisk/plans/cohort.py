@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
@@ -34,6 +34,7 @@ class Cohort:
     features: list[str]
     train_counts: ClassCounts
     test_counts: ClassCounts = ClassCounts(0, 0)
+    split_settings: dict | None = None
 
     @classmethod
     def of(
@@ -58,7 +59,7 @@ class Cohort:
         test = count_classes(rows.where(F.col("split") == "test"))
         train = ClassCounts(*(before - held for before, held in zip(self.train_counts, test)))
         outputs.note("split", train=train.described(), test=test.described())
-        return replace(self, rows=rows, train_counts=train, test_counts=test)
+        return Cohort(rows, self.features, train, test, {"test_share": share, "seed": seed})
 
     @property
     def train(self) -> DataFrame:

@@ -46,10 +46,12 @@ def saved_bundle(
     path: str,
     fit: Callable[[], Sequence[Transformer]],
     reuse: bool = False,
-    seed: int = SEED,
 ) -> Bundle:
-    """Fit and save a recipe's stages or, with ``reuse``, load those saved for the same recipe."""
-    settings = recipe.settings() | {"split_seed": seed}
+    """Fit and save a recipe's stages or, with ``reuse``, load those saved for the same recipe.
+
+    The split must be the same too, or the model would be tested on rows that it was fitted on.
+    """
+    settings = recipe.settings() | {"split": cohort.split_settings}
     return fit_or_load(cohort.rows.sparkSession, path, cohort.features, settings, fit, reuse)
 
 
@@ -64,7 +66,7 @@ def fit_recipe(
         training = resampled(examples, cohort.train_counts, recipe.sampler, outputs, seed)
         return [*preparation, recipe.learner.fit(training)]
 
-    return saved_bundle(cohort, recipe, outputs.path("model"), fit, reuse, seed)
+    return saved_bundle(cohort, recipe, outputs.path("model"), fit, reuse)
 
 
 def score_test_rows(cohort: Cohort, bundles: Mapping[str, Bundle]) -> DataFrame:

@@ -51,8 +51,11 @@ class Outputs:
 
     def save_stage(self, name: str, fitted: MLWritable) -> None:
         """Keep a fitted ``pyspark.ml`` stage, so that other rows can be treated alike."""
+        storage.require_replaceable(self.spark, self.path(name))
         fitted.write().session(self.spark).overwrite().save(self.path(name))
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set rows that a job cannot use aside, unchanged, as Parquet."""
-        rows.write.mode("overwrite").parquet(self.path("quarantine", name))
+        folder = self.path("quarantine", name)
+        storage.require_replaceable(self.spark, folder)
+        rows.write.mode("overwrite").parquet(folder)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import threading
 import uuid
@@ -10,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_WRITTEN_BY_JOBS = re.compile(
+    r"part-.*|\..*\.crc|_SUCCESS|_temporary|metadata|stages|manifest\.json"
+)
+
 _choosing_folder = threading.Lock()
 
 
@@ -85,6 +90,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Fail unless a folder is absent or holds only what an earlier write of a job leaves.
+
+    Overwriting empties the whole folder, so a mistyped path must not take other files with it.
+    """
+    foreign = [name for name in list_names(spark, folder) if not _WRITTEN_BY_JOBS.fullmatch(name)]
+    if foreign:
+        raise ValueError(f"will not overwrite {folder}: it holds {foreign[0]}, which no job wrote")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file without starting a job."""
     file_system, location = _locate(spark, path)

@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 
 from tabrisk.functions.columns import named, quoted, require_columns
 from tabrisk.functions.missing import MISSING_TOKENS_SQL, missing_as_null
+from tabrisk.runtime.storage import require_replaceable
 from tabrisk.sources.tables import small_table
 
 # Numbers as a person would type them. Spark's own casts also take "1d", "0x1p3" or "inf".
@@ -154,6 +155,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 
     Missing cells are written empty, and nested columns as JSON.
     """
+    require_replaceable(df.sparkSession, path)
     cells = [
         F.to_json(named(field.name), {"ignoreNullFields": "false"})
         if isinstance(field.dataType, (ArrayType, MapType, StructType))

@@ -36,6 +36,14 @@ def test_an_empty_table_keeps_its_header(spark, tmp_path):
     assert csv.read_csv(spark, tmp_path / "out", table.schema, multiline=True).count() == 0
 
 
+def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
+    (tmp_path / "payroll.csv").write_text("kept")
+    for path in (tmp_path, tmp_path / "payroll.csv"):
+        with pytest.raises(ValueError, match="it holds payroll.csv"):
+            csv.write_csv(spark.range(1), path)
+    assert (tmp_path / "payroll.csv").read_text() == "kept"
+
+
 def test_nested_columns_and_names_that_differ_in_case_are_written(spark, tmp_path):
     table = spark.createDataFrame([(1, 2, {"c": None})], "a int, b int, m map<string, string>")
     csv.write_csv(table.toDF("x_a", "x_A", "odd. name"), tmp_path / "out")
