@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The jobs add no jars of their own, and isolation makes every task generate its code again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Folds and candidates run the same few plans over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a call site for each column expression is slow on tables hundreds of columns wide.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -31,8 +33,9 @@ def local_session(cores: int | str = "*", memory: str = "12g") -> SparkSession:
         settings={
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.broadcast.blockSize": "512k",
             "spark.python.unix.domain.socket.enabled": "true",
         }
     )
