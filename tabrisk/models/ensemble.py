@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from tabrisk.functions.distances import row_chunks
 from tabrisk.functions.matrices import from_matrix, to_matrix
 from tabrisk.functions.scores import class_above, sigmoid
-from tabrisk.operators.stages import Stage, StageWriter, param
+from tabrisk.operators.stages import Stage, param
 from tabrisk.runtime import storage
+from tabrisk.runtime.persistence import StageWriter
 
 # Deep trees grow with the data. They are broadcast in batches of at most this many nodes (about
 # 80 MB), and an ensemble of several batches takes one pass over the rows for each.

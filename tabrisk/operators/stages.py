@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import json
-import time
-
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable, MLWriter
 
-from tabrisk.runtime import storage
+from tabrisk.runtime.persistence import StageWriter
 
 
 def param(name: str, doc: str) -> Param:
@@ -27,25 +24,3 @@ class Stage(Params, DefaultParamsReadable, DefaultParamsWritable):
 
     def write(self) -> MLWriter:
         return StageWriter(self)
-
-
-class StageWriter(MLWriter):
-    """Writes the usual metadata file directly. The default writer takes a job for it, in which one
-    task starts a Python worker for every core of the cluster in turn."""
-
-    def __init__(self, stage: Stage):
-        super().__init__()
-        self.stage = stage
-
-    def saveImpl(self, path: str) -> None:
-        stage, spark = self.stage, self.sparkSession
-        metadata = {
-            "class": f"{type(stage).__module__}.{type(stage).__name__}",
-            "timestamp": round(time.time() * 1000),
-            "sparkVersion": spark.version,
-            "uid": stage.uid,
-            "paramMap": {key.name: value for key, value in stage.extractParamMap().items()},
-            "defaultParamMap": {},
-        }
-        file = storage.child(path, "metadata", "part-00000")
-        storage.write_text(spark, file, json.dumps(metadata) + "\n")

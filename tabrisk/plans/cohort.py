@@ -44,7 +44,7 @@ class Cohort:
         require_columns(table.columns, [ROW_ID, LABEL], "the training table")
         features = list(features or other_columns(table, ROW_ID, LABEL))
         label = F.when(is_usable(features, LABEL), F.col(LABEL).cast("int"))
-        rows = stage(table.withColumn("label", label).drop(LABEL), "cohort")
+        rows = stage(spread(table).withColumn("label", label).drop(LABEL), "cohort")
         sizes = dict(rows.groupBy("label").count().collect())
         counts = ClassCounts(sizes.get(0, 0), sizes.get(1, 0))
         outputs.note("cohort", usable=counts.described(), unusable=sizes.get(None, 0))
@@ -76,7 +76,7 @@ class Cohort:
 
     def examples(self, preparation: Sequence[Transformer]) -> DataFrame:
         """The training rows as examples, stored for the many passes of resampling."""
-        prepared = PipelineModel(list(preparation)).transform(spread(self.train))
+        prepared = PipelineModel(list(preparation)).transform(self.train)
         return checkpoint(prepared.select(*EXAMPLE_COLUMNS))
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import json
 import logging
 
-from pyspark.ml.util import MLWritable
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.runtime import storage
+from tabrisk.runtime import persistence, storage
 from tabrisk.runtime.concurrency import run_together
 from tabrisk.sources.csv import write_csv
 
@@ -49,10 +49,9 @@ class Outputs:
         write_csv(table, self.path(name))
         log.info("wrote %s to %s", name, self.folder)
 
-    def save_stage(self, name: str, fitted: MLWritable) -> None:
+    def save_stage(self, name: str, fitted: Transformer) -> None:
         """Keep a fitted ``pyspark.ml`` stage, so that other rows can be treated alike."""
-        storage.require_replaceable(self.spark, self.path(name))
-        fitted.write().session(self.spark).overwrite().save(self.path(name))
+        persistence.save(self.spark, fitted, self.path(name))
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set rows that a job cannot use aside, unchanged, as Parquet."""

@@ -1,0 +1,57 @@
+"""Saving ``pyspark.ml`` stages in the usual layout, which the usual readers load.
+
+PySpark's own writers take a job for each metadata file, in which one task calls a Python worker
+once for every core of the cluster. These write the same files directly.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.param import Params
+from pyspark.ml.pipeline import PipelineSharedReadWrite
+from pyspark.ml.util import MLWriter
+from pyspark.sql import SparkSession
+
+from tabrisk.runtime import storage
+
+
+def _write_metadata(spark: SparkSession, stage: Params, path: str, values: dict) -> None:
+    metadata = {
+        "class": f"{type(stage).__module__}.{type(stage).__name__}",
+        "timestamp": round(time.time() * 1000),
+        "sparkVersion": spark.version,
+        "uid": stage.uid,
+        "paramMap": values,
+        "defaultParamMap": {},
+    }
+    storage.write_text(spark, storage.child(path, "metadata", "part-00000"), json.dumps(metadata))
+
+
+class StageWriter(MLWriter):
+    def __init__(self, stage: Params):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        values = {key.name: value for key, value in self.stage.extractParamMap().items()}
+        _write_metadata(self.sparkSession, self.stage, path, values)
+
+
+class _PipelineWriter(StageWriter):
+    def saveImpl(self, path: str) -> None:
+        stages, folder = self.stage.stages, storage.child(path, "stages")
+        for index, stage in enumerate(stages):
+            own = PipelineSharedReadWrite.getStagePath(stage.uid, index, len(stages), folder)
+            save(self.sparkSession, stage, own)
+        values = {"stageUids": [stage.uid for stage in stages], "language": "Python"}
+        _write_metadata(self.sparkSession, self.stage, path, values)
+
+
+def save(spark: SparkSession, fitted: Params, path: str) -> None:
+    """Save a fitted stage or pipeline in place of any that was saved there before."""
+    storage.require_replaceable(spark, path)
+    writer = _PipelineWriter(fitted) if isinstance(fitted, PipelineModel) else fitted.write()
+    writer.session(spark).overwrite().save(str(path))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tabrisk.runtime.storage import child, size_of
 
-_TINY_BYTES = 4 << 20
+_TINY_BYTES = 2 << 20
 _LARGE_BYTES = 1 << 30
 
 
