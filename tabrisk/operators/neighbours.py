@@ -233,13 +233,11 @@ def _search_tiles(
         tiles += down * across
     comparisons = sum(query_sizes[cell] * corpus_sizes[cell] for cell, *_ in grids)
     tasks = max(1, min(tiles, max(2 * cores, comparisons // _COMPARISONS_PER_TASK)))
-    # One row per cell, and the limit on the centres bounds the cells.
-    grid = F.broadcast(small_table(spark, grids, "cell int, first int, down int, across int"))
 
     def in_tiles(rows: DataFrame, own: str, other: str, payload: str):
         """Deal rows into blocks along one side of the grid and copy each along the other."""
         return (
-            rows.join(grid, "cell")
+            _with_grid(rows, grids)
             .withColumn(f"{own}_at", draw_below(F.col(own), own, "row_id"))
             .withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
             .withColumn("tile", F.expr("`first` + down_at * across + across_at"))
@@ -256,6 +254,16 @@ def _search_tiles(
     )
 
 
+def _with_grid(rows: DataFrame, grids: list[tuple[int, int, int, int]]) -> DataFrame:
+    """Add the ``first`` tile of each row's cell, and its blocks ``down`` and ``across``."""
+    if len(grids) == 1:
+        (cell, *shape), names = grids[0], ("first", "down", "across")
+        return rows.where(F.col("cell") == cell).withColumns(dict(zip(names, map(F.lit, shape))))
+    # One row per cell, and the limit on the centres bounds the cells.
+    table = small_table(rows.sparkSession, grids, "cell int, first int, down int, across int")
+    return rows.join(F.broadcast(table), "cell")
+
+
 def _search_tile(queries: pa.Table, corpus: pa.Table, count: int) -> pa.Table:
     query_ids, radii = queries["down_id"].to_numpy(), queries["radius"].to_numpy()
     ids, labels = corpus["across_id"].to_numpy(), corpus["label"].to_numpy()

@@ -51,7 +51,8 @@ def _capped(name: str) -> str:
     lower = f"(SELECT lower_fence FROM fences WHERE name = '{name}')"
     upper = f"(SELECT upper_fence FROM fences WHERE name = '{name}')"
     clipped = f"least(greatest({name}, {lower}), {upper})"
-    return f"CASE WHEN NOT isnan({name}) THEN {clipped} END AS {name}"
+    # DuckDB would settle isnan from Parquet's statistics, which leave NaN out.
+    return f"CASE WHEN NOT {missing(name)} THEN {clipped} END AS {name}"
 
 
 _EXTRACT_FIELDS = f"""
