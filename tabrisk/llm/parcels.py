@@ -26,20 +26,20 @@ PARCELS = "destination long, parcel binary"
 
 Columns = Sequence[np.ndarray]
 
-_SHAPE = struct.Struct("<qB")
-_COLUMN = struct.Struct("<3sQB")
+# A parcel opens with its rows and columns, then each column's type, minimum and byte planes.
+_SHAPE, _COLUMN = "<qB", "<3sQB"
 
 
 def pack(columns: Columns, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """Compress equally long integer columns, each as byte planes of its excess over its minimum."""
     stream = (compressor or zstandard.ZstdCompressor(1)).compressobj()
-    header, body = [_SHAPE.pack(len(columns[0]), len(columns))], []
+    header, body = [struct.pack(_SHAPE, len(columns[0]), len(columns))], []
     for column in columns:
         bits = column.view(f"<u{column.itemsize}")
         least = int(bits.min()) if len(bits) else 0
         excess = bits - least
         planes = (int(excess.max(initial=0)).bit_length() + 7) // 8
-        header.append(_COLUMN.pack(column.dtype.str.encode(), least, planes))
+        header.append(struct.pack(_COLUMN, column.dtype.str.encode(), least, planes))
         for plane in range(planes):
             body.append(stream.compress(excess.view(np.uint8)[plane :: column.itemsize].copy()))
             body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
@@ -54,10 +54,11 @@ def unpack(parcels: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def _unpack_one(parcel: bytes, decompressor: zstandard.ZstdDecompressor) -> list[np.ndarray]:
-    rows, width = _SHAPE.unpack_from(parcel)
-    body_start = _SHAPE.size + width * _COLUMN.size
+    rows, width = struct.unpack_from(_SHAPE, parcel)
+    columns_start = struct.calcsize(_SHAPE)
+    body_start = columns_start + width * struct.calcsize(_COLUMN)
     stream, columns = decompressor.stream_reader(parcel[body_start:]), []
-    for code, least, planes in _COLUMN.iter_unpack(parcel[_SHAPE.size : body_start]):
+    for code, least, planes in struct.iter_unpack(_COLUMN, parcel[columns_start:body_start]):
         kind = np.dtype(code.decode())
         bits = np.zeros(rows, f"<u{kind.itemsize}")
         for plane in range(planes):

@@ -11,11 +11,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.llm.katz import fit_katz
 from tabrisk.llm.language_id import fit_language_identifier
 from tabrisk.llm.mixing import Mix, Source, mix_sources
+from tabrisk.llm.near_duplicates import NearDuplicates
 from tabrisk.llm.packing import Packing, pack_documents
+from tabrisk.llm.quality import fit_quality_classifier
+from tabrisk.llm.repeated_passages import remove_repeats
+from tabrisk.llm.similar_vectors import SimilarVectors
 from tabrisk.llm.tokenization import tokenizer_file
+from tabrisk.llm.top_k import top_inner_products
 from tabrisk.llm.url_filter import ALLOW, BLOCK, RULES, judge_urls
+from tabrisk.llm.vectors import finite_vectors
 from tabrisk.sources.tables import read_table, small_table, spread
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -72,6 +79,16 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return NearDuplicates().classes(_documents(spark, data_dir))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9, its component, and whether it is kept."""
+    return SimilarVectors(threshold=0.9).classes(read_table(spark, data_dir, "embeddings"))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by a model that has not seen a fifth of them."""
     docs, held_out = _documents(spark, data_dir), _in_fold(0, 5)
@@ -79,6 +96,47 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under trigrams that have not seen a seventh of them."""
+    docs, held_out = _documents(spark, data_dir), _in_fold(2, 7)
+    model = fit_katz(docs.where(~held_out), order=3)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.estimates.tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule that fits each page's URL, and its verdict; a page without one is allowed."""
     return judge_urls(read_table(spark, data_dir, "pages"), small_table(spark, URL_RULES, RULES))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to repeats of 400 bytes, and a digest of what is left."""
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    return remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
+        "doc_id",
+        "n_bytes",
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def greatest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding the 20 others with the greatest products, in 64ths."""
+    in_steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64))
+    vectors = finite_vectors(read_table(spark, data_dir, "embeddings"))
+    vectors = vectors.withColumn("embedding", in_steps)
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20, exclude_own=True)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, learned from heuristic votes on the corpus."""
+    docs = _documents(spark, data_dir)
+    return fit_quality_classifier(docs).score(docs)
