@@ -10,6 +10,7 @@ import numpy as np
 _WORKING_CELLS = 1 << 21
 
 _STRIPES = 256
+_LLOYD_STEPS = 10
 
 
 def row_chunks(rows: int, width: int) -> Iterator[slice]:
@@ -28,6 +29,33 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squared_norms(left)[:, None] + squared_norms(right) - 2 * products, 0)
 
 
+def k_means(points: np.ndarray, parts: int) -> np.ndarray:
+    """Up to ``parts`` different centres, moved by Lloyd's steps from the first different points."""
+    origin = np.median(points, axis=0)
+    points = points - origin
+    centres = points[np.sort(np.unique(points, axis=0, return_index=True)[1])[:parts]]
+    for _ in range(_LLOYD_STEPS):
+        chunks = row_chunks(len(points), len(centres))
+        homes = [squared_distances(points[chunk], centres).argmin(axis=1) for chunk in chunks]
+        nearest = np.concatenate(homes)
+        centres = np.array([points[nearest == centre].mean(0) for centre in np.unique(nearest)])
+    return np.unique(centres + origin, axis=0)
+
+
+def border_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """How far each point lies at least from each centre's cell, rounded down; 0 or less if in it.
+
+    With own centre a and another centre b, their border is (|x-b|² - |x-a|²) / 2|a-b| away.
+    """
+    distances = squared_distances(points, centres)
+    homes = distances.argmin(axis=1)
+    centre_sizes = squared_norms(centres)
+    sizes = (squared_norms(points) + centre_sizes[homes])[:, None] + centre_sizes
+    rounding = 1e-12 * sizes + 1e-300
+    apart = np.sqrt(squared_distances(centres[homes], centres) + rounding)
+    return (distances - distances.min(axis=1)[:, None] - rounding) / (2 * apart)
+
+
 def close_pairs(
     queries: np.ndarray, corpus: np.ndarray, count: int, radius: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -18,6 +18,20 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return to_lists(pa.array(matrix.ravel()), np.full(rows, width))
 
 
+def to_binary(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix of doubles as its raw bytes."""
+    row_type, data = pa.binary(8 * matrix.shape[1]), pa.py_buffer(np.ascontiguousarray(matrix))
+    return pa.Array.from_buffers(row_type, len(matrix), [None, data]).cast(pa.binary())
+
+
+def from_binary(rows: pa.ChunkedArray) -> np.ndarray:
+    """The matrix of a non-empty column that :func:`to_binary` made."""
+    fixed = rows.combine_chunks().cast(pa.binary(len(rows[0].as_py())))
+    width = fixed.type.byte_width // 8
+    values = np.frombuffer(fixed.buffers()[1], count=(fixed.offset + len(fixed)) * width)
+    return values.reshape(-1, width)[fixed.offset :]
+
+
 def to_lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     """Consecutive runs of ``values`` as lists of the given lengths."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Hashable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Model, PipelineModel, Transformer
 from pyspark.ml.classification import ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -35,6 +35,11 @@ class ToScores(Stage, Transformer):
         )
 
 
+def with_plain_scores(model: Model) -> PipelineModel:
+    """A fitted MLlib classifier between the stages that give it vectors and unpack its scores."""
+    return PipelineModel([ToVector(), model, ToScores()])
+
+
 @dataclass(frozen=True)
 class SparkClassifier(Learner):
     """Wraps an estimator that uses MLlib's default column names. Grids name its own parameters."""
@@ -46,7 +51,7 @@ class SparkClassifier(Learner):
         estimator, weights = self.estimator, self.weights(training.counts)
         if weights != (1, 1):
             estimator = estimator.copy({estimator.getParam("weightCol"): "weight"})
-        return PipelineModel([ToVector(), training.fit(estimator.copy(), weights), ToScores()])
+        return with_plain_scores(training.fit(estimator.copy(), weights))
 
     def shared_fit(self, counts: ClassCounts) -> Hashable:
         return repr(replace(self, class_weight=self.weights(counts)).settings())

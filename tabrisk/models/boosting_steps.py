@@ -1,0 +1,190 @@
+"""What a task does in one pass of joint boosting: sum histograms, choose splits, move rows."""
+
+from __future__ import annotations
+
+import math
+import pickle
+from dataclasses import dataclass, fields
+from functools import cached_property
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from tabrisk.functions.matrices import to_matrix
+
+# MLlib's default.
+BINS = 32
+
+# Histograms are summed in single precision, so a smaller share of its terms is no real gain.
+_LEAST_GAIN = 1e-5
+
+# For each open node its feature and the last bin that goes left; for each of its two sides the step
+# in the margin and the next open node. One further node, -1, stands for all that are closed.
+Splits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
+
+class Booster(NamedTuple):
+    """The settings of one candidate."""
+
+    rounds: int
+    max_depth: int
+    learning_rate: float
+    row_share: float
+    feature_share: float
+    positive_weight: float
+    seed: int
+
+    @property
+    def passes(self) -> int:
+        return self._start_of(self.rounds - 1) + self.max_depth
+
+    def growing(self, step: int) -> list[tuple[int, int]]:
+        """The trees that a pass deepens, each with the level that it splits."""
+        trees = range(max(0, step - 2 * self.max_depth), min(step + 1, self.rounds))
+        levels = ((tree, step - self._start_of(tree)) for tree in trees)
+        return [(tree, level) for tree, level in levels if 0 <= level < self.max_depth]
+
+    def _start_of(self, tree: int) -> int:
+        # The first tree fits the labels themselves at full weight, so the others wait for it.
+        return self.max_depth + tree - 1 if tree else 0
+
+
+def bin_thresholds(sample: np.ndarray) -> np.ndarray:
+    """The midpoints after a feature's quantiles, or between all of its few values."""
+    values, counts = np.unique(sample, return_counts=True)
+    last = np.arange(len(values))
+    if len(values) > BINS:
+        last = np.unique(np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(sample) / BINS))
+    last = last[last < len(values) - 1]
+    return (values[last] + values[last + 1]) / 2
+
+
+@dataclass
+class Block:
+    """Some of a fold's rows, and where they stand in the fits of a team of candidates.
+
+    The rows to fit on come first. The real rows, which have ``sides`` and are only scored, follow.
+    ``nodes`` holds, by candidate and growing tree, the number of open nodes and each row's node.
+    """
+
+    number: int
+    team: dict[int, Booster]
+    labels: np.ndarray
+    sides: pa.Array
+    bin_counts: np.ndarray
+    bins: np.ndarray
+    margins: dict[int, np.ndarray]
+    nodes: dict[tuple[int, int], tuple[int, np.ndarray]]
+
+    @classmethod
+    def of(
+        cls, rows: pa.Table, number: int, thresholds: list[np.ndarray], team: dict[int, Booster]
+    ) -> Block:
+        order = [("side", "ascending"), ("row_id", "ascending")]
+        rows = rows.sort_by(order, null_placement="at_start")
+        features = zip(thresholds, to_matrix(rows["features"]).T)
+        return cls(
+            number,
+            team,
+            rows["label"].to_numpy(),
+            rows["side"].drop_null().combine_chunks(),
+            np.array([len(own) + 1 for own in thresholds]),
+            np.column_stack([np.uint8(np.searchsorted(own, values)) for own, values in features]),
+            {member: np.zeros(len(rows), np.float32) for member in team},
+            {},
+        )
+
+    def to_bytes(self) -> bytes:
+        """Plain values only, which an executor can read without a copy of this package."""
+        state = {field.name: getattr(self, field.name) for field in fields(self)}
+        return pickle.dumps(state | {"team": {key: tuple(own) for key, own in self.team.items()}})
+
+    @classmethod
+    def from_bytes(cls, raw: bytes) -> Block:
+        state = pickle.loads(raw)
+        return cls(**state | {"team": {key: Booster(*own) for key, own in state["team"].items()}})
+
+    @property
+    def fitted(self) -> int:
+        return len(self.labels) - len(self.sides)
+
+    @cached_property
+    def _cells(self) -> np.ndarray:
+        """Each fitted row's bins, numbered through all features."""
+        return self.bins[: self.fitted] + (np.cumsum(self.bin_counts) - self.bin_counts)
+
+    def histograms(self, member: int, step: int) -> dict[int, np.ndarray]:
+        """For each growing tree of a candidate, the sums in each of its open nodes and each bin.
+
+        The weighted gradient is the real part of a sum, and the weight its imaginary part.
+        """
+        booster, fitted, width = self.team[member], self.fitted, self.bin_counts.sum()
+        signs = 2.0 * self.labels[:fitted] - 1
+        weights = np.where(signs > 0, booster.positive_weight, 1.0)
+        is_first = step < booster.max_depth
+        targets = signs if is_first else 2 * (signs - np.tanh(self.margins[member][:fitted]))
+        amounts, sums = (weights * (targets + 1j)).astype(np.complex64), {}
+        for tree, _ in booster.growing(step):
+            open_nodes, node = self._place(member, tree)
+            drawn = np.random.default_rng([booster.seed, tree, self.number]).random(fitted)
+            rows = np.flatnonzero((node[:fitted] >= 0) & (drawn < booster.row_share))
+            cells = self._cells[rows]
+            cells += node[rows, None] * width
+            sums[tree] = np.zeros((open_nodes, width), np.complex64)
+            np.add.at(sums[tree].ravel(), cells.ravel(), amounts[rows].repeat(cells.shape[1]))
+        return sums
+
+    def advance(self, member: int, splits: dict[int, Splits]) -> None:
+        """Move the rows down the splits of a candidate's trees, and add up the steps."""
+        row_starts = np.arange(0, self.bins.size, self.bins.shape[1])
+        for tree, (feature, last_left_bin, step, child) in splits.items():
+            _, node = self._place(member, tree)
+            side = 2 * node + (self.bins.take(row_starts + feature[node]) > last_left_bin[node])
+            self.margins[member] += step[side]
+            self.nodes.pop((member, tree), None)
+            if len(child):
+                self.nodes[member, tree] = int(child.max()) + 1, child[side]
+
+    def _place(self, member: int, tree: int) -> tuple[int, np.ndarray]:
+        return self.nodes.get((member, tree)) or (1, np.zeros(len(self.labels), np.int32))
+
+
+def best_splits(
+    sums: np.ndarray, bin_counts: np.ndarray, booster: Booster, tree: int, level: int
+) -> Splits:
+    """The split of each open node that most lowers the weighted variance of its gradients."""
+    nodes, features = np.arange(len(sums)), len(bin_counts)
+    ends, feature_of = np.cumsum(bin_counts), np.repeat(np.arange(features), bin_counts)
+    running = sums.cumsum(axis=1)
+    through = running[:, ends - 1]
+    totals = np.diff(through, axis=1, prepend=0)
+    right = through.repeat(bin_counts, axis=1) - running
+    left = running - (through - totals).repeat(bin_counts, axis=1)
+
+    with np.errstate(divide="ignore", invalid="ignore"):
+        score = left.real**2 / left.imag + right.real**2 / right.imag
+    score[~np.isfinite(score)] = 0
+    if (tried := math.ceil(booster.feature_share * features)) < features:
+        lottery = np.random.default_rng([booster.seed, tree, level]).random((len(nodes), features))
+        score *= (lottery.argsort(axis=1) < tried).repeat(bin_counts, axis=1)
+
+    def mean(amounts: np.ndarray) -> np.ndarray:
+        return amounts.real / np.where(amounts.imag > 0, amounts.imag, 1)
+
+    best = score.argmax(axis=1)
+    feature = feature_of[best]
+    whole = totals[nodes, feature]
+    splits = (score[nodes, best] > whole.real * mean(whole) * (1 + _LEAST_GAIN))[:, None]
+    sides = np.column_stack([left[nodes, best], right[nodes, best]])
+    # A node's own mean is in the margins already, unless it is the root.
+    change = mean(np.where(splits, sides, whole[:, None])) - bool(level) * mean(whole)[:, None]
+    step = change * (booster.learning_rate if tree else 1)
+    opens = np.append(splits.repeat(2), [False, False])
+    child = np.where(opens, opens.cumsum() - 1, -1) if level + 1 < booster.max_depth else []
+    return (
+        np.append(feature, 0).astype(np.int32),
+        np.append(best - (ends - bin_counts)[feature], 0).astype(np.uint8),
+        np.append(step, [0, 0]).astype(np.float32),
+        np.array(child, np.int32),
+    )

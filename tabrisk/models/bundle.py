@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
 from tabrisk.functions.columns import require_columns
-from tabrisk.runtime import persistence, storage
+from tabrisk.runtime import storage
 
 # Written last, so a folder without it holds no finished bundle.
 _MANIFEST = "manifest.json"
@@ -48,7 +48,7 @@ class Bundle:
         return self.pipeline.transform(table).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        persistence.save(spark, self.pipeline, path)
+        storage.save_stage(spark, self.pipeline, path)
         manifest = json.dumps({"features": self.features, "settings": self.settings}, indent=2)
         storage.write_text(spark, storage.child(path, _MANIFEST), manifest)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+import math
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tabrisk.functions.missing import is_finite
 from tabrisk.functions.scores import is_class, sigmoid
 from tabrisk.operators.examples import ClassCounts
-from tabrisk.runtime.concurrency import run_together
+from tabrisk.operators.joins import broadcast_if_small
 from tabrisk.runtime.storage import checkpoint
-from tabrisk.sources.tables import small_table
 
-# Each model is a fit of its own. More names than this mean that the column holds something else.
-MAX_MODELS = 10_000
+# Newton's error after a step is about that step's square.
+_SETTLED_STEP = 1e-5
+_MOST_PASSES = 100
+_RIDGE = 1e-12
 
 
 class Sigmoid(NamedTuple):
@@ -44,28 +45,73 @@ def fit_sigmoid(margins: DataFrame, counts: ClassCounts) -> Sigmoid:
 
 
 def fit_sigmoids(out_of_fold: DataFrame) -> DataFrame:
-    """``slope`` and ``intercept`` for each ``model`` that has both classes and varying margins."""
-    spark = out_of_fold.sparkSession
+    """``slope`` and ``intercept`` for each ``model`` that has both classes and varying margins.
+
+    All models take their Newton steps together, from one aggregation of the rows per pass. A step
+    that raises a model's loss is halved.
+    """
     rows = out_of_fold.where(is_class("label") & is_finite(F.col("margin")))
-    models = (
+    rows = rows.select("model", "label", "margin")
+    fits = checkpoint(_starting_points(rows))
+    models = fits.count()
+    for _ in range(_MOST_PASSES):
+        moving = F.abs("slope_step") + F.abs("level_step") > _SETTLED_STEP
+        if fits.where(moving).isEmpty():
+            break
+        with_fits = rows.join(broadcast_if_small(fits, models), "model")
+        fits = checkpoint(_newton_pass(with_fits, fits.columns))
+    slope = (F.col("slope") + F.col("slope_step")) / F.col("spread")
+    intercept = F.col("level") + F.col("level_step") - slope * F.col("centre")
+    fitted = fits.select("model", slope.alias("slope"), intercept.alias("intercept"))
+    return broadcast_if_small(fitted, models)
+
+
+def _starting_points(rows: DataFrame) -> DataFrame:
+    """Each model's targets, and a flat sigmoid of its standardized margins."""
+    negatives, positives = (F.count_if(F.col("label") == label) for label in (0, 1))
+    return (
         rows.groupBy("model")
         .agg(
-            F.count_if(F.col("label") == 0).alias("negatives"),
-            F.count_if(F.col("label") == 1).alias("positives"),
             (F.min("margin") < F.max("margin")).alias("varies"),
+            F.least(negatives, positives).alias("smaller_class"),
+            ((positives + 1) / (positives + 2)).alias("high"),
+            (1 / (negatives + 2)).alias("low"),
+            F.avg("margin").alias("centre"),
+            F.stddev_pop("margin").alias("spread"),
+            F.lit(math.inf).alias("loss"),
+            *(F.lit(0.0).alias(name) for name in ("slope", "slope_step")),
+            # The first pass tries the end of a step, and so starts one short of the odds.
+            (F.log((positives + 1) / (negatives + 1)) - 1).alias("level"),
+            F.lit(1.0).alias("level_step"),
         )
-        .where("varies and negatives > 0 and positives > 0")
-        .take(MAX_MODELS + 1)
+        .where("varies and smaller_class > 0")
+        .drop("varies", "smaller_class")
     )
-    if len(models) > MAX_MODELS:
-        raise ValueError(f"cannot calibrate more than {MAX_MODELS} models at once")
 
-    def fit(model: str, counts: ClassCounts) -> tuple:
-        return model, *fit_sigmoid(rows.where(F.col("model").eqNullSafe(model)), counts)
 
-    fits = [partial(fit, row.model, ClassCounts(row.negatives, row.positives)) for row in models]
-    schema = "model string, slope double, intercept double"
-    return small_table(spark, run_together(spark, fits), schema)
+def _newton_pass(rows: DataFrame, state: list[str]) -> DataFrame:
+    """Try each model's step, and take it with the next one, or else halve it."""
+    slope, level = (F.col(name) + F.col(f"{name}_step") for name in ("slope", "level"))
+    x = (F.col("margin") - F.col("centre")) / F.col("spread")
+    log_odds = slope * x + level
+    target = F.when(F.col("label") == 1, F.col("high")).otherwise(F.col("low"))
+    error, bend = sigmoid(log_odds) - target, sigmoid(log_odds) * sigmoid(-log_odds)
+    losses = F.greatest(log_odds, F.lit(0)) + F.log1p(F.exp(-F.abs(log_odds))) - target * log_odds
+
+    loss, by_slope, by_level = F.sum(losses), F.sum(error * x), F.sum(error)
+    xx, x1, ones = F.sum(bend * x * x) + _RIDGE, F.sum(bend * x), F.sum(bend) + _RIDGE
+    determinant = xx * ones - x1 * x1
+    taken = {
+        "loss": (loss, F.col("loss")),
+        "slope": (slope, F.col("slope")),
+        "level": (level, F.col("level")),
+        "slope_step": ((x1 * by_level - ones * by_slope) / determinant, F.col("slope_step") / 2),
+        "level_step": ((x1 * by_slope - xx * by_level) / determinant, F.col("level_step") / 2),
+    }
+    improves = loss <= F.col("loss") * (1 + _RIDGE)
+    after = {name: F.when(improves, new).otherwise(old) for name, (new, old) in taken.items()}
+    next_state = F.struct(*(after.get(name, F.col(name)).alias(name) for name in state))
+    return rows.groupBy(*state).agg(next_state.alias("next")).select("next.*")
 
 
 def calibrate(margins: DataFrame, out_of_fold: DataFrame) -> DataFrame:
@@ -73,6 +119,6 @@ def calibrate(margins: DataFrame, out_of_fold: DataFrame) -> DataFrame:
     log_odds = F.col("slope") * F.col("margin") + F.col("intercept")
     return (
         margins.where(is_finite(F.col("margin")))
-        .join(F.broadcast(fit_sigmoids(out_of_fold)), "model")
+        .join(fit_sigmoids(out_of_fold), "model")
         .withColumn("calibrated", sigmoid(log_odds))
     )

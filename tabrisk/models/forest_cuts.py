@@ -1,0 +1,117 @@
+"""Scoring the candidates of a forest search as cuts of one fitted forest.
+
+A search over tree counts, depths and split sizes need not fit each combination: the smaller model
+is the first trees of the larger one, with each walk stopped early. MLlib's models cannot be cut
+that way, so during a search the nodes are read as a table and meet the rows in tasks. A model that
+is kept is always MLlib's own.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import functions as F
+
+from tabrisk.functions.distances import row_chunks
+from tabrisk.functions.draws import draw_below
+from tabrisk.functions.matrices import from_matrix, to_matrix
+from tabrisk.runtime import storage
+
+# A task walks a grove of whole trees with about this many nodes (some 80 MB).
+GROVE_NODES = 2_000_000
+
+_ARRAYS_PER_WALK = 16
+
+
+class Cut(NamedTuple):
+    """The first ``trees`` trees, to ``depth`` levels, not splitting under ``min_split`` rows."""
+
+    trees: int
+    depth: int
+    min_split: int = 2
+
+
+def node_table(spark: SparkSession, forest: RandomForestClassificationModel) -> DataFrame:
+    """The nodes of a forest, each with its ``share`` of class 1."""
+    path = storage.scratch_folder(spark, "trees")
+    forest.write().session(spark).save(path)
+    weights = F.col("impurityStats")
+    share = F.try_divide(weights[1], weights[0] + weights[1])
+    return (
+        spark.read.parquet(storage.child(path, "data"))
+        .select("treeID", "nodeData.*")
+        .select(
+            F.col("treeID").alias("tree"),
+            F.col("id").alias("node"),
+            F.col("split.featureIndex").alias("feature"),
+            F.coalesce(F.get("split.leftCategoriesOrThreshold", 0), F.lit(0.0)).alias("threshold"),
+            F.col("leftChild").alias("left"),
+            F.col("rightChild").alias("right"),
+            F.col("rawCount").alias("rows"),
+            F.coalesce(share, F.lit(0.5)).alias("share"),
+        )
+    )
+
+
+def cut_probabilities(
+    rows: DataFrame,
+    forest: RandomForestClassificationModel,
+    cuts: Sequence[Cut],
+    blocks: int,
+    grove_nodes: int = GROVE_NODES,
+) -> DataFrame:
+    """Each ``row_id``, ``side`` and ``label`` with its ``probabilities`` under the cuts.
+
+    Each of ``blocks`` blocks of the rows meets each grove in a task.
+    """
+    groves = min(forest.getNumTrees, forest.totalNumNodes // grove_nodes + 1)
+    keys = ["row_id", "side", "label"]
+
+    def tiled(table: DataFrame, first_tile: Column, step: int, copies: int) -> GroupedData:
+        tiles = F.sequence(first_tile, first_tile + step * (copies - 1), F.lit(step))
+        tiled_rows = table.withColumn("tile", F.explode(tiles))
+        return tiled_rows.repartitionById(groves * blocks, "tile").groupBy("tile")
+
+    def walk_tile(block: pa.Table, grove: pa.Table) -> pa.Table:
+        grove = grove.sort_by([("tree", "ascending"), ("node", "ascending")])
+        nodes = {name: grove[name].to_numpy() for name in grove.column_names}
+        roots, sums = np.flatnonzero(nodes["node"] == 0), np.zeros((len(block), len(cuts)))
+        for chunk in row_chunks(len(block), _ARRAYS_PER_WALK * len(roots)):
+            sums[chunk] = _walk(to_matrix(block["features"][chunk]), nodes, roots, cuts)
+        return block.select(keys).append_column("sums", from_matrix(sums))
+
+    nodes = tiled(node_table(rows.sparkSession, forest), F.col("tree") % groves * blocks, 1, blocks)
+    own_block = draw_below(blocks, "block", "row_id")
+    examples = tiled(rows.select(*keys, "features"), own_block, blocks, groves)
+    schema = "row_id long, side string, label int, sums array<double>"
+    means = [F.sum(F.col("sums")[index]) / cut.trees for index, cut in enumerate(cuts)]
+    by_row = examples.cogroup(nodes).applyInArrow(walk_tile, schema).groupBy(*keys)
+    return by_row.agg(F.array(*means).alias("probabilities"))
+
+
+def _walk(points: np.ndarray, nodes: dict, roots: np.ndarray, cuts: Sequence[Cut]) -> np.ndarray:
+    """Walk all rows down all trees a level at a time, once for each split size among the cuts."""
+    sums = np.empty((len(points), len(cuts)))
+    walked_for = None
+    for index in sorted(range(len(cuts)), key=lambda index: cuts[index][::-1]):
+        trees, depth, min_split = cuts[index]
+        if min_split != walked_for:
+            at = np.tile(roots, len(points))
+            moving, level, walked_for = np.arange(len(at)), 0, min_split
+        while level < depth and len(moving):
+            here = at[moving]
+            splits = (nodes["left"][here] >= 0) & (nodes["rows"][here] >= min_split)
+            moving, here = moving[splits], here[splits]
+            tested = points[moving // len(roots), nodes["feature"][here]]
+            goes_left = tested <= nodes["threshold"][here]
+            child = np.where(goes_left, nodes["left"][here], nodes["right"][here])
+            at[moving] = here + (child - nodes["node"][here])
+            level += 1
+        included = np.searchsorted(nodes["tree"][roots], trees)
+        sums[:, index] = nodes["share"][at].reshape(len(points), -1)[:, :included].sum(axis=1)
+    return sums

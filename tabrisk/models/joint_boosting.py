@@ -1,0 +1,170 @@
+"""Trying many boosted-tree candidates in all folds with the same passes over the rows.
+
+MLlib runs one Spark job per level of each tree of each fit, which makes tens of thousands of jobs
+for a small search. Here each fold is binned once, and one aggregation of histograms, keyed by fold,
+candidate, tree and node, advances every fit. A fit's trees also overlap: each pass deepens those in
+progress by one level and starts the next, on the gradient of all that has been grown so far. A
+search thus takes about as many passes as its longest candidate has rounds.
+
+Loss, split rule and step sizes are MLlib's, so the scores stand for the model that MLlib then fits
+with the winning settings. For single trees and for stumps the two are the same model.
+"""
+
+from __future__ import annotations
+
+import itertools
+import math
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabrisk.functions.draws import draw, draw_below
+from tabrisk.functions.matrices import to_matrix
+from tabrisk.models.boosting_steps import Block, Booster, best_splits, bin_thresholds
+from tabrisk.models.learner import Fold, TrainingSet, fit_tasks
+from tabrisk.runtime.concurrency import run_together
+from tabrisk.runtime.storage import checkpoint
+
+# As in MLlib, bins are cut at the quantiles of this many random rows; all rows are fitted.
+BINNING_ROWS = 10_000
+
+# A task holds a block of at most so many rows for a team of at most so many candidates.
+_BLOCK_ROWS = 50_000
+_TEAM_SIZE = 32
+
+_FITS_WORTH_A_TASK = 10
+
+# Blocks are stored this often. In between, a task repeats the few splits made since.
+_PASSES_PER_CHECKPOINT = 6
+
+_BLOCKS = "fold int, block binary"
+_PER_FIT = "fold int, member int, payload binary"
+_MARGINS = "fold int, member int, side string, label int, margin double"
+
+Batches = Iterable[pa.RecordBatch]
+
+
+def boost_together(boosters: Sequence[Booster], folds: Sequence[Fold]) -> DataFrame:
+    """Each ``member`` of ``boosters`` with the ``margin`` of every real row in every ``fold``."""
+    context = folds[0].training.spark.sparkContext
+    blocks, recent = _blocks(boosters, folds), []
+    for step in range(max(booster.passes for booster in boosters)):
+        if len(recent) == _PASSES_PER_CHECKPOINT:
+            blocks = checkpoint(blocks.mapInArrow(partial(_stored, recent), _BLOCKS))
+            for splits in recent:
+                splits.destroy()
+            recent = []
+        fits = len(folds) * sum(step < booster.passes for booster in boosters)
+        tasks = min(math.ceil(fits / _FITS_WORTH_A_TASK), context.defaultParallelism)
+        chosen = (
+            blocks.mapInArrow(partial(_histograms, recent, step), _PER_FIT)
+            .repartitionById(tasks, F.col("member") * len(folds) + F.col("fold"))
+            .sortWithinPartitions("fold", "member")
+            .mapInArrow(partial(_splits, boosters, step), _PER_FIT)
+        )
+        by_fit = {(row.fold, row.member): row.payload for row in chosen.collect()}
+        recent = [*recent, context.broadcast(by_fit)]
+        # Left to the garbage collector, the histograms of hundreds of passes would pile up on disk.
+        chosen.rdd.cleanShuffleDependencies()
+    return blocks.mapInArrow(partial(_margins, recent), _MARGINS)
+
+
+def _blocks(boosters: Sequence[Booster], folds: Sequence[Fold]) -> DataFrame:
+    """A stored row, and a task, for each block of each fold and each team of candidates."""
+    spark, largest = folds[0].training.spark, max(fold.training.counts.total for fold in folds)
+    per_fold = max(fit_tasks(spark, largest, folds[0].training.width), largest // _BLOCK_ROWS + 1)
+    by_cost = sorted(enumerate(boosters), key=lambda pair: (pair[1].max_depth, pair[1].rounds))
+    teams = math.ceil(len(boosters) / _TEAM_SIZE)
+    thresholds = run_together(spark, [partial(_thresholds, fold.training) for fold in folds])
+
+    def rows_of(position: int, fold: Fold) -> DataFrame:
+        rows = fold.training.rows.unionByName(fold.rows, allowMissingColumns=True)
+        block = draw_below(per_fold, "block", "row_id") + position * per_fold
+        return rows.withColumns({"fold": F.lit(fold.number), "first_task": block * teams})
+
+    def binned(rows: pa.Table) -> pa.Table:
+        number, team = divmod(rows["task"][0].as_py(), teams)
+        block = Block.of(rows, number, thresholds[number // per_fold], dict(by_cost[team::teams]))
+        return pa.table({"fold": rows["fold"][:1], "block": [block.to_bytes()]})
+
+    return checkpoint(
+        reduce(DataFrame.union, itertools.starmap(rows_of, enumerate(folds)))
+        .withColumn("task", F.explode(F.sequence("first_task", F.col("first_task") + teams - 1)))
+        .repartitionById(len(folds) * per_fold * teams, "task")
+        .groupBy("task")
+        .applyInArrow(binned, _BLOCKS)
+    )
+
+
+def _thresholds(training: TrainingSet) -> list[np.ndarray]:
+    sample = training.rows.orderBy(draw("bins", 0, "row_id")).limit(BINNING_ROWS).toArrow()
+    return [bin_thresholds(values) for values in to_matrix(sample["features"]).T]
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    return (row.as_py() for batch in batches for row in batch.to_struct_array())
+
+
+def _per_fit(fold: int, member: int, payload) -> pa.RecordBatch:
+    columns = [np.int32([fold]), np.int32([member]), [pickle.dumps(payload)]]
+    return pa.record_batch(columns, ["fold", "member", "payload"])
+
+
+def _current(recent: Sequence[Broadcast], batches: Batches) -> Iterator[tuple[int, Block]]:
+    """Each stored block with its fold, after the splits of the ``recent`` passes."""
+    for row in _rows(batches):
+        fold, block = row["fold"], Block.from_bytes(row["block"])
+        for splits, member in itertools.product(recent, block.team):
+            if (fold, member) in splits.value:
+                block.advance(member, pickle.loads(splits.value[fold, member]))
+        yield fold, block
+
+
+def _stored(recent: Sequence[Broadcast], batches: Batches) -> Iterator[pa.RecordBatch]:
+    for fold, block in _current(recent, batches):
+        yield pa.record_batch({"fold": np.int32([fold]), "block": [block.to_bytes()]})
+
+
+def _histograms(
+    recent: Sequence[Broadcast], step: int, batches: Batches
+) -> Iterator[pa.RecordBatch]:
+    for fold, block in _current(recent, batches):
+        for member, booster in block.team.items():
+            if step < booster.passes:
+                yield _per_fit(fold, member, (block.bin_counts, block.histograms(member, step)))
+
+
+def _splits(boosters: Sequence[Booster], step: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Add up the blocks' histograms of each fit, one at a time, and choose its splits."""
+    by_fit = itertools.groupby(_rows(batches), lambda row: (row["fold"], row["member"]))
+    for (fold, member), rows in by_fit:
+        booster, totals = boosters[member], {}
+        for row in rows:
+            bin_counts, by_tree = pickle.loads(row["payload"])
+            for tree, sums in by_tree.items():
+                totals[tree] = np.add(totals.get(tree, 0), sums, dtype=np.complex128)
+        chosen = {
+            tree: best_splits(totals[tree], bin_counts, booster, tree, level)
+            for tree, level in booster.growing(step)
+        }
+        yield _per_fit(fold, member, chosen)
+
+
+def _margins(recent: Sequence[Broadcast], batches: Batches) -> Iterator[pa.RecordBatch]:
+    for fold, block in _current(recent, batches):
+        for member, margins in block.margins.items():
+            columns = {
+                "fold": np.full(len(block.sides), fold, np.int32),
+                "member": np.full(len(block.sides), member, np.int32),
+                "side": block.sides,
+                "label": block.labels[block.fitted :],
+                # The trees add up to half the log-odds.
+                "margin": 2 * margins[block.fitted :].astype(float),
+            }
+            yield pa.record_batch(columns)

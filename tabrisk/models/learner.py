@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Hashable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
+from functools import partial
 from typing import Self
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -16,13 +18,19 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.draws import SEED
 from tabrisk.operators.examples import ClassCounts, class_weights, count_classes, row_weight
-from tabrisk.operators.resampling import rebalance
+from tabrisk.operators.resampling import KnownNeighbours, rebalance
 from tabrisk.runtime.concurrency import DEFAULT_PARALLELISM
 from tabrisk.runtime.storage import checkpoint
 
+# Over how many tasks a training set is spread. MLlib seeds its draws per task, so setting this
+# gives the same trees on any cluster.
+FIT_TASKS_SETTING = "spark.tabrisk.fit.tasks"
+
+# A fit makes hundreds of passes, so a further task pays off only for about this many rows.
+_ROWS_WORTH_A_TASK = 12_000
+
 # A task of a fit holds at most this many feature values (128 MB).
 _VALUES_PER_TASK = 1 << 24
-_ROWS_FOR_ONE_TASK = 6_000
 
 # Each running fit caches its training rows, so their number is limited across nested searches.
 RUNNING_FITS = threading.BoundedSemaphore(DEFAULT_PARALLELISM)
@@ -30,6 +38,13 @@ RUNNING_FITS = threading.BoundedSemaphore(DEFAULT_PARALLELISM)
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+def fit_tasks(spark: SparkSession, rows: int, width: int) -> int:
+    """The setting, or else at least two tasks, and all cores or more as the rows call for it."""
+    worthwhile = min(math.ceil(rows / _ROWS_WORTH_A_TASK), spark.sparkContext.defaultParallelism)
+    usual = max(2, worthwhile, math.ceil(rows * width / _VALUES_PER_TASK))
+    return int(spark.conf.get(FIT_TASKS_SETTING, str(usual)))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Examples in shared storage, laid out so that a seeded fit gives the same model every time."""
@@ -45,22 +60,20 @@ class TrainingSet:
         sampler: str = "none",
         seed: int = SEED,
         counts: ClassCounts | None = None,
+        known: KnownNeighbours | None = None,
     ) -> TrainingSet:
-        """Resample the examples and store the result. Pass their ``counts`` if they are known."""
+        """Resample the examples and store the result. Pass what is known of them already."""
         counts = counts or count_classes(examples)
         if not min(counts):
             raise ValueError(f"training needs both classes, but class {counts.minority} is empty")
         names = examples.schema["features"].metadata.get("names")
         width = len(names or examples.first().features)
-        return cls.store(*rebalance(examples, counts, sampler, seed), width)
+        return cls.store(*rebalance(examples, counts, sampler, seed, known=known), width)
 
     @classmethod
     def store(cls, examples: DataFrame, counts: ClassCounts, width: int) -> TrainingSet:
-        # A fit makes hundreds of passes, so a small set is not spread thinner than pays off.
-        worthwhile = math.sqrt(counts.total / _ROWS_FOR_ONE_TASK)
-        needed = counts.total * width / _VALUES_PER_TASK
         vectors = (
-            examples.repartition(math.ceil(max(worthwhile, needed)), "row_id")
+            examples.repartition(fit_tasks(examples.sparkSession, counts.total, width), "row_id")
             .sortWithinPartitions("row_id")
             .withColumn("features", array_to_vector("features"))
         )
@@ -90,6 +103,19 @@ class TrainingSet:
             return estimator.fit(frame)
 
 
+@dataclass(frozen=True)
+class Fold:
+    """What a fold's models are fitted on, and all real rows with their ``side`` in this fold."""
+
+    number: int
+    training: TrainingSet
+    rows: DataFrame
+
+
+# Gives the ``fold``, ``side``, ``label`` and ``margin`` of real rows by ``member``, a learner.
+Trial = Callable[[], DataFrame]
+
+
 @dataclass(frozen=True)
 class Learner(ABC):
     """A kind of classifier with its settings. Instances are immutable values."""
@@ -112,6 +138,22 @@ class Learner(ABC):
         """A value that is equal for learners which :meth:`trial_margins` can serve with one fit."""
         return replace(self, class_weight=self.weights(counts))
 
+    @classmethod
+    def trials(cls, learners: Sequence[Self], folds: Sequence[Fold]) -> list[Trial]:
+        """Independent steps that try every learner in every fold, sharing what fits they can."""
+
+        def trial(fold: Fold, members: list[int]) -> DataFrame:
+            together = [learners[member] for member in members]
+            scored = cls.trial_margins(together, fold.training, fold.rows)
+            by_member = F.inline(F.arrays_zip(F.lit(members), "margins")).alias("member", "margin")
+            return scored.select(F.lit(fold.number).alias("fold"), "side", "label", by_member)
+
+        sharing = defaultdict(list)
+        for member, learner in enumerate(learners):
+            for position, fold in enumerate(folds):
+                sharing[position, learner.shared_fit(fold.training.counts)].append(member)
+        return [partial(trial, folds[at], members) for (at, _), members in sharing.items()]
+
     @classmethod
     def trial_margins(
         cls, learners: Sequence[Self], training: TrainingSet, rows: DataFrame

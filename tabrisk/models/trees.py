@@ -1,42 +1,45 @@
-"""The random forest and gradient-boosted trees, grown by MLlib."""
+"""The random forest and gradient-boosted trees. MLlib grows, saves and applies every kept model."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
-
-import numpy as np
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from functools import partial
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import (
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.draws import SEED
-from tabrisk.models.ensemble import Cut, TreeEnsembleModel, node_table, with_tree_sums
-from tabrisk.models.learner import Learner, TrainingSet
+from tabrisk.models.adapter import with_plain_scores
+from tabrisk.models.boosting_steps import Booster
+from tabrisk.models.forest_cuts import Cut, cut_probabilities
+from tabrisk.models.joint_boosting import boost_together
+from tabrisk.models.learner import Fold, Learner, TrainingSet, Trial, fit_tasks
 from tabrisk.operators.examples import ClassCounts, ClassWeight
-from tabrisk.runtime.concurrency import run_together
 
 # The deepest tree that MLlib grows stands in for a tree of unlimited depth.
 UNLIMITED_DEPTH = 30
 
-# MLlib keeps the trees that it is growing in one process, so a forest is grown in groves of about
-# this many nodes, each of which goes to shared storage when it is done.
-_NODES_PER_GROVE = 250_000
-
 # Beyond this depth it is cheaper to remember each row's node than to send the trees to the rows.
 _SHALLOW_DEPTH = 7
 
-# MLlib adds the partition number to its seed, so the seeds of two groves must lie far apart.
-_SEED_SPACING = 1_000_003
-
 _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
-    """Gini trees on bootstrap draws. A ``max_depth`` of None is unlimited."""
+    """Gini trees on bootstrap draws. A ``max_depth`` of None is unlimited.
+
+    No node of fewer than ``min_split`` rows is split. MLlib lacks that setting, so a kept model
+    ensures it by asking for half as many rows in each child.
+    """
 
     trees: int = 100
     max_depth: int | None = 6
@@ -51,9 +54,23 @@ class RandomForest(Learner):
         depth = UNLIMITED_DEPTH if self.max_depth is None else self.max_depth
         return Cut(self.trees, depth, self.min_split)
 
-    def fit(self, training: TrainingSet) -> TreeEnsembleModel:
-        nodes = self._grow(training, self.trees, self.cut.depth)
-        return TreeEnsembleModel(nodes, cut=list(self.cut), averaged=True)
+    def fit(self, training: TrainingSet) -> PipelineModel:
+        return with_plain_scores(self.grow(training, self.cut))
+
+    def grow(self, training: TrainingSet, size: Cut) -> RandomForestClassificationModel:
+        if self.max_features not in _FEATURES_PER_SPLIT:
+            raise ValueError(f"unknown max_features {self.max_features!r}")
+        features = max(1, int(_FEATURES_PER_SPLIT[self.max_features](training.width)))
+        forest = RandomForestClassifier(
+            numTrees=size.trees,
+            maxDepth=size.depth,
+            minInstancesPerNode=max(self.min_leaf, math.ceil(size.min_split / 2)),
+            featureSubsetStrategy=str(features),
+            cacheNodeIds=size.depth > _SHALLOW_DEPTH,
+            weightCol="weight",
+            seed=self.seed,
+        )
+        return training.fit(forest, self.weights(training.counts))
 
     def shared_fit(self, counts: ClassCounts) -> Hashable:
         return replace(super().shared_fit(counts), trees=0, max_depth=0, min_split=0)
@@ -63,38 +80,10 @@ class RandomForest(Learner):
         cls, learners: Sequence[RandomForest], training: TrainingSet, rows: DataFrame
     ) -> DataFrame:
         cuts = [learner.cut for learner in learners]
-        trees, depth = max(cut.trees for cut in cuts), max(cut.depth for cut in cuts)
-        scored = with_tree_sums(rows, learners[0]._grow(training, trees, depth), cuts)
-        sizes = F.lit([cut.trees for cut in cuts])
-        margins = F.zip_with("tree_sums", sizes, lambda total, size: total / size - 0.5)
-        return scored.withColumn("margins", margins)
-
-    def _grow(self, training: TrainingSet, trees: int, depth: int) -> DataFrame:
-        if self.max_features not in _FEATURES_PER_SPLIT:
-            raise ValueError(f"unknown max_features {self.max_features!r}")
-        spark = training.spark
-        features = max(1, int(_FEATURES_PER_SPLIT[self.max_features](training.width)))
-        likely_nodes = min(2 ** (depth + 1), training.counts.total / 4)
-        per_grove = max(1, int(_NODES_PER_GROVE / likely_nodes))
-        weights = F.col("impurityStats")
-        share = F.coalesce(F.try_divide(weights[1], weights[0] + weights[1]), F.lit(0.5))
-
-        def grove(first_tree: int) -> DataFrame:
-            forest = RandomForestClassifier(
-                numTrees=min(per_grove, trees - first_tree),
-                maxDepth=depth,
-                minInstancesPerNode=self.min_leaf,
-                featureSubsetStrategy=str(features),
-                cacheNodeIds=depth > _SHALLOW_DEPTH,
-                weightCol="weight",
-                seed=self.seed + first_tree * _SEED_SPACING,
-            )
-            model = training.fit(forest, self.weights(training.counts))
-            return node_table(spark, model, share, first_tree)
-
-        starts = range(0, trees, per_grove)
-        groves = run_together(spark, [partial(grove, first_tree) for first_tree in starts])
-        return reduce(DataFrame.union, groves)
+        largest = Cut(max(cut.trees for cut in cuts), max(cut.depth for cut in cuts))
+        blocks = fit_tasks(training.spark, training.counts.total, training.width)
+        scored = cut_probabilities(rows, learners[0].grow(training, largest), cuts, blocks)
+        return scored.withColumn("margins", F.transform("probabilities", lambda share: share - 0.5))
 
 
 @dataclass(frozen=True)
@@ -109,28 +98,10 @@ class BoostedTrees(Learner):
     positive_weight: float = 1
     seed: int = SEED
 
-    @property
-    def cut(self) -> Cut:
-        return Cut(self.rounds, self.max_depth)
-
     def weights(self, counts: ClassCounts) -> tuple[float, float]:
         return 1.0, float(self.positive_weight)
 
-    def fit(self, training: TrainingSet) -> TreeEnsembleModel:
-        return TreeEnsembleModel(self._grow(training), cut=list(self.cut), averaged=False)
-
-    def shared_fit(self, counts: ClassCounts) -> Hashable:
-        return replace(self, rounds=0)
-
-    @classmethod
-    def trial_margins(
-        cls, learners: Sequence[BoostedTrees], training: TrainingSet, rows: DataFrame
-    ) -> DataFrame:
-        nodes = max(learners, key=lambda learner: learner.rounds)._grow(training)
-        scored = with_tree_sums(rows, nodes, [learner.cut for learner in learners])
-        return scored.withColumnRenamed("tree_sums", "margins")
-
-    def _grow(self, training: TrainingSet) -> DataFrame:
+    def fit(self, training: TrainingSet) -> PipelineModel:
         booster = GBTClassifier(
             maxIter=self.rounds,
             maxDepth=self.max_depth,
@@ -141,7 +112,9 @@ class BoostedTrees(Learner):
             weightCol="weight",
             seed=self.seed,
         )
-        model = training.fit(booster, self.weights(training.counts))
-        # MLlib's trees add up to half the log-odds.
-        log_odds = 2 * F.col("prediction") * F.lit(np.array(model.treeWeights))[F.col("treeID")]
-        return node_table(training.spark, model, log_odds)
+        return with_plain_scores(training.fit(booster, self.weights(training.counts)))
+
+    @classmethod
+    def trials(cls, learners: Sequence[BoostedTrees], folds: Sequence[Fold]) -> list[Trial]:
+        boosters = [Booster(*(getattr(own, name) for name in Booster._fields)) for own in learners]
+        return [partial(boost_together, boosters, folds)]

@@ -2,93 +2,101 @@
 
 1. Of a group of identical rows, only those with the smallest ids can be anyone's neighbours. The
    rest are taken out of the searched rows, so a huge group of copies costs no more than its size.
-2. K-means centres cut the space into cells, and each row searches its own cell.
-3. A row then visits only the cells whose border is nearer than its neighbours so far. Visiting
-   all of those is exact. In many dimensions, though, few neighbours lie beyond a border that is
-   nearly that far away. The approximate search measures on a sample how far it has to reach to
-   find :data:`TARGET_RECALL` of the true neighbours, and goes no further.
-
-A cell's work is cut into tiles of bounded size however many rows it holds. A task takes one
-tile at a time and returns at most ``count`` neighbours for each row in it.
+2. K-means centres cut the space into cells, and cut a cell again while it is too large for a task.
+   Centres stay in the cluster, so there may be any number of cells.
+3. A searched row lives in the cell of its nearest centre. The approximate search takes each row to
+   a fixed number of its nearest cells. The exact search takes it to its own, and then to every
+   cell whose border is nearer than the neighbours found there.
+
+A task takes one cell with a block of its visitors, and returns ``count`` neighbours for each.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabrisk.functions.distances import close_pairs, row_chunks, squared_distances, squared_norms
+from tabrisk.functions.distances import (
+    border_distances,
+    close_pairs,
+    k_means,
+    row_chunks,
+    squared_distances,
+)
 from tabrisk.functions.draws import SEED, draw, draw_below, draw_fraction
-from tabrisk.functions.matrices import to_lists, to_matrix
+from tabrisk.functions.matrices import from_binary, from_matrix, to_binary, to_lists, to_matrix
 from tabrisk.operators.examples import EXAMPLE_COLUMNS
-from tabrisk.operators.joins import never_broadcast
+from tabrisk.operators.joins import broadcast_if_small, never_broadcast
 from tabrisk.runtime.storage import checkpoint
-from tabrisk.sources.tables import small_table
 
-# Rows on each side of a tile.
-TILE_ROWS = 32_768
+# A visit takes a row to a cell, to stay there if it is ``searched``, or else to search.
+_ROW = "row_id long, label int, searched boolean, radius double, point binary"
+_ROUTED = f"{_ROW}, cells array<struct<distance: double, cell: long>>"
+_NEIGHBOURS = "row_id long, neighbours array<struct<distance: double, row_id: long, label: int>>"
 
-# Up to this many rows, finding cells costs more than it saves, and the search is always exact.
-SINGLE_CELL_ROWS = 65_536
+# K-means cells are uneven, and one is cut again only if it is this many times too large.
+_CROWDED = 3
 
-# An exact search visits more cells, so it uses larger ones to ship each row less often.
-EXACT_CELL_ROWS = 16_384
-APPROXIMATE_CELL_ROWS = 4_096
+_SMALLEST_BLOCK, _LARGEST_BLOCK = 2_048, 32_768
 
-# The share of the true neighbours that the approximate search finds.
-TARGET_RECALL = 0.97
+# Which cells each of some points goes to, given the points, their radii and the centres.
+Choice = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-# The centres are broadcast, and so limited to this many numbers (32 MB).
-MAX_CENTRE_VALUES = 1 << 22
 
-_COMPARISONS_PER_TASK = 1 << 28
-_SAMPLE_ROWS_PER_CELL = 128
-_CALIBRATION_ROWS = 1_000
-_LEAST_REACH = 0.1
-_NEIGHBOURS = "row_id long, neighbours array<struct<distance: double, row_id: long, label: int>>"
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """How neighbours are searched, at any size of table.
 
+    The approximate search cuts n rows into about the cube root of n cells, or into more so that a
+    cell has about ``cell_rows``. It compares each row with those of its ``probes`` nearest cells;
+    more probes find more of the true neighbours. A cell has at most ``fan_out`` subcells, whose
+    centres are fitted on ``sample_rows`` rows for each. No setting changes an ``exact`` result.
+    """
 
-def nearest_neighbours(
-    examples: DataFrame, count: int, exact: bool = True, rows: int | None = None
-) -> DataFrame:
-    """Per ``row_id``, its ``count`` ``neighbours`` (distance, row_id, label), nearest first.
+    exact: bool = False
+    probes: int = 10
+    cell_rows: int = 16_384
+    fan_out: int = 512
+    sample_rows: int = 128
 
-    Distances are Euclidean, and equal ones go to the smaller id. A row is not its own neighbour,
-    but its copies are. ``examples`` is read several times; pass ``rows`` if its size is known.
-    """
-    points = examples.select(*EXAMPLE_COLUMNS)
-    rows = points.count() if rows is None else rows
-    if rows <= SINGLE_CELL_ROWS:
-        points = points.withColumns({"cell": F.lit(0), "radius": F.lit(math.inf)})
-        return _search(points, _without_spare_copies(points, count), {0: rows}, {0: rows}, count)
+    def nearest(
+        self, examples: DataFrame, count: int, rows: int | None = None, per_label: bool = False
+    ) -> DataFrame:
+        """Per ``row_id``, its ``count`` ``neighbours`` (distance, row_id, label), nearest first.
+
+        With ``per_label`` a row gets that many of each label. Distances are Euclidean, and equal
+        ones go to the smaller id. A row is not its own neighbour, but its copies are. ``examples``
+        is read several times; pass ``rows`` if its size is known.
+        """
+        rows = examples.count() if rows is None else rows
+        start = {"radius": F.lit(math.inf), "cell": F.lit(0).cast("long")}
+        points = examples.select(*EXAMPLE_COLUMNS).withColumns(start)
+        searched = _without_spare_copies(points, count).withColumn("searched", F.lit(True))
+        everyone = searched.union(points.withColumn("searched", F.lit(False)))
+        cells = _Cells(self, everyone, rows)
 
-    found = _find_centres(points, rows, EXACT_CELL_ROWS if exact else APPROXIMATE_CELL_ROWS)
-    centres = points.sparkSession.sparkContext.broadcast(found)
-    points = points.withColumns({"cell": _home_cell(centres), "radius": F.lit(math.inf)})
-    points = checkpoint(points)
-    corpus = checkpoint(_without_spare_copies(points, count))
-    corpus_sizes = _cell_sizes(corpus)
+        found = cells.search(cells.visits, count, per_label)
+        if self.exact and cells.levels:
+            bounded = points.join(never_broadcast(found), "row_id").withColumns(
+                {"radius": _radius(count, per_label), "searched": F.lit(False)}
+            )
+            found = cells.search(cells.within_radius(bounded.drop("neighbours")), count, per_label)
+        return _keep_nearest(found, count, per_label) if cells.levels else found
 
-    at_home = _search(points, corpus, _cell_sizes(points), corpus_sizes, count)
-    radius = F.coalesce(F.get("neighbours", count - 1)["distance"], F.lit(math.inf))
-    points = points.join(never_broadcast(at_home), "row_id").withColumn("radius", radius)
-    points = checkpoint(points)
 
-    reach = 1.0 if exact else _sufficient_reach(points, corpus, corpus_sizes, centres, count)
-    elsewhere = _visit(points, corpus, corpus_sizes, _cells_in_reach(centres, reach), count)
-    return _keep_nearest(points.select("row_id", "neighbours").union(elsewhere), count)
+EXACT, APPROXIMATE = NeighbourSearch(exact=True), NeighbourSearch()
 
 
 def neighbour_list(neighbours: DataFrame) -> DataFrame:
-    """:func:`nearest_neighbours` with one row per neighbour; ``place`` 1 is the nearest."""
+    """Found neighbours with one row for each; ``place`` 1 is the nearest."""
     return neighbours.select("row_id", F.posexplode("neighbours").alias("index", "found")).select(
         "row_id",
         (F.col("index") + 1).alias("place"),
@@ -97,195 +105,199 @@ def neighbour_list(neighbours: DataFrame) -> DataFrame:
     )
 
 
-def _without_spare_copies(points: DataFrame, count: int) -> DataFrame:
-    # Spark applies this limit in each task before the shuffle as well as after it. Sorting by
-    # 128 bits of hash is many times faster than sorting by the arrays themselves.
-    hashed = points.withColumns({half: draw(half, 0, "features") for half in ("high", "low")})
-    among_copies = F.row_number().over(Window.partitionBy("high", "low").orderBy("row_id"))
-    first_few = hashed.withColumn("copy", among_copies).where(F.col("copy") <= count + 1)
-    return first_few.select(*points.columns)
-
-
-def _find_centres(points: DataFrame, rows: int, cell_rows: int) -> np.ndarray:
-    width = len(points.first().features)
-    # With many more cells than the root of the rows, choosing cells costs more than searching them.
-    wanted = min(math.ceil(rows / cell_rows), 2 * math.isqrt(rows))
-    cells = max(2, min(wanted, MAX_CENTRE_VALUES // width))
-    sample_rows = cells * _SAMPLE_ROWS_PER_CELL
-    sample = (
-        points.where(draw_fraction("centres", SEED, "row_id") < sample_rows / rows)
-        .repartition(math.ceil(sample_rows / APPROXIMATE_CELL_ROWS), "row_id")
-        .sortWithinPartitions("row_id")
-        .select(array_to_vector("features").alias("features"))
-    )
-    model = KMeans(k=cells, initMode="random", maxIter=10, seed=SEED).fit(checkpoint(sample))
-    return np.unique(np.array(model.clusterCenters()), axis=0)
-
-
-def _home_cell(centres: Broadcast) -> Column:
-    @F.arrow_udf("int")
-    def nearest_centre(features: pa.Array) -> pa.Array:
-        points = to_matrix(features)
-        cells = [
-            squared_distances(points[chunk], centres.value).argmin(axis=1)
-            for chunk in row_chunks(len(points), len(centres.value))
-        ]
-        return pa.array(np.concatenate(cells), pa.int32())
-
-    return nearest_centre("features")
-
-
-def _border_distances(points: np.ndarray, homes: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """How far each point lies at least from each cell, rounded down; 0 or less for its own.
-
-    With own centre a and another centre b, their border is (|x-b|² - |x-a|²) / 2|a-b| away.
-    """
-    distances = squared_distances(points, centres)
-    own = np.take_along_axis(distances, homes[:, None], axis=1)
-    rounding = 1e-12 * (squared_norms(points)[:, None] + squared_norms(centres)) + 1e-300
-    apart = np.sqrt(squared_distances(centres[homes], centres) + rounding)
-    return (distances - own - rounding) / (2 * apart)
-
-
-def _cells_in_reach(centres: Broadcast, reach: float) -> Column:
-    """The other cells whose border lies within ``reach`` times a row's ``radius``."""
-
-    @F.arrow_udf("array<int>")
-    def in_reach(features: pa.Array, cells: pa.Array, radii: pa.Array) -> pa.Array:
-        points, homes, limits = to_matrix(features), cells.to_numpy(), reach * radii.to_numpy()
-        lists = []
-        for chunk in row_chunks(len(points), len(centres.value)):
-            borders = _border_distances(points[chunk], homes[chunk], centres.value)
-            near = borders <= limits[chunk, None]
-            np.put_along_axis(near, homes[chunk, None], False, axis=1)
-            lists.append(to_lists(pa.array(near.nonzero()[1], pa.int32()), near.sum(axis=1)))
-        return pa.concat_arrays(lists)
-
-    return in_reach("features", "cell", "radius")
-
-
-def _visit(
-    points: DataFrame, corpus: DataFrame, corpus_sizes: Mapping[int, int], cells: Column, count: int
-) -> DataFrame:
-    """What each row finds within its radius in each of the given ``cells``."""
-    planned = checkpoint(points.select("row_id", "features", "radius", cells.alias("cells")))
-    visitors = planned.withColumn("cell", F.explode("cells"))
-    return _search_tiles(visitors, corpus, _cell_sizes(visitors), corpus_sizes, count)
-
-
-def _sufficient_reach(
-    points: DataFrame,
-    corpus: DataFrame,
-    corpus_sizes: Mapping[int, int],
-    centres: Broadcast,
-    count: int,
-) -> float:
-    """Search exactly for a sample of the rows, and see what share of its radius each needed."""
-    unsettled = points.where(F.col("radius") > 0)
-    sample = checkpoint(unsettled.orderBy(draw("reach", SEED, "row_id")).limit(_CALIBRATION_ROWS))
-    # Labelled with its cell, a neighbour says where it was found.
-    at_home = F.transform("neighbours", lambda found: found.withField("label", F.col("cell")))
-    by_cell = corpus.withColumn("label", F.col("cell"))
-    elsewhere = _visit(sample, by_cell, corpus_sizes, _cells_in_reach(centres, 1.0), count)
-    found_at_home = sample.select("row_id", at_home.alias("neighbours"))
-    nearest = _keep_nearest(found_at_home.union(elsewhere), count)
-
-    needed = [0.0]
-    for row in sample.drop("neighbours").join(nearest, "row_id").collect():
-        borders = _border_distances(np.array([row.features]), np.array([row.cell]), centres.value)
-        needed += [borders[0, found.label] / row.radius for found in row.neighbours]
-    return max(float(np.quantile(needed, TARGET_RECALL, method="higher")), _LEAST_REACH)
-
-
-def _cell_sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("cell").count().collect())
-
-
-def _search(
-    queries: DataFrame,
-    corpus: DataFrame,
-    query_sizes: Mapping[int, int],
-    corpus_sizes: Mapping[int, int],
-    count: int,
-) -> DataFrame:
-    """The nearest rows within each query's one cell."""
-    found = _search_tiles(queries, corpus, query_sizes, corpus_sizes, count)
-    in_one_tile = max(corpus_sizes.values(), default=0) <= TILE_ROWS
-    return found if in_one_tile else _keep_nearest(found, count)
-
-
-def _search_tiles(
-    queries: DataFrame,
-    corpus: DataFrame,
-    query_sizes: Mapping[int, int],
-    corpus_sizes: Mapping[int, int],
-    count: int,
-) -> DataFrame:
-    """The nearest rows of each query within each block of its cell's searched rows."""
-    spark = queries.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    query_rows = min(TILE_ROWS, max(sum(query_sizes.values()) / cores, TILE_ROWS / 32))
-    grids, tiles = [], 0
-    for cell in sorted(query_sizes.keys() & corpus_sizes.keys()):
-        down = max(1, math.ceil(query_sizes[cell] / query_rows))
-        across = max(1, math.ceil(corpus_sizes[cell] / TILE_ROWS))
-        grids.append((cell, tiles, down, across))
-        tiles += down * across
-    comparisons = sum(query_sizes[cell] * corpus_sizes[cell] for cell, *_ in grids)
-    tasks = max(1, min(tiles, max(2 * cores, comparisons // _COMPARISONS_PER_TASK)))
-
-    def in_tiles(rows: DataFrame, own: str, other: str, payload: str):
-        """Deal rows into blocks along one side of the grid and copy each along the other."""
+class _Visits:
+    """Rows with a ``cell`` each, and how many visits (``load``) and ``members`` each cell has."""
+
+    def __init__(self, rows: DataFrame, at_start: int | None = None):
+        """Pass the number of examples as ``at_start`` while they all are in the first cell."""
+        self.rows, self.at_start = rows, at_start is not None
+        if self.at_start:
+            self.total, self.largest = 2 * at_start, at_start
+            return
+        counts = F.count("*").alias("load"), F.count_if("searched").alias("members")
+        sizes = checkpoint(rows.groupBy("cell").agg(*counts))
+        cells, self.total, self.largest = sizes.agg(
+            F.count("*"), F.sum("load"), F.max("members")
+        ).first()
+        self._sizes = broadcast_if_small(sizes, cells)
+
+    def with_sizes(self, table: DataFrame) -> DataFrame:
+        if self.at_start:
+            return table.withColumns({"load": F.lit(self.total), "members": F.lit(self.largest)})
+        return table.join(self._sizes, "cell")
+
+    def meet(self, dealt: DataFrame, shared: DataFrame, step: Callable, schema: str) -> DataFrame:
+        """Call ``step`` on each block of a cell's ``dealt`` rows with all its ``shared`` rows."""
+        cores = dealt.sparkSession.sparkContext.defaultParallelism
+        block_rows = min(max(self.total / cores, _SMALLEST_BLOCK), _LARGEST_BLOCK)
+        tasks = max(1, math.ceil(self.total / block_rows))
+        blocks = F.ceil(F.col("load") / block_rows).cast("int")
+        own = self.with_sizes(dealt).withColumn("block", draw_below(blocks, "block", "row_id"))
+        every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+        each = self.with_sizes(shared).withColumn("block", every_block)
+        task = (F.pmod("cell", F.lit(tasks)) + F.col("block")).cast("int")
         return (
-            _with_grid(rows, grids)
-            .withColumn(f"{own}_at", draw_below(F.col(own), own, "row_id"))
-            .withColumn(f"{other}_at", F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .withColumn("tile", F.expr("`first` + down_at * across + across_at"))
-            .select("tile", "row_id", "features", payload)
-            .repartitionById(tasks, "tile")
-            .toDF("tile", f"{own}_id", f"{own}_features", payload)
-            .groupBy("tile")
+            own.unionByName(each, allowMissingColumns=True)
+            .drop("load", "members")
+            .withColumn("task", task)
+            .repartitionById(tasks, "task")
+            .groupBy("task", "cell", "block")
+            .applyInArrow(lambda rows: step(rows), schema)
         )
 
-    return (
-        in_tiles(queries, "down", "across", "radius")
-        .cogroup(in_tiles(corpus, "across", "down", "label"))
-        .applyInArrow(lambda left, right: _search_tile(left, right, count), _NEIGHBOURS)
-    )
 
+class _Cells:
+    """Nested cells: the centres of each of their ``levels``, and the ``visits`` to the last one."""
+
+    def __init__(self, search: NeighbourSearch, rows: DataFrame, examples: int):
+        self.settings, self.examples, self.levels = search, examples, []
+        self.visits = _Visits(rows, at_start=examples)
+        fewest = 0 if search.exact else math.cbrt(examples)
+        cells = math.ceil(max(examples / search.cell_rows, fewest))
+        probes = 1 if search.exact else search.probes
+        limit, before = examples // max(cells, 1), math.inf
+        while limit < self.visits.largest < before:
+            before = self.visits.largest
+            self.levels.append(self._centres(limit, examples / cells))
+            self.visits = self._descend(self.visits, self.levels[-1], _nearest(probes), probes)
+            limit = _CROWDED * search.cell_rows
+
+    def within_radius(self, rows: DataFrame) -> _Visits:
+        """The searched rows, and ``rows`` in all cells that reach to within their ``radius``."""
+        visits = _Visits(rows, at_start=self.examples)
+        for centres in self.levels:
+            visits = self._descend(visits, centres, _in_reach, None)
+        return _Visits(visits.rows.unionByName(self.visits.rows.where("searched")))
+
+    @staticmethod
+    def search(visits: _Visits, count: int, per_label: bool) -> DataFrame:
+        """What each visitor finds in each of its cells."""
+        visitors, members = visits.rows.where("not searched"), visits.rows.where("searched")
+        step = partial(_search_cell, count=count, per_label=per_label)
+        return visits.meet(visitors, members, step, _NEIGHBOURS)
+
+    def _centres(self, limit: int, cell_rows: float) -> DataFrame:
+        """The ``centres`` of the subcells of each cell that has more than ``limit`` members."""
+        members, settings = F.col("members"), self.settings
+        parts = F.least(F.greatest(F.round(members / cell_rows), F.lit(2)), F.lit(settings.fan_out))
+        drawn = draw_fraction("centres", SEED, "cell", "row_id")
+        sample = (
+            self.visits.with_sizes(self.visits.rows.where("searched"))
+            .where((members > limit) & (drawn * members < parts * settings.sample_rows))
+            .withColumns({"parts": parts.cast("int"), "draw": drawn})
+        )
+        fitted = sample.groupBy("cell").applyInArrow(_fit, "cell long, centres array<double>")
+        return checkpoint(fitted)
 
-def _with_grid(rows: DataFrame, grids: list[tuple[int, int, int, int]]) -> DataFrame:
-    """Add the ``first`` tile of each row's cell, and its blocks ``down`` and ``across``."""
-    if len(grids) == 1:
-        (cell, *shape), names = grids[0], ("first", "down", "across")
-        return rows.where(F.col("cell") == cell).withColumns(dict(zip(names, map(F.lit, shape))))
-    # One row per cell, and the limit on the centres bounds the cells.
-    table = small_table(rows.sparkSession, grids, "cell int, first int, down int, across int")
-    return rows.join(F.broadcast(table), "cell")
+    @staticmethod
+    def _descend(visits: _Visits, centres: DataFrame, choose: Choice, keep: int | None) -> _Visits:
+        """Move the visits of each cell that has centres on to its subcells; ``keep`` per row."""
+        routed = visits.meet(visits.rows, centres, partial(_route, choose=choose), _ROUTED)
+        if keep and not visits.at_start:
+            nearest = F.slice(F.sort_array(F.flatten(F.collect_list("cells"))), 1, keep)
+            routed = routed.groupBy(*routed.columns[:-1]).agg(nearest.alias("cells"))
+        return _Visits(checkpoint(routed).select(*routed.columns[:-1], F.inline("cells")))
 
 
-def _search_tile(queries: pa.Table, corpus: pa.Table, count: int) -> pa.Table:
-    query_ids, radii = queries["down_id"].to_numpy(), queries["radius"].to_numpy()
-    ids, labels = corpus["across_id"].to_numpy(), corpus["label"].to_numpy()
+def _without_spare_copies(points: DataFrame, count: int) -> DataFrame:
+    # Spark applies this limit in each task before the shuffle as well as after it. Sorting by
+    # 128 bits of hash is many times faster than sorting by the arrays themselves.
+    hashed = points.withColumns({half: draw(half, 0, "features") for half in ("high", "low")})
+    copy = F.row_number().over(Window.partitionBy("high", "low", "label").orderBy("row_id"))
+    return hashed.withColumn("copy", copy).where(F.col("copy") <= count + 1).select(*points.columns)
+
+
+def _radius(count: int, per_label: bool) -> Column:
+    """A distance within which all of a row's neighbours lie, from those found in its own cell."""
+    if per_label:
+        # A label that the own cell lacks may be any distance away.
+        return F.lit(math.inf)
+    return F.coalesce(F.get("neighbours", count - 1)["distance"], F.lit(math.inf))
+
+
+def _keep_nearest(found: DataFrame, count: int, per_label: bool) -> DataFrame:
+    def of_label(label: Column) -> Column:
+        return F.slice(F.filter("found", lambda other: other["label"] == label), 1, count)
+
+    if per_label:
+        nearest = F.sort_array(F.flatten(F.transform(F.array_distinct("found.label"), of_label)))
+    else:
+        nearest = F.slice("found", 1, count)
+    merged = F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("found")
+    # A row's visits seldom share a task, so there is nothing to combine ahead of the shuffle.
+    by_row = found.repartition("row_id").groupBy("row_id")
+    return by_row.agg(merged).select("row_id", nearest.alias("neighbours"))
+
+
+def _points(rows: pa.Table) -> np.ndarray:
+    """Features are arrays until a row is first routed, and then raw bytes, which ship faster."""
+    is_routed = "point" in rows.schema.names
+    return from_binary(rows["point"]) if is_routed else to_matrix(rows["features"])
+
+
+def _fit(sample: pa.Table) -> pa.Table:
+    centres = k_means(_points(sample.sort_by("draw")), sample["parts"][0].as_py())
+    return pa.table({"cell": sample["cell"][:1], "centres": from_matrix(centres.reshape(1, -1))})
+
+
+def _nearest(probes: int) -> Choice:
+    def choose(points: np.ndarray, radii: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        order = squared_distances(points, centres).argsort(axis=1, kind="stable")
+        return order.argsort(axis=1) < probes
+
+    return choose
+
+
+def _in_reach(points: np.ndarray, radii: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return border_distances(points, centres) <= radii[:, None]
+
+
+def _route(block: pa.Table, choose: Choice) -> pa.Table:
+    """Each visit's subcells: a member's nearest, a visitor's chosen ones, or the cell itself."""
+    rows, centres = block.filter(block["row_id"].is_valid()), block["centres"].drop_null()
+    cell, searched = block["cell"][:1].to_numpy(), rows["searched"].to_numpy()
+    points = _points(rows) if len(rows) else np.zeros((0, 1))
+    if len(centres) and len(rows):
+        centres = to_matrix(centres).reshape(-1, points.shape[1])
+        origin, radii, parts = np.median(centres, axis=0), rows["radius"].to_numpy(), []
+        for chunk in row_chunks(len(points), len(centres)):
+            distances = squared_distances(points[chunk] - origin, centres - origin)
+            is_home = distances.argmin(axis=1)[:, None] == np.arange(len(centres))
+            others = choose(points[chunk] - origin, radii[chunk], centres - origin)
+            goes = is_home | others & ~searched[chunk, None]
+            parts.append((goes.sum(axis=1), distances[goes], goes.nonzero()[1]))
+        counts, distances, subcells = map(np.concatenate, zip(*parts))
+        # Subcells are numbered on from a point that the cell's own number scatters widely.
+        cells = cell * 0x2545F4914F6CDD1D + subcells + 1
+    else:
+        counts, cells = np.ones(len(rows), int), cell.repeat(len(rows))
+        distances = rows["distance"].to_numpy() if len(rows) else np.zeros(0)
+    listed = to_lists(pa.StructArray.from_arrays([distances, cells], ["distance", "cell"]), counts)
+    kept = rows.select(["row_id", "label", "searched", "radius"])
+    return kept.append_column("point", to_binary(points)).append_column("cells", listed)
+
+
+def _search_cell(block: pa.Table, count: int, per_label: bool) -> pa.Table:
+    members, visitors = block.filter(block["searched"]), block.filter(pc.invert(block["searched"]))
+    own_ids, radii = visitors["row_id"].to_numpy(), visitors["radius"].to_numpy()
+    ids, labels = members["row_id"].to_numpy(), members["label"].to_numpy()
     kept = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    if len(queries) and len(corpus):
-        blocks = to_matrix(queries["down_features"]), to_matrix(corpus["across_features"])
-        for rows, columns, distances in close_pairs(*blocks, count + 1, radii):
-            order = np.lexsort((ids[columns], distances, rows))
-            order = order[ids[columns[order]] != query_ids[rows[order]]]
-            places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-            order = order[places < count]
-            kept.append((rows[order], columns[order], distances[order]))
+    if len(visitors) and len(members):
+        queries, corpus, kinds = _points(visitors), _points(members), labels * per_label
+        for among in (np.flatnonzero(kinds == kind) for kind in np.unique(kinds)):
+            for rows, columns, distances in close_pairs(queries, corpus[among], count + 1, radii):
+                columns = among[columns]
+                order = np.lexsort((ids[columns], distances, rows))
+                order = order[ids[columns[order]] != own_ids[rows[order]]]
+                places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+                order = order[places < count]
+                kept.append((rows[order], columns[order], distances[order]))
     rows, columns, distances = map(np.concatenate, zip(*kept))
     found = pa.StructArray.from_arrays(
         [distances, ids[columns], labels[columns]], ["distance", "row_id", "label"]
     )
-    lengths = np.bincount(rows, minlength=len(queries))
-    result = pa.table({"row_id": query_ids, "neighbours": to_lists(found, lengths)})
-    # A visitor that found nothing nearer has nothing to report.
-    return result.filter((lengths > 0) | np.isinf(radii))
-
-
-def _keep_nearest(partial: DataFrame, count: int) -> DataFrame:
-    merged = F.sort_array(F.flatten(F.collect_list("neighbours")))
-    return partial.groupBy("row_id").agg(F.slice(merged, 1, count).alias("neighbours"))
+    lengths = np.bincount(rows, minlength=len(visitors))
+    neighbours = to_lists(found.take(np.argsort(rows, kind="stable")), lengths)
+    # A visitor that found nothing within its radius has nothing to report.
+    reports = (lengths > 0) | np.isinf(radii)
+    return pa.table({"row_id": own_ids, "neighbours": neighbours}).filter(reports)

@@ -6,6 +6,7 @@ Oversampling is SMOTE (Chawla et al., 2002) and cleaning is edited nearest neigh
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,8 +16,9 @@ from tabrisk.functions.draws import SEED, draw, draw_fraction
 from tabrisk.operators.copies import repeat_rows
 from tabrisk.operators.examples import EXAMPLE_COLUMNS, ClassCounts, count_classes
 from tabrisk.operators.joins import never_broadcast
-from tabrisk.operators.neighbours import nearest_neighbours
+from tabrisk.operators.neighbours import APPROXIMATE, NeighbourSearch
 from tabrisk.operators.splits import ShuffledRows
+from tabrisk.runtime.concurrency import once
 from tabrisk.runtime.storage import checkpoint
 
 SMOTE_NEIGHBOURS = 5
@@ -34,14 +36,43 @@ class Resampled(NamedTuple):
     counts: ClassCounts
 
 
+# The nearest rows of the same class for all examples of a class, given its label.
+KnownNeighbours = Callable[[int], DataFrame]
+
+
+def neighbours_without_fold(
+    folded: DataFrame, counts: ClassCounts, search: NeighbourSearch = APPROXIMATE
+) -> Callable[[int], KnownNeighbours]:
+    """For a ``fold``, the neighbours among the other folds' rows. One search serves all folds.
+
+    That search keeps every row's nearest rows of each fold, so leaving a fold out loses none.
+    """
+
+    @once
+    def of_all_folds(label: int) -> DataFrame:
+        rows = folded.where(F.col("label") == label).withColumn("label", F.col("fold"))
+        return checkpoint(search.nearest(rows, SMOTE_NEIGHBOURS, counts[label], per_label=True))
+
+    def without(fold: int) -> KnownNeighbours:
+        others = F.filter("neighbours", lambda found: found["label"] != fold)
+        nearest = F.slice(others, 1, SMOTE_NEIGHBOURS)
+        return lambda label: of_all_folds(label).withColumn("neighbours", nearest)
+
+    return without
+
+
 def synthetic_rows(
-    examples: DataFrame, counts: ClassCounts, seed: int = SEED, exact: bool = False
+    examples: DataFrame,
+    counts: ClassCounts,
+    seed: int = SEED,
+    search: NeighbourSearch = APPROXIMATE,
+    known: KnownNeighbours | None = None,
 ) -> DataFrame:
     """As many new minority rows as even the classes.
 
     Each lies ``step`` of the way from the row ``parent_id`` to ``neighbour_id``, one of its nearest
     rows of the same class. Parents are used equally often, give or take one, and each parent takes
-    its neighbours in turn from a random start.
+    its neighbours in turn from a random start. They are searched for unless they are ``known``.
     """
     parents = counts[counts.minority]
     if parents <= SMOTE_NEIGHBOURS:
@@ -52,13 +83,17 @@ def synthetic_rows(
     minority = examples.where(F.col("label") == counts.minority).select(*EXAMPLE_COLUMNS)
     each, spare = divmod(max(counts) - parents, parents)
     lottery = ShuffledRows(minority, "row_id", None, "parent", seed)
-    neighbours = nearest_neighbours(minority, SMOTE_NEIGHBOURS, exact, parents)
+    if known:
+        neighbours = known(counts.minority)
+    else:
+        neighbours = search.nearest(minority, SMOTE_NEIGHBOURS, parents)
     families = minority.join(never_broadcast(neighbours), "row_id").withColumn(
         "children", each + 1 - lottery.cuts_passed({0: [spare]})
     )
 
     first_choice = F.pmod(draw("neighbour", seed, "row_id"), F.lit(SMOTE_NEIGHBOURS))
-    chosen = F.get("neighbours", ((first_choice + F.col("child")) % SMOTE_NEIGHBOURS).cast("int"))
+    turn = (first_choice + F.col("child")) % F.size("neighbours")
+    chosen = F.get("neighbours", turn.cast("int"))
     children = repeat_rows(families, "children", "child").select(
         draw("synthetic", seed, "row_id", "child").alias("row_id"),
         "features",
@@ -77,18 +112,24 @@ def synthetic_rows(
 
 
 def oversample(
-    examples: DataFrame, counts: ClassCounts, seed: int = SEED, exact: bool = False
+    examples: DataFrame,
+    counts: ClassCounts,
+    seed: int = SEED,
+    search: NeighbourSearch = APPROXIMATE,
+    known: KnownNeighbours | None = None,
 ) -> Resampled:
     """The examples, with null ``parent_id``, ``neighbour_id`` and ``step``, plus synthetic rows."""
     rows = examples.select(*EXAMPLE_COLUMNS).unionByName(
-        synthetic_rows(examples, counts, seed, exact), allowMissingColumns=True
+        synthetic_rows(examples, counts, seed, search, known), allowMissingColumns=True
     )
     return Resampled(rows, ClassCounts(max(counts), max(counts)))
 
 
-def with_agreement(examples: DataFrame, exact: bool = False, rows: int | None = None) -> DataFrame:
+def with_agreement(
+    examples: DataFrame, search: NeighbourSearch = APPROXIMATE, rows: int | None = None
+) -> DataFrame:
     """Add ``agreeing``, how many of a row's three nearest share its label, and ``kept`` if all."""
-    neighbours = nearest_neighbours(examples, CLEANING_NEIGHBOURS, exact, rows)
+    neighbours = search.nearest(examples, CLEANING_NEIGHBOURS, rows)
     labels = neighbours.select("row_id", F.col("neighbours.label").alias("labels_nearby"))
     agreeing = F.size(F.filter("labels_nearby", lambda label: label == F.col("label")))
     return (
@@ -99,11 +140,15 @@ def with_agreement(examples: DataFrame, exact: bool = False, rows: int | None =
 
 
 def oversample_and_mark(
-    examples: DataFrame, counts: ClassCounts, seed: int = SEED, exact: bool = False
+    examples: DataFrame,
+    counts: ClassCounts,
+    seed: int = SEED,
+    search: NeighbourSearch = APPROXIMATE,
+    known: KnownNeighbours | None = None,
 ) -> Resampled:
     """:func:`oversample`, then :func:`with_agreement`. The counts are those of the kept rows."""
-    rows, evened = oversample(examples, counts, seed, exact)
-    marked = checkpoint(with_agreement(checkpoint(rows), exact, evened.total))
+    rows, evened = oversample(examples, counts, seed, search, known)
+    marked = checkpoint(with_agreement(checkpoint(rows), search, evened.total))
     kept = count_classes(marked.where("kept"))
     if not min(kept):
         raise ResamplingError(f"cleaning would remove every row of class {kept.minority}")
@@ -111,13 +156,18 @@ def oversample_and_mark(
 
 
 def rebalance(
-    examples: DataFrame, counts: ClassCounts, sampler: str, seed: int = SEED, exact: bool = False
+    examples: DataFrame,
+    counts: ClassCounts,
+    sampler: str,
+    seed: int = SEED,
+    search: NeighbourSearch = APPROXIMATE,
+    known: KnownNeighbours | None = None,
 ) -> Resampled:
     """The examples to fit on after one of :data:`SAMPLERS`."""
     if sampler == "smote":
-        examples, counts = oversample(examples, counts, seed, exact)
+        examples, counts = oversample(examples, counts, seed, search, known)
     elif sampler == "smote_enn":
-        marked, counts = oversample_and_mark(examples, counts, seed, exact)
+        marked, counts = oversample_and_mark(examples, counts, seed, search, known)
         examples = marked.where("kept")
     elif sampler != "none":
         raise ValueError(f"unknown sampler {sampler!r}; choose from {', '.join(SAMPLERS)}")

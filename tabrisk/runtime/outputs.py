@@ -4,23 +4,34 @@ from __future__ import annotations
 
 import json
 import logging
+import time
+import uuid
 
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.runtime import persistence, storage
+from tabrisk.runtime import storage
 from tabrisk.runtime.concurrency import run_together
 from tabrisk.sources.csv import write_csv
 
 log = logging.getLogger("tabrisk")
 
+# Where runs that name no folder leave their outputs, each in a folder named after its start.
+OUTPUT_ROOT_SETTING = "spark.tabrisk.outputs"
+
+
+def _new_run_folder(spark: SparkSession) -> str:
+    root = spark.conf.get(OUTPUT_ROOT_SETTING, None) or storage.shared_folder(spark)
+    started = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    return storage.child(root, f"run-{started}-{uuid.uuid4().hex[:8]}")
+
 
 class Outputs:
-    """Named outputs below one folder. Without a folder, a new one in shared storage is used."""
+    """Named outputs below one folder: by default a new one in the output root or shared storage."""
 
     def __init__(self, spark: SparkSession, folder: str | None = None):
         self.spark = spark
-        self.folder = str(folder) if folder else storage.new_folder(spark, "run")
+        self.folder = str(folder) if folder else _new_run_folder(spark)
 
     def path(self, *names: str) -> str:
         return storage.child(self.folder, *names)
@@ -51,7 +62,7 @@ class Outputs:
 
     def save_stage(self, name: str, fitted: Transformer) -> None:
         """Keep a fitted ``pyspark.ml`` stage, so that other rows can be treated alike."""
-        persistence.save(self.spark, fitted, self.path(name))
+        storage.save_stage(self.spark, fitted, self.path(name))
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set rows that a job cannot use aside, unchanged, as Parquet."""

@@ -7,6 +7,7 @@ import tempfile
 import threading
 import uuid
 
+from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -100,6 +101,12 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise ValueError(f"will not overwrite {folder}: it holds {foreign[0]}, which no job wrote")
 
 
+def save_stage(spark: SparkSession, fitted: MLWritable, path: str) -> None:
+    """Save a fitted stage or pipeline in place of any that was saved there before."""
+    require_replaceable(spark, path)
+    fitted.write().session(spark).overwrite().save(str(path))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file without starting a job."""
     file_system, location = _locate(spark, path)

@@ -1,15 +1,18 @@
+import re
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from tabrisk.models import ensemble, trees
-from tabrisk.models.calibration import calibrate
+from tabrisk.models.calibration import calibrate, fit_sigmoids
+from tabrisk.models.forest_cuts import Cut, cut_probabilities, node_table
 from tabrisk.models.kernel import KernelSvm
-from tabrisk.models.learner import TrainingSet
+from tabrisk.models.learner import FIT_TASKS_SETTING, Fold, TrainingSet
 from tabrisk.models.linear import LinearSvm, Logistic
 from tabrisk.models.trees import BoostedTrees, RandomForest
 from tests.support import brute_force_auc, examples_from, newton_logistic, svm_lower_bound
@@ -29,6 +32,11 @@ def column(df, name):
     return np.array([row[0] for row in df.orderBy("row_id").select(name).collect()])
 
 
+def with_own_sides(rows):
+    """Give each row a side of its own, by which its scores can be found again."""
+    return rows.withColumn("side", F.format_string("%04d", "row_id"))
+
+
 def test_l2_logistic_regression_matches_a_newton_solve(training):
     model = Logistic(c=0.5, tolerance=1e-10).fit(training)
     expected = newton_logistic(FEATURES, LABELS, 0.5 * WEIGHTS, penalty=1)
@@ -87,37 +95,56 @@ def test_kernels_separate_rings_that_a_line_cannot(spark):
     assert accuracy("linear") < 0.75
 
 
-def test_forest_nodes_score_as_mllib_does(training):
-    native = RandomForestClassifier(
-        numTrees=8, maxDepth=4, featureSubsetStrategy="2", weightCol="weight", seed=42
-    )
-    forest = RandomForest(trees=8, max_depth=4)
-    expected = training.fit(native, forest.weights(training.counts)).transform(training.vectors)
-    found = column(forest.fit(training).transform(training.rows), "probability")
-    assert found == pytest.approx(column(expected, vector_to_array("probability")[1]))
-
-
-def test_boosted_nodes_score_as_mllib_does(training):
-    native = GBTClassifier(maxIter=4, maxDepth=2, weightCol="weight", seed=42)
-    expected = training.fit(native, (1.0, 3.0)).transform(training.vectors)
-    model = BoostedTrees(rounds=4, max_depth=2, positive_weight=3).fit(training)
-    found = column(model.transform(training.rows), "probability")
-    assert found == pytest.approx(column(expected, vector_to_array("probability")[1]))
-
-
-def test_fewer_rounds_cut_from_one_fit_equal_a_fit_of_their_own(training):
-    short = BoostedTrees(rounds=2, max_depth=2, row_share=0.8, feature_share=0.7)
-    both = [replace(short, rounds=5), short]
-    together = BoostedTrees.trial_margins(both, training, training.rows)
-    alone = column(short.fit(training).transform(training.rows), "margin")
-    assert column(together, "margins")[:, 1] == pytest.approx(alone)
-
-
-def test_cuts_of_a_forest_match_a_plain_walk_in_groves_and_batches(training, monkeypatch):
-    monkeypatch.setattr(trees, "_NODES_PER_GROVE", 200)
-    monkeypatch.setattr(ensemble, "MAX_BROADCAST_NODES", 150)
-    table = RandomForest(trees=6, max_depth=None).fit(training).nodes
-    nodes = {(node.tree, node.node): node for node in table.collect()}
+@pytest.mark.parametrize(
+    ("learner", "native"),
+    [
+        (
+            RandomForest(trees=8, max_depth=4, min_split=9),
+            partial(
+                RandomForestClassifier,
+                numTrees=8,
+                maxDepth=4,
+                minInstancesPerNode=5,
+                featureSubsetStrategy="2",
+            ),
+        ),
+        (
+            BoostedTrees(rounds=4, max_depth=2, positive_weight=3),
+            partial(GBTClassifier, maxIter=4, maxDepth=2),
+        ),
+    ],
+)
+def test_kept_trees_are_mllib_s_own_and_score_without_python(training, capsys, learner, native):
+    model = training.fit(native(weightCol="weight", seed=42), learner.weights(training.counts))
+    expected = column(model.transform(training.vectors), vector_to_array("probability")[1])
+    scored = learner.fit(training).transform(training.rows)
+    assert column(scored, "probability") == pytest.approx(expected)
+    scored.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_joint_boosting_stands_for_mllib_s_fits(spark):
+    random = np.random.default_rng(12)
+    points = random.integers(0, 12, (1500, 5))
+    labels = np.int32(points[:, 0] * points[:, 1] + random.normal(0, 15, 1500) > 5 * points[:, 2])
+    examples = examples_from(spark, points, labels)
+    fitted = TrainingSet.of(examples.where("row_id < 1000"))
+    alike = [BoostedTrees(1, 3, positive_weight=2), BoostedTrees(9, 1, 0.2, positive_weight=3)]
+    close = [BoostedTrees(12, 3), BoostedTrees(8, 4, 0.2, row_share=0.8, feature_share=0.7)]
+    (trial,) = BoostedTrees.trials(alike + close, [Fold(1, fitted, with_own_sides(examples))])
+    found = trial().toArrow().sort_by("side").to_pandas()
+    for member, learner in enumerate(alike + close):
+        expected = column(learner.fit(fitted).transform(examples), "probability")
+        margins = found.margin[found.member == member].to_numpy()
+        if learner in alike:
+            assert 1 / (1 + np.exp(-margins)) == pytest.approx(expected, abs=1e-4)
+        areas = [brute_force_auc(labels[1000:], scores[1000:]) for scores in (margins, expected)]
+        assert areas[0] == pytest.approx(areas[1], abs=0.015)
+
+
+def test_cuts_of_a_forest_match_a_plain_walk_in_groves_and_blocks(spark, training):
+    forest = RandomForest().grow(training, Cut(6, 30))
+    nodes = {(node.tree, node.node): node for node in node_table(spark, forest).collect()}
     assert len(nodes) > 150
 
     def walk(point, tree, cut):
@@ -126,16 +153,42 @@ def test_cuts_of_a_forest_match_a_plain_walk_in_groves_and_batches(training, mon
             if node.left >= 0 and node.rows >= cut.min_split:
                 goes_left = point[node.feature] <= node.threshold
                 node = nodes[tree, node.left if goes_left else node.right]
-        return node.value
+        return node.share
 
-    cuts = [ensemble.Cut(6, 30), ensemble.Cut(3, 2, 40), ensemble.Cut(5, 9, 40), ensemble.Cut(1, 1)]
+    cuts = [Cut(6, 30), Cut(3, 2, 40), Cut(5, 9, 40), Cut(1, 1)]
     expected = [
-        [sum(walk(point, tree, cut) for tree in range(cut.trees)) for cut in cuts]
+        [np.mean([walk(point, tree, cut) for tree in range(cut.trees)]) for cut in cuts]
         for point in FEATURES
     ]
-    found = column(ensemble.with_tree_sums(training.rows, table, cuts), "tree_sums")
+    scored = cut_probabilities(training.rows.transform(with_own_sides), forest, cuts, 3, 100)
+    found = column(scored, "probabilities")
     assert found == pytest.approx(np.array(expected))
-    assert brute_force_auc(LABELS, found[:, 0]) > 0.98
+    whole = column(forest.transform(training.vectors), vector_to_array("probability")[1])
+    assert found[:, 0] == pytest.approx(whole)
+
+
+def test_a_training_set_is_spread_over_tasks_as_set(spark, training):
+    assert training.vectors.rdd.getNumPartitions() == 2
+    spark.conf.set(FIT_TASKS_SETTING, "5")
+    try:
+        assert TrainingSet.of(training.rows).vectors.rdd.getNumPartitions() == 5
+    finally:
+        spark.conf.unset(FIT_TASKS_SETTING)
+
+
+def test_calibrating_more_models_takes_no_more_jobs(spark):
+    def jobs(models):
+        columns = {"margin": np.tile(FEATURES[:, 0], models), "label": np.tile(LABELS, models)}
+        columns["model"] = np.repeat(range(models), 400)
+        logged = spark.createDataFrame(pa.table(columns))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"calibrating {models}")
+        try:
+            assert fit_sigmoids(logged).count() == models
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"calibrating {models}"))
+
+    assert 0 < jobs(60) <= jobs(2) + 2
 
 
 def test_calibration_matches_a_newton_solve_and_skips_what_it_cannot_fit(spark):

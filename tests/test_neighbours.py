@@ -1,23 +1,13 @@
 import numpy as np
 import pytest
 
-from tabrisk.operators import neighbours
-from tabrisk.operators.neighbours import nearest_neighbours
+from tabrisk.operators.neighbours import APPROXIMATE, EXACT, NeighbourSearch
 from tests.support import brute_force_neighbours, examples_from
 
 
-@pytest.fixture
-def small_cells(monkeypatch):
-    """Make a few thousand rows take the path of a large table: many cells, several tiles each."""
-    sizes = {"SINGLE_CELL_ROWS": 50, "EXACT_CELL_ROWS": 150, "APPROXIMATE_CELL_ROWS": 100}
-    for name, rows in (sizes | {"TILE_ROWS": 128}).items():
-        monkeypatch.setattr(neighbours, name, rows)
-
-
-def search(spark, features, count, exact=True):
+def search(spark, features, count, method=EXACT):
     ids = np.random.default_rng(0).permutation(len(features)) * 3 - 50
-    examples = examples_from(spark, features, ids % 2, ids)
-    found = nearest_neighbours(examples, count, exact).collect()
+    found = method.nearest(examples_from(spark, features, ids % 2, ids), count).collect()
     assert all(other.label == other.row_id % 2 for row in found for other in row.neighbours)
     pairs = {row.row_id: [(n.distance, n.row_id) for n in row.neighbours] for row in found}
     return pairs, brute_force_neighbours(np.asarray(features, dtype=float), ids, count)
@@ -38,8 +28,9 @@ def test_one_cell_matches_brute_force(spark):
     assert found == expected
 
 
-def test_many_cells_match_brute_force(spark, small_cells):
-    found, expected = search(spark, awkward_points(1800), 5)
+def test_nested_cells_match_brute_force(spark):
+    nested = NeighbourSearch(exact=True, cell_rows=40, fan_out=5)
+    found, expected = search(spark, awkward_points(1800), 5, nested)
     assert found == expected
 
 
@@ -48,23 +39,37 @@ def test_the_screening_loses_nothing_to_rounding(spark, offset, scale):
     points = np.random.default_rng(4).normal(size=(400, 4)) * scale
     points[::2] += offset
     found, expected = search(spark, points, 3)
-    assert found == expected
+    assert found == expected == search(spark, points, 3, NeighbourSearch(True, cell_rows=80))[0]
 
 
 @pytest.mark.parametrize("rows", [1, 2, 5])
-def test_a_tiny_table_gives_all_its_other_rows(spark, rows):
-    found, expected = search(spark, np.arange(rows).reshape(-1, 1), 5)
+@pytest.mark.parametrize("method", [EXACT, APPROXIMATE])
+def test_a_tiny_table_gives_all_its_other_rows(spark, rows, method):
+    found, expected = search(spark, np.arange(rows).reshape(-1, 1), 5, method)
     assert found == expected
 
 
 def test_an_empty_table_has_no_neighbours(spark):
-    assert nearest_neighbours(examples_from(spark, [[0.0]], [0]).limit(0), 5).count() == 0
+    assert APPROXIMATE.nearest(examples_from(spark, [[0.0]], [0]).limit(0), 5).count() == 0
 
 
-def test_the_approximate_search_meets_its_recall_and_repeats(spark, small_cells):
+@pytest.mark.parametrize(
+    ("method", "recall"),
+    [(APPROXIMATE, 0.955), (NeighbourSearch(probes=16, cell_rows=100, fan_out=6), 0.9)],
+)
+def test_the_approximate_search_finds_most_neighbours_and_repeats(spark, method, recall):
     points = np.random.default_rng(5).normal(size=(3000, 20))
-    found, expected = search(spark, points, 5, exact=False)
+    found, expected = search(spark, points, 5, method)
     hits = [pair in expected[own] for own, pairs in found.items() for pair in pairs]
     assert len(hits) == 3000 * 5
-    assert neighbours.TARGET_RECALL - 0.015 < np.mean(hits) < 1
-    assert search(spark, points, 5, exact=False)[0] == found
+    assert recall < np.mean(hits) < 1
+    assert search(spark, points, 5, method)[0] == found
+
+
+def test_neighbours_of_each_label_serve_any_choice_of_labels(spark):
+    points, labels = awkward_points(300), np.arange(300) % 4
+    found = APPROXIMATE.nearest(examples_from(spark, points, labels), 3, per_label=True).collect()
+    expected = brute_force_neighbours(points[labels != 2], np.flatnonzero(labels != 2), 3)
+    for row in (row for row in found if row.row_id in expected):
+        others = [(other.distance, other.row_id) for other in row.neighbours if other.label != 2]
+        assert others[:3] == expected[row.row_id] and len(row.neighbours) == 12

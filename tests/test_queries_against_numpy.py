@@ -8,15 +8,8 @@ import pytest
 
 from tabrisk.queries import evaluation, features, sampling, selection, training
 from tabrisk.queries.evaluation_sql import ROC_AUC
-from tabrisk.queries.sampling_sql import ASSEMBLE_FEATURES, MINORITY_NEIGHBOURS
-from tests.support import (
-    assert_same_rows,
-    brute_force_auc,
-    data_folder,
-    newton_logistic,
-    run_sql,
-    svm_lower_bound,
-)
+from tabrisk.queries.sampling_sql import ASSEMBLE_FEATURES
+from tests.support import brute_force_auc, data_folder, newton_logistic, run_sql, svm_lower_bound
 
 
 def answer(query, spark, scale="sf0.01") -> pd.DataFrame:
@@ -100,7 +93,77 @@ def test_estimated_areas_are_close(spark):
     assert len(both) == len(exact) and (both.auc_estimate - both.auc).abs().max() <= 0.001
 
 
-def test_a_small_minority_is_searched_exactly_even_when_that_is_not_asked(spark):
-    folder = data_folder("sf0.01")
-    found = sampling.minority_neighbours_approx(spark, folder)
-    assert_same_rows(found, run_sql(MINORITY_NEIGHBOURS, folder))
+def kth_nearest(points, k):
+    """Each row's distance to its k-th nearest other row, and the places of the k nearest."""
+    squares, found = (points**2).sum(axis=1), []
+    for part in np.array_split(np.arange(len(points)), len(points) // 500 + 1):
+        distances = squares[part, None] + squares - 2 * points[part] @ points.T
+        distances[np.arange(len(part)), part] = np.inf
+        found.append(np.argpartition(distances, k - 1, axis=1)[:, :k])
+    places = np.concatenate(found)
+    return np.linalg.norm(points - points[places[:, -1]], axis=1), places
+
+
+def minority_points(scale):
+    usable = run_sql(ASSEMBLE_FEATURES, data_folder(scale)).to_pandas()
+    minority = usable[usable.label == 1]
+    return pd.DataFrame(np.stack(minority.features), minority.row_id)
+
+
+def share_among_five_nearest(pairs, points):
+    fifth = pd.Series(kth_nearest(points.to_numpy(), 5)[0], points.index)
+    gaps = points.loc[pairs.row_id].to_numpy() - points.loc[pairs.neighbour_id].to_numpy()
+    return np.mean(np.linalg.norm(gaps, axis=1) <= fifth[pairs.row_id] + 1e-9)
+
+
+def test_approximate_neighbours_are_nearly_all_true_ones(spark):
+    found = answer(sampling.minority_neighbours_approx, spark, "sf0.1")
+    points = minority_points("sf0.1")
+    assert len(found.drop_duplicates(["row_id", "neighbour_id"])) == len(found) == 5 * len(points)
+    assert 0.9 <= share_among_five_nearest(found, points) < 1
+
+
+def test_resampled_rows_are_made_and_cleaned_by_near_neighbours(spark):
+    found = answer(sampling.smote_enn_resample, spark)
+    assert found.attrition.mean() == 0.5
+    assert share_among_five_nearest(found[found.synthetic], minority_points("sf0.01")) >= 0.9
+    labels = found.attrition.to_numpy()
+    agreeing = (labels[kth_nearest(np.stack(found.features), 3)[1]] == labels[:, None]).all(axis=1)
+    assert (found.kept == agreeing).groupby(labels).mean().min() >= 0.95
+
+
+def test_a_fifth_of_all_rows_is_held_out_at_random(spark):
+    found = answer(sampling.random_split, spark).sort_values("row_id")
+    table = pd.read_parquet(f"{data_folder('sf0.01')}/prepared_data.parquet")
+    assert found.row_id.tolist() == sorted(table.row_id)
+    assert (found.split == "test").sum() == math.ceil(len(table) / 5)
+    assert abs(found.row_id.corr(found.split == "test")) < 0.06
+
+
+def test_sketched_quartiles_and_distinct_counts_keep_their_errors(spark):
+    table = pd.read_parquet(f"{data_folder('sf0.1')}/prepared_data.parquet")
+    quartiles = answer(features.describe_numeric_approx, spark, "sf0.1")
+    both = quartiles.merge(answer(features.cardinality_approx, spark, "sf0.1"), on="feature")
+    assert sorted(both.feature) == sorted(table.columns[1:-1])
+    for row in both.itertuples():
+        present = table[row.feature].dropna()
+        finite, distinct = present[np.isfinite(present)], (present + 0).nunique()
+        assert (row.n, row.minimum, row.maximum) == (len(finite), finite.min(), finite.max())
+        for level, estimate in ((0.25, row.q1), (0.5, row.median), (0.75, row.q3)):
+            low, high = finite.quantile(level + np.array([-1, 1]) * (0.001 + 1 / row.n))
+            assert low <= estimate <= high
+        assert row.present == len(present)
+        assert abs(row.distinct_estimate - distinct) <= max(1, distinct / 20)
+        assert row.kind == {0: "empty", 1: "constant", 2: "binary"}.get(distinct, "many")
+
+
+def test_logged_margins_are_calibrated_by_the_best_sigmoid(spark):
+    logged = pd.read_parquet(f"{data_folder('sf0.01')}/model_scores.parquet")
+    logged, found = logged[np.isfinite(logged.margin)], answer(evaluation.calibrate_margins, spark)
+    assert len(found) == (logged.side == "holdout").sum()
+    for model, own in found.groupby("model"):
+        seen = logged[(logged.model == model) & (logged.side == "test") & logged.label.isin([0, 1])]
+        negatives, positives = np.bincount(seen.label.astype(int))
+        targets = np.where(seen.label, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+        slope, intercept = newton_logistic(seen[["margin"]].to_numpy(), targets, 1, penalty=0)
+        assert np.allclose(own.calibrated, 1 / (1 + np.exp(-slope * own.margin - intercept)))
