@@ -39,7 +39,7 @@ def write_csv_round_trip(
     """Export the HR table as headed CSV, and give the rows as they read back from it."""
     outputs, table = Outputs(spark, output_dir), _staff(spark, data_dir)
     outputs.export(STAFF_TABLE, table)
-    return csv.read_csv(spark, outputs.path(STAFF_TABLE), table.schema, multiline=True)
+    return csv.read_csv(spark, outputs.path(STAFF_TABLE), table.schema)
 
 
 def _stage_rows(records: DataFrame, surveys: list[DataFrame]) -> dict[str, int]:

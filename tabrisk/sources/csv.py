@@ -7,7 +7,8 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -27,6 +28,10 @@ from tabrisk.sources.tables import small_table
 # Numbers as a person would type them. Spark's own casts also take "1d", "0x1p3" or "inf".
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
+_REAL = rf"{_DECIMAL}|\A *[+-]?(?i:inf|infinity) *\z"
+
+# One field of a line: quoted as a whole, or without any quote.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 # A quote inside a quoted field is doubled, and spaces belong to the field.
 DIALECT = {
@@ -35,36 +40,76 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_SHOWN_CHARACTERS = 40
+
 
 def typed_sql(text: str, data_type: DataType, plain_numbers: bool = False) -> str:
     """SQL that gives the text expression its type. Missing tokens and misfits become null.
 
-    With ``plain_numbers``, a number must be written in digits, so "Infinity" is a misfit too.
+    A number is written in digits, or is an infinity; with ``plain_numbers`` that is a misfit too.
     """
     if plain_numbers and isinstance(data_type, (IntegralType, FractionalType)):
         shape = _INTEGER if isinstance(data_type, IntegralType) else _DECIMAL
         acceptable = f"{text} rlike r'{shape}'"
+    elif isinstance(data_type, FractionalType):
+        acceptable = f"{text} rlike r'{_REAL}'"
     else:
         acceptable = f"{text} not in {MISSING_TOKENS_SQL}"
     return f"if({acceptable}, try_cast({text} as {data_type.simpleString()}), null)"
 
 
-def read_text_cells(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
-    """A headed CSV file, or a folder of them, with every column as text.
+class MalformedCsvError(ValueError):
+    """A CSV table has records whose fields cannot be matched with its header."""
 
-    Set ``multiline`` if quoted fields may hold line breaks; a file is then read by one task.
-    """
 
-    def reader(**options) -> DataFrameReader:
-        return spark.read.options(multiLine=multiline, **DIALECT, **options)
+def has_fields(line: Column, most: int | None = None) -> Column:
+    """Whether a line is rightly quoted, and has at most so many fields."""
+    more = "*" if most is None else f"{{0,{most - 1}}}"
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){more}+\z")
+
 
-    header = reader().csv(str(path)).first()
+def read_text_cells(spark: SparkSession, path: str) -> DataFrame:
+    """A headed CSV file, or a folder of them, with every column as text.
+
+    Surplus fields and broken quotes would shift values into other columns, so a quick look at the
+    lines refuses them first. Short lines end in nulls. Files are split between tasks, unless some
+    quoted field holds a line break.
+    """
+    header = spark.read.options(**DIALECT).csv(str(path)).first()
     if header is None:
         raise ValueError(f"the CSV table at {path} has no header")
     names = _distinct_names(header)
     as_text = ", ".join(f"{quoted(name)} string" for name in names)
     # With the names as they stand in the first file, Spark checks every other file's header.
-    return reader(header=True, enforceSchema=names != list(header)).csv(str(path), as_text)
+    options = {"header": True, "enforceSchema": names != list(header), **DIALECT}
+
+    line = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
+    fields = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
+    fits = F.when(line.contains('"'), has_fields(line, len(names))).otherwise(fields <= len(names))
+    odd_lines = spark.read.text(str(path)).where(~fits)
+    quotes = F.regexp_count(line, F.lit('"'))
+    odd, unclosed, example = odd_lines.agg(
+        F.count("*"), F.count_if(quotes % 2 == 1), F.min(F.left(line, F.lit(_SHOWN_CHARACTERS)))
+    ).first()
+    if odd and not (unclosed and unclosed % 2 == 0 and _spans_lines(spark, path, as_text, options)):
+        raise MalformedCsvError(
+            f"the CSV table at {path} has {odd} lines with surplus fields or broken quotes,"
+            f" such as: {example}"
+        )
+    return spark.read.options(multiLine=bool(odd), **options).csv(str(path), as_text)
+
+
+def _spans_lines(spark: SparkSession, path: str, as_text: str, options: dict) -> bool:
+    """Whether all records have exactly their fields once quoted fields may hold line breaks."""
+    strict = {"multiLine": True, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
+    records = spark.read.options(**strict, **options).csv(str(path), as_text)
+    try:
+        records.write.format("noop").mode("overwrite").save()
+    except Py4JJavaError as failure:
+        if not any(sign in str(failure) for sign in ("MALFORMED", "TextParsingException")):
+            raise
+        return False
+    return True
 
 
 def _distinct_names(header: Sequence[str | None]) -> list[str]:
@@ -83,14 +128,13 @@ def read_csv(
     schema: StructType | None = None,
     *,
     others: DataType | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """A typed table from headed CSV, in which every missing token is null.
 
     Columns of ``schema`` are found by name and must exist. The files' other columns are kept if
     ``others`` gives their type. With neither, types are inferred from all the rows.
     """
-    cells = read_text_cells(spark, path, multiline)
+    cells = read_text_cells(spark, path)
     if schema is None and others is None:
         schema = infer_schema(cells)
     declared = schema or StructType()

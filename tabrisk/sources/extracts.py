@@ -11,12 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabrisk.functions.columns import quoted
-from tabrisk.sources.csv import DIALECT, typed_sql
+from tabrisk.sources.csv import DIALECT, has_fields, typed_sql
 
 ACCEPTED, SKIPPED, REJECTED = "accepted", "skipped", "rejected"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of every file in or below ``folder``, as ``line_text``."""
@@ -29,8 +27,7 @@ def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     Empty lines and headers are skipped. Broken quoting or surplus fields reject a line.
     """
     text = F.col("line_text")
-    fits = text.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(schema) - 1}}}+\z")
-    well_quoted = text.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    fits, well_quoted = has_fields(text, len(schema)), has_fields(text)
     status = (
         F.when((text == "") | text.startswith(schema.names[0]), SKIPPED)
         .when(fits, ACCEPTED)

@@ -13,7 +13,7 @@ from tabrisk import schema
 from tabrisk.functions.columns import named, quoted, require_columns
 from tabrisk.operators.copies import with_row_key
 from tabrisk.runtime.concurrency import run_together
-from tabrisk.runtime.storage import child
+from tabrisk.runtime.storage import child, stage
 from tabrisk.sources.csv import read_csv, read_text_cells, typed_sql, with_types
 from tabrisk.sources.tables import read_table
 
@@ -45,24 +45,20 @@ class RawTables:
         return cls._of(run_together(spark, [partial(read_table, spark, folder, n) for n in names]))
 
     @classmethod
-    def from_csv(
-        cls, spark: SparkSession, folder: str, infer_types: bool = False, multiline: bool = True
-    ) -> RawTables:
+    def from_csv(cls, spark: SparkSession, folder: str, infer_types: bool = False) -> RawTables:
         """Read ``<folder>/<table>.csv``, a file or a folder, for each of the five tables.
 
-        Tables with other columns than the standard ones need ``infer_types``. If no text in the
-        HR record holds a line break, turn ``multiline`` off, so that its files can be split.
+        Each is parsed once, into Parquet in shared storage, since joins and audits read it several
+        times. Tables with other columns than the standard ones need ``infer_types``.
         """
 
         def table(name: str) -> DataFrame:
-            declared = None if infer_types else _SCHEMAS[name]
-            has_text = infer_types or name == STAFF_TABLE
             path = child(folder, f"{name}.csv")
-            return read_csv(spark, path, declared, multiline=multiline and has_text)
+            if name in SHEET_TABLES:
+                return stage(read_sheet(spark, path), name)
+            return stage(read_csv(spark, path, None if infer_types else _SCHEMAS[name]), name)
 
-        readers = [partial(table, name) for name in _SCHEMAS]
-        readers += [partial(read_sheet, spark, child(folder, f"{n}.csv")) for n in SHEET_TABLES]
-        return cls._of(run_together(spark, readers))
+        return cls._of(run_together(spark, [partial(table, n) for n in (*_SCHEMAS, *SHEET_TABLES)]))
 
     @classmethod
     def _of(cls, tables: list[DataFrame]) -> RawTables:

@@ -19,7 +19,7 @@ def test_awkward_text_and_numbers_survive_a_round_trip(spark, tmp_path):
     table = spark.createDataFrame([*rows, rows[0], (None, None, None)], LAYOUT)
     for _ in range(2):
         csv.write_csv(table, tmp_path / "out")
-    back = csv.read_csv(spark, tmp_path / "out", table.schema, multiline=True)
+    back = csv.read_csv(spark, tmp_path / "out", table.schema)
     assert rows_of(back) == rows_of(table)
 
 
@@ -33,7 +33,7 @@ def test_missing_tokens_and_nan_come_back_as_null(spark, tmp_path):
 def test_an_empty_table_keeps_its_header(spark, tmp_path):
     table = spark.createDataFrame([], LAYOUT)
     csv.write_csv(table, tmp_path / "out")
-    assert csv.read_csv(spark, tmp_path / "out", table.schema, multiline=True).count() == 0
+    assert csv.read_csv(spark, tmp_path / "out", table.schema).count() == 0
 
 
 def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
@@ -75,6 +75,32 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
         csv.read_csv(spark, tmp_path, others=DoubleType()).collect()
 
 
+# These lines are made up, and broken on purpose.
+@pytest.mark.parametrize(
+    "lines",
+    [["2,1,5,0,1"], ['2,"open,0,1'], ['2,1,0,"1'], ['2,"a"b,0,1'], ['2,"a,0,1', '3,1,"b,1']],
+)
+def test_lines_that_would_shift_their_fields_are_refused(spark, tmp_path, lines):
+    records = ["row_id,a,b,attrition", "1,1,1,0", *lines, "4,1,1,0"]
+    (tmp_path / "t.csv").write_text("\n".join(records))
+    with pytest.raises(csv.MalformedCsvError, match=f"{len(lines)} lines .* such as: {lines[0]}"):
+        hr.read_prepared(spark, tmp_path / "t.csv")
+
+
+def test_only_digits_and_infinities_are_numbers(spark, tmp_path):
+    cells = dict.fromkeys(["1d", "2f", "0x1p3", '"1,5"']) | {" 1e3": 1000.0, "-Inf": -math.inf}
+    lines = [f"{number},{cell},1" for number, cell in enumerate(cells)]
+    (tmp_path / "t.csv").write_text("\n".join(['\ufeff"row_id",a,attrition', *lines, "9"]))
+    expected = [(number, value, 1) for number, value in enumerate(cells.values())]
+    assert rows_of(hr.read_prepared(spark, tmp_path / "t.csv")) == [*expected, (9, None, None)]
+
+
+def test_one_large_file_is_split_between_tasks(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("employee_id,name\n" + f'7,"Doe, {"J" * 100}"\n' * 100_000)
+    cells = csv.read_text_cells(spark, tmp_path / "t.csv")
+    assert cells.rdd.getNumPartitions() > 1 and cells.count() == 100_000
+
+
 def test_extract_lines_are_typed_skipped_or_quarantined(spark, tmp_path, outputs):
     # These lines, the broken ones too, are made up for the test.
     accepted = {
