@@ -7,8 +7,8 @@ and loads can be merged, and the features follow from them alone.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from tabrisk.functions import times
 from tabrisk.functions.columns import named, quoted, require_columns
 from tabrisk.functions.missing import is_missing
 from tabrisk.operators.cells import per_column
-from tabrisk.operators.joins import broadcast_if_small, never_broadcast
+from tabrisk.operators.joins import balanced_join, broadcast_if_small, never_broadcast
 from tabrisk.runtime.storage import checkpoint
 from tabrisk.schema import BADGE_FEATURES, EMPLOYEE_ID
 from tabrisk.sources.tables import is_columnar
@@ -83,10 +83,11 @@ def _by_day(quarters: DataFrame, cells: Column | str = "cells") -> DataFrame:
     ).select(EMPLOYEE_ID, (F.col("first_day") + F.col("offset")).alias("day"), "cell")
 
 
-def _pair(came: DataFrame, left: DataFrame, pattern: str | None) -> DataFrame:
-    joined = came.withColumnRenamed("cells", "came").join(
-        never_broadcast(left.withColumnRenamed("cells", "left")), [EMPLOYEE_ID, "first_day"]
-    )
+def _pair(
+    came: DataFrame, left: DataFrame, pattern: str | None, join: Callable = DataFrame.join
+) -> DataFrame:
+    came, left = came.withColumnRenamed("cells", "came"), left.withColumnRenamed("cells", "left")
+    joined = join(came, never_broadcast(left), [EMPLOYEE_ID, "first_day"])
     return _by_day(joined, F.arrays_zip("came", "left")).select(
         EMPLOYEE_ID,
         "day",
@@ -124,7 +125,8 @@ def pair_sheets(
     The sheets are joined while still wide, which shuffles a few rows per employee, not hundreds.
     """
     dates = sheet_dates(arrivals, departures)
-    days = _pair(_quarters(arrivals, dates), _quarters(departures, dates), pattern)
+    join = partial(balanced_join, fan_out=min(len(dates), _QUARTER))
+    days = _pair(_quarters(arrivals, dates), _quarters(departures, dates), pattern, join)
     return days.select(EMPLOYEE_ID, _work_date(dates), "arrival", "departure")
 
 

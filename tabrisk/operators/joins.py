@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,10 @@ from tabrisk.functions.columns import named, quoted
 from tabrisk.functions.draws import draw_below
 from tabrisk.runtime.storage import checkpoint
 
-# A key with more rows than this on one side is cut into shards of about this size.
-SHARD_ROWS = 250_000
+# A key that gives more rows than this is cut into tiles that give about so many.
+TILE_ROWS = 100_000
 
+_TILES_PER_TASK = 100
 _MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -29,33 +31,27 @@ def never_broadcast(df: DataFrame) -> DataFrame:
 
 
 def balanced_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", fan_out: int = 1
 ) -> DataFrame:
-    """The rows of an inner or left join, with hot keys spread over many tasks.
+    """The rows of an inner or left join, with the keys that give many rows spread over many tasks.
 
-    Spark's adaptive skew handling passes over a join whose partitioning the next operator reuses,
-    as in a chain of joins on one key. Here a pass over the keys alone finds the hot ones, and
-    without any this is a plain join.
+    ``fan_out`` is into how many rows the caller turns each joined row. Spark's adaptive skew
+    handling sees only the size of a join's input, and passes over a join whose partitioning the
+    next operator reuses. Here a pass over the keys alone finds the hot ones by the product of their
+    counts, and without any this is a plain join.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"only inner and left joins can be balanced, not {how!r}")
     right = right.where(" and ".join(f"{quoted(name)} is not null" for name in keys))
-    key, is_left = F.struct(*map(named, keys)), F.col("is_left")
-
-    def shards(on_side: Column) -> Column:
-        return F.greatest(F.ceil(F.count_if(on_side) / SHARD_ROWS), F.lit(1)).cast("int")
-
-    hot = (
-        left.select(key.alias("hot_key"), F.lit(True).alias("is_left"))
-        .union(right.select(key, F.lit(False)))
-        .groupBy("hot_key")
-        .agg(shards(is_left).alias("left_shards"), shards(~is_left).alias("right_shards"))
-        .where("left_shards > 1 or right_shards > 1")
-    )
-    hot_keys = hot.count()
+    key = F.struct(*map(named, keys))
+    hot = _hot_keys(left.select(key), right.select(key), max(1, TILE_ROWS // fan_out))
+    hot_keys, tiles = hot.selectExpr("count(*)", "sum(left_shards * right_shards)").first()
     if not hot_keys:
         return left.join(right, list(keys), how)
     hot = broadcast_if_small(checkpoint(hot), hot_keys)
+    usual_tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(usual_tasks, tiles // _TILES_PER_TASK)
+    tile = ["left_shard", "right_shard"]
 
     def sharded(rows: DataFrame, own: str, other: str) -> DataFrame:
         """Deal a hot key's rows into its shards, and copy each to all of the other side's."""
@@ -64,10 +60,33 @@ def balanced_join(
         shard = draw_below(F.col(f"{own}s"), own, F.monotonically_increasing_id())
         return (
             checkpoint(marked.withColumn(own, shard))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            .drop(*hot.columns)
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s").cast("int") - 1)))
+            .drop("hot_key", f"{own}s")
+            # With a stated number of tasks, Spark does not merge the tiles for their small input.
+            .repartition(tasks, *map(named, keys), *tile)
         )
 
-    tile = ["left_shard", "right_shard"]
-    joined = sharded(left, *tile).join(sharded(right, *reversed(tile)), [*keys, *tile], how)
-    return joined.drop(*tile)
+    sides = sharded(left, *tile), never_broadcast(sharded(right, *reversed(tile)))
+    joined = sides[0].join(sides[1], [*keys, *tile], how)
+    # A key with several right shards has matches, even if one of those shards happens to be empty.
+    matched_or_alone = F.col("left_shards").isNotNull() | (F.col("right_shards") == 1)
+    return joined.where(matched_or_alone).drop(*tile, *hot.columns)
+
+
+def _hot_keys(left: DataFrame, right: DataFrame, tile_rows: int) -> DataFrame:
+    """Each ``hot_key`` with the shards on each side that cut its pairs into tiles of this size."""
+    is_left = F.col("is_left")
+
+    def shards(on_side: Column) -> Column:
+        partners = F.greatest(F.count_if(~on_side), F.lit(1))
+        shard_rows = F.greatest(tile_rows / partners, F.lit(math.sqrt(tile_rows)))
+        return F.greatest(F.ceil(F.count_if(on_side) / shard_rows), F.lit(1))
+
+    return (
+        left.toDF("hot_key")
+        .withColumn("is_left", F.lit(True))
+        .union(right.withColumn("is_left", F.lit(False)))
+        .groupBy("hot_key")
+        .agg(shards(is_left).alias("left_shards"), shards(~is_left).alias("right_shards"))
+        .where("left_shards > 1 or right_shards > 1")
+    )

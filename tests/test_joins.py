@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabrisk.functions.missing import missing_cells
-from tabrisk.operators import join_audit, joins, profile, staff
+from tabrisk.operators import attendance, join_audit, joins, profile, staff
 from tests.support import assert_same_rows
 
 
@@ -22,22 +22,27 @@ def tables(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_sharding_hot_keys_changes_no_row(tables, monkeypatch, how):
-    monkeypatch.setattr(joins, "SHARD_ROWS", 8)
+def test_sharding_hot_keys_changes_no_row(tables, how):
     left, right, _ = tables
-    assert_same_rows(joins.balanced_join(left, right, ["id"], how), left.join(right, "id", how))
-
-
-def test_a_hot_key_is_spread_over_the_tasks(spark, monkeypatch, many_slices):
-    monkeypatch.setattr(joins, "SHARD_ROWS", 100)
-    left = spark.range(8000).select(F.lit(1).cast("long").alias("id"))
-    joined = joins.balanced_join(left, spark.range(3), ["id"], "left")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert sum(per_task) == 8000 and max(per_task) < 2000
+    in_tiny_tiles = joins.balanced_join(left, right, ["id"], how, fan_out=joins.TILE_ROWS // 2)
+    assert_same_rows(in_tiny_tiles, left.join(right, "id", how))
+
+
+def rows_per_task(df):
+    return [row[1] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_an_id_that_repeats_on_both_sides_is_spread_over_the_tasks(spark):
+    rows = spark.range(3000).select(F.lit(1).alias("employee_id"))
+    per_task = rows_per_task(staff.enrich(rows, [rows.limit(2000)]))
+    assert sum(per_task) == 3000 * 2000 and max(per_task) < sum(per_task) / 4
+
+
+def test_the_days_of_a_much_repeated_id_are_spread_over_the_tasks(spark):
+    days = {f"d2023_01_{day:02}": F.lit("NA") for day in range(1, 11)}
+    sheet = spark.range(1000).select(F.lit(1).alias("employee_id")).withColumns(days)
+    per_task = rows_per_task(attendance.pair_sheets(sheet, sheet))
+    assert sum(per_task) == 1000 * 1000 * 10 and max(per_task) < sum(per_task) / 4
 
 
 def test_the_audit_equals_counting_the_joined_rows(tables):
