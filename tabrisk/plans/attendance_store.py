@@ -10,7 +10,7 @@ from tabrisk.operators import attendance
 from tabrisk.runtime.concurrency import run_together
 from tabrisk.runtime.storage import child
 from tabrisk.schema import BADGE_FEATURES, EMPLOYEE_ID
-from tabrisk.sources.keyed_table import BUCKET, KeyedTable, with_bucket
+from tabrisk.sources.keyed_table import BUCKET, KeyedTable, bucket_of
 
 _DAYS = "employee_id long, work_date date, arrival timestamp_ntz, departure timestamp_ntz"
 _SHEETS_LOAD = "sheets"
@@ -24,20 +24,14 @@ def _merge_days(rows: DataFrame) -> DataFrame:
     return attendance.with_hours(attendance.merge_days(rows))
 
 
-def _as_features(totals: DataFrame) -> DataFrame:
-    return with_bucket(attendance.with_features(totals), EMPLOYEE_ID)
-
-
-def _merge_features(rows: DataFrame) -> DataFrame:
-    return _as_features(attendance.add_totals(rows))
-
-
 class DayStore:
     """Each employee's arrival, departure and hours per day, partitioned by date."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = StructType.fromDDL(f"{_DAYS}, work_hours double")
-        self.table = KeyedTable(spark, child(folder, "days"), schema, "work_date", _merge_days)
+        self.table = KeyedTable(
+            spark, child(folder, "days"), schema, attendance.DAY_KEY, "work_date", _merge_days
+        )
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -56,7 +50,10 @@ class FeatureStore:
     def __init__(self, spark: SparkSession, folder: str):
         amounts = ", ".join(f"{name} double" for name in (*attendance.TOTALS, *BADGE_FEATURES))
         schema = StructType.fromDDL(f"employee_id long, {amounts}, {BUCKET} int")
-        self.table = KeyedTable(spark, child(folder, "features"), schema, BUCKET, _merge_features)
+        self._bucket = bucket_of(spark, child(folder, "features"), EMPLOYEE_ID)
+        self.table = KeyedTable(
+            spark, child(folder, "features"), schema, [EMPLOYEE_ID], BUCKET, self._merge
+        )
         self.days = DayStore(spark, folder)
 
     def read(self) -> DataFrame:
@@ -68,7 +65,7 @@ class FeatureStore:
         self.table.recover()
         if not self.table.has(_SHEETS_LOAD):
             totals = attendance.sheet_totals(arrivals, departures)
-            self.table.upsert(_SHEETS_LOAD, _as_features(totals))
+            self.table.upsert(_SHEETS_LOAD, self._as_features(totals))
 
     def add_swipes(self, load: str, swipes: DataFrame) -> None:
         """Take in door swipes. Repeating a load, or any of its swipes, changes nothing."""
@@ -76,6 +73,12 @@ class FeatureStore:
         self.days.table.receive(load, _days_of(swipes))
         self._catch_up()
 
+    def _as_features(self, totals: DataFrame) -> DataFrame:
+        return attendance.with_features(totals).withColumn(BUCKET, self._bucket)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self._as_features(attendance.add_totals(rows))
+
     def _catch_up(self) -> None:
         """Pass a load that the days have on to the totals, also one that a stopped run left.
 
@@ -84,7 +87,7 @@ class FeatureStore:
         for table in (self.table, self.days.table):
             table.recover()
         for load in self.days.table.loads() - self.table.loads():
-            self.table.receive(load, _as_features(self._change_in_totals(load)))
+            self.table.receive(load, self._as_features(self._change_in_totals(load)))
         run_together(self.table.spark, [self.table.fold_if_due, self.days.table.fold_if_due])
 
     def _change_in_totals(self, load: str) -> DataFrame:
@@ -98,11 +101,12 @@ class FeatureStore:
 def refresh(store: FeatureStore, swipes: DataFrame) -> None:
     """Bring a store up to date with a door log, one load per month in which swipes were logged.
 
-    A load is named after its month and size, so a month that has since grown is loaded again and
-    a finished one is skipped.
+    A load is named after its month and a digest of its swipes that ignores their order. So a month
+    that has grown, or that a further file continues, is loaded, and only the same swipes are not.
     """
     logged_at = F.col("logged_at")
-    for month, size in sorted(swipes.groupBy(F.trunc(logged_at, "month")).count().collect()):
+    digest = F.sum(F.xxhash64(*attendance.DAY_KEY, "direction", "swiped_at").cast("decimal(38)"))
+    for month, content in sorted(swipes.groupBy(F.trunc(logged_at, "month")).agg(digest).collect()):
         start, end = (F.add_months(F.lit(month), n).cast("timestamp_ntz") for n in (0, 1))
         logged = swipes.where((start <= logged_at) & (logged_at < end))
-        store.add_swipes(f"swipes-{month:%Y-%m}-{size}", logged)
+        store.add_swipes(f"swipes-{month:%Y-%m}-{int(content) % (1 << 64):016x}", logged)

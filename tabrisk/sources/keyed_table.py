@@ -11,7 +11,7 @@ dies while publishing them, the next one publishes the same rows again. One writ
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,22 +19,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tabrisk.functions.draws import draw_below
+from tabrisk.operators.joins import broadcast_if_small
 from tabrisk.runtime import storage
 from tabrisk.sources.tables import small_table
 
 BUCKET = "bucket"
 
-# A large bucket is split between tasks when it is written, so few serve a table of any size.
-BUCKETS = 8
+# The buckets of a new table. More let a small load rewrite less; a large bucket is split between
+# tasks when it is written, so few serve a table of any size.
+BUCKETS_SETTING = "spark.tabrisk.buckets"
+DEFAULT_BUCKETS = 8
 
 # Waiting loads are folded in when they reach this share of the table's size, or this number.
 FOLD_AT_SHARE = 0.125
 FOLD_AT_LOADS = 64
 
 
-def with_bucket(df: DataFrame, key: str) -> DataFrame:
-    """Add the partition column of a table that has no natural one."""
-    return df.withColumn(BUCKET, draw_below(BUCKETS, BUCKET, key))
+def bucket_of(spark: SparkSession, folder: str, key: str) -> Column:
+    """The partition of a row in a table that has no natural one. A table keeps its bucket count."""
+    path = storage.child(folder, "buckets")
+    if not storage.size_of(spark, path):
+        is_new = not storage.exists(spark, storage.child(folder, "received"))
+        chosen = spark.conf.get(BUCKETS_SETTING, None) if is_new else None
+        storage.write_text(spark, path, chosen or str(DEFAULT_BUCKETS))
+    return draw_below(int(storage.read_text(spark, path)), BUCKET, key)
 
 
 @dataclass(frozen=True)
@@ -45,12 +53,23 @@ class KeyedTable:
     spark: SparkSession
     folder: str
     schema: StructType
+    key: Sequence[str]
     partition: str
     merge: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        """One row per key, as of the last load."""
-        return self._merged(self._waiting(), F.lit(True))
+        """One row per key, as of the last load. Only the keys of waiting loads are merged anew."""
+        stored, waiting = self._stored(), self._waiting()
+        if not waiting:
+            return stored
+        changes, key = self.changes(*waiting), list(self.key)
+        touched = self._touched_by(changes)
+        changed = broadcast_if_small(changes.select(*key).distinct(), changes.count())
+        affected, unaffected = (
+            stored.where(touched).join(changed, key, how) for how in ("left_semi", "left_anti")
+        )
+        merged = self.merge(changes.unionByName(affected)).select(*self.schema.names)
+        return stored.where(~touched).unionByName(unaffected).union(merged)
 
     def before(self, load: str) -> DataFrame:
         """The partitions that a waiting load touches, without that load. No others are read."""
@@ -124,14 +143,15 @@ class KeyedTable:
             raise RuntimeError(f"{self.folder} is half written; let its job finish or restart it")
         return sorted(self.loads() - set(storage.list_names(self.spark, self._path("folded"))))
 
-    def _merged(self, loads: Collection[str], wanted: Column) -> DataFrame:
+    def _stored(self) -> DataFrame:
         if storage.exists(self.spark, self._path("rows")):
-            stored = self._parquet(self._path("rows"))
-        else:
-            stored = small_table(self.spark, [], self.schema)
+            return self._parquet(self._path("rows"))
+        return small_table(self.spark, [], self.schema)
+
+    def _merged(self, loads: Collection[str], wanted: Column) -> DataFrame:
         if not loads:
-            return stored.where(wanted)
-        rows = stored.union(self.changes(*loads)).where(wanted)
+            return self._stored().where(wanted)
+        rows = self._stored().union(self.changes(*loads)).where(wanted)
         return self.merge(rows).select(*self.schema.names)
 
     def _touched_by(self, rows: DataFrame) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabrisk.operators.metrics import confusion
-from tabrisk.runtime.storage import child, exists
+from tabrisk.runtime.storage import child, exists, list_names
 from tabrisk.schema import LOGGED_PREDICTION
 from tabrisk.sources.tables import small_table
 from tabrisk.streaming import runner
@@ -20,17 +20,28 @@ def _held_out_metrics(predictions: DataFrame) -> DataFrame:
 def track_metrics(predictions: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Store each model's held-out confusion matrix and rates, since the start, after every batch.
 
-    The state is four counters per model, so Spark's own checkpointed aggregation holds it.
+    The state is four counters per model, so Spark's own checkpointed aggregation holds it. Each
+    batch publishes a folder of its own, so a reader never meets one that is half written.
     """
 
     def publish(batch: str, rows: DataFrame) -> None:
-        rows.repartition(1).write.mode("overwrite").parquet(child(folder, "metrics"))
+        writer = rows.repartition(1).write.mode("overwrite")
+        if _is_published(rows.sparkSession, folder, batch):
+            # A replayed batch still has to be computed, since that brings the state up to date.
+            writer.format("noop").save()
+        else:
+            writer.parquet(child(folder, "metrics", batch))
 
     return runner.start(_held_out_metrics(predictions), folder, publish, every, "complete")
 
 
 def current_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The metrics as of the last batch; no rows before the first."""
-    if not exists(spark, child(folder, "metrics")):
-        return _held_out_metrics(small_table(spark, [], LOGGED_PREDICTION))
-    return spark.read.parquet(child(folder, "metrics"))
+    for batch in reversed(list_names(spark, child(folder, "metrics"))):
+        if _is_published(spark, folder, batch):
+            return spark.read.parquet(child(folder, "metrics", batch))
+    return _held_out_metrics(small_table(spark, [], LOGGED_PREDICTION))
+
+
+def _is_published(spark: SparkSession, folder: str, batch: str) -> bool:
+    return exists(spark, child(folder, "metrics", batch, "_SUCCESS"))

@@ -13,7 +13,7 @@ from tabrisk.plans.scoring import SavedModel, is_scorable, with_risk
 from tabrisk.runtime.storage import child
 from tabrisk.schema import EMPLOYEE_ID, HR_RECORD
 from tabrisk.sources import extracts
-from tabrisk.sources.keyed_table import BUCKET, KeyedTable, with_bucket
+from tabrisk.sources.keyed_table import BUCKET, KeyedTable, bucket_of
 from tabrisk.streaming import runner
 
 _RISK = "employee_id long, record_id long, as_of timestamp_ntz, probability double, at_risk boolean"
@@ -26,14 +26,16 @@ class Register:
         self, spark: SparkSession, folder: str, schema: StructType, version: Sequence[str]
     ):
         stored = StructType(list(schema)).add(BUCKET, "integer")
-        self.table = KeyedTable(spark, child(folder, "register"), stored, BUCKET, self._latest)
+        folder = child(folder, "register")
+        self._bucket = bucket_of(spark, folder, EMPLOYEE_ID)
+        self.table = KeyedTable(spark, folder, stored, [EMPLOYEE_ID], BUCKET, self._latest)
         self.version = version
 
     def read(self) -> DataFrame:
         return self.table.read().drop(BUCKET)
 
     def add(self, load: str, rows: DataFrame) -> None:
-        self.table.upsert(load, with_bucket(rows, EMPLOYEE_ID))
+        self.table.upsert(load, rows.withColumn(BUCKET, self._bucket))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*rows.columns), F.struct(*self.version))

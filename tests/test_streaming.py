@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tabrisk import schema
 from tabrisk.models.bundle import ModelMismatchError
@@ -92,6 +93,35 @@ def test_a_refresh_takes_in_a_grown_month_and_is_otherwise_idle(spark, store):
     assert len(features.table.loads()) == 3
 
 
+def test_different_loads_of_the_same_month_and_size_both_count(spark, store):
+    first = [swipe(1, 2, "in", 9), swipe(1, 2, "out", 17)]
+    second = [swipe(2, 3, "in", 9), swipe(2, 3, "out", 17)]
+    spark.conf.set(keyed_table.BUCKETS_SETTING, "3")
+    FeatureStore(spark, store)
+    spark.conf.unset(keyed_table.BUCKETS_SETTING)
+    features = FeatureStore(spark, store)
+    for swipes in (first, second, first[::-1]):
+        refresh(features, small_table(spark, swipes, schema.DOOR_SWIPE))
+    assert_same_rows(features.read(), all_at_once(spark, first + second))
+    assert len(features.table.loads()) == 2
+    assert features.table.read().where("bucket >= 3").isEmpty()
+
+
+def test_a_read_merges_only_the_keys_of_waiting_loads(spark, store):
+    def merge(rows):
+        latest = rows.groupBy("id", "part").agg(F.max("version").alias("version"))
+        return latest.withColumn("merged", F.lit(True))
+
+    columns = "id", "int(id % 2) as part", "1 as version", "false as merged"
+    stored = spark.range(50_000).selectExpr(*columns)
+    stored.write.partitionBy("part").parquet(f"{store}/rows")
+    table = keyed_table.KeyedTable(spark, store, stored.schema, ["id"], "part", merge)
+    changes = [(7, 1, 2, False), (50_001, 1, 2, False)]
+    table.upsert("small", small_table(spark, changes, stored.schema))
+    counts = table.read().groupBy("merged", "version").count()
+    assert rows_of(counts) == [(False, 1, 49_999), (True, 2, 2)]
+
+
 def test_a_half_done_load_is_finished_before_the_next(spark, store, monkeypatch):
     features = FeatureStore(spark, store)
     fail_once_at(monkeypatch, "features/received")
@@ -155,5 +185,6 @@ def test_metrics_accumulate_across_restarts(spark, deliver, store):
     first = [logged("holdout", 1, 1), logged("holdout", 0, 1), logged("train", 1, 1)]
     for rows in (first, [logged("holdout", 1, 1), logged("holdout", -1, 1)]):
         deliver(monitoring.track_metrics, schema.LOGGED_PREDICTION, rows)
+    Path(store, "metrics", "batch-999999999999", "_temporary").mkdir(parents=True)
     expected = [("m", 0, 1, 0, 2, 2 / 3, 2 / 3, 1.0, 0.8)]
     assert_same_rows(monitoring.current_metrics(spark, store), expected)
