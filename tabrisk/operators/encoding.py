@@ -11,19 +11,28 @@ from tabrisk.functions.columns import label_at, named, other_columns, quoted, re
 from tabrisk.operators.profile import distinct_levels
 from tabrisk.operators.stages import Stage, param
 
-# More levels than this mean that an identifier or free text was taken for a nominal column.
 MAX_LEVELS = 10_000
 
 
 class IndicatorEncoder(Stage, Estimator, HasInputCols):
-    """Learns the levels of ``inputCols``. Text compares exactly and sorts by code point."""
+    """Learns the levels of ``inputCols``. Text compares exactly and sorts by code point.
+
+    More than ``maxLevels`` levels in all are an error: each becomes a column, and so many usually
+    mean that an identifier or free text was taken for a nominal column.
+    """
+
+    maxLevels = param("maxLevels", "the most levels of all columns together")
+
+    def __init__(self, **values):
+        super().__init__(**values)
+        self._setDefault(maxLevels=MAX_LEVELS)
 
     def _fit(self, dataset: DataFrame) -> IndicatorEncoderModel:
-        columns = self.getInputCols()
+        columns, most = self.getInputCols(), self["maxLevels"]
         require_columns(dataset.columns, columns, "the table to encode")
-        found = distinct_levels(dataset, columns).take(MAX_LEVELS + 1) if columns else []
-        if len(found) > MAX_LEVELS:
-            raise ValueError(f"{', '.join(columns)} have more than {MAX_LEVELS} levels in all")
+        found = distinct_levels(dataset, columns).take(most + 1) if columns else []
+        if len(found) > most:
+            raise ValueError(f"{', '.join(columns)} have more than {most} levels in all")
         levels = [sorted(row.level for row in found if row.column_name == name) for name in columns]
         return IndicatorEncoderModel(inputCols=columns, levels=levels)
 

@@ -96,26 +96,41 @@ def quality_issues(df: DataFrame, features: Sequence[str], label: str) -> DataFr
     return reduce(DataFrame.union, findings).toDF("issue", "subject", "amount")
 
 
-def feature_rankings(profile: DataFrame) -> DataFrame:
-    """Report rows for the strongest, highest and lowest correlations and the smallest variances."""
-    r, variance = F.col("r"), F.col("std") * F.col("std")
-    rankings = {
-        "correlation": (F.abs(r), -F.abs(r), STRONGEST_CORRELATIONS),
-        "highest": (r, -r, EXTREME_CORRELATIONS),
-        "lowest": (r, r, EXTREME_CORRELATIONS),
-        "low_variance": (variance, variance, LOWEST_VARIANCES),
-    }
-    places = {
-        section: F.row_number().over(Window.orderBy(order.asc_nulls_last(), "feature"))
-        for section, (_, order, _) in rankings.items()
-    }
-    return _entries(
-        profile.withColumns(places),
-        *(
-            _entry(section, F.col("feature"), amount, amount.isNotNull() & (F.col(section) <= top))
-            for section, (amount, _, top) in rankings.items()
-        ),
+def _leading(profile: DataFrame, amount: Column, size: int, largest: bool) -> DataFrame:
+    """``place``, ``feature`` and the amount of the first ``size`` features that have an amount."""
+    listed = profile.select("feature", amount)
+    value = F.col(listed.columns[1])
+    place = F.row_number().over(Window.orderBy(value.desc() if largest else value, "feature"))
+    ranked = listed.where(value.isNotNull()).select(place.alias("place"), *listed.columns)
+    return ranked.where(F.col("place") <= size).orderBy("place")
+
+
+def strongest_correlations(profile: DataFrame, size: int = STRONGEST_CORRELATIONS) -> DataFrame:
+    """The features with the greatest ``strength`` of correlation, in either direction."""
+    return _leading(profile, F.abs("r").alias("strength"), size, largest=True)
+
+
+def extreme_correlations(profile: DataFrame, size: int = EXTREME_CORRELATIONS) -> DataFrame:
+    """The features of each ``extreme`` of the signed correlation: "highest" and "lowest"."""
+    highest, lowest = (
+        _leading(profile, F.col("r"), size, largest).select(F.lit(extreme).alias("extreme"), "*")
+        for extreme, largest in (("highest", True), ("lowest", False))
     )
+    return highest.union(lowest)
+
+
+def lowest_variances(profile: DataFrame, size: int = LOWEST_VARIANCES) -> DataFrame:
+    """The features with the smallest ``variance``."""
+    return _leading(profile, (F.col("std") * F.col("std")).alias("variance"), size, largest=False)
+
+
+def _rankings(profile: DataFrame) -> list[DataFrame]:
+    """Report rows for the strongest, highest and lowest correlations and the smallest variances."""
+    return [
+        strongest_correlations(profile).select(F.lit("correlation"), "feature", "strength"),
+        extreme_correlations(profile).drop("place"),
+        lowest_variances(profile).select(F.lit("low_variance"), "feature", "variance"),
+    ]
 
 
 def data_report(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
@@ -146,7 +161,7 @@ def data_report(df: DataFrame, features: Sequence[str], label: str) -> DataFrame
             _entry("constant", feature, 1, kind == "constant"),
             _entry("binary", feature, 2, kind == "binary"),
         ),
-        feature_rankings(profile),
+        *_rankings(profile),
         _entries(
             surplus_rows(df, [*features, label]),
             _entry("issue", "duplicates", surplus, surplus > 0),

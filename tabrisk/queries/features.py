@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import as_doubles, other_columns
 from tabrisk.operators import copies, outliers, profile, quality, statistics
+from tabrisk.runtime.storage import checkpoint
 from tabrisk.schema import LABEL, ROW_ID
 from tabrisk.sources.tables import read_table
 
@@ -55,24 +56,30 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.label_correlation(*_prepared(spark, data_dir), LABEL)
 
 
-def _ranking(spark: SparkSession, data_dir: str, *sections: str) -> DataFrame:
-    summary = quality.feature_summary(*_prepared(spark, data_dir), LABEL)
-    return quality.feature_rankings(summary).where(F.col("section").isin(*sections))
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.feature_summary(*_prepared(spark, data_dir), LABEL)
 
 
-def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten features that correlate most strongly with leaving, in either direction."""
-    return _ranking(spark, data_dir, "correlation").drop("section").toDF("feature", "strength")
+def top_correlations(
+    spark: SparkSession, data_dir: str, size: int = quality.STRONGEST_CORRELATIONS
+) -> DataFrame:
+    """The features that correlate most strongly with leaving, in either direction, ranked."""
+    return quality.strongest_correlations(_summary(spark, data_dir), size)
 
 
-def correlation_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features that go most with leaving and the five that go most with staying."""
-    return _ranking(spark, data_dir, "highest", "lowest").toDF("extreme", "feature", "r")
+def correlation_extremes(
+    spark: SparkSession, data_dir: str, size: int = quality.EXTREME_CORRELATIONS
+) -> DataFrame:
+    """The features that go most with leaving and those that go most with staying, each ranked."""
+    extremes = quality.extreme_correlations(checkpoint(_summary(spark, data_dir)), size)
+    return extremes.orderBy("extreme", "place")
 
 
-def lowest_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five features that vary least, and so have least to tell a model."""
-    return _ranking(spark, data_dir, "low_variance").drop("section").toDF("feature", "variance")
+def lowest_variance(
+    spark: SparkSession, data_dir: str, size: int = quality.LOWEST_VARIANCES
+) -> DataFrame:
+    """The features that vary least, and so have least to tell a model, ranked."""
+    return quality.lowest_variances(_summary(spark, data_dir), size)
 
 
 def infinite_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,18 +39,26 @@ TARGET_CORRELATION = f"""
 
 _CORRELATED = f"(SELECT feature, r FROM ({TARGET_CORRELATION}) WHERE r IS NOT NULL)"
 
+
+def _place(order: str) -> str:
+    return f"row_number() OVER (ORDER BY {order}, feature)::INT AS place"
+
+
 TOP_CORRELATIONS = f"""
-    SELECT feature, abs(r) AS strength FROM {_CORRELATED} ORDER BY strength DESC, feature LIMIT 10
+    SELECT {_place("abs(r) DESC")}, feature, abs(r) AS strength FROM {_CORRELATED}
+    QUALIFY place <= 10
 """
 
 CORRELATION_EXTREMES = f"""
-    (SELECT 'highest' AS extreme, * FROM {_CORRELATED} ORDER BY r DESC, feature LIMIT 5)
-    UNION ALL (SELECT 'lowest', * FROM {_CORRELATED} ORDER BY r, feature LIMIT 5)
+    SELECT 'highest' AS extreme, {_place("r DESC")}, * FROM {_CORRELATED} QUALIFY place <= 5
+    UNION ALL SELECT 'lowest', {_place("r")}, * FROM {_CORRELATED} QUALIFY place <= 5
 """
 
 LOWEST_VARIANCE = f"""
-    SELECT name AS feature, var_samp(x) AS variance FROM {_FINITE_CELLS}
-    GROUP BY name HAVING count(x) > 1 ORDER BY variance, feature LIMIT 5
+    SELECT {_place("variance")}, * FROM (
+        SELECT name AS feature, var_samp(x) AS variance FROM {_FINITE_CELLS}
+        GROUP BY name HAVING count(x) > 1
+    ) QUALIFY place <= 5
 """
 
 INFINITE_COLUMNS = f"""

@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml import Pipeline, PipelineModel
 
 from tabrisk.functions.columns import as_doubles
-from tabrisk.operators import encoding, staff
+from tabrisk.operators import staff
 from tabrisk.operators.encoding import IndicatorEncoder
 from tabrisk.operators.examples import ClassCounts, class_weights, feature_names, to_examples
 from tabrisk.operators.outliers import OutlierCapper
@@ -58,10 +58,9 @@ def test_an_unseen_level_fails_by_name(spark, seen):
         encoder.transform(spark.createDataFrame([(1, "z")], ["id", "c"])).collect()
 
 
-def test_an_identifier_is_not_taken_for_a_nominal_column(spark, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 10)
+def test_an_identifier_is_not_taken_for_a_nominal_column(spark):
     with pytest.raises(ValueError, match="more than 10 levels"):
-        IndicatorEncoder(inputCols=["id"]).fit(spark.range(11))
+        IndicatorEncoder(inputCols=["id"], maxLevels=10).fit(spark.range(11))
 
 
 def test_fitted_stages_can_be_saved_and_loaded(spark, tmp_path):
