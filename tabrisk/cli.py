@@ -26,16 +26,20 @@ from tabrisk.plans import (
     attendance_store,
     cohort,
     comparison,
+    ensembles,
     ingestion,
     preparation,
     raw_to_risk,
+    reevaluation,
     scoring,
+    thresholds,
     training,
     tuning,
     validation,
 )
 from tabrisk.runtime.outputs import Outputs
 from tabrisk.runtime.session import get_session, local_session
+from tabrisk.runtime.storage import checkpoint
 from tabrisk.sources import hr
 from tabrisk.sources.csv import read_csv
 from tabrisk.streaming import attendance, monitoring, registers
@@ -49,7 +53,7 @@ def _prepared(args: argparse.Namespace, spark: SparkSession) -> DataFrame:
 
 
 def _raw(args: argparse.Namespace, spark: SparkSession) -> tuple[hr.RawTables, schema.Roles]:
-    raw = hr.RawTables.from_csv(spark, args.input, bool(args.roles), not args.single_line)
+    raw = hr.RawTables.from_csv(spark, args.input, bool(args.roles))
     if not args.roles:
         return raw, schema.HR_ROLES
     return raw, schema.Roles(**json.loads(Path(args.roles).read_text()))
@@ -137,6 +141,35 @@ def tune(args: argparse.Namespace, outputs: Outputs) -> DataFrame:
     return tuning.full_tuning(_prepared(args, outputs.spark), outputs, _tuning(args))
 
 
+def ensemble(args: argparse.Namespace, outputs: Outputs) -> None:
+    """Combine the classifiers by voting and by stacking, and save them as one model."""
+    learners = {name: RECIPES[name].learner for name in args.models}
+    table = _prepared(args, outputs.spark)
+    scores = ensembles.train_ensembles(table, outputs, learners, args.folds, seed=args.seed)
+    outputs.export("scores", scores)
+
+
+def threshold(args: argparse.Namespace, outputs: Outputs) -> DataFrame:
+    """Choose each model's decision threshold from a Parquet log of its predictions."""
+    logged = outputs.spark.read.schema(schema.LOGGED_PREDICTION).parquet(args.input)
+    sides = (logged.where(logged["side"] == side) for side in ("test", "holdout"))
+    chosen = checkpoint(thresholds.tune_thresholds(*sides, outputs))
+    outputs.report(thresholds=chosen)
+    return chosen
+
+
+def reevaluate(args: argparse.Namespace, outputs: Outputs) -> DataFrame:
+    """Try a table of terms on a labelled table, overall and within each nominal level."""
+    terms = _model(args.model, outputs.spark)
+    if not isinstance(terms, TermTable):
+        raise ValueError("--model must be a table of terms, as CSV or Parquet")
+    table = _prepared(args, outputs.spark)
+    metrics = reevaluation.reevaluate(table, terms, outputs, args.nominals)
+    metrics = checkpoint(metrics.orderBy("model", "segment"))
+    outputs.report(segment_metrics=metrics)
+    return metrics
+
+
 def score(args: argparse.Namespace, outputs: Outputs) -> None:
     """List the new records that a saved model expects to leave."""
     spark = outputs.spark
@@ -198,7 +231,6 @@ def _parser() -> argparse.ArgumentParser:
 
     raw, table, seeded, held_out, reusing, folded, searched = (options() for _ in range(7))
     raw.add_argument("--roles", help="JSON file of column roles, for tables of another layout")
-    raw.add_argument("--single-line", action="store_true", help="no field holds a line break")
     table.add_argument("--key", default=schema.ROW_ID, help="row key; derived if it is absent")
     table.add_argument("--label", default=schema.LABEL, help="column that holds 1 or 0")
     seeded.add_argument("--seed", type=int, default=SEED)
@@ -229,6 +261,12 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--no-cv", action="store_true", help="skip cross-validation")
     own.add_argument("--tune", action="store_true", help="compare tuned models")
     job(tune, table, seeded, folded, searched)
+    own = job(ensemble, table, seeded, folded)
+    own.add_argument("--models", nargs="+", choices=RECIPES, default=FAMILIES)
+    job(threshold)
+    own = job(reevaluate, table)
+    own.add_argument("--model", required=True, help="a table of terms")
+    own.add_argument("--nominals", nargs="*", default=schema.NOMINALS, help="indicators' prefixes")
     job(score).add_argument("--model", required=True, help="a saved bundle or a table of terms")
     job(refresh).add_argument("--sheets", nargs=2, metavar=("ARRIVALS", "DEPARTURES"))
     own = job(stream)

@@ -33,7 +33,8 @@ def _cell_counts() -> list[Column]:
     ]
 
 
-def _class_scores(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
+def class_scores(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
+    """The precision, recall and F1 of one class."""
     return {
         "precision": share(hits, hits + false_alarms),
         "recall": share(hits, hits + misses),
@@ -45,7 +46,7 @@ def with_rates(matrix: DataFrame) -> DataFrame:
     """Add accuracy, and the precision, recall and F1 of class 1, to a confusion matrix."""
     tn, fp, fn, tp = map(F.col, CELLS)
     return matrix.withColumns(
-        {"accuracy": share(tp + tn, tn + fp + fn + tp), **_class_scores(tp, fp, fn)}
+        {"accuracy": share(tp + tn, tn + fp + fn + tp), **class_scores(tp, fp, fn)}
     )
 
 
@@ -64,7 +65,7 @@ def class_report(
     tn, fp, fn, tp = map(F.col, CELLS)
     negatives, positives = tn + fp, fn + tp
     rows = negatives + positives
-    first, second = _class_scores(tn, fn, fp), _class_scores(tp, fp, fn)
+    first, second = class_scores(tn, fn, fp), class_scores(tp, fp, fn)
     plain = {name: (first[name] + second[name]) / 2 for name in first}
     weighted = {
         name: share(first[name] * negatives + second[name] * positives, rows) for name in first
@@ -85,7 +86,8 @@ def class_report(
     return matrix.select(*groups, F.inline(F.array(*entries)), "accuracy")
 
 
-def _class_counts() -> list[Column]:
+def class_counts() -> list[Column]:
+    """The aggregates ``positives`` and ``negatives``."""
     return [
         F.count_if(F.col("label") == 1).alias("positives"),
         F.count_if(F.col("label") == 0).alias("negatives"),
@@ -118,7 +120,7 @@ def _area(tallies: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Da
 def roc_auc(scored: DataFrame, groups: Sequence[str] = (), score: str = "probability") -> DataFrame:
     """The exact ``auc`` over rows with a label and a finite score; null if a class is absent."""
     ranked = scored.where(is_class("label") & is_finite(F.col(score)))
-    return _area(ranked.groupBy(*groups, score).agg(*_class_counts()), groups, [score])
+    return _area(ranked.groupBy(*groups, score).agg(*class_counts()), groups, [score])
 
 
 def evaluate(
@@ -126,7 +128,7 @@ def evaluate(
 ) -> DataFrame:
     """The confusion matrix and all five metrics in one scan, over rows fit for all of them."""
     complete = scored.where(is_class("label") & is_class("prediction") & is_finite(F.col(score)))
-    tallies = complete.groupBy(*groups, score).agg(*_class_counts(), *_cell_counts())
+    tallies = complete.groupBy(*groups, score).agg(*class_counts(), *_cell_counts())
     return with_rates(_area(tallies, groups, [score])).select(*groups, *CELLS, *METRICS)
 
 
@@ -149,7 +151,7 @@ def estimated_roc_auc(
     )
     bins = checkpoint(
         rows.groupBy(*keys)
-        .agg(*_class_counts(), (F.min(probability) < F.max(probability)).alias("mixed"))
+        .agg(*class_counts(), (F.min(probability) < F.max(probability)).alias("mixed"))
         .withColumn("crowded", F.col("mixed") & (lighter_share > tolerance))
     )
     tallies = bins.where(~F.col("crowded")).select(
@@ -158,5 +160,5 @@ def estimated_roc_auc(
     crowded = bins.where("crowded").select(F.struct(*keys).alias("crowded_bin"))
     if not crowded.isEmpty():
         within = rows.join(crowded, F.struct(*keys) == F.col("crowded_bin"), "left_semi")
-        tallies = tallies.unionByName(within.groupBy(*keys, probability).agg(*_class_counts()))
+        tallies = tallies.unionByName(within.groupBy(*keys, probability).agg(*class_counts()))
     return _area(tallies, groups, ["bin", "probability"]).withColumnRenamed("auc", "auc_estimate")

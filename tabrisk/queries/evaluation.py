@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.columns import other_columns
 from tabrisk.models.calibration import calibrate
 from tabrisk.operators import leaderboards, metrics, search_logs
+from tabrisk.plans.thresholds import tune_thresholds
 from tabrisk.runtime.outputs import Outputs
 from tabrisk.runtime.storage import checkpoint
 from tabrisk.sources.tables import read_table
@@ -88,6 +89,14 @@ def calibrate_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tune_decision_threshold(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each model's best out-of-fold threshold, and how it does on held-out rows against 0.5."""
+    held_out, out_of_fold = (_predictions(spark, data_dir, side) for side in ("holdout", "test"))
+    return tune_thresholds(out_of_fold, held_out, Outputs(spark, output_dir))
+
+
 def top_candidates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The 20 best candidates of every logged search; also exported with their parameters."""
     best = checkpoint(search_logs.top_candidates(read_table(spark, data_dir, "search_results")))

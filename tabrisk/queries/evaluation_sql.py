@@ -135,3 +135,28 @@ BEST_HYPERPARAMETERS = f"""
     FROM (SELECT *, unnest(params) AS chosen FROM {_PLACED} WHERE place = 1)
     WHERE chosen IS NOT NULL
 """
+
+TUNE_DECISION_THRESHOLD = f"""
+    WITH judged AS (SELECT * FROM model_scores WHERE label IN (0, 1) AND isfinite(probability)),
+    chosen AS (
+        SELECT * FROM (
+            SELECT model, probability AS threshold, sum(label) OVER (PARTITION BY model) AS leavers,
+                   2 * sum(label) OVER above / (count(*) OVER above + leavers) AS tuning_f1
+            FROM judged WHERE side = 'test'
+            WINDOW above AS (PARTITION BY model ORDER BY probability DESC)
+        ) WHERE leavers > 0
+        QUALIFY row_number() OVER (PARTITION BY model ORDER BY tuning_f1 DESC, threshold DESC) = 1
+    )
+    SELECT chosen.model, threshold, tuning_f1,
+           count(*) FILTER (label = 0 AND probability < threshold) AS tn,
+           count(*) FILTER (label = 0 AND probability >= threshold) AS fp,
+           count(*) FILTER (label = 1 AND probability < threshold) AS fn,
+           count(*) FILTER (label = 1 AND probability >= threshold) AS tp,
+           {ratio("tp", "tp + fp")} AS precision, {ratio("tp", "tp + fn")} AS recall,
+           {ratio("2 * tp", "2 * tp + fp + fn")} AS f1,
+           {ratio("2 * count(*) FILTER (label = 1 AND probability > 0.5)",
+                  "tp + fn + count(*) FILTER (probability > 0.5)")} AS default_f1
+    FROM chosen LEFT JOIN (SELECT * FROM judged WHERE side = 'holdout') AS held_out
+        ON chosen.model IS NOT DISTINCT FROM held_out.model
+    GROUP BY chosen.model, threshold, tuning_f1
+"""

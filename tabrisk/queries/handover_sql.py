@@ -1,6 +1,7 @@
 """The queries on the handed-over model in DuckDB SQL."""
 
-from tabrisk.queries.common_sql import long_form
+from tabrisk.queries.common_sql import long_form, ratio
+from tabrisk.schema import NOMINALS
 
 _SCALED_CELLS = f"""(
     SELECT kept AS record_id, term, logistic_weight, svm_weight,
@@ -12,7 +13,7 @@ _SCALED_CELLS = f"""(
 
 def _margin(weight: str) -> str:
     intercept = f"(SELECT {weight} FROM saved_model WHERE term = 'intercept')"
-    return f"CASE WHEN count(z) = count(*) THEN {intercept} + sum({weight} * z) END"
+    return f"CASE WHEN count(z) = count(*) THEN {intercept} + sum({weight} * z ORDER BY term) END"
 
 
 SCORE_SAVED_MODEL = f"""
@@ -43,3 +44,42 @@ RANK_COEFFICIENTS = """
     WINDOW largest AS (PARTITION BY model ORDER BY abs(coefficient) DESC, term)
     QUALIFY place <= 15
 """
+
+# What plans.reevaluation.reevaluate gives for the prepared table.
+SEGMENT_METRICS = f"""
+    WITH cells AS (
+        SELECT kept AS row_id, *,
+               CASE WHEN isfinite(x) THEN (x - center) / coalesce(nullif(spread, 0), 1) END AS z
+        FROM {long_form("prepared_data", "* EXCLUDE (row_id, attrition)", "row_id")}
+        JOIN saved_model ON term = name
+    ),
+    margins AS (
+        SELECT row_id, unnest(['logistic', 'svm']) AS model,
+               unnest([{_margin("logistic_weight")}, {_margin("svm_weight")}]) AS margin
+        FROM cells GROUP BY row_id
+    ),
+    levels AS (
+        SELECT * FROM cells JOIN unnest({list(NOMINALS)}) AS listed(nominal)
+        ON starts_with(name, nominal || '_')
+    ),
+    members AS (
+        SELECT row_id, 'all' AS segment FROM prepared_data
+        UNION ALL SELECT row_id, name FROM levels WHERE x = 1
+        UNION ALL SELECT row_id, nominal || '_other' FROM levels
+                  GROUP BY row_id, nominal HAVING NOT bool_or(x = 1)
+    )
+    SELECT model, segment,
+           count(*) FILTER (attrition = 0 AND margin <= 0) AS tn,
+           count(*) FILTER (attrition = 0 AND margin > 0) AS fp,
+           count(*) FILTER (attrition = 1 AND margin <= 0) AS fn,
+           count(*) FILTER (attrition = 1 AND margin > 0) AS tp,
+           {ratio("tp", "tp + fp")} AS precision, {ratio("tp", "tp + fn")} AS recall,
+           {ratio("2 * tp", "2 * tp + fp + fn")} AS f1,
+           sum(attrition * wins) / nullif((tp + fn) * (tn + fp), 0) AS auc
+    FROM (
+        SELECT *, sum(1 - attrition) OVER (PARTITION BY model, segment ORDER BY margin)
+                  - sum(1 - attrition) OVER (PARTITION BY model, segment, margin) / 2 AS wins
+        FROM margins JOIN members USING (row_id) JOIN prepared_data USING (row_id)
+        WHERE attrition IN (0, 1) AND margin IS NOT NULL
+    ) GROUP BY model, segment
+"""

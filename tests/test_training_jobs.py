@@ -13,10 +13,20 @@ from tabrisk.models.families import RECIPES, Recipe
 from tabrisk.models.learner import TrainingSet
 from tabrisk.models.linear import Logistic
 from tabrisk.models.trees import BoostedTrees, RandomForest
-from tabrisk.plans import comparison, scoring, tuning, validation
+from tabrisk.plans import comparison, ensembles, reevaluation, scoring, tuning, validation
 from tabrisk.plans.cohort import split_and_scale
 from tabrisk.plans.training import train
-from tests.support import assert_same_rows, csv_rows, note, rows_of
+from tabrisk.queries.handover_sql import SEGMENT_METRICS
+from tabrisk.sources.tables import read_table
+from tests.support import (
+    assert_same_rows,
+    csv_rows,
+    data_folder,
+    newton_logistic,
+    note,
+    rows_of,
+    run_sql,
+)
 
 USABLE, HELD_OUT = 596, 120
 PLAIN = Recipe(Logistic(), sampler="none")
@@ -88,6 +98,39 @@ def test_models_are_compared_on_the_same_test_rows(planted, outputs, monkeypatch
     monkeypatch.setattr(TrainingSet, "fit", None)
     again = comparison.train_and_compare(planted, outputs, recipes, folds=None, reuse=True)
     assert [(row.f1, row.cv_f1) for row in again.collect()] == [(row.f1, None) for row in rows]
+    with pytest.raises(ValueError, match="cannot be combined"):
+        comparison.train_and_compare(planted, outputs, tuning=tuning.Tuning(), reuse=True)
+
+
+def test_stacking_is_fitted_out_of_fold_and_saved_whole(spark, planted, outputs, tmp_path):
+    learners = {"forest": RandomForest(trees=10, max_depth=None), "line": Logistic()}
+    found = ensembles.train_ensembles(planted, outputs, learners, folds=2).toArrow().to_pandas()
+    assert found.fold.value_counts().to_dict() == {0: HELD_OUT, 1: 238, 2: 238}
+    members, in_train = found[list(learners)].to_numpy(), found.fold > 0
+    labels = found.attrition[in_train].to_numpy()
+    # A forest of unlimited depth would be right on nearly every row that it had seen.
+    assert ((members[in_train, 0] > 0.5) == labels).mean() < 0.95
+    weights = len(labels) / (2 * np.bincount(labels))[labels]
+    *slope, intercept = newton_logistic(members[in_train], labels, weights, penalty=1)
+    assert np.allclose(found.stacking, 1 / (1 + np.exp(-members @ slope - intercept)), atol=1e-4)
+    assert np.allclose(found.voting, members.mean(axis=1))
+
+    tested = found[~in_train].sort_values("row_id")
+    held_out = planted.where(F.col("row_id").isin(tested.row_id.tolist()))
+    loaded = Bundle.load(spark, outputs.path("model")).score(held_out)
+    again = rows_of(loaded.select("row_id", "voting", "probability"))
+    assert np.allclose(again, tested[["row_id", "voting", "stacking"]])
+    board = csv_rows(tmp_path / "comparison")
+    assert len(board) == 4 and note(tmp_path, "best")["f1"] == max(float(r["f1"]) for r in board)
+
+
+def test_saved_models_are_evaluated_in_every_segment(spark, outputs):
+    folder = data_folder("sf0.01")
+    table, terms = (read_table(spark, folder, name) for name in ("prepared_data", "saved_model"))
+    found = reevaluation.reevaluate(table, TermTable.of(terms), outputs)
+    assert_same_rows(found, run_sql(SEGMENT_METRICS, folder))
+    with pytest.raises(ModelMismatchError, match="team_size"):
+        reevaluation.reevaluate(table.drop("team_size"), TermTable.of(terms), outputs)
 
 
 def test_samplers_are_compared_on_the_same_folds(planted, outputs, tmp_path):
