@@ -17,6 +17,8 @@ from tabrisk.functions.matrices import from_matrix
 
 
 def data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
