@@ -9,10 +9,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tabrisk.functions.matrices import to_lists
-from tabrisk.llm.arrays import hash_rows, opens_run, runs_of
+from tabrisk.llm.arrays import hash_rows, mix, opens_run, runs_of
 from tabrisk.llm.parcels import PARCELS, Route, meet, receive
 
 _ITEMS_PER_SHARD = 1 << 20
@@ -50,12 +49,14 @@ def find_ties(
             records = [owner, offset, tied.view(np.uint8), *compared]
             yield route.send(0, shard % route.destinations, records)
 
-    parcels = route.deliver(rows.mapInArrow(send_names, PARCELS))
-    return (
-        meet([parcels], _tied_offsets, "owner long, offsets array<int>")
-        .groupBy("owner")
-        .agg(F.flatten(F.collect_list("offsets")).alias("offsets"))
-    )
+    def send_ties(shard: int, arrived: pa.Table) -> pa.RecordBatch:
+        _, (owner, offset, known, *names) = receive(arrived["parcel"])
+        tied = _ties(names)[0] | known.view(bool)
+        return route.send(0, mix(owner[tied]) % route.destinations, [owner[tied], offset[tied]])
+
+    by_name = route.deliver(rows.mapInArrow(send_names, PARCELS))
+    by_owner = route.deliver(meet([by_name], send_ties, PARCELS))
+    return meet([by_owner], _offsets_by_owner, "owner long, offsets array<int>")
 
 
 def _ties(names: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,10 +68,9 @@ def _ties(names: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return tied, repeat
 
 
-def _tied_offsets(shard: int, arrived: pa.Table) -> pa.RecordBatch:
-    _, (owner, offset, known, *names) = receive(arrived["parcel"])
-    tied = np.flatnonzero(_ties(names)[0] | known.view(bool))
-    tied = tied[np.argsort(owner[tied])]
-    starts, lengths = runs_of(owner[tied])
-    offsets = to_lists(pa.array(offset[tied], pa.int32()), lengths)
-    return pa.record_batch({"owner": owner[tied[starts]], "offsets": offsets})
+def _offsets_by_owner(shard: int, arrived: pa.Table) -> pa.RecordBatch:
+    _, (owner, offset) = receive(arrived["parcel"])
+    order = np.argsort(owner)
+    starts, lengths = runs_of(owner[order])
+    offsets = to_lists(pa.array(offset[order], pa.int32()), lengths)
+    return pa.record_batch({"owner": owner[order[starts]], "offsets": offsets})
