@@ -42,6 +42,7 @@ from tabrisk.llm.groups import one_row_per_id, with_group_totals
 from tabrisk.llm.scratch import Scratch, lasting_table
 from tabrisk.llm.texts import byte_lengths, bytes_of, small_batches, whole_groups
 from tabrisk.llm.ties import Items, find_ties
+from tabrisk.operators.joins import never_broadcast
 
 MIN_BYTES = 400
 BUCKET_BYTES = 1 << 20
@@ -108,7 +109,7 @@ def _with_spans(docs: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     as_bytes = F.coalesce("row.text", F.lit("")).cast("binary")
     texts = rows.select("doc_id", as_bytes.alias("text")).where(F.length("text") >= length)
     spans = _repeated_spans(texts, length, bucket_bytes)
-    return rows.join(spans, "doc_id", "left").withColumns(
+    return rows.join(never_broadcast(spans), "doc_id", "left").withColumns(
         {"bytes": as_bytes, "spans": F.coalesce("spans", F.array())}
     )
 
