@@ -13,7 +13,8 @@ from tokenizers import Tokenizer
 from tabrisk.llm.arrays import chunks, offsets_of, ranges, segment_sums
 from tabrisk.llm.texts import binaries, byte_lengths, bytes_of
 
-_REMEMBERED_WORDS = 1 << 20
+# With a batch's new words this stays below the million at which Arrow's hash table quadruples.
+_REMEMBERED_WORDS = 750_000
 _BYTES_PER_CALL = 1 << 15
 
 
