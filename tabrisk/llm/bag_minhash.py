@@ -57,7 +57,7 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
 
 
 class _Processes(NamedTuple):
-    """Poisson processes, each the union of ``rate`` levels, of which the first ``reached`` count."""
+    """Poisson processes, each the union of ``rate`` levels; the first ``reached`` levels count."""
 
     bag: np.ndarray
     seed: np.ndarray

@@ -33,7 +33,7 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
 
 
 def scaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Non-zero vectors, each times a power of two so that no square overflows, and their lengths."""
+    """Non-zero vectors, each times a power of two so that no square overflows, with lengths."""
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
     return vectors, np.sqrt(row_products(vectors, vectors))
 
@@ -164,7 +164,8 @@ def _descend(
     a, b = rows[cells // len(columns)], columns[cells % len(columns)]
     distance, radii = chord(cosine.ravel()[cells]), own.radius[a] + other.radius[b]
     whole = distance + radii < reach - SLACK
-    yield Linked(own.start[a[whole]], own.size[a[whole]], other.start[b[whole]], other.size[b[whole]])
+    near, far = a[whole], b[whole]
+    yield Linked(own.start[near], own.size[near], other.start[far], other.size[far])
 
     undecided = ~whole & (distance - radii <= reach + SLACK)
     if undecided.any():
@@ -176,7 +177,8 @@ def _child_pairs(
     own: _Level, a: np.ndarray, other: _Level, b: np.ndarray
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """The children of pairs of nodes, in parts of bounded size: rows, columns, and what is open."""
-    (a, a_place), (b, b_place) = np.unique(a, return_inverse=True), np.unique(b, return_inverse=True)
+    a, a_place = np.unique(a, return_inverse=True)
+    b, b_place = np.unique(b, return_inverse=True)
     is_open = np.zeros((len(a), len(b)), bool)
     is_open[a_place, b_place] = True
     rows, row_parent = ranges(own.first_child[a], own.children[a]), owners_of(own.children[a])

@@ -27,6 +27,23 @@ def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     return whole.groupBy(key).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
 
 
+def salt_of(spread_by: str) -> Column:
+    """A row's ``salt``, which spreads the rows of one key over many tasks of a join."""
+    return F.pmod(F.hash(spread_by), F.lit(_SALTS))
+
+
+def used_salts() -> Column:
+    """The aggregate ``salts``, which has a bit for each ``salt`` that occurs in a group."""
+    return F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
+
+
+def each_used_salt() -> Column:
+    """Repeats a group's row under each of its ``salts``, so a small group is hardly repeated."""
+    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    used = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
+    return F.explode(used).alias("salt")
+
+
 def with_group_totals(
     rows: DataFrame, key: str, spread_by: str, having: str = "true", **totals: Column
 ) -> DataFrame:
@@ -36,14 +53,12 @@ def with_group_totals(
     their totals under a salt taken from ``spread_by``. Adaptive execution can split the join of a
     group further. Rows with a null key are left out.
     """
-    salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_SALTS)))
-    used_salts = F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts")
-    each_salt = F.filter(F.lit(list(range(_SALTS))), lambda salt: F.getbit("salts", salt) == 1)
+    salted = rows.withColumn("salt", salt_of(spread_by))
     groups = (
         salted.groupBy(key)
-        .agg(used_salts, *(total.alias(name) for name, total in totals.items()))
+        .agg(used_salts(), *(total.alias(name) for name, total in totals.items()))
         .where(having)
-        .select(key, *totals, F.explode(each_salt).alias("salt"))
+        .select(key, *totals, each_used_salt())
     )
     return salted.join(groups, [key, "salt"]).drop("salt")
 

@@ -105,7 +105,7 @@ class Estimates:
 
 
 def good_turing(frequencies: list[int]) -> list[int]:
-    """Katz's c* in units for the counts 0 .. k, from the numbers of n-grams seen 0 .. k + 1 times."""
+    """Katz's c* in units for the counts 0 .. k, from how many n-grams occur 0 .. k + 1 times."""
     top, singletons = len(frequencies) - 1, frequencies[1]
     trusted = top * frequencies[top] / singletons if singletons else 1
     units = [0]
@@ -206,7 +206,8 @@ def fit_katz(
         ngrams = _with_masses(ShardedTable(counts, shards, 1), estimates, keys_per_shard)
         write_table(ngrams, storage.child(folder, "ngrams"))
 
-    saved = {"shards": {"vocabulary": word_shards, "ngrams": shards}, "estimates": asdict(estimates)}
+    shard_counts = {"vocabulary": word_shards, "ngrams": shards}
+    saved = {"shards": shard_counts, "estimates": asdict(estimates)}
     storage.write_text(spark, storage.child(folder, "model.json"), json.dumps(saved))
     return KatzModel.load(spark, folder)
 

@@ -53,7 +53,7 @@ class NearDuplicates:
     seed: int = SEED
 
     def classes(self, docs: DataFrame) -> DataFrame:
-        """``doc_id``, ``class_id``, the smallest id that its links reach, and ``kept``, if it is that.
+        """Each ``doc_id``, the smallest id that its links reach as ``class_id``, and ``kept``.
 
         Case and the kind of white space play no part. A null or empty text, or one of white space
         only, is a class of its own. A text shorter than a shingle matches only the same words, and
@@ -82,14 +82,7 @@ class NearDuplicates:
             if not unsettled.isEmpty():
                 more = scratch.table(self._verified(unsettled, bags), "links")
                 components = connected_components(links.union(more), scratch)
-
-            copies = with_group_totals(sketches, "digest", "doc_id", node=F.min("doc_id"))
-            linked = F.coalesce("component", "node")
-            class_id = F.when(F.col("size") > 0, linked).otherwise(F.col("doc_id"))
-            classes = copies.join(components, "node", "left").select(
-                "doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept")
-            )
-            return lasting_table(classes, "classes")
+            return lasting_table(_with_copies(sketches, components), "classes")
 
     def _sketches(self, texts: DataFrame) -> DataFrame:
         width, bands, seed = self.shingle_words, self.bands, self.seed
@@ -197,6 +190,16 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
+def _with_copies(sketches: DataFrame, components: DataFrame) -> DataFrame:
+    """Every document's class, which equal texts take from the one that stood for them."""
+    linked = sketches.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    smallest = F.min(F.coalesce("component", "doc_id"))
+    class_id = F.when(F.col("size") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
+    return with_group_totals(linked, "digest", "doc_id", smallest=smallest).select(
+        "doc_id", class_id.alias("class_id"), (class_id == F.col("doc_id")).alias("kept")
+    )
+
+
 def _tiles(groups: DataFrame, block_shingles: int) -> DataFrame:
     """``tile`` and ``doc_id``, so that two texts of a group share a tile unless both are settled.
 

@@ -153,7 +153,7 @@ def read_blocks(docs: DataFrame) -> DataFrame:
             words = split_words(pc.ascii_lower(batch["text"]))
             edges = np.repeat(offsets_of(words.per_text), 2)[1:-1]
             codes = np.insert(words.codes + _FIRST_WORD, edges, np.tile([START, END], len(batch)))
-            hashes = np.concatenate([np.zeros(_FIRST_WORD, np.uint64), hash_strings(words.distinct)])
+            hashes = np.pad(hash_strings(words.distinct), (_FIRST_WORD, 0))
             halves = hashes.view(np.uint32).reshape(-1, 2).T
             counts = np.bincount(codes, minlength=len(hashes))
             doc_ids = to_lists(batch["doc_id"], [len(batch)])
@@ -182,7 +182,7 @@ def _counted_words(block: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
 
 
 def vocabulary_rows(blocks: DataFrame, shards: int) -> DataFrame:
-    """The rows of a table from word hashes to ids. Frequent words get small ids, which pack well."""
+    """A table's rows from word hashes to ids. Frequent words get small ids, which pack well."""
     route = Route(shards)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

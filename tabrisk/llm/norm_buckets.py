@@ -73,7 +73,8 @@ class Search:
             )
             if picks.any():
                 query, vector = index.pairs(picks)
-                self._take(rows[query], bucket.ids[vector], self._scores(rows[query], bucket, vector))
+                scores = self._scores(rows[query], bucket, vector)
+                self._take(rows[query], bucket.ids[vector], scores)
             if not picks.all():
                 self._take(*self._in_block(rows[~picks], bucket, long_enough[~picks].max()))
 
@@ -89,7 +90,9 @@ class Search:
         query, vector = np.nonzero(hit)
         return rows[query], bucket.ids[vector], scores[query, vector]
 
-    def _scores(self, rows: np.ndarray, bucket: Vectors, chosen, multiply=row_products) -> np.ndarray:
+    def _scores(
+        self, rows: np.ndarray, bucket: Vectors, chosen: np.ndarray | slice, multiply=row_products
+    ) -> np.ndarray:
         """Products of reals, or of integers; these are exact, and stop at the ends of a long."""
         queries = self.queries
         greatest = queries.lengths[rows].max(initial=0) * bucket.lengths[0]
@@ -142,7 +145,8 @@ class _CoordinateIndex:
         lists = bucket.units[:, axes].T + 4 * np.arange(len(axes))[:, None]
         self.vectors = np.argsort(lists, axis=1).ravel()
         values = np.sort(lists, axis=1).ravel()
-        self.first, self.candidates = np.zeros(len(local), int), np.full(len(local), len(bucket.ids))
+        self.first = np.zeros(len(local), int)
+        self.candidates = np.full(len(local), len(bucket.ids))
         self.first[usable] = np.searchsorted(values, self.low[usable, 0] + 4 * list_of)
         ends = np.searchsorted(values, self.high[usable, 0] + 4 * list_of)
         self.candidates[usable] = ends - self.first[usable]
@@ -152,5 +156,6 @@ class _CoordinateIndex:
         counts = self.candidates * picks
         query, vector = owners_of(counts), self.vectors[ranges(self.first, counts)]
         coordinates = self.bucket.units[vector[:, None], self.focus[query]]
-        feasible = ((self.low[query] <= coordinates) & (coordinates <= self.high[query])).all(axis=1)
+        inside = (self.low[query] <= coordinates) & (coordinates <= self.high[query])
+        feasible = inside.all(axis=1)
         return query[feasible], vector[feasible]

@@ -41,7 +41,7 @@ _EM_STEPS = 500
 
 
 class Labeller(NamedTuple):
-    """Votes on a signal of ``Measured.signals``, and abstains between its limits or on few words."""
+    """Votes on a signal of ``Measured.signals``; abstains between its limits or on few words."""
 
     signal: str
     good_below: float
@@ -170,7 +170,10 @@ def fit_quality_classifier(
         order = np.lexsort(votes.T)
         label_model = LabelModel.fit(votes[order], counts[order])
 
-        drawn = ballots.select("draw").orderBy("draw").limit(max_training_texts)
+        # Thinning first keeps the tasks from each sending a whole sample to be merged.
+        stride = int(counts.sum()) // (4 * max_training_texts) + 1
+        thinned = ballots.where(F.col("draw") % stride == 0)
+        drawn = thinned.select("draw").orderBy("draw").limit(max_training_texts)
         sample = texts.join(F.broadcast(drawn), "draw", "left_semi").distinct()
         tasks = math.ceil(min(max_training_texts, counts.sum()) / _EXAMPLES_PER_TASK)
         examples = _examples(sample, labellers, label_model, dimensions)

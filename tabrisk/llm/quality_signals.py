@@ -50,7 +50,7 @@ class Measured:
             "capitals": self._by_shape(lambda shape: shape.count("A")) / letters.clip(min=1),
             "odd_words": self._word_share(lambda shape: not re.fullmatch(_PLAIN_WORD, shape)),
             "letterless_words": self._word_share(lambda shape: not re.search("[Aa]", shape)),
-            "repeated_marks": self._word_share(lambda shape: bool(re.search(_REPEATED_MARK, shape))),
+            "repeated_marks": self._word_share(lambda own: bool(re.search(_REPEATED_MARK, own))),
             "words_per_sentence": self.words.per_text
             / (1 + self._by_shape(lambda shape: bool(re.search(_SENTENCE_END, shape)))),
             "compressibility": self._compressibility(),
@@ -63,7 +63,7 @@ class Measured:
         Features are words, word shapes and kinds of repetition; values are roots of their shares.
         """
         brief_shapes = [re.sub(r"([Aa0])\1+", r"\1\1", shape) for shape in self.shapes]
-        shape_hashes = hash_strings(pa.array([f"shape {shape}" for shape in brief_shapes], "string"))
+        shape_hashes = hash_strings(pa.array([f"shape {own}" for own in brief_shapes], "string"))
         word_hashes = hash_strings(pc.utf8_lower(self.words.distinct))
         hashes = np.concatenate([word_hashes[self.words.codes], shape_hashes[self.shape_codes]])
         cells = np.sort(np.tile(self.owner, 2) * dimensions + (hashes % dimensions).view(np.int64))

@@ -38,7 +38,13 @@ from tabrisk.llm.arrays import (
     segment_sums,
 )
 from tabrisk.llm.difference_cover import WORD_BYTES, Sample, name_prefixes, repeated_windows
-from tabrisk.llm.groups import one_row_per_id, with_group_totals
+from tabrisk.llm.groups import (
+    each_used_salt,
+    one_row_per_id,
+    salt_of,
+    used_salts,
+    with_group_totals,
+)
 from tabrisk.llm.scratch import Scratch, lasting_table
 from tabrisk.llm.texts import byte_lengths, bytes_of, small_batches, whole_groups
 from tabrisk.llm.ties import Items, find_ties
@@ -131,8 +137,9 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
 
     with Scratch(texts.sparkSession, "passages") as scratch:
         cut = texts.join(tied, "doc_id").mapInArrow(partial(_cut_runs, sample, length), _RUNS)
-        occurrences = scratch.table(cut, "occurrences")
-        counted = occurrences.groupBy("digest", "bucket", "text").count()
+        occurrences = scratch.table(cut, "occurrences").withColumn("salt", salt_of("doc_id"))
+        by_run = occurrences.groupBy("digest", "bucket", "text")
+        counted = by_run.agg(F.count("*").alias("count"), used_salts())
         runs = scratch.table(counted.withColumn("run_id", F.monotonically_increasing_id()), "runs")
         matches = _matches(runs, length, bucket_bytes, scratch)
 
@@ -141,7 +148,7 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
             return F.sort_array(F.flatten(F.collect_list(shifted))).alias(offsets)
 
         stretches = (
-            occurrences.join(matches, "digest")
+            occurrences.join(matches.select("*", each_used_salt()), ["digest", "salt"])
             .groupBy("doc_id")
             .agg(in_document("starts"), in_document("ends"))
         )
@@ -169,13 +176,13 @@ def _matches(runs: DataFrame, length: int, bucket_bytes: int, scratch: Scratch)
     if crowded_windows:
         spread = runs.join(crowded, "run_id", "left_semi").select("run_id", "text")
         tied = find_ties(spread, partial(_window_names, length), crowded_windows)
-        starts = tied.select(F.col("owner").alias("run_id"), F.sort_array("offsets").alias("starts"))
+        starts = tied.select("owner", F.sort_array("offsets")).toDF("run_id", "starts")
         ends = F.transform("starts", lambda start: start + length)
         found = found.union(starts.withColumn("ends", ends).select("run_id", *_merged()))
 
-    single = runs.where("count = 1").join(found, "run_id").select("digest", "starts", "ends")
-    whole = runs.where("count > 1").select("digest", F.array(F.lit(0)), F.array(F.length("text")))
-    return single.union(whole)
+    single = runs.where("count = 1").join(found, "run_id")
+    whole = runs.where("count > 1").selectExpr("digest", "salts", "array(0)", "array(length(text))")
+    return single.select("digest", "salts", "starts", "ends").union(whole)
 
 
 def _merged() -> tuple[Column, Column]:

@@ -28,6 +28,7 @@ from tabrisk.llm.cover_tree import SLACK, CoverTree, arrange, chord, cosines, di
 from tabrisk.llm.groups import with_group_totals
 from tabrisk.llm.scratch import Scratch, lasting_table
 from tabrisk.llm.vectors import equally_long, finite_vectors, unique_vectors
+from tabrisk.operators.joins import broadcast_if_small
 from tabrisk.sources.tables import small_table
 
 _POINTS = "vec_id long, copies long, embedding array<double>"
@@ -59,22 +60,25 @@ class SimilarVectors:
         vectors = unique_vectors(vectors)
         with Scratch(vectors.sparkSession, "similar-vectors") as scratch:
             members = scratch.table(_with_originals(vectors), "members")
-            schema = "original long, close long, root long"
+            schema = "vec_id long, close long, root long"
             tallies = scratch.table(self._join(members, _tally, schema, scratch), "tallies")
-            links = tallies.where("root != original").select("root", "original").toDF("a", "b")
-            components = connected_components(links, scratch).toDF("original", "component")
-            counts = tallies.groupBy("original").agg((F.sum("close") - 1).alias("n_links"))
-            component = F.coalesce("component", "original", "vec_id")
-            classes = (
-                members.select("vec_id", "original")
-                .join(scratch.table(counts.join(components, "original", "left"), "points"), "original")
-                .join(vectors.select("vec_id"), "vec_id", "right")
-                .select(
-                    "vec_id",
-                    F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    component.alias("component_id"),
-                    (component == F.col("vec_id")).alias("kept"),
-                )
+            links = tallies.where("root != vec_id").select("root", "vec_id").toDF("a", "b")
+            components = connected_components(links, scratch).toDF("vec_id", "component")
+            counts = tallies.groupBy("vec_id").agg(F.sum("close").alias("close"))
+            # What was found for one of some equal vectors holds for them all.
+            found = with_group_totals(
+                members.join(counts, "vec_id", "left").join(components, "vec_id", "left"),
+                "original",
+                "vec_id",
+                n_links=F.max("close") - 1,
+                smallest=F.min(F.coalesce("component", "vec_id")),
+            )
+            component = F.coalesce("smallest", "vec_id")
+            classes = vectors.join(found, "vec_id", "left").select(
+                "vec_id",
+                F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                component.alias("component_id"),
+                (component == F.col("vec_id")).alias("kept"),
             )
             return lasting_table(classes, "classes")
 
@@ -89,10 +93,12 @@ class SimilarVectors:
             equal = members.where("vec_id != original").select("original", "vec_id", F.lit(1.0))
             return lasting_table(self._join(members, _pairs, schema, scratch).union(equal), "pairs")
 
-    def _join(self, members: DataFrame, visit: Callable, schema: str, scratch: Scratch) -> DataFrame:
-        """What ``visit`` yields for each pair of cells within reach, a cell with itself included."""
+    def _join(
+        self, members: DataFrame, visit: Callable, schema: str, scratch: Scratch
+    ) -> DataFrame:
+        """What ``visit`` yields for each pair of cells within reach, and each cell with itself."""
         threshold = self.threshold
-        points = members.where("vec_id = original").select("vec_id", "copies", "embedding")
+        points = members.where("vec_id = original").drop("original")
         points, pairs = self._divide(points, scratch)
         trees = points.groupBy("cell").applyInArrow(lambda cell: _plant(cell, threshold), _TREES)
 
@@ -108,16 +114,16 @@ class SimilarVectors:
         )
 
     def _divide(self, points: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """The points with their ``cell``, and the pairs ``left``, ``right`` of cells in reach."""
+        """The points in their final ``cell``, and the pairs ``left``, ``right`` within reach."""
         spark = points.sparkSession
         cells = small_table(spark, [(0, None, 2.0, points.count())], _CELLS)
         pairs = small_table(spark, [(0, 0)], "left long, right long")
-        points = points.withColumn("cell", F.lit(0).cast("long"))
         is_crowded = F.col("size") > self.cell_points
         for depth in itertools.count():
             crowded = cells.where(is_crowded).select("cell", "size")
-            if crowded.isEmpty():
+            if not (count := crowded.count()):
                 return points, pairs
+            crowded = broadcast_if_small(crowded, count)
             routed = scratch.table(self._route(points.join(crowded, "cell"), depth), "routed")
             subcells = routed.groupBy("cell", "parent").agg(
                 F.first("centre", ignorenulls=True).alias("centre"),
@@ -125,7 +131,8 @@ class SimilarVectors:
                 F.count("*").alias("size"),
             )
             leaves = cells.where(~is_crowded).withColumn("parent", F.col("cell"))
-            points = points.join(crowded, "cell", "left_anti").unionByName(routed.select(*points.columns))
+            points = points.join(crowded, "cell", "left_anti")
+            points = points.union(routed.select(*points.columns))
             cells = scratch.table(subcells.unionByName(leaves), "cells")
             pairs = scratch.table(_refined(pairs, cells, chord(self.threshold)), "pairs")
 
@@ -154,7 +161,8 @@ def _with_originals(vectors: DataFrame) -> DataFrame:
     pointing = finite_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))
     filled, _ = equally_long(pointing, "double")
     totals = {"original": F.min("vec_id"), "copies": F.count("*")}
-    return with_group_totals(filled, "embedding", "vec_id", **totals)
+    in_first_cell = filled.withColumn("cell", F.lit(0).cast("long"))
+    return with_group_totals(in_first_cell, "embedding", "vec_id", **totals)
 
 
 def _nearest_pivots(rows: pa.Table) -> pa.Table:
@@ -234,12 +242,13 @@ def _tally(left: _Cell, right: _Cell, threshold: float) -> Iterator[pa.RecordBat
         other_start = linked.right_start + len(ids) - len(right.ids)
         other = other_start, other_start + linked.right_size
         for (start, end), (facing_start, facing_end) in [(own, other), (other, own)][: len(cells)]:
-            _add_to_ranges(close, start, end, copies_before[facing_end] - copies_before[facing_start])
+            facing = copies_before[facing_end] - copies_before[facing_start]
+            _add_to_ranges(close, start, end, facing)
             _add_to_ranges(chained, start + 1, end, 1)
         labels = merge_labels(labels, own[0], other[0])
     follower = np.flatnonzero(chained.cumsum())
     labels, close = merge_labels(labels, follower - 1, follower), close.cumsum()[:-1]
-    yield pa.record_batch({"original": ids, "close": close, "root": ids[labels]}).filter(close > 0)
+    yield pa.record_batch({"vec_id": ids, "close": close, "root": ids[labels]}).filter(close > 0)
 
 
 def _add_to_ranges(steps: np.ndarray, start: np.ndarray, end: np.ndarray, amount) -> None:

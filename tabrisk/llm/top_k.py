@@ -35,8 +35,8 @@ def top_inner_products(
 
     Both tables have ``vec_id`` and ``embedding``. Scores are longs if both hold integers, and then
     exact unless they pass the ends of a long, where they stop; otherwise they are doubles. Ties go
-    to the smaller id. With ``exclude_own``, a query does not find the vector that has its id. A task
-    holds about ``band_vectors`` vectors and ``block_queries`` queries; neither changes the result.
+    to the smaller id. With ``exclude_own``, a query does not find the vector that has its id. A
+    task holds about ``band_vectors`` vectors and ``block_queries`` queries.
 
     A vector that is null or has a null or non-finite component takes no part. Shorter vectors are
     filled up with zeros, so an empty one scores 0. A query gets all vectors if there are fewer than
@@ -71,14 +71,15 @@ def top_inner_products(
         blocks = scratch.table(_packed(queries.repartition(block_count)), "blocks")
         found = scratch.table(_ranked(best_of(blocks, bands, range(1)), k), "first")
         if last_band:
-            blocks = scratch.table(_packed(_by_needed_length(queries, found, k, block_count)), "blocks")
+            regrouped = _by_needed_length(queries, found, k, block_count)
+            blocks = scratch.table(_packed(regrouped), "blocks")
             later = best_of(blocks, bands, range(1, last_band + 1))
             found = _ranked(found.drop("rank").union(later), k)
         return lasting_table(found, "top-k")
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
-    """The ``k`` best hits of each query; Spark keeps no more than that per task before shuffling."""
+    """The ``k`` best hits of each query; Spark keeps no more per task ahead of the shuffle."""
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -107,7 +108,8 @@ def _packed(rows: DataFrame) -> DataFrame:
         }
         return pa.table(row)
 
-    return rows.withColumn("part", F.spark_partition_id()).groupBy("part").applyInArrow(pack, _PARTS)
+    parts = rows.withColumn("part", F.spark_partition_id()).groupBy("part")
+    return parts.applyInArrow(pack, _PARTS)
 
 
 def _tiles(blocks: DataFrame, bands: DataFrame, numbers: range) -> DataFrame:

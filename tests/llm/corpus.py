@@ -49,24 +49,6 @@ def with_clashing_columns(table: DataFrame) -> DataFrame:
     return table.withColumns({name: F.lit(f"my {name}") for name in CLASHING})
 
 
-def words_of(text: str | None) -> list[str]:
-    return re.findall(r"[^\x20\x09-\x0D]+", text or "")
-
-
-def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
-    parent = {node: node for node in nodes}
-
-    def root(node: int) -> int:
-        while parent[node] != node:
-            node = parent[node]
-        return node
-
-    for ends in links:
-        low, high = sorted(map(root, ends))
-        parent[high] = low
-    return {node: root(node) for node in parent}
-
-
 def runs_python(table: DataFrame) -> bool:
     plan = table._jdf.queryExecution().executedPlan().toString()
     return bool(re.search("Python|Pandas|InArrow", plan))

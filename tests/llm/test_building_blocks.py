@@ -20,7 +20,7 @@ from tabrisk.llm.texts import split_words
 from tabrisk.llm.ties import Items, find_ties
 from tabrisk.runtime import storage
 from tabrisk.sources.tables import small_table
-from tests.llm.corpus import smallest_reachable, words_of
+from tests.llm.brute_force import smallest_reachable, words_of
 from tests.support import rows_of
 
 

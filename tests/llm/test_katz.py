@@ -10,14 +10,11 @@ from functools import cache
 import pytest
 
 from tabrisk.llm.katz import RESERVE, UNIT, KatzModel, fit_katz, good_turing
-from tests.llm.corpus import documents, with_clashing_columns, words_of
+from tests.llm.brute_force import tokens_of
+from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 
-def tokens_of(text: str | None) -> list:
-    return [word.encode().lower() for word in words_of(text)] + ["end"]
-
-
 class PlainKatz:
     """Backoff weights by summing probabilities, as the definition has it."""
 
@@ -78,7 +75,8 @@ def texts():
 
 def test_good_turing_follows_katz_or_falls_back():
     trusted = 4 * 10 / 1000
-    expected = [(turing - n * trusted) / (1 - trusted) for n, turing in [(1, 0.4), (2, 1.2), (3, 0.5)]]
+    turing = {1: 0.4, 2: 1.2, 3: 0.5}
+    expected = [(turing[count] - count * trusted) / (1 - trusted) for count in turing]
     found = [units / UNIT for units in good_turing([0, 1000, 200, 80, 10])]
     assert found == pytest.approx([0, *expected], abs=1e-4)
     assert good_turing([0, 0, 5, 0]) == [0, UNIT // 2, 3 * UNIT // 2]

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from tabrisk.llm.mixing import capped_targets, golden_stride, mix_sources, schedule
-from tests.llm.corpus import documents, runs_python, with_clashing_columns, words_of
+from tests.llm.brute_force import words_of
+from tests.llm.corpus import documents, runs_python, with_clashing_columns
 from tests.support import rows_of
 
 WEIGHTS = {"web": 3, "books": 4, None: 1}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
 import random
 from collections import Counter
 
@@ -11,25 +10,11 @@ import pytest
 
 from tabrisk.llm.bag_minhash import Bags, signatures
 from tabrisk.llm.near_duplicates import NearDuplicates
-from tests.llm.corpus import documents, prose, smallest_reachable, with_clashing_columns, words_of
+from tests.llm.brute_force import near_duplicate_classes, similarity
+from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import rows_of
 
 
-def bag_of(text: str | None) -> Counter:
-    words = words_of((text or "").lower())
-    return Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words))))
-
-
-def similarity(left: Counter, right: Counter) -> float:
-    return (left & right).total() / max(1, (left | right).total())
-
-
-def brute_force_classes(rows) -> dict[int, int]:
-    bags = {doc_id: bag_of(text) for doc_id, text in rows}
-    pairs = itertools.combinations(bags, 2)
-    return smallest_reachable(bags, [(a, b) for a, b in pairs if similarity(bags[a], bags[b]) >= 0.8])
-
-
 def edited(rng: random.Random, text: str, edits: int) -> str:
     words = text.split()
     for place in rng.sample(range(len(words)), edits):
@@ -54,7 +39,8 @@ def test_slots_agree_as_often_as_the_bags_are_similar(left, right):
         np.array([sum(left.values()), sum(right.values())]),
     )
     agreements = [np.equal(*signatures(bags, 256, seed << 20)).mean() for seed in range(40)]
-    assert np.mean(agreements) == pytest.approx(similarity(Counter(left), Counter(right)), abs=0.015)
+    expected = similarity(Counter(left), Counter(right))
+    assert np.mean(agreements) == pytest.approx(expected, abs=0.015)
 
 
 def test_classes_equal_those_of_all_pairs(spark, many_slices):
@@ -67,13 +53,14 @@ def test_classes_equal_those_of_all_pairs(spark, many_slices):
         chain.append(edited(rng, chain[-1], 2))
     long, tie = prose(rng, 30_000), prose(rng, 14).split()
     texts += [*chain, long, edited(rng, long, 100), " ".join(tie), " ".join(tie[:12])]
-    texts += ["la " * 104, "la " * 90, "la " * 30, "Hello  World", "hello\nworld", None, "", "", " "]
+    texts += ["la " * 104, "la " * 90, "la " * 30, "Hello  World", "hello\nworld"]
+    texts += [None, "", "", " "]
     rng.shuffle(texts)
     rows = list(enumerate(texts, -5))
 
     docs = with_clashing_columns(documents(spark, [*rows, rows[0], (None, family)]))
     found = NearDuplicates(block_shingles=30_000).classes(docs)
-    expected = brute_force_classes(rows)
+    expected = near_duplicate_classes(rows)
     assert rows_of(found) == [(own, root, own == root) for own, root in sorted(expected.items())]
 
 

@@ -57,7 +57,8 @@ def test_held_out_texts_are_told_apart(spark, classifier):
 def test_odd_rows(spark, classifier):
     rng = random.Random(17)
     junk_after_prose = f"{prose(rng, 2000)} {' > '.join(prose(rng, 20_000).split())}"
-    rows = [(1, None), (2, ""), (3, " \n"), (4, junk_after_prose), *[(None, prose(rng, 20_000))] * 2]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, junk_after_prose)]
+    rows += [(None, prose(rng, 20_000))] * 2
     scored = rows_of(classifier.score(with_clashing_columns(documents(spark, rows))))
     assert [kept for *_, kept in scored] == [True, True, False, False, False, False]
     assert [score for _, score, _ in scored[2:5]] == [0, 0, 0]

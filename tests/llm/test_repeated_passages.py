@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import random
-import re
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -13,27 +11,10 @@ from hypothesis import strategies as st
 
 from tabrisk.llm.difference_cover import COVERS, Sample, suffix_array
 from tabrisk.llm.repeated_passages import remove_repeats, without_repeats
+from tests.llm.brute_force import removal
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 
-def brute_force_removal(rows, length: int) -> dict[int, tuple]:
-    """For each id: the number of bytes, the removed spans and the kept bytes."""
-    texts = {doc_id: (text or "").encode() for doc_id, text in rows}
-    windows = {
-        doc_id: [hash(raw[at : at + length]) for at in range(len(raw) - length + 1)]
-        for doc_id, raw in texts.items()
-    }
-    counts, result = Counter(window for own in windows.values() for window in own), {}
-    for doc_id, raw in texts.items():
-        removed = np.zeros(len(raw), bool)
-        for at, window in enumerate(windows[doc_id]):
-            if counts[window] > 1:
-                removed[at : at + length] = True
-        spans = [match.span() for match in re.finditer(b"\x01+", removed.tobytes())]
-        result[doc_id] = len(raw), spans, np.frombuffer(raw, np.uint8)[~removed].tobytes()
-    return result
-
-
 def test_any_two_positions_reach_a_cover_together():
     for period, residues in COVERS.items():
         assert {(a - b) % period for a in residues for b in residues} == set(range(period))
@@ -59,7 +40,7 @@ def test_removal_equals_counting_all_windows(spark, many_slices, length, bucket_
         return "".join(rng.choices("abcdefgh", k=count))
 
     common, twice, halves = letters(length + 70), letters(length + 9), letters(length + 2)
-    texts = [f"{letters(rng.randrange(300))}{common}{letters(rng.randrange(300))}" for _ in range(30)]
+    texts = [letters(rng.randrange(300)) + common + letters(rng.randrange(300)) for _ in range(30)]
     for extra in [-1, 0, 1] * 15:
         shared = letters(length + extra)
         texts += [f"{letters(rng.randrange(200))}{mark}{shared}{mark}" for mark in "XY"]
@@ -73,7 +54,7 @@ def test_removal_equals_counting_all_windows(spark, many_slices, length, bucket_
         row.doc_id: (row.n_bytes, [tuple(span) for span in row.spans], bytes(row.kept))
         for row in remove_repeats(docs, length, bucket_bytes).collect()
     }
-    assert found == brute_force_removal(rows, length)
+    assert found == removal(rows, length)
 
 
 def test_cleaned_texts_hold_whole_characters(spark):
@@ -84,7 +65,8 @@ def test_cleaned_texts_hold_whole_characters(spark):
     cleaned = without_repeats(docs, 50)
     assert cleaned.columns == docs.columns
     found = sorted((row.doc_id, row.text, row.n_chars, row.kept) for row in cleaned.collect())
-    assert found == [(1, "one  two", 8, "my kept"), (2, "uno  dos", 8, "my kept"), (4, None, 0, "my kept")]
+    expected = [(1, "one  two", 8), (2, "uno  dos", 8), (4, None, 0)]
+    assert found == [(*row, "my kept") for row in expected]
 
 
 def test_empty_table(spark):

@@ -7,7 +7,8 @@ import pytest
 
 from tabrisk.llm.cover_tree import LEVELS, CoverTree, arrange, chord, traverse
 from tabrisk.llm.similar_vectors import SimilarVectors
-from tests.llm.corpus import embeddings, smallest_reachable, with_clashing_columns
+from tests.llm.brute_force import smallest_reachable
+from tests.llm.corpus import embeddings, with_clashing_columns
 from tests.support import rows_of
 
 
@@ -51,7 +52,8 @@ def test_traversal_gives_every_close_pair_once(width, threshold):
     corners = np.zeros((1301, 1101), int)
     for row, rows, column, columns in traverse(left, right, threshold):
         for down, across in np.ndindex(2, 2):
-            np.add.at(corners, (row + down * rows, column + across * columns), (-1) ** (down + across))
+            corner = row + down * rows, column + across * columns
+            np.add.at(corners, corner, (-1) ** (down + across))
     given = corners.cumsum(axis=0).cumsum(axis=1)[:-1, :-1]
     assert np.array_equal(given, all_cosines(left.vectors, right.vectors) >= threshold)
 
@@ -77,7 +79,7 @@ def test_pairs_are_exact(spark):
 
 def test_odd_vectors_and_a_cosine_equal_to_the_threshold(spark):
     lonely = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 0.0]]
-    rows = [*enumerate(lonely), (7, [5.0]), (8, [4.0, 3.0]), (9, [0.0, -1e300]), (10, [0.0, -1e-300])]
+    rows = [*enumerate([*lonely, [5.0], [4.0, 3.0], [0.0, -1e300], [0.0, -1e-300]])]
     table = embeddings(spark, [*rows, rows[8], (None, [5.0, 0.0])])
     assert rows_of(SimilarVectors(0.8).classes(table)) == [
         *[(own, 0, own, True) for own in range(7)],

@@ -27,15 +27,15 @@ def scattered(seed: int, count: int, width: int, spread: float) -> np.ndarray:
 
 
 @pytest.mark.parametrize(
-    "width, spread, usual", [(3, 0.01, "coordinate"), (64, 0.01, "length"), (8, 1.0, "skipped")]
+    "width, spread, usual", [(3, 0.0, "coordinate"), (64, 0.0, "length"), (8, 1.0, "skipped")]
 )
 def test_each_way_of_pruning_is_chosen_where_it_pays_and_loses_nothing(width, spread, usual):
-    vectors, ids = np.int64(1000 * scattered(23, 12_000, width, spread)), np.arange(12_000)
+    vectors, ids = np.int64(10**6 * scattered(23, 12_000, width, spread)), np.arange(12_000)
     is_query = ids % 100 == 0
     search = Search(Vectors(ids[is_query], vectors[is_query]), np.full(120, -np.inf), 3, True)
     search.scan(Vectors(ids, vectors))
     query, vec_id, score = search.best
-    expected = [(own, other, value) for own, _, other, value in brute_force_top(ids, vectors, is_query, 3)]
+    expected = [(own, *hit) for own, _, *hit in brute_force_top(ids, vectors, is_query, 3)]
     assert sorted(zip(ids[is_query][query], vec_id, score)) == sorted(expected)
     assert search.choices.most_common(1)[0][0] == usual
 
@@ -54,7 +54,7 @@ def test_search_over_many_bands_equals_scoring_all(spark, kind):
 
 def test_odd_vectors_and_products_beyond_doubles(spark):
     big = 2**31 + 1
-    rows = [(1, [big, 1]), (2, [big, 2]), (3, [-1]), (4, []), (5, None), (6, [1, None]), (7, [2**40])]
+    rows = [*enumerate([[big, 1], [big, 2], [-1], [], None, [1, None], [2**40]], 1)]
     table = embeddings(spark, [*rows, rows[1], (None, [9, 9])], "long")
     found = top_inner_products(table.where("vec_id in (1, 5, 6)"), table, 10, band_vectors=3)
     scores = [(7, 2**63 - 1), (2, big**2 + 2), (1, big**2 + 1), (4, 0), (3, -big)]

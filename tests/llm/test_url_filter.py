@@ -42,7 +42,8 @@ def test_longest_rule_wins_although_short_prefixes_collide(spark, broadcast_byte
 
 
 def test_odd_pages_and_rules(spark):
-    rules = [("NET", "/", "block"), ("net", "/", "allow"), ("org", None, "allow"), (None, "/", "allow")]
+    tied = [("NET", "/", "block"), ("net", "/", "allow")]
+    rules = [*tied, ("org", None, "allow"), (None, "/", "allow")]
     long_path = "/x" * 50_000
     cases = [
         (1, None, "", "", None, "block"),
