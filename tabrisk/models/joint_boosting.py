@@ -12,6 +12,7 @@ with the winning settings. For single trees and for stumps the two are the same
 
 from __future__ import annotations
 
+import gc
 import itertools
 import math
 import pickle
@@ -38,7 +39,7 @@ BINNING_ROWS = 10_000
 _BLOCK_ROWS = 50_000
 _TEAM_SIZE = 32
 
-_FITS_WORTH_A_TASK = 10
+_HISTOGRAMS_WORTH_A_TASK = 20
 
 # Blocks are stored this often. In between, a task repeats the few splits made since.
 _PASSES_PER_CHECKPOINT = 6
@@ -52,8 +53,9 @@ Batches = Iterable[pa.RecordBatch]
 
 def boost_together(boosters: Sequence[Booster], folds: Sequence[Fold]) -> DataFrame:
     """Each ``member`` of ``boosters`` with the ``margin`` of every real row in every ``fold``."""
-    context = folds[0].training.spark.sparkContext
-    blocks, recent = _blocks(boosters, folds), []
+    spark, largest = folds[0].training.spark, max(fold.training.counts.total for fold in folds)
+    per_fold = max(fit_tasks(spark, largest, folds[0].training.width), largest // _BLOCK_ROWS + 1)
+    context, blocks, recent = spark.sparkContext, _blocks(boosters, folds, per_fold), []
     for step in range(max(booster.passes for booster in boosters)):
         if len(recent) == _PASSES_PER_CHECKPOINT:
             blocks = checkpoint(blocks.mapInArrow(partial(_stored, recent), _BLOCKS))
@@ -61,7 +63,8 @@ def boost_together(boosters: Sequence[Booster], folds: Sequence[Fold]) -> DataFr
                 splits.destroy()
             recent = []
         fits = len(folds) * sum(step < booster.passes for booster in boosters)
-        tasks = min(math.ceil(fits / _FITS_WORTH_A_TASK), context.defaultParallelism)
+        worthwhile = math.ceil(fits * per_fold / _HISTOGRAMS_WORTH_A_TASK)
+        tasks = min(worthwhile, fits, context.defaultParallelism)
         chosen = (
             blocks.mapInArrow(partial(_histograms, recent, step), _PER_FIT)
             .repartitionById(tasks, F.col("member") * len(folds) + F.col("fold"))
@@ -69,16 +72,16 @@ def boost_together(boosters: Sequence[Booster], folds: Sequence[Fold]) -> DataFr
             .mapInArrow(partial(_splits, boosters, step), _PER_FIT)
         )
         by_fit = {(row.fold, row.member): row.payload for row in chosen.collect()}
+        # A few bytes for each open node, of which a tree has at most 2 ** (max_depth - 1).
         recent = [*recent, context.broadcast(by_fit)]
         # Left to the garbage collector, the histograms of hundreds of passes would pile up on disk.
         chosen.rdd.cleanShuffleDependencies()
     return blocks.mapInArrow(partial(_margins, recent), _MARGINS)
 
 
-def _blocks(boosters: Sequence[Booster], folds: Sequence[Fold]) -> DataFrame:
+def _blocks(boosters: Sequence[Booster], folds: Sequence[Fold], per_fold: int) -> DataFrame:
     """A stored row, and a task, for each block of each fold and each team of candidates."""
-    spark, largest = folds[0].training.spark, max(fold.training.counts.total for fold in folds)
-    per_fold = max(fit_tasks(spark, largest, folds[0].training.width), largest // _BLOCK_ROWS + 1)
+    spark = folds[0].training.spark
     by_cost = sorted(enumerate(boosters), key=lambda pair: (pair[1].max_depth, pair[1].rounds))
     teams = math.ceil(len(boosters) / _TEAM_SIZE)
     thresholds = run_together(spark, [partial(_thresholds, fold.training) for fold in folds])
@@ -108,6 +111,10 @@ def _thresholds(training: TrainingSet) -> list[np.ndarray]:
 
 
 def _rows(batches: Batches) -> Iterator[dict]:
+    # A worker collects garbage after every task, which over all loaded modules takes longer than a
+    # small pass. Setting those objects aside once spares them from then on.
+    if not gc.get_freeze_count():
+        gc.freeze()
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
