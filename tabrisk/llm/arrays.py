@@ -78,10 +78,24 @@ def chunks(weights: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(weights)]))
 
 
-def stable_order(values: np.ndarray) -> np.ndarray:
-    """The order that sorts non-negative integers and keeps equal ones as they stand."""
-    narrow = np.min_scalar_type(values.max(initial=0))
-    return np.argsort(values.astype(narrow), kind="stable")
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Non-negative integers in a small type that holds them, which is quicker to move about."""
+    largest = int(values.max(initial=0))
+    return values.astype(np.min_scalar_type(largest) if largest < 1 << 32 else np.int64)
+
+
+def sorting_order(values: np.ndarray, stable: bool = True) -> np.ndarray:
+    """The order that sorts non-negative integers; if ``stable``, equal ones stay as they stand."""
+    largest, place_bits = int(values.max(initial=0)), len(values).bit_length()
+    if largest < 1 << 8:
+        return np.argsort(values.astype(np.uint8), kind="stable")
+    if largest >> 63 - place_bits:
+        return np.argsort(values, stable=stable)
+    # Sorting values that carry their places is several times faster than sorting the places.
+    carrying = values.astype(np.int64) << place_bits
+    carrying |= np.arange(len(values))
+    carrying.sort()
+    return carrying & (1 << place_bits) - 1
 
 
 def merge_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.llm.arrays import narrowed
 from tabrisk.llm.ngram_tables import (
     ABSENT,
     START,
@@ -99,9 +100,9 @@ class Estimates:
 
     def units(self, lengths: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
         """c* of n-grams of these lengths and counts."""
-        table = np.array(self.discounted)
-        small = table[lengths - 1, counts.clip(max=table.shape[1] - 1)]
-        return np.where(counts < table.shape[1], small, counts * UNIT)
+        trusted = len(self.discounted[0])
+        freed = np.pad(np.arange(trusted) * UNIT - self.discounted, [(0, 0), (0, 1)])
+        return counts * UNIT - freed[lengths - 1, np.minimum(counts, trusted)]
 
 
 def good_turing(frequencies: list[int]) -> list[int]:
@@ -221,7 +222,7 @@ def _count(
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in single_rows(batches):
             ngrams, places = block_ngrams(block, order)
-            counts = np.bincount(np.concatenate(places))
+            counts = narrowed(np.bincount(np.concatenate(places)))
             yield route.send(0, shard_of(ngrams, shards), [*ngrams, counts])
 
     def add_up(shard: int, arrived: pa.Table) -> pa.RecordBatch:
@@ -298,41 +299,50 @@ def _with_masses(counts: ShardedTable, estimates: Estimates, keys_per_task: int)
     return meet([rows, masses], add_masses, _SHARDS)
 
 
-def _score_block(
-    estimates: Estimates, shards: int, block: int, arrived: pa.Table
-) -> pa.RecordBatch:
-    ngrams, places = block_ngrams(arrived, estimates.order)
-    count, kept, covered = replies_to(ngrams, arrived, shards, 3)
+class _Backoff:
+    """The model's probabilities at the tokens of a block.
 
-    def context(length: int) -> np.ndarray:
-        """At each token, the n-gram of this length that ends just before it."""
-        return np.roll(places[length - 1], 1)
+    ``places`` has, for each length from 1 on, the place of the n-gram that ends at each token among
+    the block's ``values``: the columns count, kept and covered.
+    """
 
-    def share_left(length: int, taken: np.ndarray) -> np.ndarray:
-        """What ``taken`` units leave of the probability after each context of this length."""
-        return (total(length) - taken) / total(length)
+    def __init__(self, estimates: Estimates, places: list[np.ndarray], values: Columns):
+        self.estimates, self.places = estimates, places
+        count, self.kept, self.covered = values
+        self.counts = [count[own] for own in places]
+        # A token's context is the n-gram that ends just before it; the empty one counts all tokens.
+        context_counts = [estimates.tokens, *(np.roll(own, 1) for own in self.counts[:-1])]
+        self.totals = [(own + RESERVE) * UNIT for own in context_counts]
+
+    def probability(self, context_length: int) -> np.ndarray:
+        """Of each token, given so many tokens before it."""
+        seen, total = self.counts[context_length], self.totals[context_length]
+        if context_length:
+            backed_off = self.weight(context_length) * self.probability(context_length - 1)
+        else:
+            backed_off = (total - self.estimates.kept) / total / self.estimates.unseen_words
+        discounted = self.estimates.units(context_length + 1, seen)
+        return np.where(seen > 0, discounted / total, backed_off)
 
-    def total(length: int) -> np.ndarray:
-        return ((count[context(length)] if length else estimates.tokens) + RESERVE) * UNIT
+    def weight(self, context_length: int) -> np.ndarray:
+        context = np.roll(self.places[context_length - 1], 1)
+        shorter_total, total = self.totals[context_length - 1 : context_length + 1]
+        left_here = (total - self.kept[context]) / total
+        return left_here * shorter_total / (shorter_total - self.covered[context])
 
-    def probability(length: int) -> np.ndarray:
-        """Of each token, given the ``length - 1`` tokens before it."""
-        if length == 1:
-            backed_off = share_left(0, estimates.kept) / estimates.unseen_words
-        else:
-            before = context(length - 1)
-            weight = share_left(length - 1, kept[before]) / share_left(length - 2, covered[before])
-            backed_off = weight * probability(length - 1)
-        seen = count[places[length - 1]]
-        return np.where(seen > 0, estimates.units(length, seen) / total(length - 1), backed_off)
 
-    is_start, seen = ngrams[0][places[0]] == START, count[places[0]]
+def _score_block(
+    estimates: Estimates, shards: int, block: int, arrived: pa.Table
+) -> pa.RecordBatch:
+    ngrams, places = block_ngrams(arrived, estimates.order)
+    backoff = _Backoff(estimates, places, replies_to(ngrams, arrived, shards, 3))
+    is_start, seen = ngrams[0][places[0]] == START, backoff.counts[0]
     add_one = (seen + 1) / (estimates.tokens + estimates.distinct_tokens + 1)
     columns = {
         "doc_id": arrived["doc_ids"].drop_null().combine_chunks().flatten(),
         "n_tokens": document_sums(~is_start, is_start),
         "n_known": document_sums(seen > 0, is_start),
         "unigram_score": document_sums(np.log10(add_one), is_start),
-        "score": document_sums(np.log10(probability(estimates.order)), is_start),
+        "score": document_sums(np.log10(backoff.probability(estimates.order - 1)), is_start),
     }
     return pa.record_batch(columns)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.matrices import to_lists
-from tabrisk.llm.arrays import hash_rows, offsets_of, opens_run, segment_sums
+from tabrisk.llm.arrays import mix, narrowed, offsets_of, opens_run, segment_sums, sorting_order
 from tabrisk.llm.parcels import (
     PARCELS,
     Columns,
@@ -36,35 +36,53 @@ from tabrisk.llm.texts import hash_strings, small_batches, split_words
 ABSENT, START, END, UNKNOWN = range(4)
 _FIRST_WORD = 4
 
+# A prime above the ids of most words, so that different keys seldom add up alike.
+_SHARDING_BASE = 1_000_000_007
+
 _BLOCKS = "doc_ids array<long>, tokens long, distinct_words long, codes binary, words binary"
 
 
 def shard_of(keys: Columns, shards: int) -> np.ndarray:
-    return hash_rows(keys) % shards
+    polynomial = keys[0].astype(np.int64)
+    for column in keys[1:]:
+        polynomial *= _SHARDING_BASE
+        polynomial += column
+    return narrowed((mix(polynomial) >> 32) * shards >> 32)
+
+
+def _sort_keys(columns: Columns) -> np.ndarray:
+    """One integer per row of non-negative columns, which compares as the rows do."""
+    key = columns[0].astype(np.int64)
+    for column in columns[1:]:
+        width = int(column.max(initial=0)) + 1
+        if (int(key.max(initial=0)) + 1) * width >= 1 << 63:
+            _, key = _numbered(key)
+        key *= width
+        key += column
+    return key
 
 
 def distinct_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
     """The different rows of non-negative columns in sorted order, and each row's place there."""
-    key, span = np.zeros(len(columns[0]), np.int64), 1
-    for column in columns:
-        width = int(column.max(initial=0)) + 1
-        if span * width >= 1 << 63:
-            distinct, key = np.unique(key, return_inverse=True)
-            span = len(distinct)
-        key, span = key * width + column, span * width
-    distinct, place = np.unique(key, return_inverse=True)
-    example = np.empty(len(distinct), np.int64)
-    example[place] = np.arange(len(place))
+    example, place = _numbered(_sort_keys(columns))
     return [column[example] for column in columns], place
 
 
+def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row with each different key, in the keys' order, and each row's place among those."""
+    order = sorting_order(keys, stable=False)
+    opens, place = opens_run(keys[order]), np.empty(len(keys), np.int64)
+    place[order] = opens.cumsum() - 1
+    return order[opens], place
+
+
 def summed_rows(keys: Columns, values: Columns) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """The different keys in sorted order, with the sums of their integer values."""
-    distinct, place = distinct_rows(keys)
-    sums = np.zeros((len(values), len(distinct[0])), np.int64)
-    for total, column in zip(sums, values):
-        np.add.at(total, place, column.astype(np.int64))
-    return distinct, list(sums)
+    sort_keys = _sort_keys(keys)
+    order = sorting_order(sort_keys, stable=False)
+    last = np.flatnonzero(np.roll(opens_run(sort_keys[order]), -1))
+    sums = [np.diff(column[order].cumsum(dtype=np.int64)[last], prepend=0) for column in values]
+    return [column[order[last]] for column in keys], sums
 
 
 def find_rows(keys: Columns, wanted: Columns) -> np.ndarray:
@@ -72,14 +90,21 @@ def find_rows(keys: Columns, wanted: Columns) -> np.ndarray:
     size = len(keys[0])
     if not size:
         return np.full(len(wanted[0]), -1)
-    group, place = np.zeros(size, np.int64), np.zeros(len(wanted[0]), np.int64)
-    for have, want in zip(keys, wanted):
-        width = int(max(have.max(), want.max(initial=0))) + 1
-        prefix = group * width + have
-        place = np.searchsorted(prefix, place * width + want).clip(max=size - 1)
-        group = np.maximum.accumulate(opens_run(prefix) * np.arange(size))
-    found = np.logical_and.reduce([have[place] == want for have, want in zip(keys, wanted)])
-    return np.where(found, place, -1)
+    have, want = keys[0].astype(np.int64), wanted[0].astype(np.int64)
+    for key_column, wanted_column in zip(keys[1:], wanted[1:]):
+        width = int(max(key_column.max(), wanted_column.max(initial=0))) + 1
+        if (int(want.max(initial=have[-1])) + 1) * width >= 1 << 63:
+            # The columns so far give way to the first row that has them, which takes fewer bits.
+            first_rows = np.maximum.accumulate(opens_run(have) * np.arange(size))
+            have, want = first_rows, _places(have, want)
+        have, want = have * width + key_column, want * width + wanted_column
+    return _places(have, want)
+
+
+def _places(have: np.ndarray, want: np.ndarray) -> np.ndarray:
+    place = np.searchsorted(have, want)
+    place[have.take(place, mode="clip") != want] = -1
+    return place
 
 
 @dataclass(frozen=True)
@@ -232,13 +257,14 @@ def block_ngrams(
     N-grams are ``order`` columns of ids, the newest word first. Before a document all is START.
     """
     (codes,), (ids,) = unpack(block["codes"]), unpack(block["words"])
-    history, parts, places = [codes], [], []
+    history, parts, places, place = [codes], [], [], np.int64(0)
     for length in range(1, order + 1):
-        distinct, place = distinct_rows(history)
+        example, place = _numbered(place * len(ids) + history[-1])
         places.append(place + sum(len(part[0]) for part in parts))
-        parts.append(distinct + [np.full_like(distinct[0], ABSENT)] * (order - length))
+        absent = [np.full(len(example), ABSENT, ids.dtype)] * (order - length)
+        parts.append([ids.take(column[example]) for column in history] + absent)
         history.append(np.where(codes == START, codes, np.roll(history[-1], 1)))
-    return [ids[np.concatenate(column)] for column in zip(*parts)], places
+    return [np.concatenate(column) for column in zip(*parts)], places
 
 
 def lengths_of(ngrams: Columns) -> np.ndarray:

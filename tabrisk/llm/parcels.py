@@ -20,7 +20,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.llm.arrays import mix, runs_of, stable_order
+from tabrisk.llm.arrays import mix, opens_run, ranges, runs_of, sorting_order
 
 PARCELS = "destination long, parcel binary"
 
@@ -36,20 +36,22 @@ def pack(columns: Columns, compressor: zstandard.ZstdCompressor | None = None) -
     header, body = [struct.pack(_SHAPE, len(columns[0]), len(columns))], []
     for column in columns:
         bits = column.view(f"<u{column.itemsize}")
-        least = int(bits.min()) if len(bits) else 0
-        excess = bits - least
-        planes = (int(excess.max(initial=0)).bit_length() + 7) // 8
+        # A broadcast constant need not be looked through.
+        values = bits if bits.strides[0] else bits[:1]
+        least, most = (int(values.min()), int(values.max())) if len(bits) else (0, 0)
+        planes = ((most - least).bit_length() + 7) // 8
         header.append(struct.pack(_COLUMN, column.dtype.str.encode(), least, planes))
+        excess = values - least
         for plane in range(planes):
-            body.append(stream.compress(excess.view(np.uint8)[plane :: column.itemsize].copy()))
+            body.append(stream.compress((excess >> 8 * plane).astype(np.uint8)))
             body.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*header, *body, stream.flush()])
 
 
-def unpack(parcels: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
-    """The columns of all non-null parcels, end to end; no columns if there is no parcel."""
+def unpack(parcels: pa.Array | pa.ChunkedArray, skip: int = 0) -> list[np.ndarray]:
+    """The columns, but for the first ``skip``, of all non-null parcels, end to end; or none."""
     decompressor = zstandard.ZstdDecompressor()
-    parts = [_unpack_one(parcel.as_py(), decompressor) for parcel in parcels.drop_null()]
+    parts = [_unpack_one(parcel.as_py(), decompressor)[skip:] for parcel in parcels.drop_null()]
     return [np.concatenate(pieces) for pieces in zip(*parts)]
 
 
@@ -60,10 +62,9 @@ def _unpack_one(parcel: bytes, decompressor: zstandard.ZstdDecompressor) -> list
     stream, columns = decompressor.stream_reader(parcel[body_start:]), []
     for code, least, planes in struct.iter_unpack(_COLUMN, parcel[columns_start:body_start]):
         kind = np.dtype(code.decode())
-        bits = np.zeros(rows, f"<u{kind.itemsize}")
+        bits = np.full(rows, least, f"<u{kind.itemsize}")
         for plane in range(planes):
-            bits.view(np.uint8)[plane :: kind.itemsize] = np.frombuffer(stream.read(rows), np.uint8)
-        bits += least
+            bits += np.frombuffer(stream.read(rows), np.uint8).astype(bits.dtype) << 8 * plane
         columns.append(bits.view(kind))
     return columns
 
@@ -80,8 +81,8 @@ class Route(NamedTuple):
 
     def send(self, origin: int, destination: np.ndarray, columns: Columns) -> pa.RecordBatch:
         """In a task: turn records into rows of ``PARCELS``."""
-        records = [np.broadcast_to(np.int64(origin), len(destination)), destination, *columns]
-        return self._deal(records, self.fan_out)
+        origins = np.broadcast_to(np.int64(origin), len(destination))
+        return self._deal([destination, origins, *columns], self.fan_out)
 
     def deliver(self, parcels: DataFrame) -> DataFrame:
         """Take parcels that were sent on this route as far as their final ``destination``."""
@@ -100,21 +101,30 @@ class Route(NamedTuple):
         return lambda arrived: pa.table(self._deal(unpack(arrived["parcel"]), lanes))
 
     def _deal(self, records: Columns, lanes: int) -> pa.RecordBatch:
-        lane = records[1] if lanes >= self.destinations else mix(records[1]) % lanes
-        order = stable_order(lane)
-        starts, lengths = runs_of(lane[order])
+        lane = records[0] if lanes >= self.destinations else mix(records[0]) % lanes
+        if not _stand_together(lane, lanes):
+            order = sorting_order(lane)
+            lane = lane.take(order)
+            records = [column.take(order) if column.strides[0] else column for column in records]
+        starts, lengths = runs_of(lane)
         compressor = zstandard.ZstdCompressor(1)
         parcels = [
-            pack([column[order[start : start + length]] for column in records], compressor)
+            pack([column[start : start + length] for column in records], compressor)
             for start, length in zip(starts, lengths)
         ]
-        addresses = lane[order[starts]].astype(np.int64)
+        addresses = lane[starts].astype(np.int64)
         return pa.record_batch({"destination": addresses, "parcel": pa.array(parcels, pa.binary())})
 
 
+def _stand_together(lane: np.ndarray, lanes: int) -> bool:
+    """Whether each lane's records are one run already, as replies to delivered parcels are."""
+    opens = opens_run(lane)
+    return (runs := np.count_nonzero(opens)) <= lanes and len(np.unique(lane[opens])) == runs
+
+
 def receive(parcels: pa.ChunkedArray) -> tuple[np.ndarray, list[np.ndarray]]:
     """The origin of each record in one or more delivered parcels, and the records' columns."""
-    origin, _, *columns = unpack(parcels)
+    origin, *columns = unpack(parcels, skip=1)
     return origin, columns
 
 
@@ -122,8 +132,10 @@ def receive_replies(parcels: pa.ChunkedArray, asked: np.ndarray) -> list[np.ndar
     """The replies to records that went to the destinations ``asked``, in those records' order."""
     origin, columns = receive(parcels)
     reply = np.empty(len(asked), np.int64)
-    reply[stable_order(asked)] = stable_order(origin)
-    return [column[reply] for column in columns]
+    starts, lengths = runs_of(origin)
+    by_origin = sorting_order(origin[starts])
+    reply[sorting_order(asked)] = ranges(starts[by_origin], lengths[by_origin])
+    return [column.take(reply) for column in columns]
 
 
 def meet(

@@ -7,9 +7,13 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tabrisk.llm.katz import RESERVE, UNIT, KatzModel, fit_katz, good_turing
+from tabrisk.llm.ngram_tables import distinct_rows, find_rows
 from tests.llm.brute_force import tokens_of
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -73,6 +77,18 @@ def texts():
     return training, [*made[100:], "always never", chained_words(rng, 20_000)]
 
 
+KEYS = st.lists(st.tuples(*[st.sampled_from([0, 1, 300, 2**40])] * 3), min_size=1)
+
+
+@given(KEYS, KEYS)
+def test_rows_are_sorted_and_found_however_large_their_ids(stored, wanted):
+    keys, places = distinct_rows(np.array(stored).T)
+    table = sorted(set(stored))
+    assert list(zip(*keys)) == table and [table[place] for place in places] == stored
+    expected = [table.index(row) if row in table else -1 for row in wanted]
+    assert find_rows(keys, np.array(wanted).T).tolist() == expected
+
+
 def test_good_turing_follows_katz_or_falls_back():
     trusted = 4 * 10 / 1000
     turing = {1: 0.4, 2: 1.2, 3: 0.5}
