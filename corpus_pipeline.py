@@ -3,7 +3,9 @@
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_FOLDER
 
 Each stage takes what the stage before it wrote as Parquet, so a failure costs one stage at most,
-and every stage's decisions can be looked at afterwards.
+and every stage's decisions can be looked at afterwards. In all stages long texts are processed
+whole and an empty table gives an empty one. Further columns, whatever their names, pass unchanged
+through all stages but the last.
 """
 
 from __future__ import annotations
@@ -26,27 +28,45 @@ PASSAGE_BYTES = 200
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them.
+
+    Null, empty and letterless texts go. Every other row, repeated or not, is judged on its whole
+    text and gets the language found in ``lang``; on a tie that is the one with more training words.
+    """
     return fit_language_identifier(docs).keep_identified(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Rows without an id go, and rows that share one become one. Null and empty texts are no copies.
+    """
     return NearDuplicates().drop_from(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of some fifty words or more that occurs more than once."""
+    """Cut out every occurrence of each passage of some fifty words or more that occurs twice.
+
+    Rows without an id go, and rows that share one become one. Null and empty texts stay as they
+    are, but a document of which the cuts leave nothing goes.
+    """
     return without_repeats(docs, PASSAGE_BYTES)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, under their own ids, until each source has its share."""
+    """Leave out or repeat documents, under their own ids, until each source has its share.
+
+    Null is a source like any other. Rows without an id or without a word go, and rows that share an
+    id count once.
+    """
     return standard_mix(docs).documents(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    Every row is packed, as often as it occurs. A null or empty text is the end token alone.
+    """
     return standard_packing(docs).placed()
 
 
@@ -64,11 +84,6 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
 
     Each result goes to a new folder of the stage's name in ``folder``; without one they are kept
     in shared storage until the application ends.
-
-    Null, empty and letterless texts go in the first stage, which also fills in a null ``lang``.
-    Rows without an id go in the second, where rows that share an id become one. A null source is a
-    source like any other, long texts are processed whole, further columns pass through all stages
-    but the last, and an empty table gives empty results.
     """
     folder = folder or storage.scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")

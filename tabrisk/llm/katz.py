@@ -151,6 +151,7 @@ class KatzModel:
         A null or empty text is its end alone. Every row is scored, also where ids are null or rows
         repeat. Every score is finite: an unknown word is one of ``estimates.unseen_words`` equally
         likely ones. A model of no documents scores everything 0, and an empty table gives no rows.
+        Other columns are ignored.
         """
         part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
         parts = [self._score(docs.where(part == own), keys_per_task) for own in range(passes)]

@@ -68,7 +68,7 @@ class LanguageIdentifier:
         which anything is known, so a text in an unknown script scores 0. Ties go to the language
         with more training words. A null or empty text, or one without a letter, is ``und`` with
         score 0, and so is every text if no language was learned. Rows are judged one by one, also
-        where ids are null or rows repeat, and an empty table gives no rows.
+        where ids are null or rows repeat. An empty table gives no rows; other columns are ignored.
         """
         return self._judged(docs.select("doc_id", "text")).select("row.doc_id", "verdict.*")
 

@@ -93,7 +93,8 @@ def mix_sources(
 
     Null is a source like any other. A null or empty text has size 0 and is never taken; a long one
     spans several blocks. Rows without an id are left out, and rows that share one count once.
-    The result depends on ids, sizes and ``seed`` alone. An empty table gives an empty mix.
+    The result depends on ids, sources, sizes and ``seed`` alone, so other columns and the order of
+    equal documents play no part. An empty table gives an empty mix.
     """
     spark = docs.sparkSession
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")

@@ -58,14 +58,16 @@ class NearDuplicates:
         Case and the kind of white space play no part. A null or empty text, or one of white space
         only, is a class of its own. A text shorter than a shingle matches only the same words, and
         long texts are compared whole. Rows without an id are left out, and rows that share one
-        count once. An empty table gives no rows.
+        count once. A similarity equal to the threshold links. An empty table gives no rows, and
+        other columns are ignored.
         """
         return self._classes(one_row_per_id(docs, "doc_id"))
 
     def drop_from(self, docs: DataFrame) -> DataFrame:
         """The one row of each class that has the smallest id, with all its columns."""
         unique = one_row_per_id(docs, "doc_id")
-        return unique.join(self._classes(unique).where("not kept"), "doc_id", "left_anti")
+        copies = self._classes(unique).where("not kept")
+        return unique.join(copies, unique["doc_id"] == copies["doc_id"], "left_anti")
 
     def _classes(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(F.col("doc_id").cast("long"), valid_text())

@@ -94,7 +94,7 @@ def pack_documents(
     A null or empty text is ``end_id`` alone, and a long one is cut into as many pieces as it
     needs. Every row is packed, so a repeated row is packed as often as it occurs, and a null id
     stays null. Pieces of equal length take their places in an order fixed by their ids. An empty
-    table gives no pieces.
+    table gives no pieces, and other columns are ignored.
     """
     encoder = Encoder(tokenizer_path)
     token_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"

@@ -117,7 +117,7 @@ class QualityClassifier:
 
         A score equal to ``threshold`` is kept. A null or empty text, or one of white space only,
         scores 0. Rows are scored one by one, also where ids are null or rows repeat, and an empty
-        table gives no rows.
+        table gives no rows. Other columns are ignored.
         """
         shared, intercept = docs.sparkSession.sparkContext.broadcast(self.weights), self.intercept
 

@@ -75,7 +75,7 @@ def remove_repeats(
 
     A null text counts as empty, a text shorter than ``min_bytes`` stays whole, and long texts are
     searched whole. Rows without an id are left out, and rows that share one count once, so they
-    are no repeats of each other. An empty table gives no rows.
+    are no repeats of each other. An empty table gives no rows, and other columns are ignored.
     """
     unique = one_row_per_id(docs, "doc_id").select("doc_id", "text")
     return _with_spans(unique, min_bytes, bucket_bytes).select(

@@ -45,7 +45,7 @@ class SimilarVectors:
     changes the result. A vector that is null, empty or zero, or has a null or non-finite component,
     links with nothing. Equal vectors always link, and shorter vectors are filled up with zeros.
     Rows without an id are left out, and rows that share one count once. An empty table gives no
-    rows.
+    rows, and other columns are ignored.
     """
 
     threshold: float = 0.9

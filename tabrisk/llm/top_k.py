@@ -41,7 +41,7 @@ def top_inner_products(
     A vector that is null or has a null or non-finite component takes no part. Shorter vectors are
     filled up with zeros, so an empty one scores 0. A query gets all vectors if there are fewer than
     ``k``. Rows without an id are left out, and rows that share one count once. If either table is
-    empty there are no rows.
+    empty there are no rows. Other columns are ignored.
     """
     kinds = [table.schema["embedding"].dataType.elementType for table in (queries, vectors)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in kinds) else "double"

@@ -40,7 +40,7 @@ def judge_urls(
     A null or empty URL, or one without ``://``, has an empty host and path and fits no rule. URLs
     of any length are judged whole. Every input row gives one output row, also where ids are null
     or rows repeat. Rules without a host are ignored, and a null path fits every path. A verdict
-    other than ``allow`` or ``block`` is an error.
+    other than ``allow`` or ``block`` is an error. No pages give no rows; other columns are ignored.
     """
     rules = rules.select(
         _lower_ascii(F.col("host")).alias("host"),
