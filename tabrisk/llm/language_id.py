@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.llm.arrays import hash_rows, offsets_of, owners_of, ranges, runs_of, segment_sums
 from tabrisk.llm.scratch import Scratch
+from tabrisk.llm.sharing import share
 from tabrisk.llm.texts import (
     Words,
     code_points,
@@ -83,7 +84,7 @@ class LanguageIdentifier:
         )
 
     def _judged(self, docs: DataFrame) -> DataFrame:
-        shared = docs.sparkSession.sparkContext.broadcast((self.languages, self.levels))
+        shared = share(docs.sparkSession, (self.languages, self.levels))
 
         @F.arrow_udf("lang_pred string, score double")
         def judge(texts: pa.Array) -> pa.Array:

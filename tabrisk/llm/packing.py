@@ -22,6 +22,7 @@ from tabrisk.llm.arrays import offsets_of, owners_of, ranges, segment_sums
 from tabrisk.llm.groups import slice_count, with_sum_before
 from tabrisk.llm.packing_plan import Pattern, plan_windows
 from tabrisk.llm.scratch import lasting_table
+from tabrisk.llm.sharing import share
 from tabrisk.llm.texts import binaries, bytes_of, small_batches, valid_text
 from tabrisk.llm.tokenization import Encoder
 from tabrisk.operators.ordering import sum_before
@@ -98,7 +99,7 @@ def pack_documents(
     """
     encoder = Encoder(tokenizer_path)
     token_type = "<u2" if max(encoder.largest_id, end_id) < 1 << 16 else "<u4"
-    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared = share(docs.sparkSession, encoder)
 
     def cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):

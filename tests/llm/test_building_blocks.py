@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -16,6 +18,7 @@ from tabrisk.llm.components import connected_components
 from tabrisk.llm.groups import one_row_per_id, with_group_totals
 from tabrisk.llm.parcels import PARCELS, Route, meet, pack, receive, unpack
 from tabrisk.llm.scratch import Scratch
+from tabrisk.llm.sharing import share
 from tabrisk.llm.texts import split_words
 from tabrisk.llm.ties import Items, find_ties
 from tabrisk.runtime import storage
@@ -86,6 +89,12 @@ def test_a_hot_group_meets_its_totals_in_many_tasks(spark, many_slices):
     assert max(row["count"] for row in by_task) < 600
 
 
+def test_a_shared_model_can_be_read_without_the_package(spark, tmp_path):
+    shared = share(spark, Route(destinations=7))
+    reading = f"import pickle; print(pickle.load(open({shared._path!r}, 'rb')).destinations)"
+    assert subprocess.check_output([sys.executable, "-I", "-c", reading], cwd=tmp_path) == b"7\n"
+
+
 def test_rows_that_share_an_id_become_one(spark):
     rows = [(1, "b"), (None, "x"), (1, "a"), (2, None), (1, "a")]
     table = small_table(spark, rows, "id long, row string")
