@@ -27,6 +27,9 @@ _STEP_SHARES = np.append(0.5 ** np.arange(16), 0)
 _SHARPENING = 4
 _SETTLED = 0.02
 
+# Equal trials, as in the first pass, can differ by this share of their loss; that is no overshoot.
+_ROUNDING_ERROR = 1e-12
+
 # The sums of more partitions than this are added up by a shuffle before they are fetched.
 _FETCHED_PARTITIONS = 16
 
@@ -56,8 +59,9 @@ def _newton(blocks: DataFrame, width: int, tolerance: float, max_passes: int) ->
             sums, np.cumsum([1, len(trials), width + 1, width + 1])
         )
         penalties = trials**2 @ penalised / 2
-        gains = (losses + penalties)[-1] - (losses + penalties)
-        if gains[0] < gains.max() / 2:
+        totals = losses + penalties
+        gains = totals[-1] - totals
+        if gains[0] < gains.max() / 2 - _ROUNDING_ERROR * totals[-1]:
             step *= _STEP_SHARES[gains.argmax()]
             continue
 
