@@ -17,8 +17,8 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -122,11 +122,15 @@ def good_turing(frequencies: list[int]) -> list[int]:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """Word ids, and each n-gram's count with its ``kept`` and ``covered`` as a context."""
+    """Word ids, and each n-gram's count with its ``kept`` and ``covered`` as a context.
+
+    A model that has just been fitted also has its training texts, as blocks of word ids.
+    """
 
     vocabulary: ShardedTable
     ngrams: ShardedTable
     estimates: Estimates
+    training_blocks: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
@@ -153,24 +157,40 @@ class KatzModel:
         likely ones. A model of no documents scores everything 0, and an empty table gives no rows.
         Other columns are ignored.
         """
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(passes))
-        parts = [self._score(docs.where(part == own), keys_per_task) for own in range(passes)]
-        return reduce(DataFrame.union, parts)
-
-    def _score(self, docs: DataFrame, keys_per_task: int) -> DataFrame:
-        spark, order = docs.sparkSession, self.estimates.order
-        with Scratch(spark, "scoring") as scratch:
-            with Scratch(spark, "words") as brief:
-                blocks = brief.table(read_blocks(docs), "blocks")
-                blocks = scratch.table(with_word_ids(blocks, self.vocabulary, keys_per_task), "ids")
-            replies = self.ngrams.look_up(
-                blocks.select("destination", "codes", "words"),
-                lambda block: block_ngrams(block, order)[0],
-                order * total_of(blocks, "tokens"),
-                keys_per_task,
-            )
-            evaluate = partial(_score_block, self.estimates, self.ngrams.shards)
-            return lasting_table(meet([blocks, replies], evaluate, _SCORES), "scores")
+
+        def of_part(part: DataFrame) -> DataFrame:
+            with Scratch(docs.sparkSession, "ids") as scratch:
+                with Scratch(docs.sparkSession, "words") as brief:
+                    blocks = brief.table(read_blocks(part), "blocks")
+                    blocks = with_word_ids(blocks, self.vocabulary, keys_per_task)
+                    blocks = scratch.table(blocks, "blocks")
+                return self._score_blocks(blocks, keys_per_task)
+
+        return _in_passes(of_part, docs, "doc_id", passes)
+
+    def score_training_texts(self, passes: int = 2) -> DataFrame:
+        """What :meth:`score` gives for the training rows, without reading their texts again."""
+        if self.training_blocks is None:
+            raise ValueError("a loaded model does not have its training texts")
+        return _in_passes(self._score_blocks, self.training_blocks, "destination", passes)
+
+    def _score_blocks(self, blocks: DataFrame, keys_per_task: int = KEYS_PER_SHARD) -> DataFrame:
+        order = self.estimates.order
+        replies = self.ngrams.look_up(
+            blocks.select("destination", "codes", "words"),
+            lambda block: block_ngrams(block, order)[0],
+            order * total_of(blocks, "tokens"),
+            keys_per_task,
+        )
+        evaluate = partial(_score_block, self.estimates, self.ngrams.shards)
+        return lasting_table(meet([blocks, replies], evaluate, _SCORES), "scores")
+
+
+def _in_passes(
+    step: Callable[[DataFrame], DataFrame], rows: DataFrame, key: str, passes: int
+) -> DataFrame:
+    part = F.pmod(F.xxhash64(key), F.lit(passes))
+    return reduce(DataFrame.union, [step(rows.where(part == own)) for own in range(passes)])
 
 
 def fit_katz(
@@ -193,17 +213,17 @@ def fit_katz(
     """
     spark = docs.sparkSession
     folder = folder or storage.scratch_folder(spark, "katz")
+    with Scratch(spark, "words") as scratch:
+        blocks = scratch.table(read_blocks(docs), "blocks")
+        word_shards = total_of(blocks, "distinct_words") // keys_per_shard + 1
+        words = vocabulary_rows(blocks, word_shards)
+        words = write_table(words, storage.child(folder, "vocabulary"))
+        blocks = with_word_ids(blocks, ShardedTable(words, word_shards, 1), keys_per_shard)
+        blocks = lasting_table(blocks, "training")
+
+    shards = order * total_of(blocks, "tokens") // keys_per_shard + 1
     with Scratch(spark, "counts") as scratch:
-        with Scratch(spark, "ids") as with_ids:
-            with Scratch(spark, "words") as with_words:
-                blocks = with_words.table(read_blocks(docs), "blocks")
-                word_shards = total_of(blocks, "distinct_words") // keys_per_shard + 1
-                words = vocabulary_rows(blocks, word_shards)
-                words = write_table(words, storage.child(folder, "vocabulary"))
-                blocks = with_word_ids(blocks, ShardedTable(words, word_shards, 1), keys_per_shard)
-                blocks = with_ids.table(blocks, "blocks")
-            shards = order * total_of(blocks, "tokens") // keys_per_shard + 1
-            counts = scratch.table(_count(blocks, shards, order, discount_up_to, min_count), "all")
+        counts = scratch.table(_count(blocks, shards, order, discount_up_to, min_count), "counts")
         estimates = _estimates(counts, order, discount_up_to)
         ngrams = _with_masses(ShardedTable(counts, shards, 1), estimates, keys_per_shard)
         write_table(ngrams, storage.child(folder, "ngrams"))
@@ -211,7 +231,7 @@ def fit_katz(
     shard_counts = {"vocabulary": word_shards, "ngrams": shards}
     saved = {"shards": shard_counts, "estimates": asdict(estimates)}
     storage.write_text(spark, storage.child(folder, "model.json"), json.dumps(saved))
-    return KatzModel.load(spark, folder)
+    return replace(KatzModel.load(spark, folder), training_blocks=blocks)
 
 
 def _count(

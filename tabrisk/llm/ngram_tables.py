@@ -70,6 +70,10 @@ def distinct_rows(columns: Columns) -> tuple[list[np.ndarray], np.ndarray]:
 
 def _numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A row with each different key, in the keys' order, and each row's place among those."""
+    if (largest := keys.max(initial=0)) < len(keys):
+        example = np.full(largest + 1, -1)
+        example[keys] = np.arange(len(keys))
+        return example[example >= 0], (np.cumsum(example >= 0) - 1).take(keys)
     order = sorting_order(keys, stable=False)
     opens, place = opens_run(keys[order]), np.empty(len(keys), np.int64)
     place[order] = opens.cumsum() - 1

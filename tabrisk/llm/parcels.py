@@ -8,6 +8,7 @@ travel together and keep their order.
 
 from __future__ import annotations
 
+import gc
 import math
 import struct
 from collections.abc import Callable, Sequence
@@ -148,6 +149,12 @@ def meet(
 
     Columns that only some frames have are null in the rows of the others.
     """
+
+    def at_destination(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        # A worker collects garbage after each of these many tasks; spare it the loaded modules.
+        if not gc.get_freeze_count():
+            gc.freeze()
+        return pa.table(step(key[0].as_py(), rows))
+
     together = reduce(lambda left, right: left.unionByName(right, True), frames)
-    grouped = together.groupBy("destination", *also_by)
-    return grouped.applyInArrow(lambda key, rows: pa.table(step(key[0].as_py(), rows)), schema)
+    return together.groupBy("destination", *also_by).applyInArrow(at_destination, schema)

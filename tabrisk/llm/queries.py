@@ -40,7 +40,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def _weights_in_turn(sources: Sequence[Source]) -> dict[Source, int]:
@@ -100,7 +100,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under trigrams that have not seen a seventh of them."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, 7)
     model = fit_katz(docs.where(~held_out), order=3)
-    return model.score(docs).select(
+    scores = model.score_training_texts().union(model.score(docs.where(held_out), passes=1))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

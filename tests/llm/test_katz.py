@@ -103,7 +103,8 @@ def test_scores_equal_the_definition(spark, texts, tmp_path, order, min_count):
     training, held_out = texts
     folder = str(tmp_path / "model")
     learned = with_clashing_columns(documents(spark, [(None, text) for text in training]))
-    fit_katz(learned.repartition(3), order, min_count=min_count, folder=folder, keys_per_shard=300)
+    options = {"min_count": min_count, "folder": folder, "keys_per_shard": 300}
+    fitted = fit_katz(learned.repartition(3), order, **options)
     model = KatzModel.load(spark, folder)
     assert min(model.vocabulary.shards, model.ngrams.shards) > 1
 
@@ -122,6 +123,8 @@ def test_scores_equal_the_definition(spark, texts, tmp_path, order, min_count):
         expected.append((doc_id, len(seen), sum(map(bool, seen)), add_one, plain.score(text)))
     scored = model.score(with_clashing_columns(documents(spark, rows)), keys_per_task=1000)
     assert_same_rows(scored, expected)
+    of_training = [(None, *row[1:]) for row in expected[: len(training)]]
+    assert_same_rows(fitted.score_training_texts(), of_training)
     *_, add_one, score = expected[-3]
     assert score > 0.85 * add_one
 
