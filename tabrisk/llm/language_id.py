@@ -74,7 +74,13 @@ class LanguageIdentifier:
         return self._judged(docs.select("doc_id", "text")).select("row.doc_id", "verdict.*")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The rows whose language is found with at least ``min_score``, with it in ``lang``."""
+        """The rows whose language is found with at least ``min_score``, with it in ``lang``.
+
+        If no language was learned, nothing speaks against any text, so every row with a letter
+        stays as it is.
+        """
+        if not self.languages:
+            return docs.where(F.col("text").rlike(r"\pL"))
         return (
             self._judged(docs)
             .where(F.col("verdict.lang_pred") != UNDETERMINED)

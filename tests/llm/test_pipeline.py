@@ -69,6 +69,12 @@ def test_the_mixed_documents_are_what_is_packed(written):
     assert sorted(found) == sorted(expected)
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark):
+    rows = [(1, prose(random.Random(27), 40)), (2, "日本語"), (3, None), (4, ""), (5, "1 + 2")]
+    docs = with_clashing_columns(documents(spark, rows))
+    assert corpus_pipeline.identify_language(spark, docs, "unused").collect() == docs.collect()[:2]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, name, stage):
     assert stage(spark, documents(spark, []), "unused").isEmpty()
