@@ -32,6 +32,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null, empty and letterless texts go. Every other row, repeated or not, is judged on its whole
     text and gets the language found in ``lang``; on a tie that is the one with more training words.
+    If no document is labelled there is nothing to learn from, and all texts with a letter stay.
     """
     return fit_language_identifier(docs).keep_identified(docs)
 
