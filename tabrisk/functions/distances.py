@@ -9,13 +9,16 @@ import numpy as np
 # No intermediate matrix holds many more numbers than this.
 _WORKING_CELLS = 1 << 21
 
-_STRIPES = 256
+# Screening no more queries than this at a time keeps a small cell's products in the CPU's cache.
+_QUERIES_AT_ONCE = 192
+
+_STRIPES = 128
 _LLOYD_STEPS = 10
 
 
-def row_chunks(rows: int, width: int) -> Iterator[slice]:
-    """Slices of ``rows`` small enough to be paired with ``width`` columns in memory."""
-    step = max(32, _WORKING_CELLS // max(width, 1))
+def row_chunks(rows: int, width: int, most: int = _WORKING_CELLS) -> Iterator[slice]:
+    """Slices of at ``most`` so many rows, few enough to be paired with ``width`` columns."""
+    step = min(max(32, _WORKING_CELLS // max(width, 1)), most)
     return (slice(start, start + step) for start in range(0, rows, step))
 
 
@@ -79,7 +82,7 @@ def close_pairs(
     padded[:, : len(corpus)] = np.vstack([-2 * right.T, right_norms])
     left = np.column_stack([left, np.ones(len(left))]).astype(precision.dtype)
 
-    for chunk in row_chunks(len(queries), padded.shape[1]):
+    for chunk in row_chunks(len(queries), padded.shape[1], _QUERIES_AT_ONCE):
         norms = left_norms[chunk]
         # Squared distances, short of the query's own squared norm.
         rough = (left[chunk] @ padded).reshape(len(norms), -1, stripes)
