@@ -86,8 +86,9 @@ class FeatureStore:
         """
         for table in (self.table, self.days.table):
             table.recover()
-        for load in self.days.table.loads() - self.table.loads():
-            self.table.receive(load, self._as_features(self._change_in_totals(load)))
+        for load in self.days.table.waiting():
+            if not self.table.has(load):
+                self.table.receive(load, self._as_features(self._change_in_totals(load)))
         run_together(self.table.spark, [self.table.fold_if_due, self.days.table.fold_if_due])
 
     def _change_in_totals(self, load: str) -> DataFrame:

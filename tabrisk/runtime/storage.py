@@ -127,6 +127,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def move_marker(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a marker file the path that stands for its new state."""
+    (file_system, location), (_, new_location) = _locate(spark, path), _locate(spark, new_path)
+    file_system.mkdirs(new_location.getParent())
+    if not file_system.rename(location, new_location):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a working folder that the caller has itself just written."""
     file_system, location = _locate(spark, folder)

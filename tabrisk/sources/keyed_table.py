@@ -2,7 +2,8 @@
 
 Parquet cannot change a row in place, and rewriting a large table for every small load would cost
 far more than the load. A load is therefore stored as it comes and merged in when the table is read.
-Once the waiting loads are worth it, they are folded into the partitions that they touch.
+Once the waiting loads are worth it, they are folded into the partitions that they touch. A load's
+marker then moves from ``received`` to ``folded``, so a batch never lists the table's whole history.
 
 Replacing partitions is not atomic, so the folded rows are first written beside the table: if a run
 dies while publishing them, the next one publishes the same rows again. One writer is assumed.
@@ -59,7 +60,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """One row per key, as of the last load. Only the keys of waiting loads are merged anew."""
-        stored, waiting = self._stored(), self._waiting()
+        stored, waiting = self._stored(), self.waiting()
         if not waiting:
             return stored
         changes, key = self.changes(*waiting), list(self.key)
@@ -73,18 +74,26 @@ class KeyedTable:
 
     def before(self, load: str) -> DataFrame:
         """The partitions that a waiting load touches, without that load. No others are read."""
-        others = [name for name in self._waiting() if name != load]
+        others = [name for name in self.waiting() if name != load]
         return self._merged(others, self._touched_by(self.changes(load)))
 
     def changes(self, *loads: str) -> DataFrame:
         """The rows that some loads brought."""
         return self._parquet(*(self._path("changes", load) for load in loads))
 
+    def waiting(self) -> list[str]:
+        """The loads that have been taken in but not folded yet."""
+        if self._half_published():
+            raise RuntimeError(f"{self.folder} is half written; let its job finish or restart it")
+        received = storage.list_names(self.spark, self._path("received"))
+        return [load for load in received if not self._is("folded", load)]
+
     def loads(self) -> set[str]:
-        return set(storage.list_names(self.spark, self._path("received")))
+        """Every load that was ever taken in."""
+        return {*self.waiting(), *storage.list_names(self.spark, self._path("folded"))}
 
     def has(self, load: str) -> bool:
-        return storage.exists(self.spark, self._path("received", load))
+        return self._is("received", load) or self._is("folded", load)
 
     def upsert(self, load: str, changes: DataFrame) -> None:
         self.receive(load, changes)
@@ -99,7 +108,7 @@ class KeyedTable:
             storage.write_text(self.spark, self._path("received", load), "")
 
     def fold_if_due(self) -> None:
-        waiting = self._waiting()
+        waiting = self.waiting()
         size = sum(storage.size_of(self.spark, self._path("changes", name)) for name in waiting)
         table_size = storage.size_of(self.spark, self._path("rows"))
         if len(waiting) >= FOLD_AT_LOADS or size >= FOLD_AT_SHARE * table_size:
@@ -108,7 +117,7 @@ class KeyedTable:
     def fold(self) -> None:
         """Bring ``<folder>/rows`` up to date, for readers that take it as plain Parquet."""
         self.recover()
-        if not (waiting := self._waiting()):
+        if not (waiting := self.waiting()):
             return
         pending = self._path("pending", waiting[-1])
         merged = self._merged(waiting, self._touched_by(self.changes(*waiting)))
@@ -129,19 +138,19 @@ class KeyedTable:
             self._path("pending", name)
             for name in storage.list_names(self.spark, self._path("pending"))
             if storage.exists(self.spark, self._path("pending", name, "_READY"))
-            and not storage.exists(self.spark, self._path("folded", name))
+            and not self._is("folded", name)
         ]
 
     def _publish(self, pending: str) -> None:
         writer = self._parquet(pending).write.mode("overwrite").partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path("rows"))
         for load in json.loads(storage.read_text(self.spark, storage.child(pending, "_LOADS"))):
-            storage.write_text(self.spark, self._path("folded", load), "")
+            if not self._is("folded", load):
+                received, folded = self._path("received", load), self._path("folded", load)
+                storage.move_marker(self.spark, received, folded)
 
-    def _waiting(self) -> list[str]:
-        if self._half_published():
-            raise RuntimeError(f"{self.folder} is half written; let its job finish or restart it")
-        return sorted(self.loads() - set(storage.list_names(self.spark, self._path("folded"))))
+    def _is(self, state: str, load: str) -> bool:
+        return storage.exists(self.spark, self._path(state, load))
 
     def _stored(self) -> DataFrame:
         if storage.exists(self.spark, self._path("rows")):

@@ -53,15 +53,16 @@ def deliver(spark, tmp_path, store):
 
 def fail_once_at(monkeypatch, part_of_path):
     """Make the next marker whose path holds the text fail to be written, as if the job died."""
-    write = storage.write_text
+    name = "move_marker" if part_of_path.endswith("folded") else "write_text"
+    write = getattr(storage, name)
 
-    def dying(spark, path, text):
-        if part_of_path in path:
-            monkeypatch.setattr(storage, "write_text", write)
+    def dying(spark, *arguments):
+        if any(part_of_path in argument for argument in arguments):
+            monkeypatch.setattr(storage, name, write)
             raise OSError("made-up crash")
-        write(spark, path, text)
+        write(spark, *arguments)
 
-    monkeypatch.setattr(storage, "write_text", dying)
+    monkeypatch.setattr(storage, name, dying)
 
 
 def test_a_late_swipe_corrects_its_day_and_leaves_other_dates_unwritten(spark, deliver, store):
@@ -107,6 +108,21 @@ def test_different_loads_of_the_same_month_and_size_both_count(spark, store):
     assert features.table.read().where("bucket >= 3").isEmpty()
 
 
+def test_a_load_never_lists_the_loads_that_are_folded_in(spark, store, monkeypatch):
+    features, listed, list_names = FeatureStore(spark, store), [], storage.list_names
+    features.add_swipes("first", small_table(spark, EARLY, schema.DOOR_SWIPE))
+
+    def recording(spark, folder):
+        listed.extend(names := list_names(spark, folder))
+        return names
+
+    monkeypatch.setattr(storage, "list_names", recording)
+    for load, swipes in (("second", LATE), ("first", EARLY)):
+        features.add_swipes(load, small_table(spark, swipes, schema.DOOR_SWIPE))
+    assert_same_rows(features.read(), all_at_once(spark, EARLY + LATE))
+    assert "second" in listed and "first" not in listed
+
+
 def test_a_read_merges_only_the_keys_of_waiting_loads(spark, store):
     def merge(rows):
         latest = rows.groupBy("id", "part").agg(F.max("version").alias("version"))
