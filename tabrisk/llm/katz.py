@@ -197,16 +197,16 @@ def fit_katz(
     docs: DataFrame,
     order: int = 3,
     discount_up_to: int = 5,
-    min_count: int = 2,
+    min_count: int = 1,
     folder: str | None = None,
     keys_per_shard: int = KEYS_PER_SHARD,
 ) -> KatzModel:
     """Count the n-grams of up to ``order`` tokens in all of ``docs`` (``doc_id``, ``text``).
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text;
-    words are told apart by a 64-bit hash. Counts up to ``discount_up_to`` are discounted. As Katz
-    advises, n-grams of three or more tokens seen under ``min_count`` times leave all their
-    probability to backing off; 1 keeps them all. ``keys_per_shard`` bounds a task's memory.
+    words are told apart by a 64-bit hash. Counts up to ``discount_up_to`` are discounted. Every
+    n-gram is kept, unless ``min_count`` is raised: those of three or more tokens seen less often
+    then leave all their probability to backing off. ``keys_per_shard`` bounds a task's memory.
 
     The tables go to the new ``folder``, or else stay in shared storage until the application ends.
     A null text counts as empty, every row counts, repeated or not, and no rows give an empty model.

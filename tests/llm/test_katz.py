@@ -129,6 +129,16 @@ def test_scores_equal_the_definition(spark, texts, tmp_path, order, min_count):
     assert score > 0.85 * add_one
 
 
+def test_trigrams_seen_once_are_kept_by_default(spark, texts):
+    training, _ = texts
+    model = fit_katz(documents(spark, enumerate(training)))
+    whole, pruned = (PlainKatz(training, 3, n, model.estimates.unseen_words) for n in (1, 2))
+    expected = [whole.score(text) for text in training]
+    assert expected != pytest.approx([pruned.score(text) for text in training])
+    scored = model.score_training_texts(passes=1).select("doc_id", "score")
+    assert_same_rows(scored, list(enumerate(expected)))
+
+
 def test_empty_tables(spark):
     model = fit_katz(documents(spark, []))
     assert rows_of(model.score(documents(spark, [(1, "a b")]), passes=1)) == [(1, 3, 0, 0.0, 0.0)]
