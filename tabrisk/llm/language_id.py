@@ -3,6 +3,9 @@
 After Jauhiainen, Lindén and Jauhiainen, "HeLI, a Word-Based Backoff Method for Language
 Identification" (2016). A word that some language knows scores its log frequency in each language.
 Any other word scores the mean over its known n-grams, of the greatest length at which it has any.
+
+Every feature seen in training is kept. What is too much to broadcast stays in tables, which are
+joined to the words that the broadcast part cannot settle.
 """
 
 from __future__ import annotations
@@ -11,17 +14,27 @@ import math
 import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.llm.arrays import hash_rows, offsets_of, owners_of, ranges, runs_of, segment_sums
-from tabrisk.llm.scratch import Scratch
+from tabrisk.functions.matrices import from_matrix, to_lists
+from tabrisk.llm.arrays import (
+    hash_rows,
+    narrowed,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs_of,
+    segment_sums,
+)
+from tabrisk.llm.scratch import Scratch, lasting_table
 from tabrisk.llm.sharing import share
 from tabrisk.llm.texts import (
     Words,
@@ -32,15 +45,18 @@ from tabrisk.llm.texts import (
     split_words,
     valid_text,
 )
+from tabrisk.sources.tables import small_table
 
 UNDETERMINED = "und"
 
 # The level of whole words. Every other level is the length of its n-grams.
 _WORD = 0
 
-# A feature that a language lacks counts as this many times rarer than the rarest that it may keep.
+# A feature that a language lacks counts as this many times rarer than the rarest that can be seen.
 _UNSEEN_PENALTY = 100
 
+_TALLY = "has_letter boolean, words long, known long, totals array<double>, waiting array<string>"
+
 
 class _Level(NamedTuple):
     """The known features of one level, each with its entries for the languages that have it.
@@ -57,10 +73,15 @@ class _Level(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """Feature frequencies by level. ``languages`` stand in falling order of training words."""
+    """Feature frequencies by level. ``languages`` stand in falling order of training words.
+
+    ``levels`` are broadcast. Each level that they do not hold in full is ``stored`` as a table of
+    all its features, each with its ``gains`` by language.
+    """
 
     languages: list[str]
     levels: dict[int, _Level]
+    stored: dict[int, DataFrame]
 
     def identify(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and ``score`` for each row, from its whole ``text`` alone.
@@ -90,26 +111,49 @@ class LanguageIdentifier:
         )
 
     def _judged(self, docs: DataFrame) -> DataFrame:
-        shared = share(docs.sparkSession, (self.languages, self.levels))
+        names = self.languages or [UNDETERMINED]
+        # Level by level, so that the whole model is never held a second time as bytes.
+        shared = {number: share(docs.sparkSession, own) for number, own in self.levels.items()}
 
-        @F.arrow_udf("lang_pred string, score double")
-        def judge(texts: pa.Array) -> pa.Array:
+        @F.arrow_udf(_TALLY)
+        def tally(texts: pa.Array) -> pa.Array:
+            levels = {number: own.value for number, own in shared.items()}
             parts = small_batches([pa.record_batch({"text": texts})])
-            return pa.concat_arrays([_predict(part["text"], *shared.value) for part in parts])
+            return pa.concat_arrays([_tally(part["text"], len(names), levels) for part in parts])
 
         # Marked so that Spark does not evaluate it once for a filter and again for the result.
-        verdict = judge.asNondeterministic()(valid_text())
-        return docs.select(F.struct("*").alias("row"), verdict.alias("verdict"))
+        tallied = tally.asNondeterministic()(valid_text()).alias("tally")
+        rows = docs.select(F.struct("*").alias("row"), tallied).select("row", "tally.*")
+        if self.stored:
+            rows = self._with_stored_gains(rows)
+        return rows.select("row", _verdict(names).alias("verdict"))
+
+    def _with_stored_gains(self, rows: DataFrame) -> DataFrame:
+        """Add to each row's tally what the tables know of its ``waiting`` words."""
+        width = len(self.languages)
+        rows = lasting_table(rows.withColumn("number", F.monotonically_increasing_id()), "tallies")
+        waiting = rows.select("number", F.explode("waiting").alias("word"))
+        # A hash stands for the word, which would otherwise be repeated beside each of its n-grams.
+        waiting = waiting.withColumn("key", F.xxhash64("word"))
+        sums = F.array(*(F.sum(F.col("gains")[language]) for language in range(width)))
+        with Scratch(rows.sparkSession, "words") as scratch:
+            gains = _stored_gains(waiting.drop("number").distinct(), width, self.stored, scratch)
+            by_row = waiting.join(gains, "key").groupBy("number")
+            more = lasting_table(by_row.agg(sums.alias("sums"), F.count("*").alias("hits")), "sums")
+        totals = F.zip_with("totals", "sums", lambda total, added: total + added)
+        known = F.col("known") + F.coalesce("hits", F.lit(0))
+        joined = rows.drop("waiting").join(more, "number", "left")
+        return joined.withColumns({"totals": F.coalesce(totals, "totals"), "known": known})
 
 
 def fit_language_identifier(
-    docs: DataFrame, longest_ngram: int = 5, min_share: float = 1e-5, max_entries: int = 5_000_000
+    docs: DataFrame, longest_ngram: int = 5, max_entries: int = 5_000_000
 ) -> LanguageIdentifier:
     """Count the words and n-grams of all rows that have a ``lang``; null texts add nothing.
 
-    Words are runs of letters and marks, in lower case. A language keeps the features that make up
-    at least ``min_share`` of their level; rarer words are scored by their n-grams. The model is
-    broadcast, and holds at most the ``max_entries`` most frequent entries of all languages.
+    Words are runs of letters and marks, in lower case. All features are kept. At most
+    ``max_entries`` entries are broadcast, which bounds memory and has no bearing on the verdicts;
+    the others stay in shared storage until the application ends.
     """
 
     def count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,29 +176,60 @@ def fit_language_identifier(
             .agg(F.sum("count").alias("count")),
             "counts",
         )
-        totals = counts.groupBy("lang", "level").agg(F.sum("count").alias("total"))
-        entries = (
-            counts.join(scratch.table(totals.coalesce(1), "totals"), ["lang", "level"])
-            .withColumn("share", F.col("count") / F.col("total"))
-            .where(F.col("share") >= min_share)
-            .orderBy(F.desc("share"), "lang", "level", "feature")
-            .limit(max_entries)
-            .toArrow()
-        )
-    return _assemble(entries.to_pandas(), min_share / _UNSEEN_PENALTY)
-
-
-def _assemble(entries: pd.DataFrame, unseen_share: float) -> LanguageIdentifier:
-    words = entries["total"].where(entries["level"] == _WORD, 0).groupby(entries["lang"]).max()
-    languages = words.sort_values(ascending=False, kind="stable").index
-    levels = {}
-    for level, own in entries.sort_values(["feature", "lang"]).groupby("level"):
-        features = own["feature"].to_numpy()
-        first, count = runs_of(features)
-        language = languages.get_indexer(own["lang"])
-        gain = np.log(own["share"].to_numpy() / unseen_share)
-        levels[level] = _Level(pd.Index(features[first]), first, count, language, gain)
-    return LanguageIdentifier(languages.tolist(), levels)
+        sums = F.sum("count").alias("total"), F.count("*").alias("size")
+        totals = scratch.table(counts.groupBy("lang", "level").agg(*sums).coalesce(1), "totals")
+        return _assemble(counts, totals, max_entries)
+
+
+def _assemble(counts: DataFrame, totals: DataFrame, max_entries: int) -> LanguageIdentifier:
+    summary = totals.toArrow().to_pandas()
+    words = summary[summary["level"] == _WORD]
+    languages = words.sort_values(["total", "lang"], ascending=[False, True])["lang"].tolist()
+    unseen_share = 1 / (_UNSEEN_PENALTY * max(summary["total"], default=1))
+    gain = F.log(F.col("count") / F.col("total") / unseen_share).alias("gain")
+    numbered = small_table(counts.sparkSession, enumerate(languages), "language int, lang string")
+    entries = counts.join(totals.join(numbered, "lang"), ["lang", "level"])
+    entries = entries.select("level", "feature", "language", gain)
+
+    sizes = summary.groupby("level")["size"].sum().to_dict()
+    levels, stored, room = {}, {}, max_entries
+    for level in _backoff_order(sizes):
+        own, room = entries.where(F.col("level") == level).drop("level"), room - sizes[level]
+        if room >= 0:
+            levels[level] = _level_of(own.toArrow())
+            pa.default_memory_pool().release_unused()
+            continue
+        gains = F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("gains")
+        stored[level] = lasting_table(own.groupBy("feature").agg(gains), "features")
+        # A word needs only its own entries, but a mean over n-grams needs their whole level.
+        if level == _WORD:
+            levels[level] = _level_of(_most_frequent(stored[level], max_entries))
+    return LanguageIdentifier(languages, levels, stored)
+
+
+def _backoff_order(levels: Iterable[int]) -> list[int]:
+    return sorted(levels, key=lambda level: -math.inf if level == _WORD else -level)
+
+
+def _most_frequent(features: DataFrame, max_entries: int) -> pa.Table:
+    """All the entries of as many of the most frequent features as there is room for."""
+    peak = F.array_max(F.map_values("gains")).alias("peak")
+    entries = (
+        features.select("feature", peak, F.explode("gains").alias("language", "gain"))
+        .orderBy(F.desc("peak"), "feature")
+        .limit(max_entries + 1)
+        .drop("peak")
+        .toArrow()
+    )
+    # The one entry too many names the feature that no longer fits.
+    return entries.filter(pc.not_equal(entries["feature"], entries["feature"][-1]))
+
+
+def _level_of(entries: pa.Table) -> _Level:
+    order = np.argsort(entries["feature"].to_numpy())
+    features, language, gain = (column.to_numpy()[order] for column in entries.columns)
+    first, count = map(narrowed, runs_of(features))
+    return _Level(pd.Index(features[first]), first, count, narrowed(language), gain)
 
 
 def _letter_or_blank(character: str) -> str:
@@ -203,13 +278,14 @@ def _word_gains(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's gain in each language, and whether any level knows anything of the word."""
     gains, is_known = np.zeros((width, len(words))), np.zeros(len(words), bool)
-    for number in sorted(levels, key=lambda level: -math.inf if level == _WORD else -level):
+    for number in _backoff_order(levels):
         level, waiting = levels[number], np.flatnonzero(~is_known)
         word, feature = _features(words.take(waiting), number)
         place = level.features.get_indexer(feature)
         word, place = word[place >= 0], place[place >= 0]
         entries = ranges(level.first_entry[place], level.entry_count[place])
-        cells = level.language[entries] * len(waiting) + np.repeat(word, level.entry_count[place])
+        language = level.language[entries].astype(np.int64)
+        cells = language * len(waiting) + np.repeat(word, level.entry_count[place])
         sums = np.bincount(cells, level.gain[entries], width * len(waiting))
         hits = np.bincount(word, minlength=len(waiting))
         gains[:, waiting] = sums.reshape(width, len(waiting)) / np.maximum(hits, 1)
@@ -217,13 +293,55 @@ def _word_gains(
     return gains, is_known
 
 
-def _predict(texts: pa.Array, languages: list[str], levels: dict[int, _Level]) -> pa.Array:
-    words, names = _words(texts), np.array(languages or [UNDETERMINED], object)
-    gains, is_known = _word_gains(words.distinct, len(names), levels)
-    totals = np.stack([segment_sums(own[words.codes], words.per_text) for own in gains])
-    posterior = 1 / np.exp(totals - totals.max(axis=0)).sum(axis=0)
-    coverage = segment_sums(is_known[words.codes], words.per_text) / np.maximum(words.per_text, 1)
-    has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-    best = np.where(has_letter, names[totals.argmax(axis=0)], UNDETERMINED)
-    columns = [pa.array(best, pa.string()), pa.array(has_letter * posterior * coverage)]
-    return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
+def _stored_gains(
+    words: DataFrame, width: int, stored: dict[int, DataFrame], scratch: Scratch
+) -> DataFrame:
+    """The ``key`` of each word that a stored level knows, with its ``gains`` at the first one."""
+    gains = (F.try_element_at("gains", F.lit(language)) for language in range(width))
+    means = F.array(*(F.avg(F.coalesce(gain, F.lit(0.0))) for gain in gains)).alias("gains")
+    found = []
+    for level in _backoff_order(stored):
+        words = scratch.table(words, "waiting")
+        if found and words.isEmpty():
+            break
+        features = words.mapInArrow(partial(_with_features, level), "key long, feature long")
+        by_word = features.join(stored[level], "feature").groupBy("key")
+        found.append(scratch.table(by_word.agg(means), "gains"))
+        words = words.join(found[-1], "key", "left_anti")
+    return reduce(DataFrame.union, found)
+
+
+def _with_features(level: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, "word"):
+        word, feature = _features(batch["word"], level)
+        yield pa.record_batch({"key": batch["key"].take(word), "feature": feature})
+
+
+def _tally(texts: pa.Array, width: int, levels: dict[int, _Level]) -> pa.Array:
+    """Each text's summed gains by language, and its words of which ``levels`` know nothing."""
+    words = _words(texts)
+    gains, is_known = _word_gains(words.distinct, width, levels)
+    totals = np.column_stack([segment_sums(own[words.codes], words.per_text) for own in gains])
+    is_settled = is_known[words.codes]
+    known = segment_sums(is_settled, words.per_text)
+    waiting = words.distinct.take(words.codes[~is_settled])
+    columns = {
+        "has_letter": pc.match_substring_regex(texts, r"\pL"),
+        "words": words.per_text,
+        "known": known,
+        "totals": from_matrix(totals),
+        "waiting": to_lists(waiting, words.per_text - known),
+    }
+    return pa.record_batch(columns).to_struct_array()
+
+
+def _verdict(names: list[str]) -> Column:
+    """``lang_pred`` and ``score`` from the columns of a tally."""
+    has_letter, most = F.col("has_letter"), F.array_max("totals")
+    best = F.lit(names)[F.array_position("totals", most) - 1]
+    odds = F.aggregate("totals", F.lit(0.0), lambda odds, total: odds + F.exp(total - most))
+    coverage = F.col("known") / F.greatest("words", F.lit(1))
+    return F.struct(
+        F.when(has_letter, best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_letter, coverage / odds).otherwise(0.0).alias("score"),
+    )

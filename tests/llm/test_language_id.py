@@ -8,7 +8,7 @@ import pytest
 
 from tabrisk.llm.language_id import fit_language_identifier
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +58,25 @@ def test_the_model_keeps_its_bound(training):
     assert sum(len(level.gain) for level in levels.values()) == 100
 
 
+def test_a_word_seen_once_in_a_large_corpus_keeps_its_language(spark):
+    # Made-up words: the rare English one consists of n-grams that are common in the German ones.
+    rows = [(1, "the " * 200_000 + "schung", "en"), (2, "schunge geschung", "de")]
+    identifier = fit_language_identifier(documents(spark, rows))
+    assert identifier.identify(documents(spark, [(1, "schung")])).first().lang_pred == "en"
+
+
+@pytest.mark.parametrize("max_entries", [0, 100, 5000])
+def test_verdicts_do_not_depend_on_how_much_is_broadcast(spark, training, identifier, max_entries):
+    rng = random.Random(14)
+    texts = [prose(rng, words, lang) for lang in SYLLABLES for words in (1, 1, 2, 3, 50)]
+    texts += [None, "", "12", "日本語 ch", "qqßqq", "ch st ch", "e", "kkassalle", "sta"]
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), *[(None, texts[3])] * 2]))
+    bounded = fit_language_identifier(training, max_entries=max_entries)
+    assert_same_rows(bounded.identify(docs), rows_of(identifier.identify(docs)))
+    assert_same_rows(bounded.keep_identified(docs), rows_of(identifier.keep_identified(docs)))
+    assert bounded.stored and bounded.identify(documents(spark, [])).isEmpty()
+
+
 def test_empty_tables(spark, identifier):
     assert identifier.identify(documents(spark, [])).isEmpty()
     untaught = fit_language_identifier(documents(spark, []))
