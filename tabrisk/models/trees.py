@@ -3,25 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Hashable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 
 from tabrisk.functions.draws import SEED
 from tabrisk.models.adapter import with_plain_scores
 from tabrisk.models.boosting_steps import Booster
-from tabrisk.models.forest_cuts import Cut, cut_probabilities
 from tabrisk.models.joint_boosting import boost_together
-from tabrisk.models.learner import Fold, Learner, TrainingSet, Trial, fit_tasks
+from tabrisk.models.learner import Fold, Learner, TrainingSet, Trial
 from tabrisk.operators.examples import ClassCounts, ClassWeight
 
 # The deepest tree that MLlib grows stands in for a tree of unlimited depth.
@@ -37,8 +30,8 @@ _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 class RandomForest(Learner):
     """Gini trees on bootstrap draws. A ``max_depth`` of None is unlimited.
 
-    No node of fewer than ``min_split`` rows is split. MLlib lacks that setting, so a kept model
-    ensures it by asking for half as many rows in each child.
+    No node of fewer than ``min_split`` rows is split. MLlib lacks that setting, so it is ensured
+    by asking for half as many rows in each child.
     """
 
     trees: int = 100
@@ -49,41 +42,21 @@ class RandomForest(Learner):
     max_features: str = "sqrt"
     seed: int = SEED
 
-    @property
-    def cut(self) -> Cut:
-        depth = UNLIMITED_DEPTH if self.max_depth is None else self.max_depth
-        return Cut(self.trees, depth, self.min_split)
-
     def fit(self, training: TrainingSet) -> PipelineModel:
-        return with_plain_scores(self.grow(training, self.cut))
-
-    def grow(self, training: TrainingSet, size: Cut) -> RandomForestClassificationModel:
         if self.max_features not in _FEATURES_PER_SPLIT:
             raise ValueError(f"unknown max_features {self.max_features!r}")
         features = max(1, int(_FEATURES_PER_SPLIT[self.max_features](training.width)))
+        depth = UNLIMITED_DEPTH if self.max_depth is None else self.max_depth
         forest = RandomForestClassifier(
-            numTrees=size.trees,
-            maxDepth=size.depth,
-            minInstancesPerNode=max(self.min_leaf, math.ceil(size.min_split / 2)),
+            numTrees=self.trees,
+            maxDepth=depth,
+            minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
             featureSubsetStrategy=str(features),
-            cacheNodeIds=size.depth > _SHALLOW_DEPTH,
+            cacheNodeIds=depth > _SHALLOW_DEPTH,
             weightCol="weight",
             seed=self.seed,
         )
-        return training.fit(forest, self.weights(training.counts))
-
-    def shared_fit(self, counts: ClassCounts) -> Hashable:
-        return replace(super().shared_fit(counts), trees=0, max_depth=0, min_split=0)
-
-    @classmethod
-    def trial_margins(
-        cls, learners: Sequence[RandomForest], training: TrainingSet, rows: DataFrame
-    ) -> DataFrame:
-        cuts = [learner.cut for learner in learners]
-        largest = Cut(max(cut.trees for cut in cuts), max(cut.depth for cut in cuts))
-        blocks = fit_tasks(training.spark, training.counts.total, training.width)
-        scored = cut_probabilities(rows, learners[0].grow(training, largest), cuts, blocks)
-        return scored.withColumn("margins", F.transform("probabilities", lambda share: share - 0.5))
+        return with_plain_scores(training.fit(forest, self.weights(training.counts)))
 
 
 @dataclass(frozen=True)

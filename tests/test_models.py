@@ -10,7 +10,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from tabrisk.models.calibration import calibrate, fit_sigmoids
-from tabrisk.models.forest_cuts import Cut, cut_probabilities, node_table
 from tabrisk.models.kernel import KernelSvm
 from tabrisk.models.learner import FIT_TASKS_SETTING, Fold, TrainingSet
 from tabrisk.models.linear import LinearSvm, Logistic
@@ -142,29 +141,14 @@ def test_joint_boosting_stands_for_mllib_s_fits(spark):
         assert areas[0] == pytest.approx(areas[1], abs=0.015)
 
 
-def test_cuts_of_a_forest_match_a_plain_walk_in_groves_and_blocks(spark, training):
-    forest = RandomForest().grow(training, Cut(6, 30))
-    nodes = {(node.tree, node.node): node for node in node_table(spark, forest).collect()}
-    assert len(nodes) > 150
-
-    def walk(point, tree, cut):
-        node = nodes[tree, 0]
-        for _ in range(cut.depth):
-            if node.left >= 0 and node.rows >= cut.min_split:
-                goes_left = point[node.feature] <= node.threshold
-                node = nodes[tree, node.left if goes_left else node.right]
-        return node.share
-
-    cuts = [Cut(6, 30), Cut(3, 2, 40), Cut(5, 9, 40), Cut(1, 1)]
-    expected = [
-        [np.mean([walk(point, tree, cut) for tree in range(cut.trees)]) for cut in cuts]
-        for point in FEATURES
-    ]
-    scored = cut_probabilities(training.rows.transform(with_own_sides), forest, cuts, 3, 100)
-    found = column(scored, "probabilities")
-    assert found == pytest.approx(np.array(expected))
-    whole = column(forest.transform(training.vectors), vector_to_array("probability")[1])
-    assert found[:, 0] == pytest.approx(whole)
+def test_forest_candidates_score_as_the_models_that_would_be_kept(training):
+    sizes = [(6, None, 2), (3, 2, 40), (5, 9, 40), (1, 1, 2)]
+    learners = [RandomForest(*size) for size in sizes]
+    trials = RandomForest.trials(learners, [Fold(1, training, with_own_sides(training.rows))])
+    found = pa.concat_tables(trial().toArrow() for trial in trials).sort_by("side").to_pandas()
+    for member, learner in enumerate(learners):
+        expected = column(learner.fit(training).transform(training.rows), "margin")
+        assert found.margin[found.member == member].to_numpy() == pytest.approx(expected)
 
 
 def test_a_training_set_is_spread_over_tasks_as_set(spark, training):
