@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -87,7 +87,13 @@ class BoostedTrees(Learner):
         )
         return with_plain_scores(training.fit(booster, self.weights(training.counts)))
 
+    def shared_fit(self, counts: ClassCounts) -> Hashable:
+        return self
+
     @classmethod
     def trials(cls, learners: Sequence[BoostedTrees], folds: Sequence[Fold]) -> list[Trial]:
+        """A single candidate is MLlib's own fit. Several share their passes over the rows."""
+        if len(set(learners)) == 1:
+            return super().trials(learners, folds)
         boosters = [Booster(*(getattr(own, name) for name in Booster._fields)) for own in learners]
         return [partial(boost_together, boosters, folds)]

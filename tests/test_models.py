@@ -141,6 +141,13 @@ def test_joint_boosting_stands_for_mllib_s_fits(spark):
         assert areas[0] == pytest.approx(areas[1], abs=0.015)
 
 
+def test_a_single_boosted_candidate_scores_as_the_model_that_would_be_kept(training):
+    learner = BoostedTrees(rounds=4, max_depth=3)
+    (trial,) = BoostedTrees.trials([learner], [Fold(1, training, with_own_sides(training.rows))])
+    expected = column(learner.fit(training).transform(training.rows), "margin")
+    assert trial().toArrow().sort_by("side")["margin"].to_numpy() == pytest.approx(expected)
+
+
 def test_forest_candidates_score_as_the_models_that_would_be_kept(training):
     sizes = [(6, None, 2), (3, 2, 40), (5, 9, 40), (1, 1, 2)]
     learners = [RandomForest(*size) for size in sizes]
