@@ -100,7 +100,11 @@ class TrainingSet:
             row_weight(weights).alias("weight"),
         )
         with RUNNING_FITS:
-            return estimator.fit(frame)
+            model = estimator.fit(frame)
+        if getattr(model, "hasSummary", False):
+            # A training summary holds the session, which cannot travel to tasks with the model.
+            model._java_obj.setSummary(self.spark._jvm.scala.Option.empty())
+        return model
 
 
 @dataclass(frozen=True)

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabrisk.runtime.concurrency import run_together
 from tabrisk.runtime.outputs import Outputs
 from tabrisk.schema import HR_RECORD
 from tabrisk.sources import extracts
@@ -19,15 +22,14 @@ def load_extracts(
     Rejected lines are quarantined with their text and the reason, and all lines are accounted for.
     """
     lines = extracts.judge_lines(extracts.read_lines(spark, folder), schema)
-    status, tally = F.col("status"), Observation()
-    counted = lines.observe(
-        tally,
+    rejected = lines.where(F.col("status") == extracts.REJECTED).select("line_text", "reason")
+    counts = lines.agg(
         F.count("*").alias("read"),
         *(
-            F.count_if(status == name).alias(name)
+            F.count_if(F.col("status") == name).alias(name)
             for name in (extracts.SKIPPED, extracts.REJECTED, extracts.ACCEPTED)
         ),
     )
-    outputs.quarantine("lines", counted.where(status == extracts.REJECTED).drop("status"))
-    outputs.note("lines", **tally.get)
+    tally, _ = run_together(spark, [counts.first, partial(outputs.quarantine, "lines", rejected)])
+    outputs.note("lines", **tally.asDict())
     return extracts.typed_records(lines, schema)

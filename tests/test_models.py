@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabrisk.models.calibration import calibrate, fit_sigmoids
@@ -158,6 +159,12 @@ def test_forest_candidates_score_as_the_models_that_would_be_kept(training):
         assert found.margin[found.member == member].to_numpy() == pytest.approx(expected)
 
 
+def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, training):
+    spark.range(3).observe(Observation(), F.count("*").alias("rows")).collect()
+    scored = RandomForest(trees=2, max_depth=2).fit(training).transform(training.rows)
+    assert len(column(scored, "probability")) == 400
+
+
 def test_a_training_set_is_spread_over_tasks_as_set(spark, training):
     assert training.vectors.rdd.getNumPartitions() == 2
     spark.conf.set(FIT_TASKS_SETTING, "5")
