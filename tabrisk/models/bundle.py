@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabrisk.functions.columns import require_columns
+from tabrisk.functions.columns import quoted, require_columns
 from tabrisk.runtime import storage
+from tabrisk.runtime.versions import VersionedFolder
+from tabrisk.sources.tables import small_table
 
-# Written last, so a folder without it holds no finished bundle.
 _MANIFEST = "manifest.json"
 
 
@@ -48,20 +50,75 @@ class Bundle:
         return self.pipeline.transform(table).drop("features")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        storage.save_stage(spark, self.pipeline, path)
-        manifest = json.dumps({"features": self.features, "settings": self.settings}, indent=2)
-        storage.write_text(spark, storage.child(path, _MANIFEST), manifest)
+        """Make this the model in use at ``path``. If that fails, the one before stays in use."""
+        store = ModelStore(spark, path)
+        store.use(store.add_bundle(self))
 
     @staticmethod
     def is_saved(spark: SparkSession, path: str) -> bool:
-        return storage.exists(spark, storage.child(path, _MANIFEST))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Bundle:
-        if not cls.is_saved(spark, path):
-            raise FileNotFoundError(f"there is no saved model at {path}")
-        manifest = json.loads(storage.read_text(spark, storage.child(path, _MANIFEST)))
-        return cls(PipelineModel.read().session(spark).load(str(path)), **manifest)
+        return storage.exists(spark, storage.child(ModelStore(spark, path).path(), _MANIFEST))
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> Bundle:
+        """The model in use at ``path``, which may also be the folder of a single version."""
+        return ModelStore(spark, path).load()
+
+
+class ModelStore(VersionedFolder):
+    """Every bundle that was saved at one path. Scaler and classifier change together."""
+
+    def add_bundle(self, bundle: Bundle) -> str:
+        """Save a bundle as a new version, without putting it into use."""
+
+        def write(path: str) -> None:
+            bundle.pipeline.write().session(self.spark).save(path)
+            manifest = {"features": bundle.features, "settings": bundle.settings}
+            text = json.dumps(manifest, indent=2)
+            storage.write_text(self.spark, storage.child(path, _MANIFEST), text)
+
+        return self.add(write)
+
+    def manifest(self, version: str | None = None) -> dict:
+        """The ``features`` and ``settings`` of a version, by default the one in use."""
+        path = storage.child(self.path(version), _MANIFEST)
+        if not storage.exists(self.spark, path):
+            raise FileNotFoundError(f"there is no saved model at {self.folder}")
+        return json.loads(storage.read_text(self.spark, path))
+
+    def load(self, version: str | None = None) -> Bundle:
+        version = version or self.current()
+        manifest = self.manifest(version)
+        return Bundle(PipelineModel.read().session(self.spark).load(self.path(version)), **manifest)
+
+    def find(self, **settings) -> str | None:
+        """The latest finished version that was saved with these among its settings."""
+        wanted = json.loads(json.dumps(settings)).items()
+        newest_first = reversed(self.versions())
+        matching = (own for own in newest_first if wanted <= self.manifest(own)["settings"].items())
+        return next(matching, None)
+
+    def table(self) -> DataFrame:
+        """A row per finished version, with when and why it last came into use."""
+        current, switches = self.current(), {own.version: own[2:] for own in self.history()}
+        rows = [
+            (
+                version,
+                version == current,
+                *switches.get(version, (None, None)),
+                json.dumps(self.manifest(version)["settings"]),
+            )
+            for version in self.versions()
+        ]
+        layout = "version string, in_use boolean, reason string, used_from string, settings string"
+        return small_table(self.spark, rows, layout)
+
+
+def with_probabilities(table: DataFrame, bundles: Mapping[str, Bundle]) -> DataFrame:
+    """Add each bundle's probability as a column of its name, all in one pass over the rows."""
+    for name, bundle in bundles.items():
+        beside = table.select(F.struct("*").alias("_row"), *map(quoted, bundle.features))
+        table = bundle.score(beside).select("_row.*", F.col("probability").alias(name))
+    return table
 
 
 def fit_or_load(

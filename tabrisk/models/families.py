@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from tabrisk.models.kernel import KernelSvm
 from tabrisk.models.learner import Learner
 from tabrisk.models.linear import LinearSvm, Logistic
+from tabrisk.models.search import LogRange
 from tabrisk.models.trees import BoostedTrees, RandomForest
 
 
@@ -74,3 +75,10 @@ GRIDS = {
         },
     },
 }
+
+# For random searches: strengths and rates may lie anywhere between the full grids' extremes.
+GRIDS["ranges"] = GRIDS["full"] | {
+    "logistic": {"c": LogRange(0.001, 100.0), "penalty": ["l2", "l1"]},
+    "linear_svm": {"c": LogRange(0.01, 10.0)},
+    "boosted_trees": GRIDS["full"]["boosted_trees"] | {"learning_rate": LogRange(0.01, 0.2)},
+}

@@ -6,9 +6,8 @@ import math
 import threading
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Mapping, Sequence
+from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
-from functools import partial
 from typing import Self
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -116,8 +115,23 @@ class Fold:
     rows: DataFrame
 
 
-# Gives the ``fold``, ``side``, ``label`` and ``margin`` of real rows by ``member``, a learner.
-Trial = Callable[[], DataFrame]
+@dataclass(frozen=True)
+class Trial:
+    """One fit in one fold, and the learners that it serves, by their number as ``member``."""
+
+    fold: Fold
+    members: dict[int, Learner]
+
+    @property
+    def length(self) -> int:
+        return max(learner.length for learner in self.members.values())
+
+    def __call__(self) -> DataFrame:
+        """Fit, and give the ``side``, ``label`` and ``margin`` of the real rows by ``member``."""
+        numbers, learners = list(self.members), list(self.members.values())
+        scored = learners[0].trial_margins(learners, self.fold.training, self.fold.rows)
+        by_member = F.inline(F.arrays_zip(F.lit(numbers), "margins")).alias("member", "margin")
+        return scored.select("side", "label", by_member)
 
 
 @dataclass(frozen=True)
@@ -135,6 +149,11 @@ class Learner(ABC):
         """A stage of which only ``margin`` is used; cheaper where probabilities take more fits."""
         return self.fit(training)
 
+    @property
+    def length(self) -> int:
+        """Of how many like parts the model consists. A fit can serve learners that are shorter."""
+        return 1
+
     def weights(self, counts: ClassCounts) -> tuple[float, float]:
         return class_weights(self.class_weight, counts)
 
@@ -142,21 +161,16 @@ class Learner(ABC):
         """A value that is equal for learners which :meth:`trial_margins` can serve with one fit."""
         return replace(self, class_weight=self.weights(counts))
 
-    @classmethod
-    def trials(cls, learners: Sequence[Self], folds: Sequence[Fold]) -> list[Trial]:
+    @staticmethod
+    def trials(learners: Sequence[Learner], folds: Sequence[Fold]) -> list[Trial]:
         """Independent steps that try every learner in every fold, sharing what fits they can."""
-
-        def trial(fold: Fold, members: list[int]) -> DataFrame:
-            together = [learners[member] for member in members]
-            scored = cls.trial_margins(together, fold.training, fold.rows)
-            by_member = F.inline(F.arrays_zip(F.lit(members), "margins")).alias("member", "margin")
-            return scored.select(F.lit(fold.number).alias("fold"), "side", "label", by_member)
-
-        sharing = defaultdict(list)
-        for member, learner in enumerate(learners):
-            for position, fold in enumerate(folds):
-                sharing[position, learner.shared_fit(fold.training.counts)].append(member)
-        return [partial(trial, folds[at], members) for (at, _), members in sharing.items()]
+        trials = []
+        for fold in folds:
+            sharing = defaultdict(dict)
+            for member, learner in enumerate(learners):
+                sharing[type(learner), learner.shared_fit(fold.training.counts)][member] = learner
+            trials += [Trial(fold, members) for members in sharing.values()]
+        return trials
 
     @classmethod
     def trial_margins(

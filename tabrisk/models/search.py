@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import itertools
 import json
+import math
 import random
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,23 +14,61 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.draws import SEED
 from tabrisk.models.learner import Learner
+from tabrisk.models.trial_log import TrialLog
 from tabrisk.models.validation import Fold, try_learners
 from tabrisk.operators.leaderboards import ordered_mean
 from tabrisk.runtime.storage import checkpoint
 
 RANDOM_DRAWS = 50
 
-Grid = Mapping[str, Sequence]
-
 _PLAIN_TYPES = (({int}, pa.int32()), ({int, float}, pa.float64()), ({str}, pa.string()))
 
 
+@dataclass(frozen=True)
+class LogRange:
+    """Any value between two positive bounds, each order of magnitude as likely as the next."""
+
+    low: float
+    high: float
+
+    def __post_init__(self) -> None:
+        if not 0 < self.low < self.high:
+            raise ValueError(f"a range needs 0 < low < high, not {self.low} and {self.high}")
+
+    def draw(self, generator: random.Random) -> float:
+        return self.low * (self.high / self.low) ** generator.random()
+
+
+Grid = Mapping[str, Sequence | LogRange]
+
+
 def candidates_from(grid: Grid, draws: int | None = None, seed: int = SEED) -> list[dict]:
-    """Every combination of a grid's values, or ``draws`` different ones taken at random."""
-    combinations = [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
-    if draws is None or draws >= len(combinations):
-        return combinations
-    return random.Random(seed).sample(combinations, draws)
+    """Every combination of a grid's values, or ``draws`` different ones taken at random.
+
+    Combinations are drawn by their number, so the grid may be far too large to list. A grid with a
+    :class:`LogRange` has no end of them, and can only be drawn from.
+    """
+    generator = random.Random(seed)
+
+    def drawn(values: Sequence | LogRange):
+        return values.draw(generator) if isinstance(values, LogRange) else generator.choice(values)
+
+    if any(isinstance(values, LogRange) for values in grid.values()):
+        if draws is None:
+            raise ValueError("a grid with ranges can only be searched at random")
+        return [{name: drawn(values) for name, values in grid.items()} for _ in range(draws)]
+    numbers = range(math.prod(map(len, grid.values())))
+    if draws is not None and draws < len(numbers):
+        numbers = generator.sample(numbers, draws)
+    return [_combination(grid, number) for number in numbers]
+
+
+def _combination(grid: Grid, number: int) -> dict:
+    """The combination of a number, counted from 0 with the last setting changing fastest."""
+    places = {}
+    for name in reversed(list(grid)):
+        number, places[name] = divmod(number, len(grid[name]))
+    return {name: values[places[name]] for name, values in grid.items()}
 
 
 @dataclass(frozen=True)
@@ -47,8 +85,16 @@ class SearchResult:
         return self.table.orderBy("place", "candidate").limit(count)
 
 
-def search(folds: Sequence[Fold], learner: Learner, candidates: Sequence[dict]) -> SearchResult:
-    """Cross-validate ``learner`` with each candidate's settings. The first of the best wins."""
+def search(
+    folds: Sequence[Fold],
+    learner: Learner,
+    candidates: Sequence[dict],
+    trial_log: TrialLog | None = None,
+) -> SearchResult:
+    """Cross-validate ``learner`` with each candidate's settings. The first of the best wins.
+
+    With the ``trial_log`` of these folds, a search that was stopped fits only what is left.
+    """
     if not candidates:
         raise ValueError("a search needs at least one candidate")
     learners = [learner.with_settings(settings) for settings in candidates]
@@ -62,7 +108,7 @@ def search(folds: Sequence[Fold], learner: Learner, candidates: Sequence[dict])
             F.stddev_pop(F.when(on_side, F.col("f1"))).alias(f"std_{side}_f1"),
         ]
     scores = (
-        try_learners(folds, learners, with_auc=False)
+        try_learners(folds, learners, with_auc=False, trial_log=trial_log)
         .groupBy((F.col("learner") + 1).alias("candidate"))
         .agg(*summaries)
     )

@@ -1,20 +1,31 @@
-"""The random forest and gradient-boosted trees. MLlib grows, saves and applies every kept model."""
+"""The random forest and gradient-boosted trees. MLlib grows, saves and applies every model.
+
+The first trees of an ensemble are an ensemble themselves. Candidates that differ only in their
+number of trees therefore share one fit, that of the longest, and are scored in stages.
+"""
 
 from __future__ import annotations
 
 import math
+from abc import abstractmethod
 from collections.abc import Hashable, Sequence
-from dataclasses import dataclass
-from functools import partial
-
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from dataclasses import dataclass, replace
+from typing import Self
+
+from pyspark.ml import Estimator, Model, PipelineModel
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tabrisk.functions.draws import SEED
-from tabrisk.models.adapter import with_plain_scores
-from tabrisk.models.boosting_steps import Booster
-from tabrisk.models.joint_boosting import boost_together
-from tabrisk.models.learner import Fold, Learner, TrainingSet, Trial
+from tabrisk.models.adapter import ToVector, with_plain_scores
+from tabrisk.models.learner import Learner, TrainingSet
 from tabrisk.operators.examples import ClassCounts, ClassWeight
 
 # The deepest tree that MLlib grows stands in for a tree of unlimited depth.
@@ -27,11 +38,52 @@ _FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": float}
 
 
 @dataclass(frozen=True)
-class RandomForest(Learner):
+class TreeEnsemble(Learner):
+    """A learner whose ``length`` is its number of trees."""
+
+    @abstractmethod
+    def estimator(self, width: int) -> Estimator:
+        """The MLlib estimator with these settings, for rows of ``width`` features."""
+
+    @staticmethod
+    @abstractmethod
+    def first_trees(model: Model, length: int) -> Model:
+        """An MLlib model of a fitted one's first trees, which it shares rather than copies."""
+
+    def fit(self, training: TrainingSet) -> PipelineModel:
+        return with_plain_scores(self.grow(training))
+
+    def grow(self, training: TrainingSet) -> Model:
+        return training.fit(self.estimator(training.width), self.weights(training.counts))
+
+    @classmethod
+    def trial_margins(
+        cls, learners: Sequence[Self], training: TrainingSet, rows: DataFrame
+    ) -> DataFrame:
+        """Fit the longest learner, and score every length in one pass over the rows, in the JVM."""
+        model = max(learners, key=lambda learner: learner.length).grow(training)
+        scored = ToVector().transform(rows)
+        for length in {learner.length for learner in learners}:
+            shorter = cls.first_trees(model, length).setProbabilityCol(f"after_{length}")
+            scored = shorter.setRawPredictionCol("").setPredictionCol("").transform(scored)
+        margins = (vector_to_array(f"after_{learner.length}")[1] - 0.5 for learner in learners)
+        return scored.withColumn("margins", F.array(*margins))
+
+
+def _of_parts(model: Model, *parts) -> Model:
+    """Another model of the same class. PySpark wraps no constructor that takes fitted trees."""
+    name = model._java_obj.getClass().getName()
+    return type(model)(model._new_java_obj(name, model.uid, *parts))
+
+
+@dataclass(frozen=True)
+class RandomForest(TreeEnsemble):
     """Gini trees on bootstrap draws. A ``max_depth`` of None is unlimited.
 
     No node of fewer than ``min_split`` rows is split. MLlib lacks that setting, so it is ensured
-    by asking for half as many rows in each child.
+    by asking for half as many rows in each child; see :attr:`fitted_min_leaf`. The trees are
+    independent, so the first ones of a longer forest differ from a shorter forest as a forest with
+    another seed does.
     """
 
     trees: int = 100
@@ -42,26 +94,49 @@ class RandomForest(Learner):
     max_features: str = "sqrt"
     seed: int = SEED
 
-    def fit(self, training: TrainingSet) -> PipelineModel:
+    @property
+    def length(self) -> int:
+        return self.trees
+
+    @property
+    def fitted_depth(self) -> int:
+        return UNLIMITED_DEPTH if self.max_depth is None else self.max_depth
+
+    @property
+    def fitted_min_leaf(self) -> int:
+        """The fewest rows in a leaf that honours both ``min_leaf`` and ``min_split``."""
+        return max(self.min_leaf, math.ceil(self.min_split / 2))
+
+    def estimator(self, width: int) -> RandomForestClassifier:
         if self.max_features not in _FEATURES_PER_SPLIT:
             raise ValueError(f"unknown max_features {self.max_features!r}")
-        features = max(1, int(_FEATURES_PER_SPLIT[self.max_features](training.width)))
-        depth = UNLIMITED_DEPTH if self.max_depth is None else self.max_depth
-        forest = RandomForestClassifier(
+        return RandomForestClassifier(
             numTrees=self.trees,
-            maxDepth=depth,
-            minInstancesPerNode=max(self.min_leaf, math.ceil(self.min_split / 2)),
-            featureSubsetStrategy=str(features),
-            cacheNodeIds=depth > _SHALLOW_DEPTH,
+            maxDepth=self.fitted_depth,
+            minInstancesPerNode=self.fitted_min_leaf,
+            featureSubsetStrategy=str(max(1, int(_FEATURES_PER_SPLIT[self.max_features](width)))),
+            cacheNodeIds=self.fitted_depth > _SHALLOW_DEPTH,
+            checkpointInterval=4,
             weightCol="weight",
             seed=self.seed,
         )
-        return with_plain_scores(training.fit(forest, self.weights(training.counts)))
+
+    def shared_fit(self, counts: ClassCounts) -> Hashable:
+        shape = self.fitted_depth, self.fitted_min_leaf, self.max_features
+        return shape, self.weights(counts), self.seed
+
+    @staticmethod
+    def first_trees(model: RandomForestClassificationModel, length: int) -> Model:
+        trees = model._java_obj.trees()[:length]
+        return _of_parts(model, trees, model.numFeatures, model.numClasses)
 
 
 @dataclass(frozen=True)
-class BoostedTrees(Learner):
-    """Regression trees boosted on log-loss, each on a share of the rows and of the features."""
+class BoostedTrees(TreeEnsemble):
+    """Regression trees boosted on log-loss, each on a share of the rows and of the features.
+
+    A round depends only on those before it, so the first ones of a longer fit are the shorter fit.
+    """
 
     rounds: int = 100
     max_depth: int = 6
@@ -71,11 +146,15 @@ class BoostedTrees(Learner):
     positive_weight: float = 1
     seed: int = SEED
 
+    @property
+    def length(self) -> int:
+        return self.rounds
+
     def weights(self, counts: ClassCounts) -> tuple[float, float]:
         return 1.0, float(self.positive_weight)
 
-    def fit(self, training: TrainingSet) -> PipelineModel:
-        booster = GBTClassifier(
+    def estimator(self, width: int) -> GBTClassifier:
+        return GBTClassifier(
             maxIter=self.rounds,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
@@ -85,15 +164,11 @@ class BoostedTrees(Learner):
             weightCol="weight",
             seed=self.seed,
         )
-        return with_plain_scores(training.fit(booster, self.weights(training.counts)))
 
     def shared_fit(self, counts: ClassCounts) -> Hashable:
-        return self
+        return replace(self, rounds=0)
 
-    @classmethod
-    def trials(cls, learners: Sequence[BoostedTrees], folds: Sequence[Fold]) -> list[Trial]:
-        """A single candidate is MLlib's own fit. Several share their passes over the rows."""
-        if len(set(learners)) == 1:
-            return super().trials(learners, folds)
-        boosters = [Booster(*(getattr(own, name) for name in Booster._fields)) for own in learners]
-        return [partial(boost_together, boosters, folds)]
+    @staticmethod
+    def first_trees(model: GBTClassificationModel, length: int) -> Model:
+        fitted = model._java_obj
+        return _of_parts(model, fitted.trees()[:length], fitted.treeWeights()[:length])

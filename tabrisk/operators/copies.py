@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +38,17 @@ def _fingerprint(df: DataFrame, columns: Sequence[str]) -> list[Column]:
     return [F.expr(f"xxhash64('{half}', {content})").alias(half) for half in ("high", "low")]
 
 
+def table_digest(df: DataFrame, **conditions) -> str:
+    """A name for a table's columns and rows, in any order of the rows, and for ``conditions``.
+
+    Fingerprints are summed, so a repeated row counts each time, and each task sends three numbers.
+    """
+    sums = (F.sum(F.col(half).cast("decimal(38, 0)")) for half in ("high", "low"))
+    totals = df.select(_fingerprint(df, df.columns)).agg(F.count("*"), *sums).first()
+    described = json.dumps([df.dtypes, totals, conditions], sort_keys=True, default=str)
+    return hashlib.sha256(described.encode()).hexdigest()[:32]
+
+
 def repeated_rows(df: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
     """The rows that equal a row with a smaller key, with that first key and the group's size."""
     rows = df.select(

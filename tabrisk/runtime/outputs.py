@@ -10,7 +10,7 @@ import uuid
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from tabrisk.runtime import storage
+from tabrisk.runtime import storage, versions
 from tabrisk.runtime.concurrency import run_together
 from tabrisk.sources.csv import write_csv
 
@@ -60,12 +60,15 @@ class Outputs:
         write_csv(table, self.path(name))
         log.info("wrote %s to %s", name, self.folder)
 
+    def store(self, name: str, table: DataFrame) -> None:
+        """Keep a table of any size as Parquet."""
+        storage.require_replaceable(self.spark, self.path(name))
+        table.write.mode("overwrite").parquet(self.path(name))
+
     def save_stage(self, name: str, fitted: Transformer) -> None:
-        """Keep a fitted ``pyspark.ml`` stage, so that other rows can be treated alike."""
-        storage.save_stage(self.spark, fitted, self.path(name))
+        """Keep a fitted ``pyspark.ml`` stage for other rows; ``versions.load_stage`` reads it."""
+        versions.save_stage(self.spark, fitted, self.path(name))
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set rows that a job cannot use aside, unchanged, as Parquet."""
-        folder = self.path("quarantine", name)
-        storage.require_replaceable(self.spark, folder)
-        rows.write.mode("overwrite").parquet(folder)
+        self.below("quarantine").store(name, rows)

@@ -7,14 +7,11 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_WRITTEN_BY_JOBS = re.compile(
-    r"part-.*|\..*\.crc|_SUCCESS|_temporary|metadata|stages|manifest\.json"
-)
+_WRITTEN_BY_JOBS = re.compile(r"part-.*|\..*\.crc|_SUCCESS|_temporary")
 
 _choosing_folder = threading.Lock()
 
@@ -101,12 +98,6 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
         raise ValueError(f"will not overwrite {folder}: it holds {foreign[0]}, which no job wrote")
 
 
-def save_stage(spark: SparkSession, fitted: MLWritable, path: str) -> None:
-    """Save a fitted stage or pipeline in place of any that was saved there before."""
-    require_replaceable(spark, path)
-    fitted.write().session(spark).overwrite().save(str(path))
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file without starting a job."""
     file_system, location = _locate(spark, path)
@@ -117,6 +108,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file that appears whole or not at all. Readers pass over its draft."""
+    folder, name = path.rsplit("/", 1)
+    draft = child(folder, f"_{name}.draft")
+    write_text(spark, draft, text)
+    move_marker(spark, draft, path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file without starting a job."""
     file_system, location = _locate(spark, path)

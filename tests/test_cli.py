@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from tabrisk.cli import main
+from tabrisk.models.bundle import Bundle
 from tests.support import csv_rows, note
 
 STAFF = 150
@@ -77,12 +78,12 @@ def test_raw_tables_are_prepared_profiled_trained_on_and_scored(raw, tmp_path):
     }
 
 
-def test_risk_straight_from_the_raw_tables(raw, tmp_path):
+def test_risk_straight_from_the_raw_tables(spark, raw, tmp_path):
     run("raw-risk", raw, tmp_path, "--roles", raw / "roles.json")
     scores = csv_rows(tmp_path / "scores")
     flagged = sorted(int(row["StaffId"]) for row in scores if row["prediction"] == "1")
     assert len(scores) == STAFF - 1 and flagged == list(range(5, STAFF, 5))
-    assert not {"StaffId", "Age"} & set(note(tmp_path / "model", "manifest")["features"])
+    assert not {"StaffId", "Age"} & set(Bundle.load(spark, tmp_path / "model").features)
 
 
 def test_an_absent_column_ends_the_job_with_its_name(raw, tmp_path, capsys):

@@ -6,9 +6,11 @@ import pytest
 from tabrisk.models.families import FAMILIES, GRIDS, RECIPES
 from tabrisk.models.learner import Learner
 from tabrisk.models.linear import LinearModel
-from tabrisk.models.search import candidates_from, search
+from tabrisk.models.search import LogRange, candidates_from, search
+from tabrisk.models.trial_log import TrialLog
 from tabrisk.models.validation import cross_validate, make_folds
-from tests.support import brute_force_auc, examples_from
+from tabrisk.runtime.concurrency import PARALLELISM_SETTING
+from tests.support import brute_force_auc, examples_from, rows_of
 
 LABELS = np.repeat([1, 0], [30, 120])
 SIGNAL = np.random.default_rng(8).normal(size=150) + 2 * LABELS
@@ -68,6 +70,32 @@ def test_the_first_best_candidate_wins_and_equal_fits_are_shared(folds):
     assert len(FITS) == 3 * 3
 
 
+def test_a_stopped_search_fits_only_what_is_left(spark, folds, tmp_path, monkeypatch):
+    candidates = candidates_from({"at": [0.5, 1.0, 1.5]})
+    expected = rows_of(search(folds, Threshold(), candidates).table)
+    trial_log, real_fit = TrialLog(spark, tmp_path, "first"), Threshold.fit
+    assert trial_log.table().isEmpty()
+
+    FITS.clear()
+    spark.conf.set(PARALLELISM_SETTING, "1")
+    try:
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(Threshold, "fit", lambda *both: real_fit(*both) if len(FITS) < 4 else 1 / 0)
+            search(folds, Threshold(), candidates, trial_log)
+    finally:
+        spark.conf.unset(PARALLELISM_SETTING)
+    assert trial_log.table().count() == 4 * 2
+    # This file stands for one that was being written at the stop.
+    (tmp_path / "experiment=first" / "_torn.json.draft").write_text('{"fold": 1, "sett')
+    assert rows_of(search(folds, Threshold(), candidates, trial_log).table) == expected
+    assert len(FITS) == 9
+
+    search(folds, Threshold(), [*candidates, {"at": 2.0}], trial_log)
+    assert len(FITS) == 12
+    search(folds, Threshold(), candidates[:1], TrialLog(spark, tmp_path, "other"))
+    assert len(FITS) == 15
+
+
 @pytest.mark.parametrize(
     ("size", "expected"), [("small", [3, 3, 12, 16]), ("full", [12, 8, 810, 3072])]
 )
@@ -85,3 +113,12 @@ def test_random_candidates_differ_and_repeat():
     assert len({tuple(settings.values()) for settings in drawn}) == 50
     assert drawn == candidates_from(grid, 50) != candidates_from(grid, 50, seed=1)
     assert len(candidates_from(GRIDS["full"]["logistic"], 50)) == 12
+
+
+def test_candidates_are_drawn_from_ranges_and_from_grids_too_large_to_list():
+    assert len(candidates_from(dict.fromkeys("abcdefghijkl", range(20)), 50)) == 50
+    ranged = {"c": LogRange(0.01, 100), "penalty": ["l1", "l2"]}
+    decades = np.floor(np.log10([own["c"] for own in candidates_from(ranged, 2000)]))
+    assert np.unique(decades, return_counts=True)[1] == pytest.approx([500] * 4, rel=0.15)
+    with pytest.raises(ValueError, match="only be searched at random"):
+        candidates_from(ranged)
