@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabrisk.functions.columns import named, quoted
 from tabrisk.runtime.concurrency import run_together
 from tabrisk.runtime.outputs import Outputs
-from tabrisk.schema import HR_RECORD
+from tabrisk.runtime.storage import stage
+from tabrisk.schema import EMPLOYEE_ID, HR_RECORD
 from tabrisk.sources import extracts
 
 
@@ -21,6 +23,30 @@ def load_extracts(
 
     Rejected lines are quarantined with their text and the reason, and all lines are accounted for.
     """
+    return extracts.typed_records(_audited_lines(spark, folder, outputs, schema), schema)
+
+
+def current_records(
+    spark: SparkSession,
+    folder: str,
+    outputs: Outputs,
+    schema: StructType = HR_RECORD,
+    key: str = EMPLOYEE_ID,
+) -> DataFrame:
+    """Of :func:`load_extracts`, the last record of each key, null too, and its number of ``lines``.
+
+    Files count in the order of their paths, so name them by when they were sent.
+    """
+    lines = _audited_lines(spark, folder, outputs, schema)
+    latest = F.max_by(F.struct(*map(quoted, schema.names)), "written").alias("latest")
+    records = extracts.typed_records(lines, schema, "written").groupBy(named(key))
+    counted = records.agg(latest, F.count("*").alias("lines"))
+    return stage(counted.select("latest.*", "lines"), "records")
+
+
+def _audited_lines(
+    spark: SparkSession, folder: str, outputs: Outputs, schema: StructType
+) -> DataFrame:
     lines = extracts.judge_lines(extracts.read_lines(spark, folder), schema)
     rejected = lines.where(F.col("status") == extracts.REJECTED).select("line_text", "reason")
     counts = lines.agg(
@@ -32,4 +58,4 @@ def load_extracts(
     )
     tally, _ = run_together(spark, [counts.first, partial(outputs.quarantine, "lines", rejected)])
     outputs.note("lines", **tally.asDict())
-    return extracts.typed_records(lines, schema)
+    return lines

@@ -12,10 +12,9 @@ from tabrisk.models.families import RECIPES, Recipe
 from tabrisk.operators import staff
 from tabrisk.operators.copies import with_row_key
 from tabrisk.operators.encoding import IndicatorEncoder
-from tabrisk.operators.resampling import ResamplingError
 from tabrisk.plans.cohort import Cohort
 from tabrisk.plans.preparation import join_tables, row_counts
-from tabrisk.plans.training import Trained, report_test_metrics, resampled
+from tabrisk.plans.training import Trained, report_test_metrics, resampled_if_possible
 from tabrisk.runtime.concurrency import run_together
 from tabrisk.runtime.outputs import Outputs
 from tabrisk.schema import HR_ROLES, LABEL, ROW_ID, SCALABLE_ROLES, Roles
@@ -45,12 +44,8 @@ def raw_tables_to_risk(
         )
         preparation = encoded.fit_preparation(recipe.standardize)
         examples = encoded.examples(preparation)
-        try:
-            training = resampled(examples, cohort.train_counts, recipe.sampler, outputs, seed)
-        except ResamplingError as reason:
-            # A small unit has too few leavers to resample; class weights still balance the fit.
-            outputs.note("resampling_skipped", reason=str(reason))
-            training = resampled(examples, cohort.train_counts, "none", outputs, seed)
+        counts = cohort.train_counts
+        training = resampled_if_possible(examples, counts, recipe.sampler, outputs, seed)
         stages = PipelineModel([encoder, *preparation, recipe.learner.fit(training)])
         Bundle(stages, nominal + numeric, recipe.settings()).save(spark, outputs.path("model"))
 

@@ -16,6 +16,8 @@ from tabrisk.models.families import Recipe
 from tabrisk.models.learner import TrainingSet
 from tabrisk.operators import metrics
 from tabrisk.operators.examples import ClassCounts
+from tabrisk.operators.leaderboards import compare_at_threshold
+from tabrisk.operators.resampling import ResamplingError
 from tabrisk.operators.splits import TEST_SHARE
 from tabrisk.plans.cohort import Cohort
 from tabrisk.runtime.outputs import Outputs
@@ -40,6 +42,18 @@ def resampled(
     return training
 
 
+def resampled_if_possible(
+    examples: DataFrame, counts: ClassCounts, sampler: str, outputs: Outputs, seed: int = SEED
+) -> TrainingSet:
+    """:func:`resampled`, or the rows as they are where a small unit has too few leavers for it."""
+    try:
+        return resampled(examples, counts, sampler, outputs, seed)
+    except ResamplingError as reason:
+        same = counts.described()
+        outputs.note(f"sampler_{sampler}", before=same, after=same, skipped=str(reason))
+        return TrainingSet.of(examples, "none", seed, counts)
+
+
 def saved_bundle(
     cohort: Cohort,
     recipe: Recipe,
@@ -87,6 +101,16 @@ def report_test_metrics(scores: DataFrame, outputs: Outputs) -> DataFrame:
     return test_metrics
 
 
+def report_comparison(test_scores: DataFrame, names: Sequence[str], outputs: Outputs) -> str:
+    """Keep the metrics of the named columns of probabilities, and name the first best by F1."""
+    tested = test_scores.unpivot("label", list(names), "model", "probability")
+    comparison = checkpoint(compare_at_threshold(tested, precedence=names))
+    outputs.report(comparison=comparison.select("model", *metrics.DECISIVE_METRICS, "best"))
+    best = comparison.where("best").select("model", "f1").first()
+    outputs.note("best", **best.asDict())
+    return best.model
+
+
 def train(
     table: DataFrame,
     recipe: Recipe,

@@ -17,8 +17,14 @@ ACCEPTED, SKIPPED, REJECTED = "accepted", "skipped", "rejected"
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file in or below ``folder``, as ``line_text``."""
-    return spark.read.text(str(folder), recursiveFileLookup=True).toDF("line_text")
+    """Every line of every file in or below ``folder``, as ``line_text``.
+
+    ``written`` rises with the files' paths and then with the lines of a file, however the files
+    are split between tasks. It serves only to compare lines within one job.
+    """
+    place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    lines = spark.read.text(str(folder), recursiveFileLookup=True)
+    return lines.select(F.col("value").alias("line_text"), F.struct(*place).alias("written"))
 
 
 def judge_lines(lines: DataFrame, schema: StructType) -> DataFrame:
