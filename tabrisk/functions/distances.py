@@ -23,7 +23,7 @@ def row_chunks(rows: int, width: int, most: int = _WORKING_CELLS) -> Iterator[sl
 
 
 def squared_norms(matrix: np.ndarray) -> np.ndarray:
-    return (matrix * matrix).sum(axis=1)
+    return (matrix * matrix).sum(axis=-1)
 
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -32,6 +32,21 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(squared_norms(left)[:, None] + squared_norms(right) - 2 * products, 0)
 
 
+def pair_distances(
+    left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
+    """The exact distance of each listed row of ``left`` from its listed row of ``right``."""
+    distances = np.empty(len(rows))
+    for part in row_chunks(len(rows), left.shape[1]):
+        distances[part] = np.sqrt(squared_norms(left[rows[part]] - right[columns[part]]))
+    return distances
+
+
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """Each of some sorted values' place among its equals, from 0."""
+    return np.arange(len(values)) - np.searchsorted(values, values)
+
+
 def k_means(points: np.ndarray, parts: int) -> np.ndarray:
     """Up to ``parts`` different centres, moved by Lloyd's steps from the first different points."""
     origin = np.median(points, axis=0)
@@ -95,7 +110,4 @@ def close_pairs(
         rows, stripe = np.nonzero(minima <= limit)
         hits, depth = np.nonzero(rough[rows, :, stripe] <= limit[rows])
         rows, columns = rows[hits] + chunk.start, depth * stripes + stripe[hits]
-        distances = np.empty(len(rows))
-        for part in row_chunks(len(rows), queries.shape[1]):
-            distances[part] = np.sqrt(squared_norms(queries[rows[part]] - corpus[columns[part]]))
-        yield rows, columns, distances
+        yield rows, columns, pair_distances(queries, rows, corpus, columns)

@@ -7,6 +7,8 @@
 3. A searched row lives in the cell of its nearest centre. The approximate search takes each row to
    a fixed number of its nearest cells. The exact search takes it to its own, and then to every
    cell whose border is nearer than the neighbours found there.
+4. Those few cells hold ever fewer of the true neighbours as the table grows. So the approximate
+   search measures its recall, and makes up the rest by :mod:`tabrisk.operators.descent`.
 
 A task takes one cell with a block of its visitors, and returns ``count`` neighbours for each.
 """
@@ -28,11 +30,13 @@ from tabrisk.functions.distances import (
     border_distances,
     close_pairs,
     k_means,
+    places_in_runs,
     row_chunks,
     squared_distances,
 )
 from tabrisk.functions.draws import SEED, draw, draw_below, draw_fraction
 from tabrisk.functions.matrices import from_binary, from_matrix, to_binary, to_lists, to_matrix
+from tabrisk.operators.descent import FOUND, Descent, Graph, Round, found_table, merge_found
 from tabrisk.operators.examples import EXAMPLE_COLUMNS
 from tabrisk.operators.joins import broadcast_if_small, never_broadcast
 from tabrisk.runtime.storage import checkpoint
@@ -40,7 +44,6 @@ from tabrisk.runtime.storage import checkpoint
 # A visit takes a row to a cell, to stay there if it is ``searched``, or else to search.
 _ROW = "row_id long, label int, searched boolean, radius double, point binary"
 _ROUTED = f"{_ROW}, cells array<struct<distance: double, cell: long>>"
-_NEIGHBOURS = "row_id long, neighbours array<struct<distance: double, row_id: long, label: int>>"
 
 # K-means cells are uneven, and one is cut again only if it is this many times too large.
 _CROWDED = 3
@@ -55,17 +58,18 @@ Choice = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 class NeighbourSearch:
     """How neighbours are searched, at any size of table.
 
-    The approximate search cuts n rows into about the cube root of n cells, or into more so that a
-    cell has about ``cell_rows``. It compares each row with those of its ``probes`` nearest cells;
-    more probes find more of the true neighbours. A cell has at most ``fan_out`` subcells, whose
-    centres are fitted on ``sample_rows`` rows for each. No setting changes an ``exact`` result.
+    Cells have about ``cell_rows`` rows. The approximate search compares each row with those of its
+    ``probes`` nearest cells, and goes on by ``descent`` as far as its recall calls for. A cell has
+    at most ``fan_out`` subcells, whose centres are fitted on ``sample_rows`` rows for each. No
+    setting changes an ``exact`` result.
     """
 
     exact: bool = False
     probes: int = 10
-    cell_rows: int = 16_384
+    cell_rows: int = 1024
     fan_out: int = 512
     sample_rows: int = 128
+    descent: Descent = Descent()
 
     def nearest(
         self, examples: DataFrame, count: int, rows: int | None = None, per_label: bool = False
@@ -76,6 +80,12 @@ class NeighbourSearch:
         ones go to the smaller id. A row is not its own neighbour, but its copies are. ``examples``
         is read several times; pass ``rows`` if its size is known.
         """
+        return self.graph(examples, count, rows, per_label).neighbours
+
+    def graph(
+        self, examples: DataFrame, count: int, rows: int | None = None, per_label: bool = False
+    ) -> Graph:
+        """The result of :meth:`nearest`, with an approximate search's recall and work by round."""
         rows = examples.count() if rows is None else rows
         start = {"radius": F.lit(math.inf), "cell": F.lit(0).cast("long")}
         points = examples.select(*EXAMPLE_COLUMNS).withColumns(start)
@@ -84,15 +94,21 @@ class NeighbourSearch:
         cells = _Cells(self, everyone, rows)
 
         found = cells.search(cells.visits, count, per_label)
-        if self.exact and cells.levels:
-            bounded = points.join(never_broadcast(found), "row_id").withColumns(
-                {"radius": _radius(count, per_label), "searched": F.lit(False)}
-            )
-            found = cells.search(cells.within_radius(bounded.drop("neighbours")), count, per_label)
-        return _keep_nearest(found, count, per_label) if cells.levels else found
+        if not cells.levels:
+            return Graph(found.drop("comparisons"), [Round(1.0, float(rows))])
+        if not self.exact:
+            members = cells.visits.rows.where("searched").select("row_id", "label", "point", "cell")
+            size = cells.visits.members, cells.visits.cells
+            return self.descent.refine(found, members, size, count, per_label)
+        bounded = points.join(never_broadcast(found.drop("comparisons")), "row_id").withColumns(
+            {"radius": _radius(count, per_label), "searched": F.lit(False)}
+        )
+        found = cells.search(cells.within_radius(bounded.drop("neighbours")), count, per_label)
+        return Graph(merge_found(found, count, per_label, count).drop("comparisons"), [])
 
 
-EXACT, APPROXIMATE = NeighbourSearch(exact=True), NeighbourSearch()
+# In many dimensions the exact search skips few cells, so it does best with few and large ones.
+EXACT, APPROXIMATE = NeighbourSearch(exact=True, cell_rows=16_384), NeighbourSearch()
 
 
 def neighbour_list(neighbours: DataFrame) -> DataFrame:
@@ -116,10 +132,10 @@ class _Visits:
             return
         counts = F.count("*").alias("load"), F.count_if("searched").alias("members")
         sizes = checkpoint(rows.groupBy("cell").agg(*counts))
-        cells, self.total, self.largest = sizes.agg(
-            F.count("*"), F.sum("load"), F.max("members")
+        self.cells, self.total, self.members, self.largest = sizes.agg(
+            F.count("*"), F.sum("load"), F.sum("members"), F.max("members")
         ).first()
-        self._sizes = broadcast_if_small(sizes, cells)
+        self._sizes = broadcast_if_small(sizes, self.cells)
 
     def with_sizes(self, table: DataFrame) -> DataFrame:
         if self.at_start:
@@ -152,10 +168,10 @@ class _Cells:
     def __init__(self, search: NeighbourSearch, rows: DataFrame, examples: int):
         self.settings, self.examples, self.levels = search, examples, []
         self.visits = _Visits(rows, at_start=examples)
-        fewest = 0 if search.exact else math.cbrt(examples)
-        cells = math.ceil(max(examples / search.cell_rows, fewest))
+        cells = math.ceil(examples / search.cell_rows)
         probes = 1 if search.exact else search.probes
-        limit, before = examples // max(cells, 1), math.inf
+        # Cells that every row would visit anyway need not be told apart.
+        limit, before = probes * search.cell_rows, math.inf
         while limit < self.visits.largest < before:
             before = self.visits.largest
             self.levels.append(self._centres(limit, examples / cells))
@@ -174,12 +190,15 @@ class _Cells:
         """What each visitor finds in each of its cells."""
         visitors, members = visits.rows.where("not searched"), visits.rows.where("searched")
         step = partial(_search_cell, count=count, per_label=per_label)
-        return visits.meet(visitors, members, step, _NEIGHBOURS)
+        return visits.meet(visitors, members, step, FOUND)
 
     def _centres(self, limit: int, cell_rows: float) -> DataFrame:
         """The ``centres`` of the subcells of each cell that has more than ``limit`` members."""
         members, settings = F.col("members"), self.settings
-        parts = F.least(F.greatest(F.round(members / cell_rows), F.lit(2)), F.lit(settings.fan_out))
+        # Where one level is not enough, each takes an equal part in the cutting.
+        wanted = F.greatest(F.round(members / cell_rows), F.lit(2))
+        levels = F.ceil(F.log(float(settings.fan_out), wanted))
+        parts = F.least(F.ceil(wanted ** (1 / levels)), F.lit(settings.fan_out))
         drawn = draw_fraction("centres", SEED, "cell", "row_id")
         sample = (
             self.visits.with_sizes(self.visits.rows.where("searched"))
@@ -215,20 +234,6 @@ def _radius(count: int, per_label: bool) -> Column:
     return F.coalesce(F.get("neighbours", count - 1)["distance"], F.lit(math.inf))
 
 
-def _keep_nearest(found: DataFrame, count: int, per_label: bool) -> DataFrame:
-    def of_label(label: Column) -> Column:
-        return F.slice(F.filter("found", lambda other: other["label"] == label), 1, count)
-
-    if per_label:
-        nearest = F.sort_array(F.flatten(F.transform(F.array_distinct("found.label"), of_label)))
-    else:
-        nearest = F.slice("found", 1, count)
-    merged = F.sort_array(F.flatten(F.collect_list("neighbours"))).alias("found")
-    # A row's visits seldom share a task, so there is nothing to combine ahead of the shuffle.
-    by_row = found.repartition("row_id").groupBy("row_id")
-    return by_row.agg(merged).select("row_id", nearest.alias("neighbours"))
-
-
 def _points(rows: pa.Table) -> np.ndarray:
     """Features are arrays until a row is first routed, and then raw bytes, which ship faster."""
     is_routed = "point" in rows.schema.names
@@ -289,15 +294,12 @@ def _search_cell(block: pa.Table, count: int, per_label: bool) -> pa.Table:
                 columns = among[columns]
                 order = np.lexsort((ids[columns], distances, rows))
                 order = order[ids[columns[order]] != own_ids[rows[order]]]
-                places = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-                order = order[places < count]
+                order = order[places_in_runs(rows[order]) < count]
                 kept.append((rows[order], columns[order], distances[order]))
     rows, columns, distances = map(np.concatenate, zip(*kept))
-    found = pa.StructArray.from_arrays(
-        [distances, ids[columns], labels[columns]], ["distance", "row_id", "label"]
-    )
-    lengths = np.bincount(rows, minlength=len(visitors))
-    neighbours = to_lists(found.take(np.argsort(rows, kind="stable")), lengths)
+    cells = members["cell"].to_numpy()
+    fields = {"row_id": ids[columns], "label": labels[columns], "cell": cells[columns]}
+    comparisons = np.full(len(visitors), len(members))
+    found = found_table(own_ids, comparisons, rows, distance=distances, **fields)
     # A visitor that found nothing within its radius has nothing to report.
-    reports = (lengths > 0) | np.isinf(radii)
-    return pa.table({"row_id": own_ids, "neighbours": neighbours}).filter(reports)
+    return found.filter((np.bincount(rows, minlength=len(visitors)) > 0) | np.isinf(radii))

@@ -55,7 +55,10 @@ def test_an_empty_table_has_no_neighbours(spark):
 
 @pytest.mark.parametrize(
     ("method", "recall"),
-    [(APPROXIMATE, 0.955), (NeighbourSearch(probes=16, cell_rows=100, fan_out=6), 0.9)],
+    [
+        (NeighbourSearch(cell_rows=200), 0.955),
+        (NeighbourSearch(probes=16, cell_rows=100, fan_out=6), 0.9),
+    ],
 )
 def test_the_approximate_search_finds_most_neighbours_and_repeats(spark, method, recall):
     points = np.random.default_rng(5).normal(size=(3000, 20))
@@ -66,6 +69,41 @@ def test_the_approximate_search_finds_most_neighbours_and_repeats(spark, method,
     assert search(spark, points, 5, method)[0] == found
 
 
+def recall_of(neighbours, points, among=None):
+    """The share of the first 400 rows' five true neighbours, of those ``among``, that were found."""
+    among = np.ones(len(points), bool) if among is None else among
+    hits = 0
+    for own, found in neighbours.where("row_id < 400").collect():
+        distances = np.sqrt(((points - points[own]) ** 2).sum(axis=1))
+        distances[own], distances[~among] = np.inf, np.inf
+        listed = [other for other in found if among[other.row_id]][:5]
+        assert len({other.row_id for other in listed}) == 5
+        assert all(other.distance == distances[other.row_id] for other in listed)
+        hits += sum(other.distance <= np.partition(distances, 4)[4] for other in listed)
+    return hits / 2000
+
+
+def test_descent_makes_up_the_recall_at_level_work_per_row(spark):
+    lean, work = NeighbourSearch(probes=4, cell_rows=64), []
+    for rows in (2000, 20_000):
+        points = np.random.default_rng(6).normal(size=(rows, 12))
+        graph = lean.graph(examples_from(spark, points, [0] * rows), 5)
+        first, last = graph.rounds[0], graph.rounds[-1]
+        assert first.recall < 0.9 and last.recall >= lean.descent.recall
+        assert recall_of(graph.neighbours, points) == pytest.approx(last.recall, abs=0.02)
+        work.append(last.comparisons)
+    assert work[1] < 2 * work[0] and work[1] < 2500
+
+
+def test_descent_serves_each_label_despite_copies_and_a_row_that_all_list(spark):
+    points, labels = np.random.default_rng(7).normal(size=(3000, 20)), np.arange(3000) % 4
+    points[2000:], points[1999] = points[2000], 0
+    lean = NeighbourSearch(probes=2, cell_rows=64)
+    graph = lean.graph(examples_from(spark, points, labels), 5, per_label=True)
+    assert len(graph.rounds) > 1 and graph.neighbours.where("size(neighbours) = 20").count() == 3000
+    assert recall_of(graph.neighbours, points, labels != 2) > 0.93
+
+
 def test_neighbours_of_each_label_serve_any_choice_of_labels(spark):
     points, labels = awkward_points(300), np.arange(300) % 4
     found = APPROXIMATE.nearest(examples_from(spark, points, labels), 3, per_label=True).collect()
