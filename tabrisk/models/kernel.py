@@ -10,43 +10,18 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.distances import squared_distances
-from tabrisk.functions.draws import SEED, draw
-from tabrisk.functions.matrices import from_matrix, to_matrix
+from tabrisk.functions.draws import SEED
 from tabrisk.models.learner import Learner, TrainingSet
 from tabrisk.models.linear import LinearSvm, MarginModel
+from tabrisk.models.nystrom import Kernel, Nystrom
 from tabrisk.operators.examples import ClassWeight
 from tabrisk.operators.stages import param
 
 KERNELS = ("rbf", "poly", "sigmoid", "linear")
 
-# Directions in which the landmarks' kernel matrix is this much weaker than in its strongest are
-# rounding noise, as when two landmarks are copies.
-_WEAKEST_DIRECTION = 1e-10
-
-
-def kernel_matrix(
-    left: np.ndarray, right: np.ndarray, kernel: str, gamma: float, degree: int
-) -> np.ndarray:
-    if kernel == "rbf":
-        return np.exp(-gamma * squared_distances(left, right))
-    products = gamma * (left @ right.T)
-    return products**degree if kernel == "poly" else np.tanh(products)
-
-
-def _kernel_products(landmarks: np.ndarray, weights: np.ndarray, shape: dict) -> Column:
-    """A row's kernel with each landmark, times a matrix of ``weights``."""
-
-    @F.arrow_udf("array<double>")
-    def products(features: pa.Array) -> pa.Array:
-        return from_matrix(kernel_matrix(to_matrix(features), landmarks, **shape) @ weights)
-
-    return products("features")
-
 
 class KernelModel(MarginModel):
     shape = param("shape", "the kernel's name, gamma and degree")
@@ -56,15 +31,16 @@ class KernelModel(MarginModel):
 
     def margin(self) -> Column:
         weights = np.array(self["coefficients"])[:, None]
-        products = _kernel_products(np.array(self["landmarks"]), weights, self["shape"])
-        return products[0] + self["intercept"]
+        weighted = Nystrom(Kernel(**self["shape"]), np.array(self["landmarks"]), weights)
+        return weighted.description()[0] + self["intercept"]
 
 
 @dataclass(frozen=True)
 class KernelSvm(Learner):
     """Hinge loss with one of :data:`KERNELS`.
 
-    ``gamma`` defaults to 1 / (number of features * variance of all training cells).
+    ``gamma`` defaults to 1 / (number of features * variance of all training cells). The
+    ``landmarks`` are chosen by ``sampling``, "leverage" or "uniform".
     """
 
     c: float = 1.0
@@ -75,6 +51,7 @@ class KernelSvm(Learner):
     class_weight: ClassWeight = "none"
     calibrated: bool = True
     seed: int = SEED
+    sampling: str = "leverage"
 
     def fit_margin(self, training: TrainingSet) -> MarginModel:
         return replace(self, calibrated=False).fit(training)
@@ -86,27 +63,23 @@ class KernelSvm(Learner):
         if self.kernel == "linear":
             return svm.fit(training)
 
-        shape = {"kernel": self.kernel, "gamma": self._gamma(training), "degree": self.degree}
-        drawn = training.rows.orderBy(draw("landmark", self.seed, "row_id")).take(self.landmarks)
-        landmarks = np.array([row.features for row in drawn])
-        strengths, directions = np.linalg.eigh(kernel_matrix(landmarks, landmarks, **shape))
-        strong = strengths > _WEAKEST_DIRECTION * strengths.max()
-        projection = directions[:, strong] / np.sqrt(strengths[strong])
-
-        description = _kernel_products(landmarks, projection, shape)
-        described = training.rows.withColumn("features", description)
-        linear = svm.fit(TrainingSet.store(described, training.counts, int(strong.sum())))
+        mapping = self.mapping(training.rows, training.width)
+        described = training.rows.withColumn("features", mapping.description())
+        linear = svm.fit(TrainingSet.store(described, training.counts, mapping.projection.shape[1]))
         return KernelModel(
-            shape=shape,
-            landmarks=landmarks.tolist(),
-            coefficients=(projection @ linear["coefficients"]).tolist(),
+            shape=mapping.kernel._asdict(),
+            landmarks=mapping.landmarks.tolist(),
+            coefficients=(mapping.projection @ linear["coefficients"]).tolist(),
             intercept=linear["intercept"],
             calibration=linear["calibration"],
         )
 
-    def _gamma(self, training: TrainingSet) -> float:
-        if self.gamma is not None:
-            return self.gamma
-        cells = training.rows.select(F.explode("features").alias("cell"))
-        variance = cells.agg(F.var_pop("cell")).first()[0]
-        return 1 / (training.width * variance) if variance else 1.0
+    def mapping(self, examples: DataFrame, width: int) -> Nystrom:
+        """The description in which the linear SVM would see these examples."""
+        gamma = self.gamma
+        if gamma is None:
+            cells = examples.select(F.explode("features").alias("cell"))
+            variance = cells.agg(F.var_pop("cell")).first()[0]
+            gamma = 1 / (width * variance) if variance else 1.0
+        kernel = Kernel(self.kernel, gamma, self.degree)
+        return Nystrom.fit(examples, kernel, self.landmarks, self.sampling, self.seed)

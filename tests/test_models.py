@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from tabrisk.models.calibration import calibrate, fit_sigmoids
 from tabrisk.models.kernel import KernelSvm
-from tabrisk.models.learner import FIT_TASKS_SETTING, Fold, TrainingSet
+from tabrisk.models.learner import FIT_TASKS_SETTING, Fold, Learner, TrainingSet
 from tabrisk.models.linear import LinearSvm, Logistic
+from tabrisk.models.nystrom import Kernel, Nystrom
 from tabrisk.models.trees import BoostedTrees, RandomForest
 from tests.support import brute_force_auc, examples_from, newton_logistic, svm_lower_bound
 
@@ -95,6 +96,35 @@ def test_kernels_separate_rings_that_a_line_cannot(spark):
     assert accuracy("linear") < 0.75
 
 
+def test_landmarks_by_leverage_come_nearer_the_exact_kernel(spark):
+    # Most rows crowd together, and twenty groups of five lie apart.
+    random = np.random.default_rng(2)
+    points = random.normal(0, 0.2, size=(1000, 4))
+    points[:100] += random.normal(0, 6, size=(20, 4)).repeat(5, axis=0)
+    examples, kernel = examples_from(spark, points, [0] * 1000), Kernel("rbf", 0.25)
+    exact = np.exp(-0.25 * ((points[:, None] - points) ** 2).sum(axis=2))
+
+    def errors_of(mapping):
+        return exact - mapping.apply(points) @ mapping.apply(points).T
+
+    by_leverage, even = (Nystrom.fit(examples, kernel, 40, own) for own in ("leverage", "uniform"))
+    errors = errors_of(by_leverage)
+    assert np.linalg.norm(errors) < np.linalg.norm(errors_of(even)) / 3
+    rmse = np.sqrt((errors[np.triu_indices(1000, 1)] ** 2).mean())
+    reported = by_leverage.errors(examples, 1000).first()
+    assert list(reported) == pytest.approx([np.trace(errors) / 1000, rmse, 499_500])
+    reshuffled = Nystrom.fit(examples.repartition(3), kernel, 40)
+    assert np.array_equal(reshuffled.landmarks, by_leverage.landmarks)
+
+
+@pytest.mark.parametrize("name", ["rbf", "poly", "sigmoid"])
+def test_fewer_different_rows_than_landmarks_are_described_without_loss(spark, name):
+    points, kernel = np.tile(np.eye(3), (20, 1)), Kernel(name, 0.5)
+    mapping = Nystrom.fit(examples_from(spark, points, [0] * 60), kernel, 16)
+    described = mapping.apply(points)
+    assert described @ described.T == pytest.approx(kernel.between(points, points), abs=1e-9)
+
+
 @pytest.mark.parametrize(
     ("learner", "native"),
     [
@@ -123,23 +153,32 @@ def test_kept_trees_are_mllib_s_own_and_score_without_python(training, capsys, l
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
-def test_joint_boosting_stands_for_mllib_s_fits(spark):
-    random = np.random.default_rng(12)
-    points = random.integers(0, 12, (1500, 5))
-    labels = np.int32(points[:, 0] * points[:, 1] + random.normal(0, 15, 1500) > 5 * points[:, 2])
-    examples = examples_from(spark, points, labels)
-    fitted = TrainingSet.of(examples.where("row_id < 1000"))
-    alike = [BoostedTrees(1, 3, positive_weight=2), BoostedTrees(9, 1, 0.2, positive_weight=3)]
-    close = [BoostedTrees(12, 3), BoostedTrees(8, 4, 0.2, row_share=0.8, feature_share=0.7)]
-    (trial,) = BoostedTrees.trials(alike + close, [Fold(1, fitted, with_own_sides(examples))])
-    found = trial().toArrow().sort_by("side").to_pandas()
-    for member, learner in enumerate(alike + close):
-        expected = column(learner.fit(fitted).transform(examples), "probability")
-        margins = found.margin[found.member == member].to_numpy()
-        if learner in alike:
-            assert 1 / (1 + np.exp(-margins)) == pytest.approx(expected, abs=1e-4)
-        areas = [brute_force_auc(labels[1000:], scores[1000:]) for scores in (margins, expected)]
-        assert areas[0] == pytest.approx(areas[1], abs=0.015)
+def margins_by_member(learners, training):
+    trials = Learner.trials(learners, [Fold(1, training, with_own_sides(training.rows))])
+    found = pa.concat_tables(trial().toArrow() for trial in trials).sort_by("side").to_pandas()
+    return len(trials), [own.margin.to_numpy() for _, own in found.groupby("member")]
+
+
+def test_one_boosted_fit_scores_its_shorter_candidates_exactly_as_their_own_fits(training):
+    shares = {"max_depth": 2, "row_share": 0.8, "feature_share": 0.7, "positive_weight": 2}
+    learners = [BoostedTrees(rounds, **shares) for rounds in (3, 7, 1)] + [BoostedTrees(2, 1)]
+    fits, margins = margins_by_member(learners, training)
+    assert fits == 2
+    for learner, staged in zip(learners, margins, strict=True):
+        expected = column(learner.fit(training).transform(training.rows), "margin")
+        assert staged == pytest.approx(expected, abs=1e-12)
+
+
+def test_forests_that_mllib_would_fit_alike_share_the_trees_of_the_longest(training):
+    longest = RandomForest(5, None, min_split=5)
+    learners = [replace(longest, trees=2), longest, RandomForest(3, 30, min_leaf=3)]
+    fits, margins = margins_by_member(learners, training)
+    probability = vector_to_array("probability")[1]
+    trees = longest.grow(training).trees
+    votes = np.array([column(tree.transform(training.vectors), probability) for tree in trees])
+    assert fits == 1
+    for learner, staged in zip(learners, margins, strict=True):
+        assert staged == pytest.approx(votes[: learner.trees].mean(axis=0) - 0.5)
 
 
 def test_a_single_boosted_candidate_scores_as_the_model_that_would_be_kept(training):
