@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 from tabrisk.functions.columns import named, quoted, require_columns
 from tabrisk.functions.missing import MISSING_TOKENS_SQL, missing_as_null
 from tabrisk.runtime.storage import require_replaceable
+from tabrisk.sources.records import whole_records
 from tabrisk.sources.tables import small_table
 
 # Numbers as a person would type them. Spark's own casts also take "1d", "0x1p3" or "inf".
@@ -40,6 +41,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _SHOWN_CHARACTERS = 40
 
 
@@ -72,44 +74,71 @@ def read_text_cells(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV file, or a folder of them, with every column as text.
 
     Surplus fields and broken quotes would shift values into other columns, so a quick look at the
-    lines refuses them first. Short lines end in nulls. Files are split between tasks, unless some
-    quoted field holds a line break.
+    lines refuses them first. Short lines end in nulls. Files are split between tasks, also where
+    quoted fields hold line breaks.
     """
     header = spark.read.options(**DIALECT).csv(str(path)).first()
     if header is None:
         raise ValueError(f"the CSV table at {path} has no header")
     names = _distinct_names(header)
-    as_text = ", ".join(f"{quoted(name)} string" for name in names)
     # With the names as they stand in the first file, Spark checks every other file's header.
     options = {"header": True, "enforceSchema": names != list(header), **DIALECT}
 
-    line = F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))
-    fields = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1
-    fits = F.when(line.contains('"'), has_fields(line, len(names))).otherwise(fields <= len(names))
+    line = F.ltrim("value", F.lit(_BYTE_ORDER_MARK))
+    is_short = _commas(line) < len(names)
+    fits = F.when(line.contains('"'), has_fields(line, len(names))).otherwise(is_short)
     odd_lines = spark.read.text(str(path)).where(~fits)
     quotes = F.regexp_count(line, F.lit('"'))
     odd, unclosed, example = odd_lines.agg(
         F.count("*"), F.count_if(quotes % 2 == 1), F.min(F.left(line, F.lit(_SHOWN_CHARACTERS)))
     ).first()
-    if odd and not (unclosed and unclosed % 2 == 0 and _spans_lines(spark, path, as_text, options)):
+    if not odd:
+        return spark.read.options(**options).csv(str(path), _as_text(names))
+    cells = _cells_across_lines(spark, path) if unclosed and unclosed % 2 == 0 else None
+    if cells is None:
         raise MalformedCsvError(
             f"the CSV table at {path} has {odd} lines with surplus fields or broken quotes,"
             f" such as: {example}"
         )
-    return spark.read.options(multiLine=bool(odd), **options).csv(str(path), as_text)
+    return cells
 
 
-def _spans_lines(spark: SparkSession, path: str, as_text: str, options: dict) -> bool:
-    """Whether all records have exactly their fields once quoted fields may hold line breaks."""
-    strict = {"multiLine": True, "mode": "FAILFAST", "unescapedQuoteHandling": "RAISE_ERROR"}
-    records = spark.read.options(**strict, **options).csv(str(path), as_text)
-    try:
-        records.write.format("noop").mode("overwrite").save()
-    except Py4JJavaError as failure:
-        if not any(sign in str(failure) for sign in ("MALFORMED", "TextParsingException")):
-            raise
-        return False
-    return True
+def _cells_across_lines(spark: SparkSession, path: str) -> DataFrame | None:
+    """The cells, if all records fit their header once quoted fields may hold line breaks.
+
+    A record of several lines must have all its fields, or two stray quotes could pass as one.
+    """
+    is_header = F.col("is_header")
+    unmarked = F.when(is_header, F.ltrim("record", F.lit(_BYTE_ORDER_MARK)))
+    records = whole_records(spark, path).withColumn("record", F.coalesce(unmarked, "record"))
+    record = F.col("record")
+    fields = _commas(F.regexp_replace(record, '"[^"]*+"', "")) + 1
+    spelling = F.when(is_header, F.lower(F.replace(record, F.lit('"'))))
+    broken, most, fewest, first, alike = records.agg(
+        F.count_if(~has_fields(record)),
+        F.max(fields),
+        F.min(F.when(F.col("lines") > 1, fields)),
+        F.min(F.when(is_header, F.struct("file", "record"))),
+        F.min(spelling) == F.max(spelling),
+    ).first()
+    if broken:
+        return None
+    if not alike:
+        raise MalformedCsvError(f"in {path}, some header does not conform to that of {first.file}")
+    names = _distinct_names(next(csv.reader([first.record])))
+    if {most, fewest or most} != {len(names)}:
+        return None
+    cells = F.from_csv(record, _as_text(names), DIALECT)
+    # A generator keeps later filters and projections from each splitting the record again.
+    return records.where(~is_header).select(F.inline(F.array(cells)))
+
+
+def _commas(text: Column) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+
+
+def _as_text(names: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)
 
 
 def _distinct_names(header: Sequence[str | None]) -> list[str]:

@@ -1,11 +1,13 @@
+import csv as plain_csv
 import math
+import random
 
 import pytest
 from pyspark.sql.types import DoubleType, StructType
 
 from tabrisk.functions.missing import MISSING_TOKENS
-from tabrisk.plans.ingestion import load_extracts
-from tabrisk.sources import csv, hr
+from tabrisk.plans.ingestion import current_records, load_extracts
+from tabrisk.sources import csv, hr, records
 from tests.support import assert_same_rows, csv_rows, note, rows_of
 
 LAYOUT = "employee_id long, name string, pay double"
@@ -101,6 +103,53 @@ def test_one_large_file_is_split_between_tasks(spark, tmp_path):
     assert cells.rdd.getNumPartitions() > 1 and cells.count() == 100_000
 
 
+@pytest.fixture
+def tiny_blocks(spark):
+    """Split even a small file between many tasks."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_records_with_line_breaks_are_found_across_blocks(spark, tmp_path, tiny_blocks):
+    draw = random.Random(1)
+    pieces = ["a", "é", ",", '"', "\n", "\r\n", "\n\n", "\r", "id,note"]
+    rows = [(str(n), "x" + "".join(draw.choices(pieces, k=n % 25))) for n in range(300)]
+    # One field runs through whole blocks, and other blocks hold no line break at all.
+    rows += [("300", "line\n" * 900), *((str(n), "plain") for n in range(301, 700))]
+    for name, ending in (("a.csv", "\r\n"), ("b.csv", "\n")):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            writer = plain_csv.writer(file, lineterminator=ending, quoting=plain_csv.QUOTE_ALL)
+            writer.writerows([("id", "the\nnote"), *rows[:5], (), *rows[5:]])
+    assert spark.read.text(str(tmp_path / "a.csv")).rdd.getNumPartitions() > 10
+    cells = csv.read_text_cells(spark, tmp_path)
+    assert cells.columns == ["id", "the\nnote"] and rows_of(cells) == sorted(rows * 2)
+    with pytest.raises(records.OpenQuoteError, match="a.csv has a quote that is not closed"):
+        records.whole_records(spark, tmp_path / "a.csv", max_field_bytes=1500)
+
+
+def test_files_with_line_breaks_must_share_their_header_and_close_their_quotes(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,"two\nlines"\n')
+    (tmp_path / "b.csv").write_text("note,id\nplain,2\n")
+    with pytest.raises(csv.MalformedCsvError, match="header does not conform"):
+        csv.read_text_cells(spark, tmp_path)
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text('id,note\n1,"open\n')
+    with pytest.raises(records.OpenQuoteError):
+        csv.read_text_cells(spark, tmp_path)
+
+
+def test_the_last_line_of_the_last_extract_is_the_current_record(
+    spark, tmp_path, outputs, tiny_blocks
+):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "1.csv").write_text("".join(f"{n % 3},early,{n}\n" for n in range(600)))
+    (tmp_path / "in" / "2.csv").write_text("0,late,1\n0,later,NA\n1,a,1,surplus\n,nobody,2\n")
+    current = current_records(spark, tmp_path / "in", outputs, StructType.fromDDL(LAYOUT))
+    latest = [(0, "later", None, 202), (1, "early", 598.0, 200), (2, "early", 599.0, 200)]
+    assert rows_of(current) == [(None, "nobody", 2.0, 1), *latest]
+
+
 def test_extract_lines_are_typed_skipped_or_quarantined(spark, tmp_path, outputs):
     # These lines, the broken ones too, are made up for the test.
     accepted = {
