@@ -10,6 +10,13 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_HOUR = 3600
 
+# The formats that can be told from the cells. The T stands for itself.
+TIME_FORMATS = tuple(
+    f"{day}HH:mm{seconds}"
+    for day in ("yyyy-MM-dd ", "yyyy-MM-ddT", "dd/MM/yyyy ", "MM/dd/yyyy ")
+    for seconds in ("", ":ss")
+)
+
 _EXACT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _DATE_IN_NAME = re.compile(r"(\d{4})\D?(\d\d)\D?(\d\d)")
 
@@ -22,10 +29,25 @@ def parse_time(text: Column, pattern: str | None = None) -> Column:
     """
     if pattern is None:
         return F.when(text.rlike(_EXACT_TIME), text.try_cast("timestamp_ntz"))
+    if pattern in TIME_FORMATS:
+        return exact_time(text, pattern)
     options = {"timestampNTZFormat": pattern, "sep": "\x1f"}
     return F.from_csv(text, "time timestamp_ntz", options)["time"]
 
 
+def exact_time(text: Column, time_format: str) -> Column:
+    """The time in a cell that is exactly a valid one in one of :data:`TIME_FORMATS`, else null."""
+
+    def part(field: str) -> Column:
+        return F.substring(text, time_format.index(field) + 1, len(field))
+
+    shape = re.sub("[yMdHms]", "[0-9]", time_format.replace("yyyy", "(?!0000)yyyy"))
+    fits = (F.octet_length(text) == len(time_format)) & text.rlike(rf"\A{shape}\z")
+    day = F.concat_ws("-", part("yyyy"), part("MM"), part("dd"))
+    clock = part(time_format[time_format.index("HH") :])
+    return F.when(fits, F.concat_ws(" ", day, clock).try_cast("timestamp_ntz"))
+
+
 def decimal_hour(time: Column) -> Column:
     """Hour plus minute / 60; seconds are ignored."""
     return F.hour(time) + F.minute(time) / 60

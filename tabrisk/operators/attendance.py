@@ -18,12 +18,16 @@ from tabrisk.functions.columns import named, quoted, require_columns
 from tabrisk.functions.missing import is_missing
 from tabrisk.operators.cells import per_column
 from tabrisk.operators.joins import balanced_join, broadcast_if_small, never_broadcast
+from tabrisk.operators.time_formats import chosen_format, format_votes
 from tabrisk.runtime.storage import checkpoint
 from tabrisk.schema import BADGE_FEATURES, EMPLOYEE_ID
 from tabrisk.sources.tables import is_columnar
 
 DAY_KEY = (EMPLOYEE_ID, "work_date")
 
+# In place of a pattern of the badge times: let each sheet's cells vote for its format.
+INFER = "infer"
+
 # Days with an arrival, the sum and the sum of squares of their arrival minute, days with both
 # times, and the seconds worked on those. All are doubles, which cannot overflow.
 TOTALS = ("arrival_days", "minutes", "squared_minutes", "worked_days", "worked_seconds")
@@ -35,6 +39,9 @@ _QUARTER = 66
 # An id whose rows would make more pairs than this is summed without pairing them.
 _MAX_PAIRS = 64
 
+# The patterns of the arrivals and of the departures.
+_Patterns = tuple[str | None, str | None]
+
 
 def sheet_dates(arrivals: DataFrame, departures: DataFrame | None = None) -> list[str]:
     """The date columns: all but the first of the arrival sheet. The departure sheet needs each."""
@@ -83,16 +90,25 @@ def _by_day(quarters: DataFrame, cells: Column | str = "cells") -> DataFrame:
     ).select(EMPLOYEE_ID, (F.col("first_day") + F.col("offset")).alias("day"), "cell")
 
 
+def _pattern_of(sheet: DataFrame, pattern: str | None, what: str = "the sheet") -> str | None:
+    return chosen_format(sheet_format_votes(sheet).collect(), what) if pattern == INFER else pattern
+
+
+def _patterns_of(arrivals: DataFrame, departures: DataFrame, pattern: str | None) -> _Patterns:
+    came = _pattern_of(arrivals, pattern, "the arrival sheet")
+    return came, _pattern_of(departures, pattern, "the departure sheet")
+
+
 def _pair(
-    came: DataFrame, left: DataFrame, pattern: str | None, join: Callable = DataFrame.join
+    came: DataFrame, left: DataFrame, patterns: _Patterns, join: Callable = DataFrame.join
 ) -> DataFrame:
     came, left = came.withColumnRenamed("cells", "came"), left.withColumnRenamed("cells", "left")
     joined = join(came, never_broadcast(left), [EMPLOYEE_ID, "first_day"])
     return _by_day(joined, F.arrays_zip("came", "left")).select(
         EMPLOYEE_ID,
         "day",
-        times.parse_time(F.col("cell.came"), pattern).alias("arrival"),
-        times.parse_time(F.col("cell.left"), pattern).alias("departure"),
+        times.parse_time(F.col("cell.came"), patterns[0]).alias("arrival"),
+        times.parse_time(F.col("cell.left"), patterns[1]).alias("departure"),
     )
 
 
@@ -102,9 +118,23 @@ def unpivot_sheet(sheet: DataFrame) -> DataFrame:
     return _by_day(_quarters(sheet, dates)).select(EMPLOYEE_ID, _work_date(dates), "cell")
 
 
+def sheet_format_votes(sheet: DataFrame) -> DataFrame:
+    """The votes of all cells of a sheet's date columns for each known time format."""
+    return format_votes(_by_day(_quarters(sheet, sheet_dates(sheet))))
+
+
+def sheet_times(sheet: DataFrame, pattern: str | None = INFER) -> DataFrame:
+    """One row per row and date of a sheet, with the cell as a ``time``, or null if it is none.
+
+    By default the format is the one that most cells fit. A tie is an error, not a guess.
+    """
+    time = times.parse_time(F.col("cell"), _pattern_of(sheet, pattern))
+    return unpivot_sheet(sheet).withColumn("time", time).drop("cell")
+
+
 def audit_cells(sheet: DataFrame, pattern: str | None = None) -> DataFrame:
     """Per date, how many of a sheet's cells are ``times``, ``missing`` and ``unreadable``."""
-    dates = sheet_dates(sheet)
+    dates, pattern = sheet_dates(sheet), _pattern_of(sheet, pattern)
     cells = _by_day(_quarters(sheet, dates))
     counts = cells.groupBy("day").agg(
         F.count("*").alias("cells"),
@@ -126,7 +156,8 @@ def pair_sheets(
     """
     dates = sheet_dates(arrivals, departures)
     join = partial(balanced_join, fan_out=min(len(dates), _QUARTER))
-    days = _pair(_quarters(arrivals, dates), _quarters(departures, dates), pattern, join)
+    patterns = _patterns_of(arrivals, departures, pattern)
+    days = _pair(_quarters(arrivals, dates), _quarters(departures, dates), patterns, join)
     return days.select(EMPLOYEE_ID, _work_date(dates), "arrival", "departure")
 
 
@@ -146,6 +177,7 @@ def sheet_totals(
 ) -> DataFrame:
     """The totals of the days of :func:`pair_sheets`, at a cost that is linear for any id."""
     dates = sheet_dates(arrivals, departures)
+    patterns = _patterns_of(arrivals, departures, pattern)
     sheets = [_quarters(sheet, dates) for sheet in (arrivals, departures)]
     came, left = (sheet.groupBy(_id(sheet)).count() for sheet in (arrivals, departures))
     hot = checkpoint(
@@ -156,18 +188,19 @@ def sheet_totals(
     )
     hot_ids = hot.count()
     if not hot_ids:
-        return day_totals(_pair(*sheets, pattern))
+        return day_totals(_pair(*sheets, patterns))
     hot = broadcast_if_small(hot, hot_ids)
     ordinary = (sheet.join(hot, EMPLOYEE_ID, "left_anti") for sheet in sheets)
     repeated = (sheet.join(hot, EMPLOYEE_ID, "left_semi") for sheet in sheets)
-    return day_totals(_pair(*ordinary, pattern)).union(_totals_unpaired(*repeated, pattern))
+    return day_totals(_pair(*ordinary, patterns)).union(_totals_unpaired(*repeated, patterns))
 
 
-def _totals_unpaired(arrivals: DataFrame, departures: DataFrame, pattern: str | None) -> DataFrame:
+def _totals_unpaired(arrivals: DataFrame, departures: DataFrame, patterns: _Patterns) -> DataFrame:
     """An id with a arrival rows and d departure rows has a * d pairs per date. Their totals follow
     from each sheet's own sums, which Spark takes before it shuffles."""
 
     def stamps(quarters: DataFrame, is_arrival: bool) -> DataFrame:
+        pattern = patterns[0] if is_arrival else patterns[1]
         second = times.epoch_seconds(times.parse_time(F.col("cell"), pattern))
         return _by_day(quarters).withColumns({"is_arrival": F.lit(is_arrival), "second": second})
 

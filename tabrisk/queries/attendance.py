@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tabrisk.functions.scores import encode_label
 from tabrisk.operators import attendance, statistics
 from tabrisk.plans.attendance_store import FeatureStore, refresh
+from tabrisk.plans.sheet_times import convert_sheets
 from tabrisk.runtime.outputs import Outputs
 from tabrisk.runtime.storage import checkpoint
 from tabrisk.schema import BADGE_FEATURES, LABEL
@@ -33,6 +34,14 @@ def badge_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.union(departures)
 
 
+def infer_time_formats(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """How many cells of each sheet fit each time format. A sheet is converted in its winner."""
+    sheets = dict(zip(SHEET_TABLES, _sheets(spark, data_dir), strict=True))
+    return convert_sheets(sheets, Outputs(spark, output_dir)).votes
+
+
 def daily_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employee's arrival, departure, arrival hour and hours worked on each date."""
     return attendance.with_hours(attendance.pair_sheets(*_sheets(spark, data_dir)))

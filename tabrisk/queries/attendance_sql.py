@@ -1,5 +1,8 @@
 """The attendance queries in DuckDB SQL."""
 
+import re
+
+from tabrisk.functions.times import TIME_FORMATS
 from tabrisk.queries.common_sql import DESCRIPTION_OF_X, long_form, missing
 
 
@@ -12,6 +15,20 @@ def _sheet_cells(sheet: str) -> str:
     )"""
 
 
+def _votes_for(time_format: str) -> str:
+    codes = {"yyyy": "%Y", "MM": "%m", "dd": "%d", "HH": "%H", "mm": "%M", "ss": "%S"}
+    layout = re.sub("|".join(codes), lambda field: codes[field[0]], time_format)
+    return f"""
+        SELECT sheet, '{time_format}' AS time_format, count(stamp) AS cells,
+               min(stamp) AS earliest, max(stamp) AS latest
+        FROM (SELECT sheet, try_strptime(x, '{layout}') AS parsed,
+                     CASE WHEN year(parsed) > 0 AND strftime(parsed, '{layout}') = x
+                          THEN parsed END AS stamp
+              FROM all_cells)
+        GROUP BY sheet
+    """
+
+
 _ARRIVAL_HOUR = "hour(arrival) + minute(arrival) / 60"
 _WORK_HOURS = "date_diff('microsecond', arrival, departure) / 3600e6"
 _FEATURES = f"""
@@ -41,6 +58,18 @@ BADGE_CELL_AUDIT = f"""
     GROUP BY ALL
 """
 
+INFER_TIME_FORMATS = f"""
+    WITH all_cells AS (
+        SELECT 'in_time' AS sheet, cell AS x FROM {_sheet_cells("in_time")}
+        UNION ALL SELECT 'out_time', cell FROM {_sheet_cells("out_time")}
+    )
+    SELECT *, cells > max(cells) OVER (
+        PARTITION BY sheet
+        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
+    ) AS chosen
+    FROM ({" UNION ALL ".join(map(_votes_for, TIME_FORMATS))})
+"""
+
 DAILY_ATTENDANCE = f"""
     SELECT *, {_ARRIVAL_HOUR} AS arrival_hour, {_WORK_HOURS} AS work_hours FROM ({_SHEET_DAYS})
 """
