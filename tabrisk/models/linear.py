@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.ml import Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.stat import Summarizer
@@ -92,6 +92,12 @@ class Logistic(Learner):
     tolerance: float = 1e-6
 
     def fit(self, training: TrainingSet) -> LinearModel:
+        model = self.regression(_without_constants(training))
+        coefficients = model.coefficients.toArray().tolist()
+        return LinearModel(coefficients=coefficients, intercept=model.intercept)
+
+    def regression(self, training: TrainingSet) -> LogisticRegressionModel:
+        """MLlib's own model, of dense or sparse vectors."""
         if self.penalty not in _L1_SHARE:
             raise ValueError(f"unknown penalty {self.penalty!r}; choose l1 or l2")
         weights = self.weights(training.counts)
@@ -104,9 +110,7 @@ class Logistic(Learner):
             standardization=False,
             weightCol="weight",
         )
-        model = _without_constants(training).fit(regression, weights)
-        coefficients = model.coefficients.toArray().tolist()
-        return LinearModel(coefficients=coefficients, intercept=model.intercept)
+        return training.fit(regression, weights)
 
 
 def _without_constants(training: TrainingSet) -> TrainingSet:

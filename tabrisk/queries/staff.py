@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tabrisk import schema
 from tabrisk.functions.columns import as_doubles, numeric_columns
-from tabrisk.functions.missing import all_present
+from tabrisk.functions.missing import all_finite, all_present
 from tabrisk.operators import join_audit, outliers, profile, quality, staff, statistics
 from tabrisk.operators.encoding import IndicatorEncoder
 from tabrisk.operators.scaling import Standardizer
+from tabrisk.operators.sparse import LevelDictionary
+from tabrisk.plans import level_effects as effects
 from tabrisk.runtime.outputs import Outputs
 from tabrisk.schema import EMPLOYEE_ID, HR_RECORD, LABEL, MEASURES, NOMINALS
 from tabrisk.sources import csv, extracts
@@ -132,6 +134,25 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def level_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every level of the nominal columns with its rows and the number of its indicator."""
+    return LevelDictionary.fit(_staff(spark, data_dir), NOMINALS).table
+
+
+def sparse_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The measures and indicators of each filled row as a sparse vector. The levels are saved."""
+    rows = _staff(spark, data_dir).select(EMPLOYEE_ID, *MEASURES, *NOMINALS)
+    filled = rows.where(all_present(rows.schema[name] for name in NOMINALS) & all_finite(MEASURES))
+    dictionary = LevelDictionary.fit(filled, NOMINALS)
+    dictionary.save(Outputs(spark, output_dir).path("levels"))
+    return dictionary.assemble(filled, MEASURES)
+
+
+def level_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How each department, role, field and travel group shifts the odds of leaving."""
+    return effects.level_effects(_staff(spark, data_dir), Outputs(spark, output_dir))
+
+
 def standardize_measures(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

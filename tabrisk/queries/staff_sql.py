@@ -15,11 +15,23 @@ _IS_INTEGER = "regexp_full_match({0}, ' *[+-]?[0-9]+ *')"
 _IS_DECIMAL = r"regexp_full_match({0}, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
 
 
-def _levels(columns: list[str], keep: str = "") -> str:
-    cells = long_form("general_data", repr(columns), keep, "VARCHAR")
+def _levels(columns: list[str], keep: str = "", table: str = "general_data") -> str:
+    cells = long_form(table, repr(columns), keep, "VARCHAR")
     return f"(SELECT name AS column_name, x AS level, kept FROM {cells} WHERE NOT {missing('x')})"
 
 
+def _dictionary(table: str) -> str:
+    order = f"list_position({list(NOMINALS)}, column_name), level"
+    return f"""
+        SELECT column_name, level, row_count,
+               CASE WHEN is_kept THEN count_if(is_kept) OVER (ORDER BY {order})::INT - 1
+               END AS indicator
+        FROM (SELECT column_name, level, count(*) AS row_count,
+                     level > min(level) OVER (PARTITION BY column_name) AS is_kept
+              FROM {_levels(list(NOMINALS), table=table)} GROUP BY column_name, level)
+    """
+
+
 def _fences(columns: list[str]) -> str:
     return f"""(
         SELECT name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3,
@@ -206,6 +218,28 @@ _FILLED = f"(SELECT * FROM general_data WHERE NOT ({' OR '.join(map(missing, NOM
 
 ONE_HOT_ENCODE = f"SELECT employee_id, indicators, active FROM {with_indicators(_FILLED)}"
 
+LEVEL_DICTIONARY = _dictionary("general_data")
+
+SPARSE_FEATURES = f"""
+    WITH filled AS MATERIALIZED (
+        SELECT *, row_number() OVER () AS line FROM {_FILLED}
+        WHERE len([x FOR x IN [{listed(MEASURES)}] IF isfinite(x)]) = {len(MEASURES)}
+    ), dictionary AS ({_dictionary("filled")}), entries AS (
+        SELECT kept AS line, list_position({list(MEASURES)}, name) - 1 AS place, x
+        FROM {long_form("filled", repr(list(MEASURES)), "line")} WHERE x <> 0
+        UNION ALL
+        SELECT kept, indicator + {len(MEASURES)}, 1
+        FROM {_levels(list(NOMINALS), "line", "filled")} JOIN dictionary USING (column_name, level)
+        WHERE indicator IS NOT NULL
+    )
+    SELECT employee_id, (SELECT count(indicator) + {len(MEASURES)} FROM dictionary) AS size,
+           coalesce(places, []) AS indices, coalesce(amounts, []) AS "values"
+    FROM filled LEFT JOIN (
+        SELECT line, list(place ORDER BY place) AS places, list(x ORDER BY place) AS amounts
+        FROM entries GROUP BY line
+    ) USING (line)
+"""
+
 STANDARDIZE_MEASURES = f"""
     SELECT employee_id, {listed(map(standardized, schema.HR_ORDINALS + MEASURES))} FROM general_data
 """
