@@ -5,17 +5,22 @@ from __future__ import annotations
 import itertools
 import zlib
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabrisk.llm.filter_audit import LaterCopy, audit_filters
 from tabrisk.llm.katz import fit_katz
 from tabrisk.llm.language_id import fit_language_identifier
+from tabrisk.llm.mentions import KINDS
+from tabrisk.llm.merkle import FIELDS, build_manifest, fold_proof, leaf_digest, proof_digest
 from tabrisk.llm.mixing import Mix, Source, mix_sources
 from tabrisk.llm.near_duplicates import NearDuplicates
 from tabrisk.llm.packing import Packing, pack_documents
+from tabrisk.llm.personal_data import PersonalData
 from tabrisk.llm.quality import fit_quality_classifier
 from tabrisk.llm.repeated_passages import remove_repeats
 from tabrisk.llm.similar_vectors import SimilarVectors
@@ -141,3 +146,57 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability of being good, learned from heuristic votes on the corpus."""
     docs = _documents(spark, data_dir)
     return fit_quality_classifier(docs).score(docs)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five filters remove from each source at each step of each of their 120 orders.
+
+    They fail texts that are short (A), repetitive (B), full of capitals (C), hold markup signs (D)
+    or copy an earlier one (E). The labels say how many good and toxic documents go with them.
+    """
+    text, words = F.coalesce("text", F.lit("")), F.col("words")
+    split = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    filters = {
+        "A": F.size(words) < 200,
+        "B": 2 * F.size(F.array_distinct(words)) < F.size(words),
+        "C": 50 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+        "E": LaterCopy(text),
+    }
+    docs = _documents(spark, data_dir).select("doc_id", "source", "text", split.alias("words"))
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    return audit_filters(docs, filters, "source", read_table(spark, data_dir, "labels"), losses).steps()
+
+
+def tampering_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in the corpus's manifest, and a drill of its proof: a third of the
+    documents are presented with their capitals A-Z lowered, and fail if that changed them."""
+    lowered = F.translate("text", ascii_uppercase, ascii_lowercase)
+    text = F.when(_in_fold(0, 3), lowered).otherwise(F.col("text"))
+    presented = leaf_digest([text if name == "text" else name for name in FIELDS])
+    manifest = build_manifest(_documents(spark, data_dir), attached={"presented": presented})
+    digests = {"proof_sha256": proof_digest(), "folded_root": fold_proof("attached.presented")}
+    folded = manifest.proofs().withColumns(digests).drop("proof", "attached")
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the spans of a known form, then all
+    spans, and how many of them were learned from their surroundings."""
+
+    def listed(spans: str) -> Column:
+        entries = F.transform(spans, lambda own: F.concat_ws(":", own.kind, own.start, own.end))
+        return F.array_join(entries, ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("base.kind", lambda own: own == kind)).cast("long")
+
+    found = PersonalData().find(_documents(spark, data_dir)).spans
+    return found.withColumn("base", F.filter("spans", lambda own: own["round"] == 0)).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        (F.size("spans") - F.size("base")).cast("long").alias("n_learned"),
+        (F.size("spans") > 0).alias("has_personal_data"),
+    )

@@ -1,5 +1,6 @@
 """The corpus queries that SQL can state, in DuckDB SQL."""
 
+from itertools import permutations
 from string import ascii_lowercase, ascii_uppercase
 
 from tabrisk.llm.queries import URL_RULES
@@ -54,3 +55,41 @@ GREATEST_INNER_PRODUCTS = f"""
           WHERE asking.vec_id % 20 = 0 AND asking.vec_id <> other.vec_id)
     QUALIFY rank <= 20
 """
+
+FILTER_INTERACTIONS = rf"""
+    WITH texts AS (
+        SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+               regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    ), judged AS (
+        SELECT part, good, toxic, [
+            if(len(words) < 200, 'A', '-'),
+            if(100 * len(list_distinct(words)) < 50 * len(words), 'B', '-'),
+            if(100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body), 'C', '-'),
+            if(regexp_matches(body, '[#$%&*|]'), 'D', '-'),
+            if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '-')
+        ] AS fails
+        FROM texts LEFT JOIN (
+            SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS toxic
+            FROM labels GROUP BY doc_id
+        ) USING (doc_id)
+    ), walked AS (
+        SELECT *, [strpos(filter_order, name) FOR name IN fails IF name <> '-'] AS places,
+               coalesce(list_min(places), 6) AS leaves_at
+        FROM (SELECT *, count(*) AS n FROM judged GROUP BY ALL),
+             (SELECT unnest({["".join(order) for order in permutations("ABCDE")]}) AS filter_order),
+             (SELECT unnest([1, 2, 3, 4, 5]) AS step)
+    ), counted AS (
+        SELECT part, filter_order, step,
+               sum(if(leaves_at > step, n, 0))::BIGINT AS kept,
+               sum(if(leaves_at = step, n, 0))::BIGINT AS removed,
+               sum(if(leaves_at < step AND step IN places, n, 0))::BIGINT AS redundant,
+               sum(if(places = [step], n, 0))::BIGINT AS unique_fails,
+               sum(if(leaves_at = step AND good, n, 0))::BIGINT AS good_lost,
+               sum(if(leaves_at = step AND toxic, n, 0))::BIGINT AS toxic_lost
+        FROM walked GROUP BY ALL
+    )
+    SELECT *, sum(removed) OVER (PARTITION BY part, filter_order[step])::BIGINT AS shapley,
+           filter_order[step] AS "filter"
+    FROM counted
+"""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 
@@ -64,3 +66,83 @@ def removal(rows, length: int) -> dict[int, tuple]:
         spans = [match.span() for match in re.finditer(b"\x01+", removed.tobytes())]
         result[doc_id] = len(raw), spans, np.frombuffer(raw, np.uint8)[~removed].tobytes()
     return result
+
+
+def sha256_of(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def _leaf_of(row, text: str | None) -> str:
+    fields = row.doc_id, row.source, row.lang, row.n_chars, text
+    return sha256_of(*("-" if own is None else f"{len(str(own).encode())}:{own}" for own in fields))
+
+
+def _tree_of(digests: list[str], arity: int) -> tuple[str, list[list]]:
+    """The root, and for each leaf the siblings before and after it at each level."""
+    proofs = [[] for _ in digests]
+    nodes = [(digest, [proof]) for digest, proof in zip(digests, proofs)]
+    while len(nodes) > 1:
+        runs, nodes = [nodes[at : at + arity] for at in range(0, len(nodes), arity)], []
+        for run in runs:
+            children = [digest for digest, _ in run]
+            for place, (_, below) in enumerate(run):
+                for proof in below:
+                    proof.append((children[:place], children[place + 1 :]))
+            nodes.append((sha256_of(*children), [proof for _, below in run for proof in below]))
+    return nodes[0][0], proofs
+
+
+def merkle_proofs(rows, arity: int = 8) -> list[tuple]:
+    """Each row with its leaf, subroot, root and proof."""
+    leaves = [(row, _leaf_of(row, row.text)) for row in rows]
+    leaves.sort(key=lambda own: (own[0].doc_id is not None, own[0].doc_id or 0, own[1]))
+    languages = sorted({row.lang for row in rows}, key=lambda own: [] if own is None else [own.encode()])
+    shards = [[own for own in leaves if own[0].lang == lang] for lang in languages]
+    trees = [_tree_of([leaf for _, leaf in shard], arity) for shard in shards]
+    root, top_proofs = _tree_of([subroot for subroot, _ in trees], arity)
+    return [
+        (row, leaf, subroot, root, proof + above)
+        for shard, (subroot, proofs), above in zip(shards, trees, top_proofs)
+        for (row, leaf), proof in zip(shard, proofs)
+    ]
+
+
+def tampering_report(rows) -> list[tuple]:
+    """Each row's digests, and where its proof leads once a third of the texts have been lowered."""
+    report = []
+    for row, leaf, subroot, root, proof in merkle_proofs(rows):
+        text = row.text
+        if text and row.doc_id is not None and zlib.crc32(str(row.doc_id).encode()) % 3 == 0:
+            text = text.encode().lower().decode()
+        folded = _leaf_of(row, text)
+        for before, after in proof:
+            folded = sha256_of(*before, folded, *after)
+        siblings = sha256_of(*(digest for before, after in proof for digest in before + after))
+        report.append((row.doc_id, leaf, subroot, root, siblings, folded, folded == root))
+    return report
+
+
+def personal_data_by_form(text: str | None) -> list[tuple[str, int, int]]:
+    """The kind, start and end of each address, card number and phone number."""
+
+    def digits(value: str) -> list[int]:
+        return [int(digit) for digit in re.findall("[0-9]", value)]
+
+    def is_card(value: str) -> bool:
+        own = digits(value)[::-1]
+        total = sum(own[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in own[1::2])
+        return 12 <= len(own) <= 19 and total % 10 == 0
+
+    forms = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
+    }
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in forms.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
+    return sorted(spans, key=lambda span: span[1])

@@ -13,7 +13,16 @@ from tokenizers import Tokenizer
 
 from tabrisk.llm import queries, queries_sql
 from tabrisk.llm.tokenization import tokenizer_file
-from tests.llm.brute_force import near_duplicate_classes, removal, tokens_of, words_of
+from tabrisk.sources.tables import read_table
+from tests.llm.brute_force import (
+    near_duplicate_classes,
+    personal_data_by_form,
+    removal,
+    sha256_of,
+    tampering_report,
+    tokens_of,
+    words_of,
+)
 from tests.support import assert_same_rows, data_folder, run_sql
 
 
@@ -35,8 +44,9 @@ def remainders(ids: pd.Index, modulus: int) -> np.ndarray:
         (queries.url_verdicts, queries_sql.URL_VERDICTS),
         (queries.near_duplicate_vectors, queries_sql.NEAR_DUPLICATE_VECTORS),
         (queries.greatest_inner_products, queries_sql.GREATEST_INNER_PRODUCTS),
+        (queries.filter_interactions, queries_sql.FILTER_INTERACTIONS),
     ],
-    ids=["urls", "near duplicates", "inner products"],
+    ids=["urls", "near duplicates", "inner products", "filters"],
 )
 def test_query_returns_the_rows_of_its_sql(spark, query, sql):
     folder = data_folder("sf0.1")
@@ -112,3 +122,21 @@ def test_quality_agrees_with_labels_that_it_never_saw(spark):
     labelled = found.join(table("labels"), how="inner")
     assert found.index.equals(table("documents").index)
     assert (labelled.kept == labelled.quality).groupby(labelled.quality).mean().min() > 0.95
+
+
+def test_tampering_is_found_as_by_a_plain_tree(spark):
+    folder = data_folder("sf0.01")
+    expected = tampering_report(read_table(spark, folder, "documents").collect())
+    assert_same_rows(queries.tampering_checks(spark, folder), expected)
+
+
+def test_personal_data_includes_all_that_has_a_known_form(spark):
+    found = answer(queries.personal_data_spans, spark)
+    for row, text in zip(found.itertuples(), table("documents").text, strict=True):
+        spans = personal_data_by_form(text)
+        kinds, entries = [kind for kind, *_ in spans], [":".join(map(str, own)) for own in spans]
+        assert list(row[1:5]) == [kinds.count(kind) for kind in ("email", "ip", "card", "phone")]
+        assert row.base_sha256 == sha256_of(",".join(entries))
+        assert [own for own in row.spans.split(",") if own in entries] == entries
+        assert row.spans.count(":") == 2 * (len(spans) + row.n_learned)
+    assert 0 < found.has_personal_data.mean() < 0.1
