@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tabrisk import schema
 from tabrisk.functions.draws import SEED
-from tabrisk.models.bundle import Bundle
+from tabrisk.models.bundle import Bundle, ModelStore
 from tabrisk.models.coefficients import TermTable
 from tabrisk.models.families import FAMILIES, GRIDS, RECIPES
 from tabrisk.models.search import RANDOM_DRAWS
@@ -27,11 +27,15 @@ from tabrisk.plans import (
     cohort,
     comparison,
     ensembles,
+    extract_training,
     ingestion,
+    level_effects,
+    model_refresh,
     preparation,
     raw_to_risk,
     reevaluation,
     scoring,
+    sheet_times,
     thresholds,
     training,
     tuning,
@@ -39,7 +43,7 @@ from tabrisk.plans import (
 )
 from tabrisk.runtime.outputs import Outputs
 from tabrisk.runtime.session import get_session, local_session
-from tabrisk.runtime.storage import checkpoint
+from tabrisk.runtime.storage import checkpoint, child
 from tabrisk.sources import hr
 from tabrisk.sources.csv import read_csv
 from tabrisk.streaming import attendance, monitoring, registers
@@ -53,10 +57,11 @@ def _prepared(args: argparse.Namespace, spark: SparkSession) -> DataFrame:
 
 
 def _raw(args: argparse.Namespace, spark: SparkSession) -> tuple[hr.RawTables, schema.Roles]:
-    raw = hr.RawTables.from_csv(spark, args.input, bool(args.roles))
-    if not args.roles:
-        return raw, schema.HR_ROLES
-    return raw, schema.Roles(**json.loads(Path(args.roles).read_text()))
+    return hr.RawTables.from_csv(spark, args.input, bool(args.roles)), _roles(args)
+
+
+def _roles(args: argparse.Namespace) -> schema.Roles:
+    return schema.Roles(**json.loads(Path(args.roles).read_text()) if args.roles else {})
 
 
 def _model(path: str, spark: SparkSession) -> scoring.SavedModel:
@@ -80,6 +85,29 @@ def ingest(args: argparse.Namespace, outputs: Outputs) -> None:
     outputs.export(f"{hr.STAFF_TABLE}.csv", records)
 
 
+def times(args: argparse.Namespace, outputs: Outputs) -> DataFrame:
+    """Find the time format of both badge sheets in a folder, and convert them."""
+    spark = outputs.spark
+    sheets = {own: hr.read_sheet(spark, child(args.input, f"{own}.csv")) for own in hr.SHEET_TABLES}
+    conversion = sheet_times.convert_sheets(sheets, outputs)
+    if conversion.refused:
+        raise ValueError("; ".join(conversion.refused.values()))
+    return conversion.votes
+
+
+def effects(args: argparse.Namespace, outputs: Outputs) -> None:
+    """Estimate each nominal level's odds of leaving from an HR table, for any number of levels."""
+    staff = read_csv(outputs.spark, args.input, None if args.roles else schema.HR_RECORD)
+    outputs.export("level_effects", level_effects.level_effects(staff, outputs, _roles(args)))
+
+
+def train_extracts(args: argparse.Namespace, outputs: Outputs) -> None:
+    """Load a folder of raw HR extracts, and train and compare classifiers on the latest records."""
+    recipes = {name: RECIPES[name] for name in args.models}
+    scores = extract_training.train_from_extracts(args.input, outputs, recipes, seed=args.seed)
+    outputs.export("scores", scores)
+
+
 def prepare(args: argparse.Namespace, outputs: Outputs) -> None:
     """Turn a folder with the five raw CSV tables into one numeric training table."""
     raw, roles = _raw(args, outputs.spark)
@@ -141,6 +169,30 @@ def tune(args: argparse.Namespace, outputs: Outputs) -> DataFrame:
     return tuning.full_tuning(_prepared(args, outputs.spark), outputs, _tuning(args))
 
 
+def retune(args: argparse.Namespace, outputs: Outputs) -> DataFrame:
+    """Tune a challenger to the model in use on a new table, and replace the model if that helps."""
+    spark, handed_over = outputs.spark, None
+    if args.handed_over:
+        model = _model(args.handed_over, spark)
+        handed_over = model.bundle() if isinstance(model, TermTable) else model
+    store = ModelStore(spark, args.store or outputs.path("model"))
+    table = _prepared(args, spark)
+    result = model_refresh.refresh_model(table, store, outputs, handed_over, _tuning(args))
+    outputs.export("scores", result.scores)
+    return store.table()
+
+
+def versions(args: argparse.Namespace, outputs: Outputs) -> DataFrame:
+    """List the versions of a saved model, and on request put another one into use."""
+    store = ModelStore(outputs.spark, args.input)
+    if args.roll_back:
+        store.roll_back()
+    elif args.use:
+        store.use(args.use, "chosen by hand")
+    outputs.report(model_versions=store.table())
+    return store.table()
+
+
 def ensemble(args: argparse.Namespace, outputs: Outputs) -> None:
     """Combine the classifiers by voting and by stacking, and save them as one model."""
     learners = {name: RECIPES[name].learner for name in args.models}
@@ -229,6 +281,10 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own
 
+    def with_grids(own: argparse.ArgumentParser, models: Sequence[str], grid: str) -> None:
+        own.add_argument("--models", nargs="+", choices=FAMILIES, default=models)
+        own.add_argument("--grid", choices=GRIDS, default=grid)
+
     raw, table, seeded, held_out, reusing, folded, searched = (options() for _ in range(7))
     raw.add_argument("--roles", help="JSON file of column roles, for tables of another layout")
     table.add_argument("--key", default=schema.ROW_ID, help="row key; derived if it is absent")
@@ -237,16 +293,18 @@ def _parser() -> argparse.ArgumentParser:
     held_out.add_argument("--test-share", type=float, default=TEST_SHARE)
     reusing.add_argument("--reuse", action="store_true", help="load saved models if there are any")
     folded.add_argument("--folds", type=int, default=FOLDS)
-    searched.add_argument("--models", nargs="+", choices=FAMILIES, default=FAMILIES)
-    searched.add_argument("--grid", choices=GRIDS, default="small")
     searched.add_argument("--search", choices=("grid", "random"), default="grid")
     searched.add_argument("--draws", type=int, default=RANDOM_DRAWS, help="of a random search")
     searched.add_argument("--sampler", choices=SAMPLERS, default="smote", help="within a search")
 
     job(ingest)
+    job(times)
+    job(effects, raw)
+    own = job(train_extracts, seeded)
+    own.add_argument("--models", nargs="+", choices=FAMILIES, default=FAMILIES)
     own = job(prepare, raw)
     own.add_argument("--cap-outliers", action="store_true")
-    own.add_argument("--time-pattern", help="of the badge times, if not yyyy-MM-dd HH:mm:ss")
+    own.add_argument("--time-pattern", help="of the badge times if not ISO, or the word infer")
     job(raw_risk, raw, seeded).add_argument("--model", choices=RECIPES, default="logistic")
     job(report, table)
     job(split, table, seeded, held_out)
@@ -258,9 +316,17 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--models", nargs="+", choices=RECIPES, default=FAMILIES)
     own.add_argument("--sampler", choices=SAMPLERS, default="smote")
     own = job(compare, table, seeded, folded, searched, reusing)
+    with_grids(own, FAMILIES, "small")
     own.add_argument("--no-cv", action="store_true", help="skip cross-validation")
     own.add_argument("--tune", action="store_true", help="compare tuned models")
-    job(tune, table, seeded, folded, searched)
+    with_grids(job(tune, table, seeded, folded, searched), FAMILIES, "small")
+    own = job(retune, table, seeded, folded, searched)
+    with_grids(own, ["logistic"], "full")
+    own.add_argument("--store", help="the folder of the model in use, if not OUTPUT/model")
+    own.add_argument("--handed-over", help="a saved bundle or a table of terms to start from")
+    choice = job(versions).add_mutually_exclusive_group()
+    choice.add_argument("--use", metavar="VERSION")
+    choice.add_argument("--roll-back", action="store_true")
     own = job(ensemble, table, seeded, folded)
     own.add_argument("--models", nargs="+", choices=RECIPES, default=FAMILIES)
     job(threshold)
