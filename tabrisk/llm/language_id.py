@@ -25,15 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabrisk.functions.matrices import from_matrix, to_lists
-from tabrisk.llm.arrays import (
-    hash_rows,
-    narrowed,
-    offsets_of,
-    owners_of,
-    ranges,
-    runs_of,
-    segment_sums,
-)
+from tabrisk.llm.arrays import hash_rows, narrowed, offsets_of, owners_of, ranges, segment_sums
+from tabrisk.llm.groups import with_sum_before
 from tabrisk.llm.scratch import Scratch, lasting_table
 from tabrisk.llm.sharing import share
 from tabrisk.llm.texts import (
@@ -45,28 +38,34 @@ from tabrisk.llm.texts import (
     split_words,
     valid_text,
 )
+from tabrisk.operators.joins import balanced_join
+from tabrisk.operators.ordering import in_slices
 from tabrisk.sources.tables import small_table
 
 UNDETERMINED = "und"
 
+# An entry takes 17 bytes, so every Python worker holds 17 MB of the model at most.
+BROADCAST_ENTRIES = 1_000_000
+
 # The level of whole words. Every other level is the length of its n-grams.
 _WORD = 0
 
 # A feature that a language lacks counts as this many times rarer than the rarest that can be seen.
 _UNSEEN_PENALTY = 100
 
-_TALLY = "has_letter boolean, words long, known long, totals array<double>, waiting array<string>"
+_TALLY = (
+    "has_letter boolean, words long, known long, totals array<double>,"
+    " waiting array<struct<word: string, uses: long>>"
+)
 
 
 class _Level(NamedTuple):
-    """The known features of one level, each with its entries for the languages that have it.
+    """The entries of one level in order of their features: one for each language that has it.
 
     An entry's gain is the feature's log frequency above that of an unseen feature.
     """
 
-    features: pd.Index
-    first_entry: np.ndarray
-    entry_count: np.ndarray
+    features: np.ndarray
     language: np.ndarray
     gain: np.ndarray
 
@@ -88,11 +87,12 @@ class LanguageIdentifier:
 
         The score is the best language's posterior probability times the share of the words of
         which anything is known, so a text in an unknown script scores 0. Ties go to the language
-        with more training words. A null or empty text, or one without a letter, is ``und`` with
-        score 0, and so is every text if no language was learned. Rows are judged one by one, also
+        with more training words, and then to the first by name. A null or empty text, or one
+        without a letter, is ``und`` with score 0, and so is every text if no language was learned.
+        A long text takes some twelve times its size in memory. Rows are judged one by one, also
         where ids are null or rows repeat. An empty table gives no rows; other columns are ignored.
         """
-        return self._judged(docs.select("doc_id", "text")).select("row.doc_id", "verdict.*")
+        return self._judged(docs, F.struct("doc_id")).select("row.doc_id", "verdict.*")
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows whose language is found with at least ``min_score``, with it in ``lang``.
@@ -103,14 +103,14 @@ class LanguageIdentifier:
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\pL"))
         return (
-            self._judged(docs)
+            self._judged(docs, F.struct("*"))
             .where(F.col("verdict.lang_pred") != UNDETERMINED)
             .where(F.col("verdict.score") >= min_score)
             .select(F.col("row").withField("lang", F.col("verdict.lang_pred")).alias("row"))
             .select("row.*")
         )
 
-    def _judged(self, docs: DataFrame) -> DataFrame:
+    def _judged(self, docs: DataFrame, row: Column) -> DataFrame:
         names = self.languages or [UNDETERMINED]
         # Level by level, so that the whole model is never held a second time as bytes.
         shared = {number: share(docs.sparkSession, own) for number, own in self.levels.items()}
@@ -123,23 +123,28 @@ class LanguageIdentifier:
 
         # Marked so that Spark does not evaluate it once for a filter and again for the result.
         tallied = tally.asNondeterministic()(valid_text()).alias("tally")
-        rows = docs.select(F.struct("*").alias("row"), tallied).select("row", "tally.*")
+        rows = docs.select(row.alias("row"), tallied).select("row", "tally.*")
         if self.stored:
+            numbered = rows.withColumn("number", F.monotonically_increasing_id())
+            rows = lasting_table(numbered, "tallies")
+            for level in shared.values():
+                level.unpersist()
             rows = self._with_stored_gains(rows)
         return rows.select("row", _verdict(names).alias("verdict"))
 
     def _with_stored_gains(self, rows: DataFrame) -> DataFrame:
         """Add to each row's tally what the tables know of its ``waiting`` words."""
         width = len(self.languages)
-        rows = lasting_table(rows.withColumn("number", F.monotonically_increasing_id()), "tallies")
-        waiting = rows.select("number", F.explode("waiting").alias("word"))
+        waiting = rows.select("number", F.inline("waiting"))
         # A hash stands for the word, which would otherwise be repeated beside each of its n-grams.
         waiting = waiting.withColumn("key", F.xxhash64("word"))
-        sums = F.array(*(F.sum(F.col("gains")[language]) for language in range(width)))
+        sums = F.array(*(F.sum(F.col("gains")[own] * F.col("uses")) for own in range(width)))
         with Scratch(rows.sparkSession, "words") as scratch:
-            gains = _stored_gains(waiting.drop("number").distinct(), width, self.stored, scratch)
-            by_row = waiting.join(gains, "key").groupBy("number")
-            more = lasting_table(by_row.agg(sums.alias("sums"), F.count("*").alias("hits")), "sums")
+            words = waiting.select("word", "key").distinct()
+            gains = _stored_gains(words, width, self.stored, scratch)
+            by_row = balanced_join(waiting.drop("word"), gains, ["key"]).groupBy("number")
+            hits = F.sum("uses").alias("hits")
+            more = lasting_table(by_row.agg(sums.alias("sums"), hits), "sums")
         totals = F.zip_with("totals", "sums", lambda total, added: total + added)
         known = F.col("known") + F.coalesce("hits", F.lit(0))
         joined = rows.drop("waiting").join(more, "number", "left")
@@ -147,7 +152,7 @@ class LanguageIdentifier:
 
 
 def fit_language_identifier(
-    docs: DataFrame, longest_ngram: int = 5, max_entries: int = 5_000_000
+    docs: DataFrame, longest_ngram: int = 5, max_entries: int = BROADCAST_ENTRIES
 ) -> LanguageIdentifier:
     """Count the words and n-grams of all rows that have a ``lang``; null texts add nothing.
 
@@ -178,10 +183,12 @@ def fit_language_identifier(
         )
         sums = F.sum("count").alias("total"), F.count("*").alias("size")
         totals = scratch.table(counts.groupBy("lang", "level").agg(*sums).coalesce(1), "totals")
-        return _assemble(counts, totals, max_entries)
+        return _assemble(counts, totals, max_entries, scratch)
 
 
-def _assemble(counts: DataFrame, totals: DataFrame, max_entries: int) -> LanguageIdentifier:
+def _assemble(
+    counts: DataFrame, totals: DataFrame, max_entries: int, scratch: Scratch
+) -> LanguageIdentifier:
     summary = totals.toArrow().to_pandas()
     words = summary[summary["level"] == _WORD]
     languages = words.sort_values(["total", "lang"], ascending=[False, True])["lang"].tolist()
@@ -197,13 +204,13 @@ def _assemble(counts: DataFrame, totals: DataFrame, max_entries: int) -> Languag
         own, room = entries.where(F.col("level") == level).drop("level"), room - sizes[level]
         if room >= 0:
             levels[level] = _level_of(own.toArrow())
-            pa.default_memory_pool().release_unused()
             continue
         gains = F.map_from_entries(F.collect_list(F.struct("language", "gain"))).alias("gains")
         stored[level] = lasting_table(own.groupBy("feature").agg(gains), "features")
         # A word needs only its own entries, but a mean over n-grams needs their whole level.
         if level == _WORD:
-            levels[level] = _level_of(_most_frequent(stored[level], max_entries))
+            levels[level] = _level_of(_most_frequent(stored[level], max_entries, scratch))
+    pa.default_memory_pool().release_unused()
     return LanguageIdentifier(languages, levels, stored)
 
 
@@ -211,25 +218,20 @@ def _backoff_order(levels: Iterable[int]) -> list[int]:
     return sorted(levels, key=lambda level: -math.inf if level == _WORD else -level)
 
 
-def _most_frequent(features: DataFrame, max_entries: int) -> pa.Table:
+def _most_frequent(features: DataFrame, max_entries: int, scratch: Scratch) -> pa.Table:
     """All the entries of as many of the most frequent features as there is room for."""
-    peak = F.array_max(F.map_values("gains")).alias("peak")
-    entries = (
-        features.select("feature", peak, F.explode("gains").alias("language", "gain"))
-        .orderBy(F.desc("peak"), "feature")
-        .limit(max_entries + 1)
-        .drop("peak")
-        .toArrow()
+    order, entries = [F.array_max(F.map_values("gains")).desc(), "feature"], F.size("gains")
+    sliced = scratch.table(in_slices(features, [], order), "sliced")
+    fitting = with_sum_before(sliced, "ahead", entries, [], order).where(
+        F.col("ahead") + entries <= max_entries
     )
-    # The one entry too many names the feature that no longer fits.
-    return entries.filter(pc.not_equal(entries["feature"], entries["feature"][-1]))
+    return fitting.select("feature", F.explode("gains").alias("language", "gain")).toArrow()
 
 
 def _level_of(entries: pa.Table) -> _Level:
     order = np.argsort(entries["feature"].to_numpy())
     features, language, gain = (column.to_numpy()[order] for column in entries.columns)
-    first, count = map(narrowed, runs_of(features))
-    return _Level(pd.Index(features[first]), first, count, narrowed(language), gain)
+    return _Level(features, narrowed(language), gain)
 
 
 def _letter_or_blank(character: str) -> str:
@@ -281,13 +283,12 @@ def _word_gains(
     for number in _backoff_order(levels):
         level, waiting = levels[number], np.flatnonzero(~is_known)
         word, feature = _features(words.take(waiting), number)
-        place = level.features.get_indexer(feature)
-        word, place = word[place >= 0], place[place >= 0]
-        entries = ranges(level.first_entry[place], level.entry_count[place])
-        language = level.language[entries].astype(np.int64)
-        cells = language * len(waiting) + np.repeat(word, level.entry_count[place])
+        first = np.searchsorted(level.features, feature)
+        count = np.searchsorted(level.features, feature, "right") - first
+        entries = ranges(first, count)
+        cells = level.language[entries].astype(np.int64) * len(waiting) + np.repeat(word, count)
         sums = np.bincount(cells, level.gain[entries], width * len(waiting))
-        hits = np.bincount(word, minlength=len(waiting))
+        hits = np.bincount(word[count > 0], minlength=len(waiting))
         gains[:, waiting] = sums.reshape(width, len(waiting)) / np.maximum(hits, 1)
         is_known[waiting] = hits > 0
     return gains, is_known
@@ -305,7 +306,7 @@ def _stored_gains(
         if found and words.isEmpty():
             break
         features = words.mapInArrow(partial(_with_features, level), "key long, feature long")
-        by_word = features.join(stored[level], "feature").groupBy("key")
+        by_word = balanced_join(features, stored[level], ["feature"]).groupBy("key")
         found.append(scratch.table(by_word.agg(means), "gains"))
         words = words.join(found[-1], "key", "left_anti")
     return reduce(DataFrame.union, found)
@@ -324,13 +325,15 @@ def _tally(texts: pa.Array, width: int, levels: dict[int, _Level]) -> pa.Array:
     totals = np.column_stack([segment_sums(own[words.codes], words.per_text) for own in gains])
     is_settled = is_known[words.codes]
     known = segment_sums(is_settled, words.per_text)
-    waiting = words.distinct.take(words.codes[~is_settled])
+    uses = (owners_of(words.per_text - known) << 32) + words.codes[~is_settled]
+    uses, counts = np.unique(uses, return_counts=True)
+    waiting = pa.record_batch({"word": words.distinct.take(uses & 0xFFFFFFFF), "uses": counts})
     columns = {
         "has_letter": pc.match_substring_regex(texts, r"\pL"),
         "words": words.per_text,
         "known": known,
         "totals": from_matrix(totals),
-        "waiting": to_lists(waiting, words.per_text - known),
+        "waiting": to_lists(waiting.to_struct_array(), np.bincount(uses >> 32, None, len(texts))),
     }
     return pa.record_batch(columns).to_struct_array()
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
+import re
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from tabrisk.llm.language_id import fit_language_identifier
@@ -77,6 +81,41 @@ def test_verdicts_do_not_depend_on_how_much_is_broadcast(spark, training, identi
     assert bounded.stored and bounded.identify(documents(spark, [])).isEmpty()
 
 
+def test_verdicts_are_those_of_counting_words_and_ngrams_plainly(spark, training, identifier):
+    def features(word: str, level: int) -> list[str]:
+        padded = f" {word} " if level > 1 else word
+        return [padded[at : at + level] for at in range(len(padded) - level + 1)] if level else [word]
+
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\W\d_]+", text.lower())
+
+    counts = {(lang, level): Counter() for lang in SYLLABLES for level in range(6)}
+    for text, lang in training.select("text", "lang").dropna().collect():
+        for word, level in itertools.product(words(text), range(6)):
+            counts[lang, level].update(features(word, level))
+    unseen = 1 / (100 * max(own.total() for own in counts.values()))
+
+    def log_share(word: str, lang: str) -> float:
+        for level in (0, 5, 4, 3, 2, 1):
+            own = counts[lang, level]
+            known = [f for f in features(word, level) if any(counts[x, level][f] for x in SYLLABLES)]
+            if known:
+                return np.log([own[feature] / own.total() or unseen for feature in known]).mean()
+
+    rng = random.Random(13)
+    texts = [f"{prose(rng, 1, 'en')}{prose(rng, 1, 'de')} {prose(rng, 1, 'fi')}" for _ in range(60)]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        odds = np.exp([sum(log_share(word, lang) for word in words(text)) for lang in SYLLABLES])
+        expected.append((doc_id, [*SYLLABLES][odds.argmax()], odds.max() / odds.sum()))
+    assert_same_rows(identifier.identify(documents(spark, enumerate(texts))), expected)
+
+
+def test_languages_that_tie_in_everything_go_by_name(spark):
+    docs = documents(spark, [(1, "same", "sv"), (2, "same", "da")])
+    assert rows_of(fit_language_identifier(docs).identify(docs)) == [(1, "da", 0.5), (2, "da", 0.5)]
+
+
 def test_empty_tables(spark, identifier):
     assert identifier.identify(documents(spark, [])).isEmpty()
     untaught = fit_language_identifier(documents(spark, []))

@@ -78,3 +78,20 @@ def test_a_corpus_without_language_labels_keeps_its_texts(spark):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_an_empty_table(spark, name, stage):
     assert stage(spark, documents(spark, []), "unused").isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("near_dedup", [1, 2, 3, 4]),
+        ("suffix_dedup", [1, 2, 3, 4]),
+        ("source_mix", [3, 4]),
+        ("packing", [None, 1, 2, 3, 4]),
+    ],
+)
+def test_a_later_stage_takes_null_empty_long_and_repeated_rows(spark, name, expected):
+    rng = random.Random(28)
+    rows = [(1, None), (2, ""), (3, prose(rng, 20_000)), (4, prose(rng, 30)), (None, "nobody's")]
+    docs = with_clashing_columns(documents(spark, [*rows, rows[3]]))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert {row.doc_id for row in result.select("doc_id").collect()} == set(expected)
