@@ -44,8 +44,8 @@ from tabrisk.sources.tables import small_table
 
 UNDETERMINED = "und"
 
-# An entry takes 17 bytes, so every Python worker holds 17 MB of the model at most.
-BROADCAST_ENTRIES = 1_000_000
+# An entry takes 17 bytes, so every Python worker holds 8.5 MB of the model at most.
+BROADCAST_ENTRIES = 500_000
 
 # The level of whole words. Every other level is the length of its n-grams.
 _WORD = 0
@@ -102,13 +102,27 @@ class LanguageIdentifier:
         """
         if not self.languages:
             return docs.where(F.col("text").rlike(r"\pL"))
-        return (
-            self._judged(docs, F.struct("*"))
-            .where(F.col("verdict.lang_pred") != UNDETERMINED)
-            .where(F.col("verdict.score") >= min_score)
-            .select(F.col("row").withField("lang", F.col("verdict.lang_pred")).alias("row"))
-            .select("row.*")
+        if "lang" not in docs.columns:
+            docs = docs.withColumn("lang", F.lit(None).cast("string"))
+        digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
+        language, score = F.col("verdict.lang_pred"), F.col("verdict.score")
+        found = F.when((language != UNDETERMINED) & (score >= min_score), language)
+        # Only verdicts that change a row are brought back to the texts, which need not move for few.
+        changes = lasting_table(
+            self._judged(docs, F.struct(digest, "lang"))
+            .select("row.*", found.alias("found"))
+            .where("(found = lang) is not true")
+            .groupBy("digest")
+            .agg(F.struct(F.max("found").alias("lang")).alias("change")),
+            "changes",
         )
+        rows = docs.select(F.struct("*").alias("row"), digest)
+        if changes.count() <= BROADCAST_ENTRIES:
+            rows = rows.join(F.broadcast(changes), "digest", "left")
+        else:
+            rows = balanced_join(rows, changes, ["digest"], "left")
+        row = F.col("row").withField("lang", F.coalesce("change.lang", "row.lang")).alias("row")
+        return rows.where("change is null or change.lang is not null").select(row).select("row.*")
 
     def _judged(self, docs: DataFrame, row: Column) -> DataFrame:
         names = self.languages or [UNDETERMINED]

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tabrisk.llm import language_id
 from tabrisk.llm.language_id import fit_language_identifier
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -57,6 +58,14 @@ def test_odd_texts(spark, identifier):
     assert [(row.lang, row.score) for row in kept.collect()] == [("de", "my score")] * 2
 
 
+def test_more_changed_rows_than_can_be_broadcast_are_joined(spark, identifier, monkeypatch):
+    monkeypatch.setattr(language_id, "BROADCAST_ENTRIES", 0)
+    german = prose(random.Random(15), 20, "de")
+    docs = documents(spark, [(1, german, "de"), (2, german, "en"), (3, german), (4, "12", "de")])
+    kept = identifier.keep_identified(docs).select("doc_id", "lang")
+    assert rows_of(kept) == [(1, "de"), (2, "de"), (3, "de")]
+
+
 def test_the_model_keeps_its_bound(training):
     levels = fit_language_identifier(training, max_entries=100).levels
     assert sum(len(level.gain) for level in levels.values()) == 100
