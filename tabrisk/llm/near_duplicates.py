@@ -30,6 +30,7 @@ from tabrisk.llm.groups import one_row_per_id, with_group_totals
 from tabrisk.llm.scratch import Scratch, lasting_table
 from tabrisk.llm.texts import binaries, bytes_of, small_batches, valid_text, whole_groups
 from tabrisk.llm.ties import Items, find_ties
+from tabrisk.operators.joins import broadcast_if_small
 
 # A text weighs this many shingles more than it has, which bounds the texts of a tile as well.
 _TEXT_WEIGHT = 1000
@@ -66,7 +67,8 @@ class NearDuplicates:
     def drop_from(self, docs: DataFrame) -> DataFrame:
         """The one row of each class that has the smallest id, with all its columns."""
         unique = one_row_per_id(docs, "doc_id")
-        copies = self._classes(unique).where("not kept")
+        copies = self._classes(unique).where("not kept").select("doc_id")
+        copies = broadcast_if_small(copies, copies.count())
         return unique.join(copies, unique["doc_id"] == copies["doc_id"], "left_anti")
 
     def _classes(self, docs: DataFrame) -> DataFrame:
