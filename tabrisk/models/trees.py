@@ -73,7 +73,30 @@ class TreeEnsemble(Learner):
 def _of_parts(model: Model, *parts) -> Model:
     """Another model of the same class. PySpark wraps no constructor that takes fitted trees."""
     name = model._java_obj.getClass().getName()
-    return type(model)(model._new_java_obj(name, model.uid, *parts))
+    return _wrapped(type(model), model._new_java_obj(name, model.uid, *parts))
+
+
+def _wrapped(kind: type[Model], java_model) -> Model:
+    """PySpark's wrapper of a fitted ensemble, without one for each tree until ``trees`` is read.
+
+    A new wrapper looks through all its attributes for parameters. That would wrap every tree, at
+    hundreds of calls into the JVM for each, and keep a search waiting on the Python driver.
+    """
+    model = kind.__new__(kind)
+    model.trees = None
+    model.__init__(java_model)
+    del model.trees
+    return model
+
+
+class _Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> Model:
+        return _wrapped(RandomForestClassificationModel, java_model)
+
+
+class _Booster(GBTClassifier):
+    def _create_model(self, java_model) -> Model:
+        return _wrapped(GBTClassificationModel, java_model)
 
 
 @dataclass(frozen=True)
@@ -110,7 +133,7 @@ class RandomForest(TreeEnsemble):
     def estimator(self, width: int) -> RandomForestClassifier:
         if self.max_features not in _FEATURES_PER_SPLIT:
             raise ValueError(f"unknown max_features {self.max_features!r}")
-        return RandomForestClassifier(
+        return _Forest(
             numTrees=self.trees,
             maxDepth=self.fitted_depth,
             minInstancesPerNode=self.fitted_min_leaf,
@@ -154,7 +177,7 @@ class BoostedTrees(TreeEnsemble):
         return 1.0, float(self.positive_weight)
 
     def estimator(self, width: int) -> GBTClassifier:
-        return GBTClassifier(
+        return _Booster(
             maxIter=self.rounds,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,

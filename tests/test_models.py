@@ -174,7 +174,9 @@ def test_forests_that_mllib_would_fit_alike_share_the_trees_of_the_longest(train
     learners = [replace(longest, trees=2), longest, RandomForest(3, 30, min_leaf=3)]
     fits, margins = margins_by_member(learners, training)
     probability = vector_to_array("probability")[1]
-    trees = longest.grow(training).trees
+    forest = longest.grow(training)
+    assert "trees" not in vars(forest) | vars(RandomForest.first_trees(forest, 2))
+    trees = forest.trees
     votes = np.array([column(tree.transform(training.vectors), probability) for tree in trees])
     assert fits == 1
     for learner, staged in zip(learners, margins, strict=True):
