@@ -22,7 +22,7 @@ from tabrisk.llm.near_duplicates import NearDuplicates
 from tabrisk.llm.packing import Packing, pack_documents
 from tabrisk.llm.personal_data import PersonalData
 from tabrisk.llm.quality import fit_quality_classifier
-from tabrisk.llm.repeated_passages import remove_repeats
+from tabrisk.llm.repeated_passages import long_passages, remove_repeats
 from tabrisk.llm.similar_vectors import SimilarVectors
 from tabrisk.llm.tokenization import tokenizer_file
 from tabrisk.llm.top_k import top_inner_products
@@ -123,14 +123,22 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses to repeats of 400 bytes, and a digest of what is left."""
+    """What each document loses to repeats of 400 bytes, and a digest of what is left.
+
+    Fifty words can be shorter than that, so repeated passages of over fifty words are also counted.
+    """
+    docs = _documents(spark, data_dir)
+    passages = long_passages(docs, words=50).select("doc_id", F.size("passages").alias("passages"))
+    cut = remove_repeats(docs, min_bytes=400)
     removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
-    return remove_repeats(_documents(spark, data_dir), min_bytes=400).select(
+    return cut.join(passages, "doc_id", "left").select(
         "doc_id",
         "n_bytes",
         removed.cast("long").alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.coalesce("passages", F.lit(0)).cast("long").alias("n_repeated_passages"),
+        F.col("passages").isNotNull().alias("has_repeated_passage"),
     )
 
 

@@ -53,6 +53,9 @@ from tabrisk.operators.joins import never_broadcast
 MIN_BYTES = 400
 BUCKET_BYTES = 1 << 20
 
+# Fifty words with their spaces are longer than this, even if they average only three letters.
+PASSAGE_BYTES = 200
+
 _ANCHOR_WORDS = 3
 _WINDOWS_PER_RUN = 4096
 
@@ -109,6 +112,22 @@ def without_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     )
 
 
+def long_passages(docs: DataFrame, words: int = 50, min_bytes: int = PASSAGE_BYTES) -> DataFrame:
+    """``doc_id`` and ``passages``: the spans of :func:`remove_repeats` of over so many words.
+
+    Documents without any are left out. Odd rows are treated as they are there.
+    """
+
+    def is_long(span: Column) -> Column:
+        passage = F.substring("bytes", span.start + 1, span.end - span.start).cast("string")
+        return F.regexp_count(F.make_valid_utf8(passage), F.lit(r"\S+")) > words
+
+    unique = one_row_per_id(docs, "doc_id").select("doc_id", "text")
+    marked = _with_spans(unique, min_bytes, BUCKET_BYTES)
+    passages = marked.select("doc_id", F.filter("spans", is_long).alias("passages"))
+    return lasting_table(passages, "passages").where(F.size("passages") > 0)
+
+
 def _with_spans(docs: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """Each ``doc_id`` with its whole ``row``, the ``bytes`` of its text and its ``spans``."""
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))

@@ -111,10 +111,17 @@ def test_trigrams_beat_the_unigram_yardstick_on_held_out_documents(spark):
 def test_removed_bytes_equal_counting_all_windows(spark):
     found = answer(queries.repeated_bytes, spark, "sf0.001")
     expected = removal(table("documents", "sf0.001").text.items(), 400)
-    assert list(found.itertuples(name=None)) == [
+    assert list(found.loc[:, :"kept_sha256"].itertuples(name=None)) == [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, (size, spans, kept) in expected.items()
     ]
+    texts = table("documents", "sf0.001").text
+    passages = [
+        sum(len(texts[doc_id].encode()[start:end].split()) > 50 for start, end in spans)
+        for doc_id, (_, spans, _) in removal(texts.items(), 200).items()
+    ]
+    assert found.n_repeated_passages.tolist() == passages
+    assert found.has_repeated_passage.tolist() == [count > 0 for count in passages]
 
 
 def test_quality_agrees_with_labels_that_it_never_saw(spark):

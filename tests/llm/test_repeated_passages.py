@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tabrisk.llm.difference_cover import COVERS, Sample, suffix_array
-from tabrisk.llm.repeated_passages import remove_repeats, without_repeats
+from tabrisk.llm.repeated_passages import long_passages, remove_repeats, without_repeats
 from tests.llm.brute_force import removal
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -69,5 +69,13 @@ def test_cleaned_texts_hold_whole_characters(spark):
     assert found == [(*row, "my kept") for row in expected]
 
 
+def test_passages_of_over_fifty_words_are_found_although_under_400_bytes(spark):
+    longer = " ".join(f"a{n:03d}" for n in range(51))
+    shorter = " ".join(f"b{n:03d}" for n in range(50))
+    rows = enumerate([f"x{longer}x", f"yy{longer}y", f"z{shorter}z", f"w{shorter}w", None], 1)
+    found = long_passages(documents(spark, rows)).collect()
+    assert sorted(found) == [(1, [(1, 255)]), (2, [(2, 256)])]
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).isEmpty()
