@@ -17,15 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tabrisk.llm.language_id import fit_language_identifier
 from tabrisk.llm.near_duplicates import NearDuplicates
 from tabrisk.llm.queries import standard_mix, standard_packing
-from tabrisk.llm.repeated_passages import without_repeats
+from tabrisk.llm.repeated_passages import PASSAGE_BYTES, without_repeats
 from tabrisk.llm.scratch import write_table
 from tabrisk.runtime import storage
 from tabrisk.runtime.session import get_session
 from tabrisk.sources.tables import read_table, spread
 
-# Fifty words with their spaces are longer than this, even if they average only three letters.
-PASSAGE_BYTES = 200
-
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that are in none of them.
@@ -58,7 +55,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Leave out or repeat documents, under their own ids, until each source has its share.
 
     Null is a source like any other. Rows without an id or without a word go, and rows that share an
-    id count once.
+    id count once. Ties between equal documents fall by a seeded draw on their ids.
     """
     return standard_mix(docs).documents(docs)
 
@@ -66,7 +63,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
-    Every row is packed, as often as it occurs. A null or empty text is the end token alone.
+    Every row is packed, as often as it occurs. A null or empty text is the end token alone. Pieces
+    that tie in length take their places in an order fixed by their ids.
     """
     return standard_packing(docs).placed()
 
