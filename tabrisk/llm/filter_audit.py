@@ -172,7 +172,7 @@ def audit_filters(
     A condition that is null passes, and a null ``part`` is the empty one. Every row counts, also
     where rows repeat or lack an id. Copies that tie in their id pass or fail :class:`LaterCopy`
     together, rows without an id pass it, and a null value equals an empty one. Texts of any length
-    are judged whole, and only digests of them are shuffled. An empty table has no parts and so gives
+    are judged whole, and only digests of them are shuffled. An empty table has no parts, and
     no rows. Columns that no condition names are ignored.
     """
     lattice, losses = Lattice(list(filters)), dict(losses or {})

@@ -107,7 +107,7 @@ class LanguageIdentifier:
         digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
         language, score = F.col("verdict.lang_pred"), F.col("verdict.score")
         found = F.when((language != UNDETERMINED) & (score >= min_score), language)
-        # Only verdicts that change a row are brought back to the texts, which need not move for few.
+        # Only verdicts that change a row go back to the texts, which need not move for a few.
         changes = lasting_table(
             self._judged(docs, F.struct(digest, "lang"))
             .select("row.*", found.alias("found"))

@@ -1,4 +1,4 @@
-"""Where a text holds personal data of a known form, or something else that looks like an identifier.
+"""Where a text holds personal data of a known form, or anything else like an identifier.
 
 Everything here is a column expression, and takes time about in proportion to the text. Positions
 count code points from 0, and an end is exclusive.
@@ -47,6 +47,10 @@ def _is_card(value: Column) -> Column:
     return _let(_digits(value), passes_luhn)
 
 
+def _is_phone_number(value: Column) -> Column:
+    return F.length(_digits(value)).between(9, 15)
+
+
 # Possessive repeats and look-behinds change no match here. They keep a long run of letters or
 # digits from being scanned again from each of its places, or from overflowing the stack.
 FORMS = {
@@ -56,7 +60,7 @@ FORMS = {
     ),
     "ip": Form(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     "card": Form(r"[0-9](?:[ -]?[0-9])++", _is_card),
-    "phone": Form(r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
+    "phone": Form(r"\+[0-9][ ().0-9-]+[0-9]", _is_phone_number),
 }
 KINDS = list(FORMS)
 
@@ -131,7 +135,8 @@ def _matches(text: Column, kind: int, form: Form) -> Column:
             return F.when(form.is_valid(values[at]), described)
 
         strides = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.filter(F.transform(_running(strides, operator.add), mention), lambda m: m.isNotNull())
+        ends = _running(strides, operator.add)
+        return F.filter(F.transform(ends, mention), lambda own: own.isNotNull())
 
     def if_any(values: Column) -> Column:
         found = _let(F.split(text, form.pattern), lambda gaps: placed(values, gaps))

@@ -20,7 +20,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabrisk.functions.columns import named
@@ -189,7 +189,7 @@ class Manifest:
         return joined.select("doc_id", "leaf", "subroot", *whole, *attached)
 
     def changes(self, docs: DataFrame) -> DataFrame:
-        """Each ``doc_id`` whose rows in ``docs`` are not those of the manifest, with its ``change``:
+        """Each ``doc_id`` whose rows in ``docs`` are not the manifest's, with its ``change``:
         "added", "removed" or "altered". A further or a lost copy of a row counts."""
         then = self.shards.leaves.select("doc_id", "leaf", F.lit(-1).alias("surplus"))
         now = docs.select("doc_id", leaf_digest(self.fields), F.lit(1))
@@ -259,7 +259,8 @@ def _write_ranked(rows: DataFrame, order: Sequence[str], path: str) -> DataFrame
     with Scratch(rows.sparkSession, "ranks") as scratch:
         # The number lets the range shuffle cut through a large group of equal rows.
         stored = scratch.table(rows.withColumn("number", F.monotonically_increasing_id()), "rows")
-        ordered = in_slices(stored, ["tree"], [*order, "number"]).sortWithinPartitions("tree", *order)
+        ordered = in_slices(stored, ["tree"], [*order, "number"])
+        ordered = ordered.sortWithinPartitions("tree", *order)
         sliced = scratch.table(ordered.withColumn("number", F.monotonically_increasing_id()), "cut")
         ahead = sum_before("rows", ["tree"], ["slice"]) - F.col("first")
         offsets = scratch.table(

@@ -35,7 +35,7 @@ _DIGITS = 6
 class Findings:
     """``rows`` has each input ``row`` with its ``spans``, and ``patterns`` the trusted patterns.
 
-    A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, a ``confidence``, and
+    A span has a ``kind``, a ``start`` and exclusive ``end`` in code points, a ``confidence``, and
     the ``round`` that found it: 0 for a known form. Spans stand by start and then kind. A learned
     one has the kind that its best pattern was mostly seen with.
     """
@@ -79,14 +79,15 @@ class PersonalData:
         return self._find(docs, F.struct("doc_id"))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """The rows of ``docs``, with each span of :meth:`find` replaced by a tag such as ``[EMAIL]``.
+        """The rows of ``docs``, with a tag such as ``[EMAIL]`` for each span of :meth:`find`.
 
         Overlapping spans go whole, with a tag for each. ``n_chars``, if there is such a column,
         follows the text. Rows without spans, and all other columns, stay as they are.
         """
         row = F.col("row").withField("text", F.col("cleaned"))
         if "n_chars" in docs.columns:
-            row = row.withField("n_chars", F.length("cleaned").cast(docs.schema["n_chars"].dataType))
+            length = F.length("cleaned").cast(docs.schema["n_chars"].dataType)
+            row = row.withField("n_chars", length)
         # At four bytes a character, a position is found without counting from the start.
         wide = F.when(F.size("spans") > 0, F.encode(F.make_valid_utf8("row.text"), "UTF-32"))
         cleaned = F.transform(F.array(wide), lambda text: _with_tags(text, F.col("spans")))[0]
@@ -117,7 +118,8 @@ class PersonalData:
             span = F.struct("start", "kind", "end", "confidence", learned_in)
             found = balanced_join(unknown, known, ["instance"]).groupBy("number")
             learned = lasting_table(found.agg(F.collect_list(span).alias("learned")), "learned")
-            patterns = lasting_table(patterns.withColumn("kind", label_at(KINDS, "kind")), "patterns")
+            named = patterns.withColumn("kind", label_at(KINDS, "kind"))
+            patterns = lasting_table(named, "patterns")
         return Findings(rows.join(learned, "number", "left").select("row", _spans()), patterns)
 
     def _telling(self, links: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -140,7 +142,7 @@ class PersonalData:
     def _bootstrap(
         self, links: DataFrame, telling: DataFrame, scratch: Scratch
     ) -> tuple[DataFrame, DataFrame]:
-        """The trusted patterns and the known instances, with ``kind``, ``confidence``, ``round``."""
+        """Trusted patterns and known instances, with ``kind``, ``confidence``, ``round``."""
         edges = balanced_join(links.select("pattern", "instance"), telling, ["pattern"])
         edges, trusted = scratch.table(edges, "edges"), []
         seeds = links.where(F.col("kind") != UNKNOWN).groupBy("instance")
@@ -160,12 +162,13 @@ class PersonalData:
     def _confident_patterns(self, edges: DataFrame, known: DataFrame) -> DataFrame:
         weight = F.round(F.sum("confidence"), _DIGITS).alias("weight")
         confidence = F.round(F.sum("weight") / (F.col("instances") + 1), _DIGITS)
+        support = F.sum("support").alias("support")
         return (
             balanced_join(edges, known, ["instance"])
             .groupBy("pattern", "instances", "kind")
             .agg(F.count("*").alias("support"), weight)
             .groupBy("pattern", "instances")
-            .agg(F.sum("support").alias("support"), _kind_by("weight"), confidence.alias("confidence"))
+            .agg(support, _kind_by("weight"), confidence.alias("confidence"))
             .where(F.col("support") >= self.min_support)
             .where(F.col("confidence") >= self.min_confidence)
         )
@@ -185,7 +188,7 @@ def _kind_by(score: str) -> Column:
 
 
 def _instances_of(edges: DataFrame, patterns: DataFrame) -> DataFrame:
-    """What the patterns hold. Its best left and its best right pattern are independent witnesses."""
+    """The instances of the patterns. The best pattern on each side is an independent witness."""
     is_left = F.col("pattern").endswith(SLOT)
     left, right = (
         F.max(F.when(on_side, F.col("confidence")).otherwise(0)) for on_side in (is_left, ~is_left)
@@ -217,7 +220,8 @@ def _with_tags(wide: Column, spans: Column) -> Column:
     mark = F.lit("\N{BYTE ORDER MARK}".encode("utf-32-be"))
 
     def piece(start: Column, end: Column) -> Column:
-        return F.decode(F.concat(mark, F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+        characters = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(mark, characters), "UTF-32")
 
     starts = F.array_prepend(F.sort_array(spans["end"]), 0)
     ends = F.array_append(spans["start"], (F.length(wide) / 4).cast("int"))

@@ -173,7 +173,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     docs = _documents(spark, data_dir).select("doc_id", "source", "text", split.alias("words"))
     losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
-    return audit_filters(docs, filters, "source", read_table(spark, data_dir, "labels"), losses).steps()
+    labels = read_table(spark, data_dir, "labels")
+    return audit_filters(docs, filters, "source", labels, losses).steps()
 
 
 def tampering_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def merkle_proofs(rows, arity: int = 8) -> list[tuple]:
     """Each row with its leaf, subroot, root and proof."""
     leaves = [(row, _leaf_of(row, row.text)) for row in rows]
     leaves.sort(key=lambda own: (own[0].doc_id is not None, own[0].doc_id or 0, own[1]))
-    languages = sorted({row.lang for row in rows}, key=lambda own: [] if own is None else [own.encode()])
+    languages = sorted({row.lang for row in rows}, key=lambda own: (own is not None, own))
     shards = [[own for own in leaves if own[0].lang == lang] for lang in languages]
     trees = [_tree_of([leaf for _, leaf in shard], arity) for shard in shards]
     root, top_proofs = _tree_of([subroot for subroot, _ in trees], arity)

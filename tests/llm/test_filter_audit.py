@@ -49,13 +49,9 @@ def test_ten_filters_share_each_removal_equally_among_those_that_it_fails(spark)
     divisors = range(2, 12)
     audit = audit_filters(docs, {f"by {d}": F.col("doc_id") % d == 0 for d in divisors})
     failed = [[d for d in divisors if n % d == 0] for n in range(1, 301)]
-    assert_same_rows(
-        audit.credits(),
-        [
-            ("", f"by {d}", 300 // d, failed.count([d]), math.fsum(1 / len(f) for f in failed if d in f))
-            for d in divisors
-        ],
-    )
+    shares = {d: math.fsum(1 / len(own) for own in failed if d in own) for d in divisors}
+    expected = [("", f"by {d}", 300 // d, failed.count([d]), shares[d]) for d in divisors]
+    assert_same_rows(audit.credits(), expected)
     steps = audit.steps([["by 4", "by 2"]], " > ").select("filter_order", "removed", "redundant")
     assert rows_of(steps) == [("by 4 > by 2", 75, 0), ("by 4 > by 2", 75, 75)]
     with pytest.raises(ValueError, match="too many orders"):

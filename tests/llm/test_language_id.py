@@ -93,7 +93,8 @@ def test_verdicts_do_not_depend_on_how_much_is_broadcast(spark, training, identi
 def test_verdicts_are_those_of_counting_words_and_ngrams_plainly(spark, training, identifier):
     def features(word: str, level: int) -> list[str]:
         padded = f" {word} " if level > 1 else word
-        return [padded[at : at + level] for at in range(len(padded) - level + 1)] if level else [word]
+        starts = range(len(padded) - level + 1)
+        return [padded[at : at + level] for at in starts] if level else [word]
 
     def words(text: str) -> list[str]:
         return re.findall(r"[^\W\d_]+", text.lower())
@@ -106,8 +107,8 @@ def test_verdicts_are_those_of_counting_words_and_ngrams_plainly(spark, training
 
     def log_share(word: str, lang: str) -> float:
         for level in (0, 5, 4, 3, 2, 1):
-            own = counts[lang, level]
-            known = [f for f in features(word, level) if any(counts[x, level][f] for x in SYLLABLES)]
+            own, every = counts[lang, level], [counts[other, level] for other in SYLLABLES]
+            known = [one for one in features(word, level) if any(seen[one] for seen in every)]
             if known:
                 return np.log([own[feature] / own.total() or unseen for feature in known]).mean()
 

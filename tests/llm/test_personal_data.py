@@ -52,7 +52,7 @@ def test_long_runs_and_many_matches_neither_stall_nor_overflow(spark):
 
 
 def test_identifiers_come_with_the_words_around_them(spark):
-    values = ["(555) 010-0123", "ann [at] example [dot] org", "fe80::1c2d", "@ann_smith", "AB-12345"]
+    values = ["(555) 010-0123", "ann [at] example [dot] org", "fe80::1c2d", "@ann_doe", "AB-12345"]
     texts = [f"Please, Call me: {value}. Thank you!" for value in [*values, "12345", "tomorrow"]]
     found = mentions(spark, texts)
     assert [text[own.start : own.end] for text, row in zip(texts, found) for own in row] == values
@@ -61,7 +61,7 @@ def test_identifiers_come_with_the_words_around_them(spark):
 
 @pytest.fixture(scope="module")
 def corpus(spark):
-    """"ring" is learned from full phone numbers, and "hotline" from the short ones found by it."""
+    """Full phone numbers teach "ring", and the short ones found by that teach "hotline"."""
     rng = random.Random(43)
     short = [f"555 01{n:02d}" for n in range(8)]
     lines = [f"ring +1 202 555 01{n:02d}" for n in range(40)] + [f"ring {n}" for n in short]
@@ -71,7 +71,8 @@ def corpus(spark):
     # One address, however often repeated, teaches nothing, and nor do a few among many others.
     lines += ["ask bob@example.org"] * 30 + ["ask room-101"]
     lines += [f"build 10.0.0.{n}" for n in range(6)] + [f"build v1.2.{n}00" for n in range(9)]
-    rows = [(n, f"\N{GRINNING FACE} {line}; {prose(rng, 1)}x{'y' * n}") for n, line in enumerate(lines)]
+    face = "\N{GRINNING FACE}"
+    rows = [(n, f"{face} {line}; {prose(rng, 1)}x{'y' * n}") for n, line in enumerate(lines)]
     rows += [(498, "pay 4111111111111111"), (499, "pay x_1 4111111111111111")]
     rows += [(500, None), (501, ""), (None, "ring 555 0100"), rows[40]]
     rows += [(502, "\ufeffa 1.2.3.4@example.org\ufeff +4111 1111 1117")]
@@ -86,7 +87,8 @@ def test_patterns_find_new_identifiers_round_by_round_and_do_not_drift(corpus):
     assert sorted(patterns) == [("hotline _", "phone", 2, hotline), ("ring _", "phone", 1, ring)]
 
     texts, rows = dict(corpus.select("doc_id", "text").collect()), findings.spans.collect()
-    learned = [(texts[row.doc_id][s.start : s.end], s.round) for row in rows for s in row.spans if s.round]
+    found = [(texts[row.doc_id][s.start : s.end], s.round) for row in rows for s in row.spans]
+    learned = [(value, number) for value, number in found if number]
     expected = [(f"555 01{n:02d}", 1) for n in [*range(8), *range(8), 0, 0]] + [("555 0999", 2)] * 2
     expected.append(("4111111111111111", 1))
     assert sorted(learned) == sorted(expected)
