@@ -14,7 +14,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -97,7 +97,7 @@ class LevelDictionary:
         """Replace the nominal columns by ``indicators``, the rising numbers of those that are 1.
 
         A missing cell or an unseen level fails the job or, with ``ignore_unseen``, sets none. A
-        column's levels are broadcast up to ``broadcast_bytes``, and else joined with hot ones split.
+        column's levels are broadcast up to ``broadcast_bytes``, else joined with hot ones split.
         """
         require_columns(df.columns, self.sizes, "the table to encode")
         for name, size in self.sizes.items():
@@ -117,11 +117,13 @@ class LevelDictionary:
         return df.withColumn("indicators", active).drop(*self.sizes)
 
     def assemble(self, df: DataFrame, numeric: Sequence[str] = (), **options) -> DataFrame:
-        """Replace the ``numeric`` and nominal columns by the ``size``, ``indices`` and ``values`` of
-        a sparse vector: the numbers, which must be finite, then the indicators of :meth:`encode`."""
+        """Replace the features by the ``size``, ``indices`` and ``values`` of a sparse vector.
+
+        The ``numeric`` columns, which must be finite, come before the indicators of :meth:`encode`.
+        """
         require_columns(df.columns, numeric, "the table to assemble")
-        complaint = F.lit(f"a row to assemble lacks a finite number in {', '.join(numeric)}")
-        numbers = F.when(all_finite(numeric), as_doubles(numeric)).otherwise(F.raise_error(complaint))
+        failure = F.raise_error(f"a row to assemble lacks a finite number in {', '.join(numeric)}")
+        numbers = F.when(all_finite(numeric), as_doubles(numeric)).otherwise(failure)
         places = F.array_compact(F.transform("_numbers", lambda x, place: F.when(x != 0, place)))
         shifted = F.transform("indicators", lambda indicator: indicator + len(numeric))
         ones = F.array_repeat(F.lit(1.0), F.size("indicators"))

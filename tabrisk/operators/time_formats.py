@@ -20,7 +20,7 @@ class TimeFormatError(ValueError):
 
 def format_votes(cells: DataFrame, column: str = "cell") -> DataFrame:
     """For each ``time_format``: the ``cells`` that fit it, their ``earliest`` and ``latest`` time,
-    and whether it is ``chosen``, by fitting strictly more than every other. A task sends one row."""
+    and whether it is ``chosen``, by fitting more than every other. A task sends one row."""
     names = [f"as_{number}" for number in range(len(TIME_FORMATS))]
     readings = cells.select(*(exact_time(F.col(column), own) for own in TIME_FORMATS)).toDF(*names)
     votes = [
@@ -43,6 +43,6 @@ def chosen_format(votes: Sequence[Row], what: str) -> str:
     if not most:
         raise TimeFormatError(f"no cell of {what} is a time in a known format; name its pattern")
     if len(leading) > 1:
-        tied = " and ".join(leading)
-        raise TimeFormatError(f"{what} is ambiguous: {tied} fit {most} cells each; name its pattern")
+        tie = f"{' and '.join(leading)} fit {most} cells each"
+        raise TimeFormatError(f"{what} is ambiguous: {tie}; name its pattern")
     return leading[0]

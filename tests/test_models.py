@@ -16,7 +16,7 @@ from tabrisk.models.learner import FIT_TASKS_SETTING, Fold, Learner, TrainingSet
 from tabrisk.models.linear import LinearSvm, Logistic
 from tabrisk.models.nystrom import Kernel, Nystrom
 from tabrisk.models.trees import BoostedTrees, RandomForest
-from tests.support import brute_force_auc, examples_from, newton_logistic, svm_lower_bound
+from tests.support import examples_from, newton_logistic, svm_lower_bound
 
 RANDOM = np.random.default_rng(11)
 FEATURES = np.column_stack([RANDOM.normal(size=(400, 4)) * [1, 3, 0.3, 1], np.zeros(400)])

@@ -70,7 +70,7 @@ def test_the_approximate_search_finds_most_neighbours_and_repeats(spark, method,
 
 
 def recall_of(neighbours, points, among=None):
-    """The share of the first 400 rows' five true neighbours, of those ``among``, that were found."""
+    """The share of the first 400 rows' five true neighbours ``among`` some that were found."""
     among = np.ones(len(points), bool) if among is None else among
     hits = 0
     for own, found in neighbours.where("row_id < 400").collect():

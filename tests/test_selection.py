@@ -76,11 +76,14 @@ def test_a_stopped_search_fits_only_what_is_left(spark, folds, tmp_path, monkeyp
     trial_log, real_fit = TrialLog(spark, tmp_path, "first"), Threshold.fit
     assert trial_log.table().isEmpty()
 
+    def fit_four(learner, training):
+        return real_fit(learner, training) if len(FITS) < 4 else 1 / 0
+
     FITS.clear()
     spark.conf.set(PARALLELISM_SETTING, "1")
     try:
         with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-            patch.setattr(Threshold, "fit", lambda *both: real_fit(*both) if len(FITS) < 4 else 1 / 0)
+            patch.setattr(Threshold, "fit", fit_four)
             search(folds, Threshold(), candidates, trial_log)
     finally:
         spark.conf.unset(PARALLELISM_SETTING)

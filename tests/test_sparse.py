@@ -35,7 +35,8 @@ def test_a_saved_dictionary_makes_sparse_vectors_of_other_rows(spark, dictionary
     loaded = LevelDictionary.load(spark, tmp_path)
     others = small_table(spark, [ROWS[2], (4, 0.0, "new", "y", None)], LAYOUT)
     vectors = with_vectors(loaded.assemble(others, ["pay"], ignore_unseen=True)).collect()
-    assert dict(vectors) == {3: Vectors.sparse(5, {0: -1, 2: 1, 4: 1}), 4: Vectors.sparse(5, {3: 1})}
+    expected = {3: Vectors.sparse(5, {0: -1, 2: 1, 4: 1}), 4: Vectors.sparse(5, {3: 1})}
+    assert dict(vectors) == expected
     with pytest.raises(Exception, match="unit has the level 'new', not seen in fitting"):
         loaded.encode(others.fillna("s")).collect()
 

@@ -19,7 +19,8 @@ def sheet(spark, *cells):
 def test_only_exact_and_valid_times_vote(spark):
     fitting = ["0001-01-01 00:00", "9999-12-31T23:59:59", "29/02/2024 08:00", "01/02/2024 08:00"]
     broken = ["0000-01-01 00:00", "29/02/2023 08:00", "2024-01-01 24:00", "2024-01-01 08:00:60"]
-    broken += ["2024-01-01t08:00", "2024-01-01 08:00\n", "1/2/2024 8:00", "２024-01-01 08:00", None]
+    broken += ["2024-01-01t08:00", "2024-01-01 08:00\n", "1/2/2024 8:00", None]
+    broken += ["\N{FULLWIDTH DIGIT TWO}024-01-01 08:00"]
     cells = small_table(spark, [[cell] for cell in fitting + broken], "cell string")
     votes = format_votes(cells).collect()
     assert len(votes) == 8
@@ -29,7 +30,7 @@ def test_only_exact_and_valid_times_vote(spark):
         "dd/MM/yyyy HH:mm": (2, datetime(2024, 2, 1, 8), datetime(2024, 2, 29, 8), True),
         "MM/dd/yyyy HH:mm": (1, *[datetime(2024, 1, 2, 8)] * 2, False),
     }
-    assert [vote[1:] for vote in format_votes(cells.limit(0)).collect()] == [(0, None, None, False)] * 8
+    assert rows_of(format_votes(cells.limit(0)).drop("time_format")) == [(0, None, None, False)] * 8
 
 
 def test_each_sheet_is_read_in_its_own_format_but_only_on_request(spark):

@@ -42,7 +42,8 @@ def die_at(monkeypatch, step, part_of_path):
 
 def test_a_save_that_dies_leaves_the_previous_model_in_use(spark, tmp_path, monkeypatch):
     line(1.0).save(spark, tmp_path)
-    for step in [("write_text", "manifest"), ("write_text", "_FINISHED"), ("move_marker", "in_use")]:
+    steps = [("write_text", "manifest"), ("write_text", "_FINISHED"), ("move_marker", "in_use")]
+    for step in steps:
         with monkeypatch.context() as patch, pytest.raises(Killed):
             die_at(patch, *step)
             line(2.0).save(spark, tmp_path)
