@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tabrisk.operators.neighbours import NeighbourSearch
 from tabrisk.queries import evaluation, features, sampling, selection, training
 from tabrisk.queries.evaluation_sql import ROC_AUC
 from tabrisk.queries.sampling_sql import ASSEMBLE_FEATURES
@@ -120,7 +121,10 @@ def test_approximate_neighbours_are_nearly_all_true_ones(spark):
     found = answer(sampling.minority_neighbours_approx, spark, "sf0.1")
     points = minority_points("sf0.1")
     assert len(found.drop_duplicates(["row_id", "neighbour_id"])) == len(found) == 5 * len(points)
-    assert 0.9 <= share_among_five_nearest(found, points) < 1
+    # The usual cells that a row visits cover this whole minority; smaller ones do not.
+    assert share_among_five_nearest(found, points) == 1
+    lean = sampling.minority_neighbours(spark, data_folder("sf0.1"), NeighbourSearch(cell_rows=200))
+    assert 0.9 <= share_among_five_nearest(lean.toArrow().to_pandas(), points) < 1
 
 
 def test_resampled_rows_are_made_and_cleaned_by_near_neighbours(spark):
