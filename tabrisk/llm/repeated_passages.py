@@ -12,12 +12,14 @@ whole corpus, at many times its size, is ever stored.
    sampled triples, recurse on their names, merge in the other suffixes. Then neighbouring windows
    are compared byte for byte.
 
-A bucket too large for one task is spread over all tasks, by 128-bit names of its windows.
+The runs of a bucket too large for one task go through steps 2 and 3 again with longer substrings,
+which fewer windows share. That ends at the whole window, where a bucket is one counted run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -59,11 +61,14 @@ PASSAGE_BYTES = 200
 _ANCHOR_WORDS = 3
 _WINDOWS_PER_RUN = 4096
 
+# Each time that a bucket is split, its anchors grow until a window holds so many times fewer.
+_FEWER_ANCHORS = 8
+
 # Work on single bytes takes some hundred bytes for each, and is fastest while it fits the cache.
 _BYTES_PER_SORT = 1 << 16
 _BYTES_PER_CUT = 1 << 19
 
-_RUNS = "doc_id long, start int, bucket long, digest binary, text binary"
+_RUNS = "owner long, start int, bucket long, digest binary, text binary"
 _MATCHES = "run_id long, starts array<int>, ends array<int>"
 
 
@@ -154,54 +159,80 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFra
     samples = total_bytes * len(sample.residues) // sample.period
     tied = find_ties(texts, partial(_sampled_names, sample), samples).toDF("doc_id", "tied")
 
+    anchors = length - _anchor_words(length) * WORD_BYTES + 1
+    cut = texts.join(tied, "doc_id").mapInArrow(partial(_cut_texts, sample, length, anchors), _RUNS)
     with Scratch(texts.sparkSession, "passages") as scratch:
-        cut = texts.join(tied, "doc_id").mapInArrow(partial(_cut_runs, sample, length), _RUNS)
-        occurrences = scratch.table(cut, "occurrences").withColumn("salt", salt_of("doc_id"))
+        stretches = _BucketSort(length, anchors, bucket_bytes, scratch).stretches(cut)
+        spans = stretches.select("owner", F.arrays_zip("start", "end")).toDF("doc_id", "spans")
+        return lasting_table(spans, "spans")
+
+
+@dataclass(frozen=True)
+class _BucketSort:
+    """Finds repeated windows of ``length`` bytes, bucketed by the least of their ``anchors``."""
+
+    length: int
+    anchors: int
+    bucket_bytes: int
+    scratch: Scratch
+
+    def stretches(self, cut: DataFrame) -> DataFrame:
+        """Each ``owner`` of rows of ``_RUNS``, with every ``start`` and ``end`` of its repeats."""
+        occurrences = self.scratch.table(cut, "occurrences").withColumn("salt", salt_of("owner"))
         by_run = occurrences.groupBy("digest", "bucket", "text")
         counted = by_run.agg(F.count("*").alias("count"), used_salts())
-        runs = scratch.table(counted.withColumn("run_id", F.monotonically_increasing_id()), "runs")
-        matches = _matches(runs, length, bucket_bytes, scratch)
+        numbered = counted.withColumn("run_id", F.monotonically_increasing_id())
+        matches = self._matches(self.scratch.table(numbered, "runs"))
 
-        def in_document(offsets: str) -> Column:
+        def in_owner(offsets: str) -> Column:
             shifted = F.transform(offsets, lambda offset: offset + F.col("start"))
             return F.sort_array(F.flatten(F.collect_list(shifted))).alias(offsets)
 
-        stretches = (
+        return (
             occurrences.join(matches.select("*", each_used_salt()), ["digest", "salt"])
-            .groupBy("doc_id")
-            .agg(in_document("starts"), in_document("ends"))
+            .groupBy("owner")
+            .agg(in_owner("starts"), in_owner("ends"))
+            .select("owner", *_merged())
         )
-        merged = stretches.select("doc_id", *_merged())
-        spans = merged.select("doc_id", F.arrays_zip("start", "end").alias("spans"))
-        return lasting_table(spans, "spans")
 
+    def _matches(self, runs: DataFrame) -> DataFrame:
+        """The ``starts`` and ``ends`` of the repeated stretches in the run of each ``digest``."""
+        crowded = self._crowded(runs)
+        if crowded.isEmpty():
+            found = self._sorted(runs)
+        else:
+            ordinary = self._sorted(runs.join(crowded, "run_id", "left_anti"))
+            found = ordinary.union(self._split(runs.join(crowded, "run_id", "left_semi")))
+        single = runs.where("count = 1").join(found, "run_id")
+        whole = runs.where("count > 1")
+        return single.select("digest", "salts", "starts", "ends").union(
+            whole.selectExpr("digest", "salts", "array(0)", "array(length(text))")
+        )
 
-def _matches(runs: DataFrame, length: int, bucket_bytes: int, scratch: Scratch) -> DataFrame:
-    """The ``starts`` and ``ends`` of the repeated stretches in the run of each ``digest``."""
-    sizes = runs.select("run_id", "bucket", F.length("text").alias("size"))
-    crowded = with_group_totals(
-        sizes, "bucket", "run_id", f"load > {bucket_bytes}", load=F.sum("size")
-    )
-    crowded = scratch.table(crowded.select("run_id", "size"), "crowded")
-    crowded_windows = crowded.agg(F.sum(F.col("size") - length + 1)).first()[0]
-
-    ordinary = runs.join(crowded, "run_id", "left_anti") if crowded_windows else runs
-    found = (
-        ordinary.select("run_id", "bucket", "text")
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_sort_buckets, length), _MATCHES)
-    )
-    if crowded_windows:
-        spread = runs.join(crowded, "run_id", "left_semi").select("run_id", "text")
-        tied = find_ties(spread, partial(_window_names, length), crowded_windows)
-        starts = tied.select("owner", F.sort_array("offsets")).toDF("run_id", "starts")
-        ends = F.transform("starts", lambda start: start + length)
-        found = found.union(starts.withColumn("ends", ends).select("run_id", *_merged()))
+    def _crowded(self, runs: DataFrame) -> DataFrame:
+        """The ``run_id`` of the runs whose bucket is too large and can still be split."""
+        if self.anchors == 1:
+            return runs.select("run_id").limit(0)
+        sizes = runs.select("run_id", "bucket", F.length("text").alias("size"))
+        too_large = f"load > {self.bucket_bytes}"
+        crowded = with_group_totals(sizes, "bucket", "run_id", too_large, load=F.sum("size"))
+        return self.scratch.table(crowded.select("run_id"), "crowded")
+
+    def _sorted(self, runs: DataFrame) -> DataFrame:
+        return (
+            runs.select("run_id", "bucket", "text")
+            .repartition("bucket")
+            .sortWithinPartitions("bucket")
+            .mapInArrow(partial(_sort_buckets, self.length), _MATCHES)
+        )
 
-    single = runs.where("count = 1").join(found, "run_id")
-    whole = runs.where("count > 1").selectExpr("digest", "salts", "array(0)", "array(length(text))")
-    return single.select("digest", "salts", "starts", "ends").union(whole)
+    def _split(self, runs: DataFrame) -> DataFrame:
+        """Rows of ``_MATCHES`` for crowded runs, from shorter runs in smaller buckets."""
+        finer = replace(self, anchors=max(1, self.anchors // _FEWER_ANCHORS))
+        cut = runs.select("run_id", "bucket", "text").mapInArrow(
+            partial(_cut_again, self.length, finer.anchors), _RUNS
+        )
+        return self.scratch.table(finer.stretches(cut), "split")
 
 
 def _merged() -> tuple[Column, Column]:
@@ -223,36 +254,75 @@ def _sampled_names(sample: Sample, batches: Iterable[pa.RecordBatch]) -> Iterato
         yield Items(batch["doc_id"].to_numpy()[text], offset.astype(np.int32), names)
 
 
-def _cut_runs(
-    sample: Sample, length: int, batches: Iterable[pa.RecordBatch]
+def _cut_texts(
+    sample: Sample, length: int, anchors: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The windows within a period before a ``tied`` offset, as runs that share a bucket."""
     for batch in small_batches(batches, limit=_BYTES_PER_CUT):
         data, offsets = bytes_of(batch["text"])
         text, first, count = _undecided_windows(batch["tied"], offsets, sample.period, length)
-        spans = count + length - 1
-        least = _least_anchors(data[ranges(first, spans)], length)
-        bucket = least[ranges(offsets_of(spans)[:-1], count)]
-        stretch, place = owners_of(count), ranges(0, count)
-        opens, windows = runs_of(stretch, bucket, place // _WINDOWS_PER_RUN)
-
-        text, start = text[stretch[opens]], first[stretch[opens]] + place[opens]
-        raw, bounds = data.tobytes(), zip(start.tolist(), (start + windows + length - 1).tolist())
-        runs = [raw[begin:end] for begin, end in bounds]
-        columns = {
-            "doc_id": batch["doc_id"].take(text),
-            "start": (start - offsets[text]).astype(np.int32),
-            "bucket": bucket[opens].view(np.int64),
-            "digest": pa.array(map(xxhash.xxh3_128_digest, runs), pa.binary()),
-            "text": pa.array(runs, pa.binary()),
-        }
-        yield pa.record_batch(columns)
+        for part in chunks(count + length - 1, _BYTES_PER_CUT):
+            own, stretches = text[part], (first[part], count[part])
+            buckets = _least_anchors(data, *stretches, length, anchors)
+            yield _runs(batch["doc_id"].take(own), offsets[own], data, *stretches, buckets, length)
+
+
+def _cut_again(
+    length: int, anchors: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """All windows of some runs, as shorter runs that share a part of their former bucket."""
+    # The fewer anchors, the shorter the runs, and the more often each byte is repeated in them.
+    for batch in small_batches(batches, limit=_BYTES_PER_SORT):
+        data, offsets = bytes_of(batch["text"])
+        first, count = offsets[:-1], np.diff(offsets) - length + 1
+        former = np.repeat(batch["bucket"].to_numpy().view(np.uint64), count)
+        buckets = hash_rows([former, _least_anchors(data, first, count, length, anchors)])
+        yield _runs(batch["run_id"], first, data, first, count, buckets, length, anchors)
+
+
+def _runs(
+    owners: pa.Array,
+    origins: np.ndarray,
+    data: np.ndarray,
+    first: np.ndarray,
+    count: np.ndarray,
+    buckets: np.ndarray,
+    length: int,
+    most_windows: int = _WINDOWS_PER_RUN,
+) -> pa.RecordBatch:
+    """Rows of ``_RUNS`` from stretches of windows, whose owners' texts begin at ``origins``."""
+    stretch, place = owners_of(count), ranges(0, count)
+    opens, windows = runs_of(stretch, buckets)
+    _, opens, windows = _at_most(most_windows, opens, windows)
+    stretch, start = stretch[opens], first[stretch[opens]] + place[opens]
+    raw, bounds = data.data, zip(start.tolist(), (start + windows + length - 1).tolist())
+    runs = [bytes(raw[begin:end]) for begin, end in bounds]
+    columns = {
+        "owner": owners.take(stretch),
+        "start": (start - origins[stretch]).astype(np.int32),
+        "bucket": buckets[opens].view(np.int64),
+        "digest": pa.array(map(xxhash.xxh3_128_digest, runs), pa.binary()),
+        "text": pa.array(runs, pa.binary()),
+    }
+    return pa.record_batch(columns)
+
+
+def _at_most(
+    limit: int, first: np.ndarray, count: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut ranges into pieces of up to ``limit``: each piece's range, first element and count."""
+    pieces = -(-count // limit)
+    whole, before = owners_of(pieces), ranges(0, pieces) * limit
+    return whole, first[whole] + before, np.minimum(count[whole] - before, limit)
 
 
 def _undecided_windows(
     tied: pa.ListArray, offsets: np.ndarray, period: int, length: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each stretch of windows that reach a tied offset: its text, first position and count."""
+    """Each stretch of windows that reach a tied offset: its text, first position and count.
+
+    A long stretch comes in pieces, so that work on its single bytes takes bounded memory.
+    """
     text = owners_of(tied.value_lengths().to_numpy())
     position = np.sort(offsets[text] + tied.flatten().to_numpy())
     first = np.maximum(position - period + 1, offsets[text])
@@ -260,19 +330,32 @@ def _undecided_windows(
     text, first, last = (column[first <= last] for column in (text, first, last))
     opens = opens_run(text)
     opens[1:] |= first[1:] > last[:-1] + 1
-    return text[opens], first[opens], last[np.roll(opens, -1)] - first[opens] + 1
+    count = last[np.roll(opens, -1)] - first[opens] + 1
+    stretch, first, count = _at_most(_BYTES_PER_CUT, first[opens], count)
+    return text[opens][stretch], first, count
+
 
+def _anchor_words(length: int) -> int:
+    """How many machine words make the shortest anchor of a window."""
+    return min(_ANCHOR_WORDS, length // (2 * WORD_BYTES))
 
-def _least_anchors(data: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the least hash of the anchors, a few words long, in its window."""
-    anchor_words = min(_ANCHOR_WORDS, length // (2 * WORD_BYTES))
-    padded = np.concatenate([data, np.zeros((anchor_words + 1) * WORD_BYTES, np.uint8)])
+
+def _least_anchors(
+    data: np.ndarray, first: np.ndarray, count: np.ndarray, length: int, anchors: int
+) -> np.ndarray:
+    """For each window of some stretches, the least hash of its ``anchors`` equally long parts."""
+    spans, anchor_words = count + length - 1, _anchor_words(length)
+    filler = np.zeros((anchor_words + 1) * WORD_BYTES, np.uint8)
+    padded, size = np.concatenate([data[ranges(first, spans)], filler]), spans.sum()
     words = np.ndarray(len(padded) - WORD_BYTES, "<u8", padded, strides=1).copy()
-    least = hash_rows([words[word * WORD_BYTES :][: len(data)] for word in range(anchor_words)])
-    covered, anchors = 1, length - anchor_words * WORD_BYTES + 1
+    names = hash_rows([words[word * WORD_BYTES :][:size] for word in range(anchor_words)])
+    covered = anchor_words * WORD_BYTES
+    while step := min(covered, length - anchors + 1 - covered):
+        names, covered = hash_rows([names[:-step], names[step:]]), covered + step
+    covered = 1
     while step := min(covered, anchors - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least
+        names, covered = np.minimum(names[:-step], names[step:]), covered + step
+    return names[ranges(offsets_of(spans)[:-1], count)]
 
 
 def _sort_buckets(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,14 +387,3 @@ def _matches_among(runs: pa.RecordBatch, length: int) -> pa.RecordBatch:
         "ends": within_runs(changes[1::2] + length - 1),
     }
     return pa.record_batch(columns)
-
-
-def _window_names(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[Items]:
-    for batch in small_batches(batches, limit=_BYTES_PER_CUT):
-        data, offsets = bytes_of(batch["text"])
-        counts = np.diff(offsets) - length + 1
-        raw, starts = data.tobytes(), ranges(offsets[:-1], counts).tolist()
-        digests = b"".join(xxhash.xxh3_128_digest(raw[at : at + length]) for at in starts)
-        owners = np.repeat(batch["run_id"].to_numpy(), counts)
-        names, proofs = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
-        yield Items(owners, ranges(0, counts).astype(np.int32), names, proofs)

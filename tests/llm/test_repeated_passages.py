@@ -57,6 +57,16 @@ def test_removal_equals_counting_all_windows(spark, many_slices, length, bucket_
     assert found == removal(rows, length)
 
 
+def test_a_repeat_of_over_a_megabyte_is_one_span(spark):
+    shared = random.Random(10).randbytes(600_000).hex()
+    rows = [(1, f"({shared})"), (2, f"[[{shared}]]")]
+    found = remove_repeats(documents(spark, rows)).collect()
+    assert sorted((row.doc_id, row.spans, bytes(row.kept)) for row in found) == [
+        (1, [(1, 1_200_001)], b"()"),
+        (2, [(2, 1_200_002)], b"[[]]"),
+    ]
+
+
 def test_cleaned_texts_hold_whole_characters(spark):
     shared = prose(random.Random(9), 30)
     # The pairs around the passage share their last and their first byte, so the cut splits them.
