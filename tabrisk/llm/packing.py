@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabrisk.functions.matrices import from_matrix
+from tabrisk.functions.matrices import to_lists
 from tabrisk.llm.arrays import offsets_of, owners_of, ranges, segment_sums
 from tabrisk.llm.groups import slice_count, with_sum_before
 from tabrisk.llm.packing_plan import Pattern, plan_windows
@@ -53,17 +53,22 @@ class Packing:
         return self.pieces.join(self.layout, "piece_id").drop("piece_id")
 
     def sequences(self, padding_id: int = 0) -> DataFrame:
-        """Each ``sequence_id`` with its padded ``input_ids``, and its pieces' ids and lengths."""
+        """Each ``sequence_id`` with its ``input_ids``, and its pieces' ids and lengths.
+
+        A sequence is padded to the window, unless its own length is a power of two.
+        """
         token_type, window = self.token_type, self.window
 
         @F.arrow_udf("array<int>")
         def padded(pieces: pa.Array) -> pa.Array:
             data, offsets = bytes_of(pieces.flatten())
             ids = data.view(token_type)
-            filled = segment_sums(np.diff(offsets), pieces.value_lengths().to_numpy())
-            rows = np.full((len(pieces), window), padding_id, np.int32)
-            rows[np.arange(window) < filled[:, None] // ids.itemsize] = ids
-            return from_matrix(rows)
+            sizes = segment_sums(np.diff(offsets), pieces.value_lengths().to_numpy())
+            filled = sizes // ids.itemsize
+            lengths = np.where(np.bitwise_count(filled) == 1, filled, window)
+            values = np.full(lengths.sum(), padding_id, np.int32)
+            values[ranges(offsets_of(lengths)[:-1], filled)] = ids
+            return to_lists(pa.array(values), lengths)
 
         parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "tokens")))
         return (

@@ -79,10 +79,18 @@ def test_sequences_give_back_every_document(spark, many_slices):
         expected.update((doc_id, *placed) for placed in enumerate([*encode(text or "").ids, 7]))
     assert found == expected
     for row in sequences.values():
-        assert row.input_ids[sum(row.lengths) :] == [-1] * (100 - sum(row.lengths))
+        filled = sum(row.lengths)
+        assert row.input_ids[filled:] == ([] if filled.bit_count() == 1 else [-1] * (100 - filled))
     assert len(sequences) * 100 < 1.03 * expected.total()
 
 
+@pytest.mark.parametrize("texts, expected", [(4, [7] * 4), (5, [7] * 5 + [-1] * 11)])
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, texts, expected):
+    docs = documents(spark, [(number, "") for number in range(texts)])
+    packing = pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), window=16, end_id=7)
+    assert [row.input_ids for row in packing.sequences(padding_id=-1).collect()] == [expected]
+
+
 def test_empty_table(spark):
     packing = pack_documents(documents(spark, []), tokenizer_file("byte_bpe_50k.json"))
     assert packing.placed().isEmpty()
