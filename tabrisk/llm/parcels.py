@@ -8,7 +8,6 @@ travel together and keep their order.
 
 from __future__ import annotations
 
-import gc
 import math
 import struct
 from collections.abc import Callable, Sequence
@@ -151,9 +150,6 @@ def meet(
     """
 
     def at_destination(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        # A worker collects garbage after each of these many tasks; spare it the loaded modules.
-        if not gc.get_freeze_count():
-            gc.freeze()
         return pa.table(step(key[0].as_py(), rows))
 
     together = reduce(lambda left, right: left.unionByName(right, True), frames)
