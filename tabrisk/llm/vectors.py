@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import math
 
 import numpy as np
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tabrisk.llm.groups import one_row_per_id
 
+_NARROWER_TYPES = {"i": (np.int8, np.int16, np.int32), "f": (np.float16, np.float32)}
+
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` where the vector and all its components are there and finite."""
@@ -33,3 +36,19 @@ def equally_long(vectors: DataFrame, element_type: str) -> tuple[DataFrame, int]
 def row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The inner product of each row of one matrix with the same row of another."""
     return np.einsum("ij,ij->i", left, right)
+
+
+def pack_matrix(matrix: np.ndarray) -> bytes:
+    """A matrix of longs or doubles in the narrowest type that holds every value exactly."""
+    with np.errstate(over="ignore"):
+        narrower = (matrix.astype(kind) for kind in _NARROWER_TYPES[matrix.dtype.kind])
+        exact = next((values for values in narrower if np.array_equal(values, matrix)), matrix)
+    packed = io.BytesIO()
+    np.save(packed, exact)
+    return packed.getvalue()
+
+
+def unpack_matrix(packed: bytes) -> np.ndarray:
+    """The longs or doubles that :func:`pack_matrix` was given."""
+    values = np.load(io.BytesIO(packed))
+    return values.astype(np.int64 if values.dtype.kind == "i" else np.float64, copy=False)

@@ -17,10 +17,11 @@ from tabrisk.llm.arrays import chunks, mix
 from tabrisk.llm.components import connected_components
 from tabrisk.llm.groups import one_row_per_id, with_group_totals
 from tabrisk.llm.parcels import PARCELS, Route, meet, pack, receive, unpack
-from tabrisk.llm.scratch import Scratch
+from tabrisk.llm.scratch import Scratch, releasing_shuffles
 from tabrisk.llm.sharing import share
 from tabrisk.llm.texts import split_words
 from tabrisk.llm.ties import Items, find_ties
+from tabrisk.llm.vectors import pack_matrix, unpack_matrix
 from tabrisk.runtime import storage
 from tabrisk.sources.tables import small_table
 from tests.llm.brute_force import smallest_reachable, words_of
@@ -113,3 +114,28 @@ def test_components_are_found_by_tasks_that_see_few_links(spark):
     assert found == smallest_reachable({node for link in links for node in link}, links)
     left = storage.list_names(spark, storage.shared_folder(spark))
     assert not [name for name in left if name.startswith("graph-")]
+
+
+@given(st.lists(st.integers(-(2**63), 2**63 - 1)) | st.lists(st.floats(allow_nan=False)))
+def test_matrices_are_packed_without_loss(values):
+    matrix = np.array([values, values[::-1]])
+    unpacked = unpack_matrix(pack_matrix(matrix))
+    assert (unpacked.dtype, unpacked.shape) == (matrix.dtype, matrix.shape)
+    assert unpacked.tobytes() == matrix.tobytes()
+
+
+def test_matrices_take_only_the_bytes_that_their_values_need():
+    values = [-128, 128, 2**31, 0.5, float(np.float32(0.1)), 0.1]
+    sizes = [len(pack_matrix(np.full((100, 10), value))) // 1000 for value in values]
+    assert sizes == [1, 2, 8, 2, 4, 8]
+
+
+def test_overlapping_writes_restore_the_users_setting(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    first, second = releasing_shuffles(spark), releasing_shuffles(spark)
+    assert spark.conf.get(setting) == "false"
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == "false"
