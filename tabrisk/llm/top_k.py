@@ -3,6 +3,10 @@
 Vectors are cut into bands of falling length and queries into blocks. The band of the longest
 vectors gives every query a floor, its k-th best score there. Queries are then blocked anew by the
 length that a vector needs to reach their floor, and a block meets only the bands that have it.
+
+The further bands are searched in waves of a few, so the shuffle files that exist at any time grow
+with the rows and not with the pairs. Each wave raises the floors for the next, and a query leaves
+the search as soon as no vector that is left is long enough for it.
 """
 
 from __future__ import annotations
@@ -11,14 +15,20 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tabrisk.functions.matrices import to_matrix
 from tabrisk.llm.norm_buckets import SLACK, Search, Vectors
 from tabrisk.llm.scratch import Scratch, lasting_table
-from tabrisk.llm.vectors import equally_long, finite_vectors, unique_vectors
+from tabrisk.llm.vectors import (
+    equally_long,
+    finite_vectors,
+    pack_matrix,
+    unique_vectors,
+    unpack_matrix,
+)
 
 _PARTS = "part int, longest double, needed double, ids binary, vectors binary, floors binary"
 
@@ -30,13 +40,15 @@ def top_inner_products(
     exclude_own: bool = False,
     band_vectors: int = 16_384,
     block_queries: int = 1024,
+    wave_bands: int = 8,
 ) -> DataFrame:
     """Each ``query_id`` with the ``rank``, ``vec_id`` and ``score`` of its ``k`` best vectors.
 
     Both tables have ``vec_id`` and ``embedding``. Scores are longs if both hold integers, and then
     exact unless they pass the ends of a long, where they stop; otherwise they are doubles. Ties go
     to the smaller id. With ``exclude_own``, a query does not find the vector that has its id. A
-    task holds about ``band_vectors`` vectors and ``block_queries`` queries.
+    task holds about ``band_vectors`` vectors and ``block_queries`` queries, and ``wave_bands``
+    bands are searched at a time; none of these changes the result.
 
     A vector that is null or has a null or non-finite component takes no part. Shorter vectors are
     filled up with zeros, so an empty one scores 0. A query gets all vectors if there are fewer than
@@ -55,7 +67,7 @@ def top_inner_products(
     def best_of(blocks: DataFrame, bands: DataFrame, numbers: range) -> DataFrame:
         tiles = _tiles(blocks, bands, numbers).groupBy("block", "band")
         schema = f"query_id long, vec_id long, score {number}"
-        return tiles.applyInArrow(lambda tile: _search(tile, number, k, exclude_own), schema)
+        return tiles.applyInArrow(lambda tile: _search(tile, k, exclude_own), schema)
 
     with Scratch(vectors.sparkSession, "top-k") as scratch:
         rows = scratch.table(rows.withColumn("length", F.sqrt(squares)), "rows")
@@ -70,11 +82,16 @@ def top_inner_products(
 
         blocks = scratch.table(_packed(queries.repartition(block_count)), "blocks")
         found = scratch.table(_ranked(best_of(blocks, bands, range(1)), k), "first")
-        if last_band:
-            regrouped = _by_needed_length(queries, found, k, block_count)
+        for first in range(1, last_band + 1, wave_bands):
+            wave = range(first, min(first + wave_bands, last_band + 1))
+            longest = bands.where(F.col("part") >= first).agg(F.max("longest")).first()[0]
+            searching = _with_floors(queries, found, k).where(_in_reach(F.lit(longest)))
+            regrouped = searching.repartitionByRange(block_count, "needed", "vec_id")
             blocks = scratch.table(_packed(regrouped), "blocks")
-            later = best_of(blocks, bands, range(1, last_band + 1))
-            found = _ranked(found.drop("rank").union(later), k)
+            if blocks.isEmpty():
+                break
+            hits = found.drop("rank").union(best_of(blocks, bands, wave))
+            found = scratch.table(_ranked(hits, k), "found")
         return lasting_table(found, "top-k")
 
 
@@ -84,16 +101,20 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _by_needed_length(queries: DataFrame, found: DataFrame, k: int, blocks: int) -> DataFrame:
+def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Each query with its k-th best score as ``floor``, and the length ``needed`` to reach it."""
     floors = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), "score")
     return (
         queries.join(floors, "vec_id", "left")
         .withColumn("floor", F.coalesce(F.col("score").cast("double"), "floor"))
         .withColumn("needed", F.coalesce(F.try_divide("floor", "length"), "needed"))
-        .repartitionByRange(blocks, "needed", "vec_id")
     )
 
 
+def _in_reach(length: Column) -> Column:
+    return length * (1 + SLACK) >= F.col("needed")
+
+
 def _packed(rows: DataFrame) -> DataFrame:
     """One row of ``_PARTS`` for each partition."""
 
@@ -103,7 +124,7 @@ def _packed(rows: DataFrame) -> DataFrame:
             "longest": [part["length"].to_numpy().max()],
             "needed": [part["needed"].to_numpy().min()],
             "ids": [part["vec_id"].to_numpy().tobytes()],
-            "vectors": [to_matrix(part["embedding"]).tobytes()],
+            "vectors": [pack_matrix(to_matrix(part["embedding"]))],
             "floors": [part["floor"].to_numpy().tobytes()],
         }
         return pa.table(row)
@@ -114,11 +135,12 @@ def _packed(rows: DataFrame) -> DataFrame:
 
 def _tiles(blocks: DataFrame, bands: DataFrame, numbers: range) -> DataFrame:
     """A block's row and a band's, for each of the numbered bands that is long enough for it."""
+    bands = bands.where(F.col("part").between(numbers[0], numbers[-1]))
     each_band = F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
     pairs = (
         blocks.select(F.col("part").alias("block"), "needed", each_band.alias("band"))
         .join(bands.select(F.col("part").alias("band"), "longest"), "band")
-        .where(F.col("longest") * (1 + SLACK) >= F.col("needed"))
+        .where(_in_reach(F.col("longest")))
         .select("block", "band")
     )
 
@@ -129,11 +151,9 @@ def _tiles(blocks: DataFrame, bands: DataFrame, numbers: range) -> DataFrame:
     return side(blocks, "block").unionByName(side(bands, "band"))
 
 
-def _search(tile: pa.Table, number: str, k: int, exclude_own: bool) -> pa.Table:
+def _search(tile: pa.Table, k: int, exclude_own: bool) -> pa.Table:
     def vectors_of(part: dict) -> Vectors:
-        ids = np.frombuffer(part["ids"], np.int64)
-        values = np.frombuffer(part["vectors"], np.int64 if number == "long" else np.float64)
-        return Vectors(ids, values.reshape(len(ids), -1))
+        return Vectors(np.frombuffer(part["ids"], np.int64), unpack_matrix(part["vectors"]))
 
     band, block = tile.sort_by("is_block").to_pylist()
     search = Search(vectors_of(block), np.frombuffer(block["floors"]), k, exclude_own)

@@ -40,15 +40,16 @@ def test_each_way_of_pruning_is_chosen_where_it_pays_and_loses_nothing(width, sp
     assert search.choices.most_common(1)[0][0] == usual
 
 
-@pytest.mark.parametrize("kind", ["long", "double"])
-def test_search_over_many_bands_equals_scoring_all(spark, kind):
+@pytest.mark.parametrize("kind, wave_bands", [("long", 2), ("double", 8)])
+def test_search_over_many_bands_equals_scoring_all(spark, kind, wave_bands):
     vectors = scattered(24, 900, 6, 0.7)
     if kind == "long":
         vectors = np.int64(3 * np.concatenate([vectors[:600], np.tile(vectors[0], (300, 1))]))
     ids = np.random.default_rng(25).permutation(900) - 100
     table = with_clashing_columns(embeddings(spark, zip(ids.tolist(), vectors), kind))
     queries = table.where("vec_id % 20 = 0")
-    found = top_inner_products(queries, table, 7, True, band_vectors=150, block_queries=16)
+    sizes = {"band_vectors": 150, "block_queries": 16, "wave_bands": wave_bands}
+    found = top_inner_products(queries, table, 7, True, **sizes)
     assert_same_rows(found, brute_force_top(ids, vectors, ids % 20 == 0, 7))
 
 
