@@ -5,6 +5,7 @@
    of cells are refined level by level, by joins on their parents, and dropped where the cells'
    covering radii put them out of reach.
 3. Each cell gets a cover tree, and a task traverses the two trees of each remaining pair of cells.
+   The pairs are taken in waves, so the shuffle files that exist at any time grow with the rows.
 
 How much is pruned depends on the data: vectors that fill very many dimensions evenly leave nearly
 all pairs of cells, as they would for any exact method. Memory per task is bounded all the same.
@@ -13,6 +14,7 @@ all pairs of cells, as they would for any exact method. Memory per task is bound
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,7 +29,13 @@ from tabrisk.llm.components import connected_components
 from tabrisk.llm.cover_tree import SLACK, CoverTree, arrange, chord, cosines, directions, traverse
 from tabrisk.llm.groups import with_group_totals
 from tabrisk.llm.scratch import Scratch, lasting_table
-from tabrisk.llm.vectors import equally_long, finite_vectors, unique_vectors
+from tabrisk.llm.vectors import (
+    equally_long,
+    finite_vectors,
+    pack_matrix,
+    unique_vectors,
+    unpack_matrix,
+)
 from tabrisk.operators.joins import broadcast_if_small
 from tabrisk.sources.tables import small_table
 
@@ -41,16 +49,19 @@ _PAIRS_AT_ONCE = 1 << 14
 class SimilarVectors:
     """Links the rows (``vec_id``, ``embedding``) whose cosine is ``threshold`` or more.
 
-    A cell holds at most ``cell_points`` points and has at most ``fan_out`` subcells; neither
-    changes the result. A vector that is null, empty or zero, or has a null or non-finite component,
-    links with nothing. Equal vectors always link, and shorter vectors are filled up with zeros.
-    Rows without an id are left out, and rows that share one count once. An empty table gives no
-    rows, and other columns are ignored.
+    A cell holds at most ``cell_points`` points and has at most ``fan_out`` subcells, and a wave
+    shuffles the average cell ``wave_copies`` times; none of these changes the result.
+
+    A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
+    Equal vectors always link, and shorter vectors are filled up with zeros. Rows without an id are
+    left out, and rows that share one count once. An empty table gives no rows, and other columns
+    are ignored.
     """
 
     threshold: float = 0.9
     cell_points: int = 8192
     fan_out: int = 64
+    wave_copies: int = 16
 
     def classes(self, vectors: DataFrame) -> DataFrame:
         """Each ``vec_id`` with its ``n_links``, and the smallest id that its links reach.
@@ -61,7 +72,7 @@ class SimilarVectors:
         with Scratch(vectors.sparkSession, "similar-vectors") as scratch:
             members = scratch.table(_with_originals(vectors), "members")
             schema = "vec_id long, close long, root long"
-            tallies = scratch.table(self._join(members, _tally, schema, scratch), "tallies")
+            tallies = self._join(members, _tally, schema, scratch)
             links = tallies.where("root != vec_id").select("root", "vec_id").toDF("a", "b")
             components = connected_components(links, scratch).toDF("vec_id", "component")
             counts = tallies.groupBy("vec_id").agg(F.sum("close").alias("close"))
@@ -101,17 +112,19 @@ class SimilarVectors:
         points = members.where("vec_id = original").drop("original")
         points, pairs = self._divide(points, scratch)
         trees = points.groupBy("cell").applyInArrow(lambda cell: _plant(cell, threshold), _TREES)
+        trees = scratch.table(trees, "trees")
+        copies = pairs.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
+        waves = max(1, math.ceil(copies.count() / (self.wave_copies * max(1, trees.count()))))
 
         def visit_pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cells = [_Cell(row) for batch in batches for row in batch.to_struct_array()]
             return visit(cells[0], cells[-1], threshold)
 
-        return (
-            pairs.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
-            .join(scratch.table(trees, "trees"), "cell")
-            .groupBy("left", "right")
-            .applyInArrow(visit_pair, schema)
-        )
+        def wave(number: int) -> DataFrame:
+            own = copies.where(F.pmod(F.xxhash64("left", "right"), F.lit(waves)) == number)
+            return own.join(trees, "cell").groupBy("left", "right").applyInArrow(visit_pair, schema)
+
+        return scratch.in_waves(map(wave, range(waves)), "visits")
 
     def _divide(self, points: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
         """The points in their final ``cell``, and the pairs ``left``, ``right`` within reach."""
@@ -212,7 +225,7 @@ def _plant(points: pa.Table, threshold: float) -> pa.Table:
         "ids": [points["vec_id"].to_numpy()[order]],
         "copies": [points["copies"].to_numpy()[order]],
         "first_level": [first_level.tobytes()],
-        "vectors": [vectors[order].tobytes()],
+        "vectors": [pack_matrix(vectors[order])],
     }
     return pa.table(row)
 
@@ -222,7 +235,7 @@ class _Cell:
 
     def __init__(self, row: pa.StructScalar):
         self.ids, self.copies = row["ids"].values.to_numpy(), row["copies"].values.to_numpy()
-        vectors = np.frombuffer(row["vectors"].as_py()).reshape(len(self.ids), -1)
+        vectors = unpack_matrix(row["vectors"].as_py())
         self.tree = CoverTree(vectors, np.frombuffer(row["first_level"].as_py(), np.int8))
 
 

@@ -64,14 +64,14 @@ def test_classes_equal_all_pairs_through_nested_cells(spark):
     vectors = np.concatenate([vectors, np.tile(vectors[0], (300, 1)), one_direction])
     ids = np.random.default_rng(21).permutation(len(vectors)) - 10
     table = with_clashing_columns(embeddings(spark, zip(ids.tolist(), vectors)))
-    found = SimilarVectors(cell_points=120, fan_out=6).classes(table)
+    found = SimilarVectors(cell_points=120, fan_out=6, wave_copies=6).classes(table)
     assert rows_of(found) == brute_force_classes(ids, vectors, 0.9)
 
 
 def test_pairs_are_exact(spark):
     vectors = clustered(22, 200, 5)
     table = embeddings(spark, enumerate([*vectors, vectors[3]]))
-    found = rows_of(SimilarVectors(0.95, cell_points=150).pairs(table))
+    found = rows_of(SimilarVectors(0.95, cell_points=150, wave_copies=2).pairs(table))
     cosines = np.triu(all_cosines(vectors, vectors), 1)
     expected = [(a, b, cosines[a, b]) for a, b in np.argwhere(cosines >= 0.95).tolist()]
     assert np.allclose(found, sorted([*expected, (3, 200, 1)]))
