@@ -18,6 +18,7 @@ from tabrisk.functions.draws import SEED
 from tabrisk.models.bundle import Bundle, ModelStore
 from tabrisk.models.coefficients import TermTable
 from tabrisk.models.families import FAMILIES, GRIDS, RECIPES
+from tabrisk.models.racing import Race
 from tabrisk.models.search import RANDOM_DRAWS
 from tabrisk.operators.resampling import SAMPLERS
 from tabrisk.operators.splits import FOLDS, TEST_SHARE
@@ -74,9 +75,9 @@ def _model(path: str, spark: SparkSession) -> scoring.SavedModel:
 
 def _tuning(args: argparse.Namespace) -> tuning.Tuning:
     draws = args.draws if args.search == "random" else None
-    return tuning.Tuning.of(
-        args.grid, args.models, draws=draws, sampler=args.sampler, folds=args.folds, seed=args.seed
-    )
+    race = None if args.race is None else Race(args.race)
+    folding = {"sampler": args.sampler, "folds": args.folds, "seed": args.seed}
+    return tuning.Tuning.of(args.grid, args.models, draws=draws, race=race, **folding)
 
 
 def ingest(args: argparse.Namespace, outputs: Outputs) -> None:
@@ -296,6 +297,9 @@ def _parser() -> argparse.ArgumentParser:
     searched.add_argument("--search", choices=("grid", "random"), default="grid")
     searched.add_argument("--draws", type=int, default=RANDOM_DRAWS, help="of a random search")
     searched.add_argument("--sampler", choices=SAMPLERS, default="smote", help="within a search")
+    searched.add_argument(
+        "--race", type=float, metavar="N", help="after each fold, keep the best candidate in N"
+    )
 
     job(ingest)
     job(times)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabrisk.functions.draws import SEED
 from tabrisk.models.learner import Learner
+from tabrisk.models.racing import Race
 from tabrisk.models.trial_log import TrialLog
 from tabrisk.models.validation import Fold, try_learners
 from tabrisk.operators.leaderboards import ordered_mean
@@ -90,10 +91,13 @@ def search(
     learner: Learner,
     candidates: Sequence[dict],
     trial_log: TrialLog | None = None,
+    race: Race | None = None,
 ) -> SearchResult:
     """Cross-validate ``learner`` with each candidate's settings. The first of the best wins.
 
     With the ``trial_log`` of these folds, a search that was stopped fits only what is left.
+    In a ``race`` each candidate has the scores of the folds that it reached, and is placed behind
+    all that went further.
     """
     if not candidates:
         raise ValueError("a search needs at least one candidate")
@@ -107,15 +111,16 @@ def search(
             ordered_mean(F.when(on_side, F.col("f1"))).alias(f"mean_{side}_f1"),
             F.stddev_pop(F.when(on_side, F.col("f1"))).alias(f"std_{side}_f1"),
         ]
-    scores = (
-        try_learners(folds, learners, with_auc=False, trial_log=trial_log)
-        .groupBy((F.col("learner") + 1).alias("candidate"))
-        .agg(*summaries)
-    )
+    if race:
+        trials = race.run(folds, learners, trial_log)
+    else:
+        trials = try_learners(folds, learners, with_auc=False, trial_log=trial_log)
+    scores = trials.groupBy((F.col("learner") + 1).alias("candidate")).agg(*summaries)
+    best_first = Window.orderBy(F.size("test_scores").desc(), F.desc("mean_test_f1"))
     table = checkpoint(
         scores.sparkSession.createDataFrame(_settings_table(candidates))
         .join(scores, "candidate")
-        .withColumn("place", F.rank().over(Window.orderBy(F.desc("mean_test_f1"))))
+        .withColumn("place", F.rank().over(best_first))
     )
     best = table.orderBy("place", "candidate").first()
     index = best.candidate - 1

@@ -6,6 +6,7 @@ import pytest
 from tabrisk.models.families import FAMILIES, GRIDS, RECIPES
 from tabrisk.models.learner import Learner
 from tabrisk.models.linear import LinearModel
+from tabrisk.models.racing import Race
 from tabrisk.models.search import LogRange, candidates_from, search
 from tabrisk.models.trial_log import TrialLog
 from tabrisk.models.validation import cross_validate, make_folds
@@ -99,6 +100,52 @@ def test_a_stopped_search_fits_only_what_is_left(spark, folds, tmp_path, monkeyp
     assert len(FITS) == 15
 
 
+def test_a_race_drops_the_candidates_that_trail_on_the_folds_so_far(spark, folds, tmp_path):
+    cuts = [9.0, 0.0, 1.3, 0.6, 8.0, 1.0, 1.6, 2.4]
+    scores = np.zeros((len(cuts), len(folds)))
+    for own, fold in np.ndindex(scores.shape):
+        rows = members(folds[fold], "test")
+        flagged, left = SIGNAL[rows] > cuts[own], LABELS[rows] == 1
+        scores[own, fold] = 2 * (flagged & left).sum() / (flagged.sum() + left.sum())
+    running, reached = range(len(cuts)), {}
+    for done, going_on in [(1, 4), (2, 2), (3, 1)]:
+        reached |= dict.fromkeys(running, done)
+        running = sorted(running, key=lambda own: (-scores[own, :done].mean(), own))[:going_on]
+
+    FITS.clear()
+    candidates, trial_log = candidates_from({"at": cuts}), TrialLog(spark, tmp_path, "race")
+    result = search(folds, Threshold(), candidates, trial_log, Race(2, finalists=2))
+    table = result.table.orderBy("candidate").collect()
+    for own, row in enumerate(table):
+        assert row.test_scores == pytest.approx(scores[own, : reached[own]])
+    by_place = sorted(table, key=lambda row: row.place)
+    assert [len(row.test_scores) for row in by_place] == [3, 3, 2, 2, 1, 1, 1, 1]
+    assert result.best_settings == {"at": cuts[running[0]]}
+    assert result.best_f1 == pytest.approx(scores[running[0]].mean())
+    assert len(FITS) == 8 + 4 + 2
+
+    resumed = search(folds, Threshold(), candidates, trial_log, Race(2, finalists=2))
+    assert rows_of(resumed.table) == rows_of(result.table) and len(FITS) == 14
+    exhaustive = search(folds, Threshold(), candidates, trial_log)
+    assert exhaustive.best_f1 == pytest.approx(scores.mean(axis=1).max()) and len(FITS) == 8 * 3
+
+
+def test_of_equal_candidates_the_earlier_stay_in_a_race(folds):
+    never_flagging = candidates_from({"at": [9.0, 8.0, 7.0, 6.0]})
+    result = search(folds, Threshold(), never_flagging, race=Race(4, finalists=1))
+    table = result.table.orderBy("candidate").collect()
+    assert [(len(row.test_scores), row.place) for row in table] == [(3, 1), *[(1, 2)] * 3]
+
+
+def test_the_finalists_of_a_race_run_every_fold():
+    heats = [(count, heat.start, heat.stop) for count, heat in Race().heats(50, 5)]
+    assert heats == [(50, 0, 1), (17, 1, 2), (6, 2, 3), (3, 3, 5)]
+    assert Race().heats(2, 5) == [(2, slice(0, 5))]
+    assert Race().heats(900, 2) == [(900, slice(0, 1)), (300, slice(1, 2))]
+    with pytest.raises(ValueError, match="factor above 1"):
+        Race(1)
+
+
 @pytest.mark.parametrize(
     ("size", "expected"), [("small", [3, 3, 12, 16]), ("full", [12, 8, 810, 3072])]
 )
