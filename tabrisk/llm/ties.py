@@ -20,14 +20,12 @@ _ITEMS_PER_SHARD = 1 << 20
 class Items(NamedTuple):
     """Items at an ``offset`` within an ``owner``, with a 64-bit ``name``.
 
-    With a ``proof``, 64 further bits, items tie only if all 128 bits agree. Without it names are
-    shortened, and about one item in 4,000 is tied by mistake; no true tie is ever missed.
+    Names are shortened, so about one item in 4,000 is tied by mistake; no true tie is ever missed.
     """
 
     owner: np.ndarray
     offset: np.ndarray
     name: np.ndarray
-    proof: np.ndarray | None = None
 
 
 def find_ties(
@@ -41,16 +39,15 @@ def find_ties(
     route = Route(max(1, math.ceil(expected / _ITEMS_PER_SHARD)))
 
     def send_names(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for owner, offset, name, proof in items_of(batches):
-            tied, repeat = _ties([name] if proof is None else [name, proof])
+        for owner, offset, name in items_of(batches):
+            tied, repeat = _ties(name)
             shard = name >> 32
             shard[repeat] = hash_rows([owner[repeat], offset[repeat]])
-            compared = [name.astype(np.uint32)] if proof is None else [name, proof]
-            records = [owner, offset, tied.view(np.uint8), *compared]
+            records = [owner, offset, tied.view(np.uint8), name.astype(np.uint32)]
             yield route.send(0, shard % route.destinations, records)
 
     def send_ties(shard: int, arrived: pa.Table) -> pa.RecordBatch:
-        _, (owner, offset, known, *names) = receive(arrived["parcel"])
+        _, (owner, offset, known, names) = receive(arrived["parcel"])
         tied = _ties(names)[0] | known.view(bool)
         return route.send(0, mix(owner[tied]) % route.destinations, [owner[tied], offset[tied]])
 
@@ -59,10 +56,10 @@ def find_ties(
     return meet([by_owner], _offsets_by_owner, "owner long, offsets array<int>")
 
 
-def _ties(names: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+def _ties(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Whether each item has an equal one, and whether it is other than the first of its kind."""
-    order = np.argsort(names[0]) if len(names) == 1 else np.lexsort(names)
-    follows = ~opens_run(*(column[order] for column in names))
+    order = np.argsort(names)
+    follows = ~opens_run(names[order])
     tied, repeat = np.empty((2, len(order)), bool)
     tied[order], repeat[order] = follows | np.roll(follows, -1), follows
     return tied, repeat

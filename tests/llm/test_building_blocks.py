@@ -74,7 +74,7 @@ def test_ties_are_found_within_and_across_tasks(spark):
     def items_of(batches):
         for batch in batches:
             owner, offset, value = (column.to_numpy() for column in batch.columns)
-            yield Items(owner, offset, mix(value), mix(mix(value)))
+            yield Items(owner, offset, mix(value))
 
     found = find_ties(table, items_of, 3 << 20).select("owner", F.explode("offsets"))
     counts = Counter(value for *_, value in rows)
