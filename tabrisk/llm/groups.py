@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tabrisk.operators.ordering import sum_before
 
+log = logging.getLogger("tabrisk")
+
 # One salt for each bit of a long.
 _SALTS = 64
 
@@ -18,10 +21,16 @@ _SLICES_PER_PARTITION = 4
 def one_row_per_id(rows: DataFrame, key: str) -> DataFrame:
     """Leave out rows without a key, and keep one, always the same, of the rows that share a key.
 
-    Only the keys are shuffled unless some of them do repeat.
+    A warning gives the number of rows that go for either reason. Only the keys are shuffled unless
+    some of them do repeat.
     """
-    keyed = rows.where(F.col(key).isNotNull())
-    if keyed.groupBy(key).count().where("count > 1").isEmpty():
+    has_key = F.col(key).isNotNull()
+    lost = F.sum(F.when(~has_key, F.col("count"))), F.sum(F.when(has_key, F.col("count") - 1))
+    keyless, surplus = (count or 0 for count in rows.groupBy(key).count().agg(*lost).first())
+    if keyless or surplus:
+        log.warning("left out %d rows without a %s, and %d that repeat one", keyless, key, surplus)
+    keyed = rows.where(has_key)
+    if not surplus:
         return keyed
     whole = keyed.select(key, F.struct("*").alias("row"))
     return whole.groupBy(key).agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")

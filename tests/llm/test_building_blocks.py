@@ -139,3 +139,12 @@ def test_overlapping_writes_restore_the_users_setting(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(setting) == "true"
     assert spark.conf.get(setting) == "false"
+
+
+def test_rows_that_are_left_out_for_their_ids_are_counted(spark, caplog):
+    rows = [(1, "a"), (1, "a"), (1, "b"), (2, "c"), (None, "d")]
+    table = small_table(spark, rows, "doc_id long, count string")
+    assert one_row_per_id(table.where("doc_id = 2"), "doc_id").count() == 1
+    assert not caplog.messages
+    assert rows_of(one_row_per_id(table, "doc_id")) == [(1, "a"), (2, "c")]
+    assert caplog.messages == ["left out 1 rows without a doc_id, and 2 that repeat one"]
