@@ -208,7 +208,8 @@ def _blocks(sizes: DataFrame, sources: DataFrame, block_words: int, seed: int) -
         .where("size > 0 and epochs > 0")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("epochs") - 1)))
         .withColumn("draw", F.xxhash64(F.lit(seed), "epoch", "doc_id"))
-        .withColumn("slice", F.pmod("draw", "slices"))
+        # Slices are ranges of the draw, so their number has no bearing on the order.
+        .withColumn("slice", F.shiftright(F.shiftright("draw", 32) * F.col("slices"), 32))
     )
     laid_out = with_sum_before(
         shuffled, "ahead", F.col("size"), ["source_number", "epoch"], ["draw", "doc_id"]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from tabrisk.llm.mixing import capped_targets, golden_stride, mix_sources, schedule
 from tests.llm.brute_force import words_of
@@ -87,3 +89,44 @@ def test_empty_table_and_too_many_sources(spark, docs):
     assert mix_sources(documents(spark, []), WEIGHTS).usage().isEmpty()
     with pytest.raises(ValueError, match="max_sources"):
         mix_sources(docs, WEIGHTS, max_sources=2)
+
+
+def plain_draw(seed: int, epoch: int, doc_id: int) -> int:
+    """Spark's ``xxhash64`` of two integers and a long."""
+    draw = 42
+    for layout, value in [("<i", seed), ("<i", epoch), ("<q", doc_id)]:
+        draw = xxhash.xxh64_intdigest(struct.pack(layout, value), draw)
+    return struct.unpack("<q", struct.pack("<Q", draw))[0]
+
+
+def test_every_word_lies_where_a_plain_schedule_puts_it(spark, many_slices):
+    rng, sources = random.Random(3), ["books", "web", None]
+    made = [(own, rng.randrange(40), rng.choice(sources)) for own in range(200)]
+    totals = [sum(size for _, size, source in made if source == name) for name in sources]
+    weights = [WEIGHTS[name] for name in sources]
+    targets = capped_targets(weights, [2 * total for total in totals], 1.5 * sum(totals))
+    at_point = []
+    for name, target in zip(sources, targets):
+        shuffled = sorted(
+            (epoch, plain_draw(5, epoch, own), own, size)
+            for epoch in range(2)
+            for own, size, source in made
+            if source == name
+        )
+        words = [(own, word) for *_, own, size in shuffled for word in range(size)][: round(target)]
+        blocks = [words[first : first + 50] for first in range(0, len(words), 50)]
+        at_point += [iter(blocks)] * len(blocks)
+    slots, stride = len(at_point), golden_stride(len(at_point))
+    expected = [
+        (slot, offset, *word)
+        for slot in range(slots)
+        for offset, word in enumerate(next(at_point[slot * stride % slots]))
+    ]
+
+    docs = documents(spark, [(own, "word " * size, "en", source) for own, size, source in made])
+    found = [
+        (piece.slot, piece.offset + word, piece.doc_id, piece.first_word + word)
+        for piece in mix_sources(docs, WEIGHTS, 1.5, block_words=50, seed=5).pieces.collect()
+        for word in range(piece.words)
+    ]
+    assert sorted(found) == expected
