@@ -86,6 +86,15 @@ def test_risk_straight_from_the_raw_tables(spark, raw, tmp_path):
     assert not {"StaffId", "Age"} & set(Bundle.load(spark, tmp_path / "model").features)
 
 
+def test_a_raced_search_leaves_out_the_later_folds_of_the_losers(spark, planted_table, tmp_path):
+    table = tmp_path / "prepared.csv"
+    planted_table.slice(4).to_pandas().to_csv(table, index=False)
+    search = "--models", "logistic", "--grid", "full", "--folds", 2, "--sampler", "none"
+    run("tune", table, tmp_path, *search, "--race", 4)
+    assert spark.read.json(str(tmp_path / "trials")).count() == (12 + 3) * 2
+    assert float(csv_rows(tmp_path / "test_leaderboard")[0]["auc"]) > 0.85
+
+
 def test_an_absent_column_ends_the_job_with_its_name(raw, tmp_path, capsys):
     with pytest.raises(SystemExit):
         run("prepare", raw, tmp_path)
