@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict, deque
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tabrisk.llm.packing import pack_documents
+from tabrisk.llm.packing import lay_out, pack_documents
 from tabrisk.llm.packing_plan import full_combinations, least_squares_repeats, plan_windows
 from tabrisk.llm.tokenization import Encoder, tokenizer_file
+from tabrisk.sources.tables import small_table
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.support import assert_same_rows
 
 FRAGMENTS = [*" \n\t\r\xa0\x85\u2003aé中1.'", "'s", "'ll", "  ", "word", "😀", "<|endoftext|>"]
 
@@ -61,6 +63,38 @@ def test_repeats_are_a_least_squares_optimum_and_leave_little_padding():
     assert windows * 64 < 1.003 * (histogram @ np.arange(65))
 
 
+def plain_layout(lengths: list[int], window: int) -> list[tuple[int, int, int]]:
+    """Each piece's number, sequence and offset, by filling the planned windows one at a time."""
+    waiting = defaultdict(deque)
+    for piece, length in enumerate(lengths):
+        waiting[length].append(piece)
+    patterns = plan_windows(np.bincount(lengths, minlength=window + 1))
+    windows = [sorted(sizes, reverse=True) for sizes, repeats in patterns for _ in range(repeats)]
+    return [
+        (waiting[size].popleft(), sequence, sum(sizes[:place]))
+        for sequence, sizes in enumerate(windows)
+        for place, size in enumerate(sizes)
+    ]
+
+
+def test_the_layout_equals_filling_one_window_at_a_time(spark, many_slices, monkeypatch):
+    rng = random.Random(6)
+    lengths = [rng.choice([32, 5, rng.randint(1, 32)]) for _ in range(900)]
+    rows = [(piece, piece, 0, length, length) for piece, length in enumerate(lengths)]
+    schema = "piece_id long, doc_id long, start long, length long, doc_tokens long"
+    pieces, expected = small_table(spark, rows, schema), plain_layout(lengths, 32)
+
+    def lengths_in_place(layout) -> list[tuple]:
+        return sorted((sequence, offset, lengths[piece]) for piece, sequence, offset in layout)
+
+    # Slices only decide which of the pieces of one length takes which of their places.
+    sliced = lay_out(pieces, 32, depth=3, length_classes=32).collect()
+    assert sorted(row.piece_id for row in sliced) == list(range(900))
+    assert lengths_in_place(sliced) == lengths_in_place(expected)
+    monkeypatch.setattr("tabrisk.llm.packing.slice_count", lambda session: 1)
+    assert_same_rows(lay_out(pieces, 32, depth=3, length_classes=32), expected)
+
+
 def test_sequences_give_back_every_document(spark, many_slices):
     rng, path = random.Random(5), tokenizer_file("byte_bpe_50k.json")
     rows = [(number, prose(rng, rng.randint(1, 70), "de")) for number in range(300)]

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
 import random
+import re
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
+import xxhash
 
 from tabrisk.llm.quality import ABSTAIN, BAD, GOOD, LabelModel, fit_quality_classifier
 from tests.llm.corpus import SYLLABLES, documents, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import assert_same_rows, rows_of
 
 CORRUPTIONS = (
     lambda words: " ".join(f"{word}~~~" for word in words),
@@ -27,6 +32,45 @@ def graded_texts(seed: int, count: int) -> list[tuple[str, bool]]:
     return graded
 
 
+def plain_posteriors(ballots: list[list[int]]) -> list[float]:
+    """Expectation-maximisation text by text, with products of probabilities."""
+
+    def accuracy(labeller: int, right: int, weights: list[float]) -> float:
+        cast = [(own[labeller], weight) for own, weight in zip(ballots, weights) if own[labeller]]
+        correct = sum(weight for choice, weight in cast if choice == right)
+        return (correct + 1) / (sum(weight for _, weight in cast) + 2)
+
+    def joint(right: int, weights: list[float]) -> list[float]:
+        prior = (sum(weights) + 1) / (len(ballots) + 2)
+        rates = [accuracy(labeller, right, weights) for labeller in range(len(ballots[0]))]
+        chances = [{right: rate, -right: 1 - rate, ABSTAIN: 1} for rate in rates]
+        return [prior * math.prod(map(dict.get, chances, own)) for own in ballots]
+
+    good = [0.5 ** own.count(BAD) for own in ballots]
+    for _ in range(500):
+        both = zip(joint(GOOD, good), joint(BAD, [1 - own for own in good]))
+        good = [as_good / (as_good + as_bad) for as_good, as_bad in both]
+    return good
+
+
+def plain_features(text: str) -> Counter:
+    """The share of each word, word shape and kind of repetition in one text, by name."""
+    words, counts = text.split(), Counter()
+    for word in words:
+        shape = "".join("A" if own.isupper() else "a" if own.isalpha() else own for own in word)
+        shape = re.sub(r"([Aa0])\1+", r"\1\1", re.sub(r"\d", "0", shape))
+        counts.update([word.lower(), f"shape {shape}"])
+    counts["share of stutter"] = sum(before == word for before, word in pairwise(words))
+    for kind, length in (("triples", 3), ("phrases", 8)):
+        runs = list(zip(*(words[start:] for start in range(length))))
+        counts[f"share of repeated_{kind}"] = len(runs) - len(set(runs))
+    shares = Counter({name: count / len(words) for name, count in counts.items()})
+    lines = Counter(text.encode().split(b"\n"))
+    repeated = sum(len(line) * (count - 1) for line, count in lines.items())
+    shares["share of repeated_lines"] = repeated / len(text.encode())
+    return shares
+
+
 @pytest.fixture(scope="module")
 def classifier(spark):
     texts = [text for text, _ in graded_texts(14, 500)]
@@ -47,6 +91,28 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert model.accuracy_on_bad == pytest.approx(on_bad, abs=0.02)
 
 
+def test_counted_patterns_give_the_posteriors_of_single_texts():
+    rng = np.random.default_rng(18)
+    good, right = rng.random((200, 1)) < 0.6, rng.random((200, 4)) < [0.95, 0.9, 0.8, 0.6]
+    votes = np.where(rng.random(right.shape) < 0.2, ABSTAIN, np.where(right == good, GOOD, BAD))
+    model = LabelModel.fit(*np.unique(votes, axis=0, return_counts=True))
+    assert model.posterior(votes) == pytest.approx(plain_posteriors(votes.tolist()), abs=1e-6)
+
+
+def test_scores_equal_the_linear_model_applied_text_by_text(spark, classifier):
+    texts = [text for text, _ in graded_texts(19, 40)]
+    texts += ["one", "Über 12 345 times times times", "a line\nanother\na line\n\na line"]
+    expected = []
+    for text in texts:
+        cells = Counter()
+        for name, share in plain_features(text).items():
+            cells[xxhash.xxh3_64_intdigest(name.encode()) % len(classifier.weights)] += share
+        terms = [classifier.weights[cell] * math.sqrt(share) for cell, share in cells.items()]
+        expected.append(1 / (1 + math.exp(-classifier.intercept - sum(terms))))
+    scored = classifier.score(documents(spark, enumerate(texts)))
+    assert_same_rows(scored.select("doc_id", "score"), list(enumerate(expected)))
+
+
 def test_held_out_texts_are_told_apart(spark, classifier):
     graded = graded_texts(16, 300)
     docs = documents(spark, enumerate(text for text, _ in graded))
