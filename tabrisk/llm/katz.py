@@ -11,13 +11,17 @@ without its oldest word::
 Here kept(h) sums c*(h w), and covered(h) sums c*(h' w), over the words w that the tables hold after
 h. So the probabilities after any context sum to one. Both sums are stored with h as fixed-point
 integers, which makes them exact and independent of the order of addition.
+
+Each length of n-gram has shards of its own. The counts are written once, and the sums beside them
+in the same order, without keys. Steps that consult the shards take them in waves, so only a part
+of a table is in shuffle files at any time.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass, replace
 from functools import partial, reduce
 
@@ -26,7 +30,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabrisk.llm.arrays import narrowed
+from tabrisk.functions.matrices import to_lists
+from tabrisk.llm.arrays import narrowed, opens_run
 from tabrisk.llm.ngram_tables import (
     ABSENT,
     START,
@@ -35,17 +40,16 @@ from tabrisk.llm.ngram_tables import (
     distinct_rows,
     document_sums,
     find_rows,
-    lengths_of,
+    ngram_shard_of,
     read_blocks,
     replies_to,
-    shard_of,
     single_rows,
     summed_rows,
     total_of,
     vocabulary_rows,
     with_word_ids,
 )
-from tabrisk.llm.parcels import PARCELS, Columns, Route, meet, pack, receive, unpack
+from tabrisk.llm.parcels import PARCELS, Columns, Route, meet, meet_in_waves, pack, receive, unpack
 from tabrisk.llm.scratch import Scratch, lasting_table, write_table
 from tabrisk.runtime import storage
 
@@ -62,6 +66,10 @@ RESERVE = 0.01
 FALLBACK_DISCOUNT = 0.5
 
 _SHARDS = "destination long, entries binary"
+_MASSES = "destination long, masses binary"
+_COUNTED = (
+    f"{_SHARDS}, size long, tokens long, frequencies array<long>, replies array<struct<{PARCELS}>>"
+)
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
 
 
@@ -98,11 +106,11 @@ class Estimates:
         left = self.tokens * UNIT - self.kept + RESERVE * UNIT
         return math.ceil(left / min(self.discounted[0][1:]))
 
-    def units(self, lengths: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
-        """c* of n-grams of these lengths and counts."""
-        trusted = len(self.discounted[0])
-        freed = np.pad(np.arange(trusted) * UNIT - self.discounted, [(0, 0), (0, 1)])
-        return counts * UNIT - freed[lengths - 1, np.minimum(counts, trusted)]
+    def units(self, length: int, counts: np.ndarray) -> np.ndarray:
+        """c* of n-grams of this length with these counts."""
+        discounted = self.discounted[length - 1]
+        freed = np.append(np.arange(len(discounted)) * UNIT - discounted, 0)
+        return counts * UNIT - freed.take(counts, mode="clip")
 
 
 def good_turing(frequencies: list[int]) -> list[int]:
@@ -124,24 +132,31 @@ def good_turing(frequencies: list[int]) -> list[int]:
 class KatzModel:
     """Word ids, and each n-gram's count with its ``kept`` and ``covered`` as a context.
 
-    A model that has just been fitted also has its training texts, as blocks of word ids.
+    A model that has just been fitted also has its training texts, as blocks of word ids, and
+    unless it is pruned, the parcels that tell each block the counts of its n-grams.
     """
 
     vocabulary: ShardedTable
     ngrams: ShardedTable
     estimates: Estimates
     training_blocks: DataFrame | None = None
+    training_counts: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> KatzModel:
         """The model that :func:`fit_katz` wrote to ``folder``."""
         saved = json.loads(storage.read_text(spark, storage.child(folder, "model.json")))
 
-        def table(name: str, values: int) -> ShardedTable:
-            rows = spark.read.schema(_SHARDS).parquet(storage.child(folder, name))
-            return ShardedTable(rows, saved["shards"][name], values)
+        def rows(name: str, schema: str) -> DataFrame:
+            reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+            return reader.parquet(storage.child(folder, name))
 
-        return cls(table("vocabulary", 1), table("ngrams", 3), Estimates(**saved["estimates"]))
+        ngrams = rows("ngrams", _SHARDS).unionByName(rows("masses", _MASSES), True)
+        return cls(
+            ShardedTable(rows("vocabulary", _SHARDS), saved["shards"]["vocabulary"], 1),
+            ShardedTable(ngrams, saved["shards"]["ngrams"], 3, ngram_shard_of),
+            Estimates(**saved["estimates"]),
+        )
 
     def score(
         self, docs: DataFrame, passes: int = 3, keys_per_task: int = KEYS_PER_SHARD
@@ -149,48 +164,51 @@ class KatzModel:
         """``doc_id`` with ``score``, the log10 probability of its whole ``text``.
 
         ``n_tokens`` counts the words and one end, ``n_known`` those of them seen in training, and
-        ``unigram_score`` is a yardstick: the score under add-one smoothed token counts. Documents
-        are scored in ``passes`` parts, one after another, which divides the disk space needed.
+        ``unigram_score`` is a yardstick: the score under add-one smoothed token counts. The shards
+        are consulted in ``passes`` parts, one after another, which divides the shuffle files.
 
         A null or empty text is its end alone. Every row is scored, also where ids are null or rows
         repeat. Every score is finite: an unknown word is one of ``estimates.unseen_words`` equally
         likely ones. A model of no documents scores everything 0, and an empty table gives no rows.
         Other columns are ignored.
         """
-
-        def of_part(part: DataFrame) -> DataFrame:
-            with Scratch(docs.sparkSession, "ids") as scratch:
-                with Scratch(docs.sparkSession, "words") as brief:
-                    blocks = brief.table(read_blocks(part), "blocks")
-                    blocks = with_word_ids(blocks, self.vocabulary, keys_per_task)
-                    blocks = scratch.table(blocks, "blocks")
-                return self._score_blocks(blocks, keys_per_task)
-
-        return _in_passes(of_part, docs, "doc_id", passes)
+        with Scratch(docs.sparkSession, "ids") as scratch:
+            with Scratch(docs.sparkSession, "words") as brief:
+                blocks = brief.table(read_blocks(docs), "blocks")
+                blocks = with_word_ids(blocks, self.vocabulary, keys_per_task, brief)
+                blocks = scratch.table(blocks, "blocks")
+            return self._score_blocks(blocks, passes, keys_per_task)
 
     def score_training_texts(self, passes: int = 2) -> DataFrame:
-        """What :meth:`score` gives for the training rows, without reading their texts again."""
+        """What :meth:`score` gives for the training rows, without reading their texts again.
+
+        Unless the model is pruned they never back off, so the counts from the fit are all it takes.
+        """
         if self.training_blocks is None:
             raise ValueError("a loaded model does not have its training texts")
-        return _in_passes(self._score_blocks, self.training_blocks, "destination", passes)
+        if self.training_counts is None:
+            return self._score_blocks(self.training_blocks, passes, KEYS_PER_SHARD)
+        return self._evaluate(self.training_blocks, self.training_counts, 1, passes)
 
-    def _score_blocks(self, blocks: DataFrame, keys_per_task: int = KEYS_PER_SHARD) -> DataFrame:
+    def _score_blocks(self, blocks: DataFrame, passes: int, keys_per_task: int) -> DataFrame:
         order = self.estimates.order
-        replies = self.ngrams.look_up(
-            blocks.select("destination", "codes", "words"),
-            lambda block: block_ngrams(block, order)[0],
-            order * total_of(blocks, "tokens"),
-            keys_per_task,
-        )
-        evaluate = partial(_score_block, self.estimates, self.ngrams.shards)
-        return lasting_table(meet([blocks, replies], evaluate, _SCORES), "scores")
-
-
-def _in_passes(
-    step: Callable[[DataFrame], DataFrame], rows: DataFrame, key: str, passes: int
-) -> DataFrame:
-    part = F.pmod(F.xxhash64(key), F.lit(passes))
-    return reduce(DataFrame.union, [step(rows.where(part == own)) for own in range(passes)])
+        with Scratch(blocks.sparkSession, "values") as scratch:
+            replies = self.ngrams.look_up(
+                blocks.select("destination", "codes", "words"),
+                lambda block: block_ngrams(block, order)[0],
+                order * total_of(blocks, "tokens"),
+                keys_per_task,
+                scratch,
+                passes,
+            )
+            return self._evaluate(blocks, replies, self.ngrams.values, passes)
+
+    def _evaluate(
+        self, blocks: DataFrame, replies: DataFrame, values: int, passes: int
+    ) -> DataFrame:
+        evaluate = partial(_score_block, self.estimates, self.ngrams.shards, values)
+        waves = meet_in_waves([blocks, replies], evaluate, _SCORES, passes)
+        return reduce(DataFrame.union, [lasting_table(wave, "scores") for wave in waves])
 
 
 def fit_katz(
@@ -200,13 +218,15 @@ def fit_katz(
     min_count: int = 1,
     folder: str | None = None,
     keys_per_shard: int = KEYS_PER_SHARD,
+    passes: int = 3,
 ) -> KatzModel:
     """Count the n-grams of up to ``order`` tokens in all of ``docs`` (``doc_id``, ``text``).
 
     Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text;
     words are told apart by a 64-bit hash. Counts up to ``discount_up_to`` are discounted. Every
     n-gram is kept, unless ``min_count`` is raised: those of three or more tokens seen less often
-    then leave all their probability to backing off. ``keys_per_shard`` bounds a task's memory.
+    then leave all their probability to backing off. ``keys_per_shard`` bounds a task's memory,
+    and the backoff weights are found in ``passes`` parts, which divides the shuffle files.
 
     The tables go to the new ``folder``, or else stay in shared storage until the application ends.
     A null text counts as empty, every row counts, repeated or not, and no rows give an empty model.
@@ -218,51 +238,64 @@ def fit_katz(
         word_shards = total_of(blocks, "distinct_words") // keys_per_shard + 1
         words = vocabulary_rows(blocks, word_shards)
         words = write_table(words, storage.child(folder, "vocabulary"))
-        blocks = with_word_ids(blocks, ShardedTable(words, word_shards, 1), keys_per_shard)
+        blocks = with_word_ids(blocks, ShardedTable(words, word_shards, 1), keys_per_shard, scratch)
         blocks = lasting_table(blocks, "training")
 
-    shards = order * total_of(blocks, "tokens") // keys_per_shard + 1
-    with Scratch(spark, "counts") as scratch:
-        counts = scratch.table(_count(blocks, shards, order, discount_up_to, min_count), "counts")
-        estimates = _estimates(counts, order, discount_up_to)
-        ngrams = _with_masses(ShardedTable(counts, shards, 1), estimates, keys_per_shard)
-        write_table(ngrams, storage.child(folder, "ngrams"))
+    shards = order * (total_of(blocks, "tokens") // keys_per_shard + 1)
+    back = Route(blocks.count())
+    counts = _count(blocks, Route(shards), back, order, discount_up_to, min_count)
+    counts = write_table(counts, storage.child(folder, "ngrams"))
+    estimates = _estimates(counts, order, discount_up_to)
+    with Scratch(spark, "masses") as scratch:
+        waves = _masses(counts, shards, estimates, keys_per_shard, scratch, passes)
+        for number, wave in enumerate(waves):
+            write_table(wave, storage.child(folder, "masses", str(number)))
 
     shard_counts = {"vocabulary": word_shards, "ngrams": shards}
     saved = {"shards": shard_counts, "estimates": asdict(estimates)}
     storage.write_text(spark, storage.child(folder, "model.json"), json.dumps(saved))
-    return replace(KatzModel.load(spark, folder), training_blocks=blocks)
+    replies = back.deliver(counts.select(F.inline("replies"))) if min_count <= 1 else None
+    return replace(KatzModel.load(spark, folder), training_blocks=blocks, training_counts=replies)
 
 
 def _count(
-    blocks: DataFrame, shards: int, order: int, discount_up_to: int, min_count: int
+    blocks: DataFrame, there: Route, back: Route, order: int, discount_up_to: int, min_count: int
 ) -> DataFrame:
-    """Shards of n-grams with their counts, and each shard's ``frequencies`` of the counts."""
-    route, classes = Route(shards), discount_up_to + 3
+    """Shards of n-grams with their counts, and each shard's ``frequencies`` of the counts.
+
+    A shard's ``replies`` take the counts back to the blocks that have the n-grams.
+    """
+    classes = discount_up_to + 3
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in single_rows(batches):
             ngrams, places = block_ngrams(block, order)
             counts = narrowed(np.bincount(np.concatenate(places)))
-            yield route.send(0, shard_of(ngrams, shards), [*ngrams, counts])
+            origin = block["destination"][0].as_py()
+            yield there.send(origin, ngram_shard_of(ngrams, there.destinations), [*ngrams, counts])
 
     def add_up(shard: int, arrived: pa.Table) -> pa.RecordBatch:
-        _, (*ngrams, counts) = receive(arrived["parcel"])
-        ngrams, (counts,) = summed_rows(ngrams, [counts])
-        lengths, predicted = lengths_of(ngrams).astype(np.int64), ngrams[0] != START
-        cells = (lengths - 1) * classes + counts.clip(max=classes - 1)
-        stays = (lengths < 3) | (counts >= min_count)
+        origin, (*ngrams, in_block) = receive(arrived["parcel"])
+        ngrams, place = distinct_rows(ngrams)
+        counts = np.bincount(place, in_block).astype(np.int64)
+        replies = back.send(shard, origin, [counts[place]])
+        length, predicted = shard % order + 1, counts[ngrams[0] != START]
+        cells = (length - 1) * classes + predicted.clip(max=classes - 1)
+        entries = [*ngrams, counts]
+        if length >= 3 and min_count > 1:
+            entries = [column[counts >= min_count] for column in entries]
         row = {
             "destination": [shard],
-            "entries": [pack([column[stays] for column in [*ngrams, counts]])],
-            "size": [int(stays.sum())],
-            "tokens": [int(counts[predicted & (lengths == 1)].sum())],
-            "frequencies": [np.bincount(cells[predicted], minlength=order * classes)],
+            "entries": [pack(entries)],
+            "size": [len(entries[0])],
+            "tokens": [int(predicted.sum()) if length == 1 else 0],
+            "frequencies": [np.bincount(cells, minlength=order * classes)],
+            "replies": to_lists(replies.to_struct_array(), [len(replies)]),
         }
         return pa.record_batch(row)
 
-    parcels = route.deliver(blocks.select("codes", "words").mapInArrow(send, PARCELS))
-    return meet([parcels], add_up, f"{_SHARDS}, size long, tokens long, frequencies array<long>")
+    parcels = blocks.select("destination", "codes", "words").mapInArrow(send, PARCELS)
+    return meet([there.deliver(parcels)], add_up, _COUNTED)
 
 
 def _estimates(counts: DataFrame, order: int, discount_up_to: int) -> Estimates:
@@ -272,32 +305,42 @@ def _estimates(counts: DataFrame, order: int, discount_up_to: int) -> Estimates:
     return Estimates.from_frequencies(tokens, np.reshape(frequencies, (order, -1)))
 
 
-def _followers(shard: pa.RecordBatch | pa.Table) -> tuple[Columns, np.ndarray, np.ndarray]:
-    """A shard's n-grams that predict a token from a context, with their lengths and counts."""
+def _followers(shard: pa.RecordBatch | pa.Table) -> tuple[Columns, int, np.ndarray]:
+    """A shard's n-grams that predict a token, still sorted, with their length and their counts."""
     *ngrams, counts = unpack(shard["entries"])
-    lengths = lengths_of(ngrams)
-    rows = np.flatnonzero((lengths > 1) & (ngrams[0] != START))
-    return [column[rows] for column in ngrams], lengths[rows], counts[rows]
-
-
-def _shortened(ngrams: Columns, lengths: np.ndarray) -> tuple[Columns, np.ndarray]:
-    """The different n-grams that are left without the oldest words, and each row's among them."""
-    return distinct_rows([column * (lengths > age + 1) for age, column in enumerate(ngrams)])
-
-
-def _with_masses(counts: ShardedTable, estimates: Estimates, keys_per_task: int) -> DataFrame:
-    """The shards of ``counts`` with the values ``kept`` and ``covered`` added."""
-    route, shards = Route(counts.shards), counts.shards
+    length = shard["destination"][0].as_py() % len(ngrams) + 1
+    first = np.count_nonzero(ngrams[0] <= START)
+    return [column[first:] for column in ngrams], length, counts[first:]
+
+
+def _shortened(ngrams: Columns, length: int) -> tuple[Columns, np.ndarray]:
+    """The different n-grams that sorted ones leave without their oldest word, and each row's."""
+    opens = opens_run(*ngrams[: length - 1])
+    newer = [column[opens] for column in ngrams[: length - 1]]
+    absent = [np.full_like(newer[0], ABSENT)] * (len(ngrams) - len(newer))
+    return newer + absent, opens.cumsum() - 1
+
+
+def _masses(
+    counts: DataFrame,
+    shards: int,
+    estimates: Estimates,
+    keys_per_task: int,
+    scratch: Scratch,
+    waves: int,
+) -> list[DataFrame]:
+    """Waves of rows that hold ``kept`` and ``covered`` for the entries of each shard of contexts."""
+    route = Route(shards)
 
     def send_masses(shard: int, arrived: pa.Table) -> pa.RecordBatch:
-        ngrams, lengths, own_counts = _followers(arrived)
-        shorter, place = _shortened(ngrams, lengths)
-        (shorter_counts,) = replies_to(shorter, arrived, shards, 1)
-        kept = estimates.units(lengths, own_counts)
-        covered = estimates.units(lengths - 1, shorter_counts[place])
+        ngrams, length, own_counts = _followers(arrived)
+        shorter, place = _shortened(ngrams, length)
+        (shorter_counts,) = replies_to(ngram_shard_of(shorter, shards), arrived, 1)
+        kept = estimates.units(length, own_counts)
+        covered = estimates.units(length - 1, shorter_counts)[place]
         contexts = [*ngrams[1:], np.full_like(ngrams[0], ABSENT)]
         contexts, masses = summed_rows(contexts, [kept, covered])
-        return route.send(0, shard_of(contexts, shards), [*contexts, *masses])
+        return route.send(0, ngram_shard_of(contexts, shards), [*contexts, *masses])
 
     def add_masses(shard: int, arrived: pa.Table) -> pa.RecordBatch:
         entries = unpack(arrived["entries"])
@@ -307,29 +350,36 @@ def _with_masses(counts: ShardedTable, estimates: Estimates, keys_per_task: int)
             place = find_rows(entries[:-1], contexts)
             np.add.at(masses[0], place, kept)
             np.add.at(masses[1], place, covered)
-        return pa.record_batch({"destination": [shard], "entries": [pack([*entries, *masses])]})
-
-    rows = counts.rows.select("destination", "entries")
-    replies = counts.look_up(
-        rows,
-        lambda shard: _shortened(*_followers(shard)[:2])[0],
-        total_of(counts.rows, "size"),
-        keys_per_task,
-    )
-    masses = route.deliver(meet([rows, replies], send_masses, PARCELS))
-    return meet([rows, masses], add_masses, _SHARDS)
+        return pa.record_batch({"destination": [shard], "masses": [pack(masses)]})
+
+    rows = counts.select("destination", "entries")
+    context_length = F.col("destination") % estimates.order
+    with_context = rows.where(context_length > 0)
+    as_context = rows.where(context_length < estimates.order - 1)
+    with Scratch(counts.sparkSession, "shorter") as brief:
+        replies = ShardedTable(as_context, shards, 1, ngram_shard_of).look_up(
+            with_context,
+            lambda shard: _shortened(*_followers(shard)[:2])[0],
+            total_of(counts, "size"),
+            keys_per_task,
+            brief,
+            waves,
+        )
+        sent = meet_in_waves([with_context, replies], send_masses, PARCELS, waves)
+        parts = scratch.in_waves(map(route.deliver, sent), "parts")
+    return meet_in_waves([as_context, parts], add_masses, _MASSES, waves)
 
 
 class _Backoff:
     """The model's probabilities at the tokens of a block.
 
     ``places`` has, for each length from 1 on, the place of the n-gram that ends at each token among
-    the block's ``values``: the columns count, kept and covered.
+    the block's ``values``: the column count and, if any token backs off, kept and covered.
     """
 
     def __init__(self, estimates: Estimates, places: list[np.ndarray], values: Columns):
         self.estimates, self.places = estimates, places
-        count, self.kept, self.covered = values
+        count, *self.masses = values
         self.counts = [count[own] for own in places]
         # A token's context is the n-gram that ends just before it; the empty one counts all tokens.
         context_counts = [estimates.tokens, *(np.roll(own, 1) for own in self.counts[:-1])]
@@ -338,25 +388,28 @@ class _Backoff:
     def probability(self, context_length: int) -> np.ndarray:
         """Of each token, given so many tokens before it."""
         seen, total = self.counts[context_length], self.totals[context_length]
+        discounted = self.estimates.units(context_length + 1, seen)
+        if seen.all():
+            return discounted / total
         if context_length:
             backed_off = self.weight(context_length) * self.probability(context_length - 1)
         else:
             backed_off = (total - self.estimates.kept) / total / self.estimates.unseen_words
-        discounted = self.estimates.units(context_length + 1, seen)
         return np.where(seen > 0, discounted / total, backed_off)
 
     def weight(self, context_length: int) -> np.ndarray:
         context = np.roll(self.places[context_length - 1], 1)
         shorter_total, total = self.totals[context_length - 1 : context_length + 1]
-        left_here = (total - self.kept[context]) / total
-        return left_here * shorter_total / (shorter_total - self.covered[context])
+        kept, covered = (column[context] for column in self.masses)
+        return (total - kept) / total * shorter_total / (shorter_total - covered)
 
 
 def _score_block(
-    estimates: Estimates, shards: int, block: int, arrived: pa.Table
+    estimates: Estimates, shards: int, values: int, block: int, arrived: pa.Table
 ) -> pa.RecordBatch:
     ngrams, places = block_ngrams(arrived, estimates.order)
-    backoff = _Backoff(estimates, places, replies_to(ngrams, arrived, shards, 3))
+    replies = replies_to(ngram_shard_of(ngrams, shards), arrived, values)
+    backoff = _Backoff(estimates, places, replies)
     is_start, seen = ngrams[0][places[0]] == START, backoff.counts[0]
     add_one = (seen + 1) / (estimates.tokens + estimates.distinct_tokens + 1)
     columns = {

@@ -24,11 +24,13 @@ from tabrisk.llm.parcels import (
     Columns,
     Route,
     meet,
+    meet_in_waves,
     pack,
     receive,
     receive_replies,
     unpack,
 )
+from tabrisk.llm.scratch import Scratch
 from tabrisk.llm.texts import hash_strings, small_batches, split_words
 
 # Codes within a block and ids in a vocabulary both begin with these. ABSENT fills the older places
@@ -50,6 +52,13 @@ def shard_of(keys: Columns, shards: int) -> np.ndarray:
     return narrowed((mix(polynomial) >> 32) * shards >> 32)
 
 
+def ngram_shard_of(ngrams: Columns, shards: int) -> np.ndarray:
+    """Shards take the lengths 1, 2, 3 ... in turn, so a step can leave out those of a length."""
+    order = len(ngrams)
+    turn = shard_of(ngrams, shards // order).astype(np.int64)
+    return narrowed(turn * order + lengths_of(ngrams) - 1)
+
+
 def _sort_keys(columns: Columns) -> np.ndarray:
     """One integer per row of non-negative columns, which compares as the rows do."""
     key = columns[0].astype(np.int64)
@@ -113,11 +122,16 @@ def _places(have: np.ndarray, want: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """Stored rows of ``destination``, a shard's number, and ``entries``: its keys, then values."""
+    """Stored rows of ``destination``, a shard's number, and ``entries``: its keys, then values.
+
+    Further columns pack further values in the order of the entries, and may have rows of their own.
+    So values are added to a table without writing its keys again; a shard without them has zeros.
+    """
 
     rows: DataFrame
     shards: int
     values: int
+    sharding: Callable[[Columns, int], np.ndarray] = shard_of
 
     def look_up(
         self,
@@ -125,45 +139,52 @@ class ShardedTable:
         keys_of: Callable[[pa.RecordBatch], Columns],
         keys: int,
         keys_per_task: int,
+        scratch: Scratch,
+        waves: int = 1,
     ) -> DataFrame:
         """Parcels that tell each stored row of ``askers`` the values of its keys, or zeros.
 
         About ``keys`` are asked for in all. Where that is more than ``keys_per_task`` for a shard,
         several tasks answer from copies of it. An asker reads its parcels with :func:`replies_to`.
+        The shards answer in ``waves``, one after another, and the parcels are kept in ``scratch``.
         """
         there, back, values = Route(self.shards), Route(askers.count()), self.values
+        packed, sharding = self.rows.drop("destination").columns, self.sharding
 
         def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for asker in single_rows(batches):
                 wanted = keys_of(asker)
                 origin = asker["destination"][0].as_py()
-                yield there.send(origin, shard_of(wanted, there.destinations), wanted)
+                yield there.send(origin, sharding(wanted, there.destinations), wanted)
 
         def answer(shard: int, arrived: pa.Table) -> pa.RecordBatch:
             if arrived["parcel"].null_count == len(arrived):
                 return back.send(shard, np.zeros(0, np.int64), [])
             origin, wanted = receive(arrived["parcel"])
-            entries = unpack(arrived["entries"]) or np.zeros((len(wanted) + values, 0), np.int64)
+            entries = [column for name in packed for column in unpack(arrived[name])]
+            entries = entries or np.zeros((len(wanted), 0), np.int64)
             place = find_rows(entries[: len(wanted)], wanted)
             found = [np.append(column, 0)[place] for column in entries[len(wanted) :]]
-            return back.send(shard, origin, found)
+            zeros = [np.broadcast_to(np.int64(0), len(place))] * (values - len(found))
+            return back.send(shard, origin, found + zeros)
 
         copies = max(1, math.ceil(keys / self.shards / keys_per_task))
-        requests = there.deliver(askers.mapInArrow(ask, PARCELS))
-        frames = [
-            requests.withColumn("copy", F.pmod(F.hash("parcel"), F.lit(copies))),
-            self.rows.select("destination", "entries").withColumn(
-                "copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-            ),
-        ]
-        return back.deliver(meet(frames, answer, PARCELS, also_by=["copy"]))
-
-
-def replies_to(keys: Columns, arrived: pa.Table, shards: int, values: int) -> list[np.ndarray]:
-    """The values that a table of ``shards`` shards has sent for ``keys``, in their order."""
-    if not len(keys[0]):
+        each_copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        with Scratch(askers.sparkSession, "requests") as brief:
+            requests = brief.table(there.deliver(askers.mapInArrow(ask, PARCELS)), "requests")
+            frames = [
+                requests.withColumn("copy", F.pmod(F.hash("parcel"), F.lit(copies))),
+                self.rows.withColumn("copy", each_copy),
+            ]
+            answers = meet_in_waves(frames, answer, PARCELS, waves, also_by=["copy"])
+            return scratch.in_waves(map(back.deliver, answers), "replies")
+
+
+def replies_to(asked: np.ndarray, arrived: pa.Table, values: int) -> list[np.ndarray]:
+    """The values that have come for keys that went to the shards ``asked``, in the keys' order."""
+    if not len(asked):
         return list(np.zeros((values, 0), np.int64))
-    return receive_replies(arrived["parcel"], shard_of(keys, shards))
+    return receive_replies(arrived["parcel"], asked)
 
 
 def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -230,12 +251,17 @@ def vocabulary_rows(blocks: DataFrame, shards: int) -> DataFrame:
     return meet([parcels], number, "destination long, entries binary")
 
 
-def with_word_ids(blocks: DataFrame, vocabulary: ShardedTable, keys_per_task: int) -> DataFrame:
-    """The blocks with just each code's id in ``words``, and codes that rise with the ids."""
+def with_word_ids(
+    blocks: DataFrame, vocabulary: ShardedTable, keys_per_task: int, scratch: Scratch
+) -> DataFrame:
+    """The blocks with just each code's id in ``words``, and codes that rise with the ids.
+
+    The result reads a table of ``scratch``, so store it before that ends.
+    """
     shards = vocabulary.shards
 
     def recode(block: int, arrived: pa.Table) -> pa.RecordBatch:
-        (found,) = replies_to(_counted_words(arrived)[:2], arrived, shards, 1)
+        (found,) = replies_to(shard_of(_counted_words(arrived)[:2], shards), arrived, 1)
         ids = np.concatenate([np.arange(_FIRST_WORD), np.where(found > 0, found, UNKNOWN)])
         ids, new_code = np.unique(ids, return_inverse=True)
         (codes,) = unpack(arrived["codes"])
@@ -249,6 +275,7 @@ def with_word_ids(blocks: DataFrame, vocabulary: ShardedTable, keys_per_task: in
         lambda block: _counted_words(block)[:2],
         total_of(blocks, "distinct_words"),
         keys_per_task,
+        scratch,
     )
     return meet([blocks, replies], recode, f"{_BLOCKS}, destination long")
 

@@ -154,3 +154,23 @@ def meet(
 
     together = reduce(lambda left, right: left.unionByName(right, True), frames)
     return together.groupBy("destination", *also_by).applyInArrow(at_destination, schema)
+
+
+def meet_in_waves(
+    frames: Sequence[DataFrame],
+    step: Callable[[int, pa.Table], pa.RecordBatch],
+    schema: str,
+    waves: int,
+    also_by: Sequence[str] = (),
+) -> list[DataFrame]:
+    """The result of :func:`meet` in parts, each of which shuffles only some of the destinations.
+
+    Every part scans all frames, so they should be stored tables.
+    """
+    if waves < 1:
+        raise ValueError("there must be at least one wave")
+    wave = F.pmod(F.xxhash64("destination"), F.lit(waves))
+    return [
+        meet([frame.where(wave == own) for frame in frames], step, schema, also_by)
+        for own in range(waves)
+    ]

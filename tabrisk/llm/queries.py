@@ -105,7 +105,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under trigrams that have not seen a seventh of them."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, 7)
     model = fit_katz(docs.where(~held_out), order=3, min_count=1)
-    scores = model.score_training_texts().union(model.score(docs.where(held_out), passes=1))
+    scores = model.score_training_texts(passes=1).union(model.score(docs.where(held_out), passes=2))
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),

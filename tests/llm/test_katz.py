@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tabrisk.llm import katz, ngram_tables
 from tabrisk.llm.katz import RESERVE, UNIT, KatzModel, fit_katz, good_turing
 from tabrisk.llm.ngram_tables import distinct_rows, find_rows
+from tabrisk.llm.parcels import Route
 from tests.llm.brute_force import tokens_of
 from tests.llm.corpus import documents, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -139,7 +141,34 @@ def test_trigrams_seen_once_are_kept_by_default(spark, texts):
     assert_same_rows(scored, list(enumerate(expected)))
 
 
+def test_scores_are_the_same_through_relays_and_in_any_number_of_passes(spark, texts, monkeypatch):
+    training, held_out = texts
+    for module in (katz, ngram_tables):
+        monkeypatch.setattr(module, "Route", partial(Route, fan_out=2))
+    docs = documents(spark, enumerate(training)).repartition(4)
+    model = fit_katz(docs, keys_per_shard=3000, passes=2)
+    assert model.ngrams.shards > 2
+
+    plain = PlainKatz(training, 3, 1, model.estimates.unseen_words)
+    of_training = model.score_training_texts(passes=3).select("doc_id", "score")
+    assert_same_rows(of_training, list(enumerate(map(plain.score, training))))
+    of_others = model.score(documents(spark, enumerate(held_out)), passes=2)
+    expected = list(enumerate(map(plain.score, held_out)))
+    assert_same_rows(of_others.select("doc_id", "score"), expected)
+    with pytest.raises(ValueError, match="at least one"):
+        model.score_training_texts(passes=0)
+
+
+def test_a_model_of_single_words_has_no_contexts(spark, texts):
+    training, held_out = texts
+    model = fit_katz(documents(spark, enumerate(training)), order=1, passes=1)
+    plain = PlainKatz(training, 1, 1, model.estimates.unseen_words)
+    scored = model.score(documents(spark, enumerate(held_out)), passes=1)
+    assert_same_rows(scored.select("doc_id", "score"), list(enumerate(map(plain.score, held_out))))
+
+
 def test_empty_tables(spark):
     model = fit_katz(documents(spark, []))
     assert rows_of(model.score(documents(spark, [(1, "a b")]), passes=1)) == [(1, 3, 0, 0.0, 0.0)]
     assert model.score(documents(spark, []), passes=1).isEmpty()
+    assert model.score_training_texts().isEmpty()
