@@ -329,7 +329,7 @@ def _masses(
     scratch: Scratch,
     waves: int,
 ) -> list[DataFrame]:
-    """Waves of rows that hold ``kept`` and ``covered`` for the entries of each shard of contexts."""
+    """Waves of rows that hold ``kept`` and ``covered`` for each shard of contexts."""
     route = Route(shards)
 
     def send_masses(shard: int, arrived: pa.Table) -> pa.RecordBatch:
