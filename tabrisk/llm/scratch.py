@@ -1,97 +1,5 @@
-"""Tables in shared storage between the steps of an operator.
+"""The working tables of the corpus operators; see :mod:`tabrisk.runtime.scratch`."""
 
-A written table outlives any executor, so the shuffle files behind it are of no further use. They
-are released at once, and an operator needs the disk space of its largest step only.
-"""
+from tabrisk.runtime.scratch import Scratch, lasting_table, releasing_shuffles, write_table
 
-from __future__ import annotations
-
-import threading
-from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from typing import Self
-
-from pyspark.sql import DataFrame, SparkSession
-
-from tabrisk.runtime import storage
-
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-# A row may hold megabytes, so row groups are kept small and their size is checked from the start.
-_PARQUET_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": 1,
-    "parquet.block.size": 8 << 20,
-    "parquet.page.size.row.check.min": 1,
-    "parquet.page.size.row.check.max": 100,
-}
-
-_counting_writes = threading.Lock()
-_open_writes: Counter[SparkSession] = Counter()
-_former_settings: dict[SparkSession, str] = {}
-
-
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have the session drop each query's shuffle files as soon as the query ends.
-
-    Spark offers this per session only. Blocks may overlap in any order, also from several threads:
-    the first one sets it, and the last one to end restores what the user had chosen.
-    """
-    with _counting_writes:
-        if not _open_writes[spark]:
-            _former_settings[spark] = spark.conf.get(_RELEASE_SHUFFLES)
-            spark.conf.set(_RELEASE_SHUFFLES, "true")
-        _open_writes[spark] += 1
-    try:
-        yield
-    finally:
-        with _counting_writes:
-            _open_writes[spark] -= 1
-            if not _open_writes[spark]:
-                del _open_writes[spark]
-                spark.conf.set(_RELEASE_SHUFFLES, _former_settings.pop(spark))
-
-
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as a new Parquet table and return that table."""
-    with releasing_shuffles(df.sparkSession):
-        df.write.options(**_PARQUET_OPTIONS).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def lasting_table(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into a table that stays until the application ends."""
-    return write_table(df, storage.scratch_folder(df.sparkSession, purpose))
-
-
-class Scratch:
-    """A new folder of working tables, which is removed when its ``with`` block ends."""
-
-    def __init__(self, spark: SparkSession, purpose: str):
-        self._spark = spark
-        self._folder = storage.new_folder(spark, purpose)
-        self._tables = 0
-
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *failure) -> None:
-        storage.remove_own(self._spark, self._folder)
-
-    def table(self, df: DataFrame, purpose: str) -> DataFrame:
-        """Compute ``df`` once into a table of this folder."""
-        return write_table(df, self._new_path(purpose))
-
-    def in_waves(self, waves: Iterable[DataFrame], purpose: str) -> DataFrame:
-        """The rows of one or more frames, each computed after the shuffles of the last are gone."""
-        paths = []
-        for wave in waves:
-            paths.append(self._new_path(purpose))
-            schema = write_table(wave, paths[-1]).schema
-        return self._spark.read.schema(schema).parquet(*paths)
-
-    def _new_path(self, purpose: str) -> str:
-        self._tables += 1
-        return storage.child(self._folder, f"{self._tables}-{purpose}")
+__all__ = ["Scratch", "lasting_table", "releasing_shuffles", "write_table"]

@@ -134,3 +134,10 @@ def svm_lower_bound(features, labels, weights) -> float:
         duals[[up, down]] += step, -step
         slope += step * direction
     return float(signs @ duals - slope @ slope / 2)
+
+
+def shuffle_files(spark) -> set[str]:
+    """The shuffle data that a local session has on disk."""
+    disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders = (Path(folder.getPath()) for folder in disks.localDirs())
+    return {file.name for folder in folders for file in folder.glob("*/shuffle_*.data")}

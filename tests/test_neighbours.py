@@ -1,8 +1,11 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from tabrisk.operators.neighbours import APPROXIMATE, EXACT, NeighbourSearch
-from tests.support import brute_force_neighbours, examples_from
+from tabrisk.runtime import scratch, storage
+from tests.support import brute_force_neighbours, examples_from, shuffle_files
 
 
 def search(spark, features, count, method=EXACT):
@@ -111,3 +114,17 @@ def test_neighbours_of_each_label_serve_any_choice_of_labels(spark):
     for row in (row for row in found if row.row_id in expected):
         others = [(other.distance, other.row_id) for other in row.neighbours if other.label != 2]
         assert others[:3] == expected[row.row_id] and len(row.neighbours) == 12
+
+
+def test_waves_change_no_neighbour_and_leave_no_working_files(spark, monkeypatch):
+    points, written = np.random.default_rng(8).normal(size=(1500, 12)), []
+    lean = NeighbourSearch(probes=5, cell_rows=32)
+    lean = replace(lean, descent=replace(lean.descent, max_rounds=1))
+    write, before = scratch.write_table, shuffle_files(spark)
+    monkeypatch.setattr(scratch, "write_table", lambda *own: written.append(own) or write(*own))
+    at_once, steps = search(spark, points, 5, lean)[0], len(written)
+    assert search(spark, points, 5, replace(lean, wave_visits=1))[0] == at_once
+    assert len(written) > 2 * steps + 2
+    assert shuffle_files(spark) <= before
+    left = storage.list_names(spark, storage.shared_folder(spark))
+    assert not [name for name in left if name.startswith("neighbours-")]
