@@ -253,3 +253,14 @@ def test_calibration_matches_a_newton_solve_and_skips_what_it_cannot_fit(spark):
 def test_training_needs_both_classes(spark):
     with pytest.raises(ValueError, match="class 1 is empty"):
         TrainingSet.of(examples_from(spark, range(5), [0] * 5))
+
+
+def test_the_kernel_svm_stores_no_description_and_fits_as_if_it_did(training, monkeypatch):
+    learner = KernelSvm(landmarks=24, class_weight="balanced")
+    mapping = learner.mapping(training.rows, training.width)
+    described = training.rows.withColumn("features", mapping.description())
+    stored = TrainingSet.store(described, training.counts, mapping.projection.shape[1])
+    expected = column(LinearSvm().fit(stored).transform(stored.rows), "probability")
+    monkeypatch.delattr(TrainingSet, "store")
+    found = column(learner.fit(training).transform(training.rows), "probability")
+    assert found == pytest.approx(expected, abs=1e-8)
