@@ -264,3 +264,12 @@ def test_the_kernel_svm_stores_no_description_and_fits_as_if_it_did(training, mo
     monkeypatch.delattr(TrainingSet, "store")
     found = column(learner.fit(training).transform(training.rows), "probability")
     assert found == pytest.approx(expected, abs=1e-8)
+
+
+def test_svm_candidates_share_their_passes_and_score_as_their_own_fits(training):
+    learners = [LinearSvm(0.01), LinearSvm(10, "none"), LinearSvm(0.01), LinearSvm(1, (1, 3))]
+    trials, margins = margins_by_member(learners, training)
+    assert trials == 1
+    for learner, shared in zip(learners, margins, strict=True):
+        expected = column(learner.fit_margin(training).transform(training.rows), "margin")
+        assert shared == pytest.approx(expected, abs=1e-12)
