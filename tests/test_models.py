@@ -273,3 +273,17 @@ def test_svm_candidates_share_their_passes_and_score_as_their_own_fits(training)
     for learner, shared in zip(learners, margins, strict=True):
         expected = column(learner.fit_margin(training).transform(training.rows), "margin")
         assert shared == pytest.approx(expected, abs=1e-12)
+
+
+def test_many_logistic_candidates_share_their_passes_and_reach_their_optima(training):
+    strengths = np.geomspace(0.001, 100, 7).tolist()
+    learners = [Logistic(c, penalty) for penalty in ("l2", "l1") for c in strengths]
+    trials, margins = margins_by_member(learners, training)
+    assert trials == 1
+    for c, shared in zip(strengths, margins):
+        *coefficients, intercept = newton_logistic(FEATURES, LABELS, c * WEIGHTS, penalty=1)
+        assert shared == pytest.approx(FEATURES @ coefficients + intercept, abs=1e-4)
+    for learner, shared in zip(learners[7::2], margins[7::2], strict=True):
+        model = replace(learner, tolerance=1e-12).fit(training)
+        expected = FEATURES @ model["coefficients"] + model["intercept"]
+        assert shared == pytest.approx(expected, abs=1e-4)
