@@ -287,3 +287,10 @@ def test_many_logistic_candidates_share_their_passes_and_reach_their_optima(trai
         model = replace(learner, tolerance=1e-12).fit(training)
         expected = FEATURES @ model["coefficients"] + model["intercept"]
         assert shared == pytest.approx(expected, abs=1e-4)
+
+
+def test_the_fits_on_a_training_set_share_one_scan_for_constant_features(training):
+    assert training.extremes is training.extremes
+    assert np.array_equal(training.extremes, [FEATURES.min(axis=0), FEATURES.max(axis=0)])
+    leavers = training.where(F.col("label") == 1)
+    assert np.array_equal(leavers.extremes[0], FEATURES[LABELS == 1].min(axis=0))

@@ -1,10 +1,11 @@
+import time
 from functools import partial
 from types import SimpleNamespace
 
 import pytest
 
 from tabrisk.runtime import storage
-from tabrisk.runtime.concurrency import once, run_together
+from tabrisk.runtime.concurrency import Slots, once, run_together
 
 
 def session_on(master, settings):
@@ -41,3 +42,18 @@ def test_a_failed_step_stops_the_others_and_their_own_steps(spark):
 
     with pytest.raises(ZeroDivisionError):
         run_together(spark, [partial(run_together, spark, [endless] * 30), lambda: 1 / 0])
+
+
+@pytest.mark.parametrize(("share", "side_by_side"), [(0.01, 4), (0.5, 2), (3, 1)])
+def test_the_larger_the_steps_the_fewer_run_side_by_side(spark, share, side_by_side):
+    slots, running = Slots(4), []
+
+    def step():
+        with slots.taking(share):
+            running.append(share)
+            time.sleep(0.3)
+            seen = len(running)
+            running.pop()
+        return seen
+
+    assert max(run_together(spark, [step] * 5)) <= side_by_side
