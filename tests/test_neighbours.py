@@ -128,3 +128,9 @@ def test_waves_change_no_neighbour_and_leave_no_working_files(spark, monkeypatch
     assert shuffle_files(spark) <= before
     left = storage.list_names(spark, storage.shared_folder(spark))
     assert not [name for name in left if name.startswith("neighbours-")]
+
+
+def test_the_exact_search_in_waves_matches_brute_force(spark):
+    in_waves, before = NeighbourSearch(True, cell_rows=40, wave_visits=1), shuffle_files(spark)
+    found, expected = search(spark, np.random.default_rng(9).normal(size=(800, 20)), 3, in_waves)
+    assert found == expected and shuffle_files(spark) <= before
