@@ -134,3 +134,21 @@ def test_the_exact_search_in_waves_matches_brute_force(spark):
     in_waves, before = NeighbourSearch(True, cell_rows=40, wave_visits=1), shuffle_files(spark)
     found, expected = search(spark, np.random.default_rng(9).normal(size=(800, 20)), 3, in_waves)
     assert found == expected and shuffle_files(spark) <= before
+
+
+@pytest.mark.parametrize("per_label", [False, True])
+def test_the_usual_search_reaches_its_recall_without_further_rounds(spark, per_label):
+    points, labels = np.random.default_rng(10).normal(size=(4000, 16)), np.arange(4000) % 3
+    points[3000:] = points[3000]
+    lean = replace(APPROXIMATE, probes=2, cell_rows=64, fan_out=8)
+    graph = lean.graph(examples_from(spark, points, labels), 5, per_label=per_label)
+    (only,) = graph.rounds
+    assert only.recall >= lean.descent.recall and only.comparisons < 2000
+    assert graph.neighbours.where(f"size(neighbours) = {15 if per_label else 5}").count() == 4000
+    assert recall_of(graph.neighbours, points, labels != 2 if per_label else None) > 0.96
+
+
+def test_a_search_does_not_widen_where_its_nearest_cells_suffice(spark):
+    points, lean = np.random.default_rng(11).normal(size=(2000, 8)), NeighbourSearch(cell_rows=64)
+    found, expected = search(spark, points, 5, replace(lean, widens=True))
+    assert expected != found == search(spark, points, 5, lean)[0]
