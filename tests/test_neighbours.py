@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tabrisk.operators.neighbours import APPROXIMATE, EXACT, NeighbourSearch
+from tabrisk.operators.shards import LINK, TALLY, Shards, unpack
 from tabrisk.runtime import scratch, storage
 from tests.support import brute_force_neighbours, examples_from, shuffle_files
 
@@ -152,3 +153,17 @@ def test_a_search_does_not_widen_where_its_nearest_cells_suffice(spark):
     points, lean = np.random.default_rng(11).normal(size=(2000, 8)), NeighbourSearch(cell_rows=64)
     found, expected = search(spark, points, 5, replace(lean, widens=True))
     assert expected != found == search(spark, points, 5, lean)[0]
+
+
+def test_a_visit_to_several_cells_sends_home_one_list(spark, monkeypatch):
+    merged, sent = Shards.merged, []
+
+    def counting(shards, waves, found, quota):
+        parcels = found(waves[0]).toArrow()
+        sent.append((len(unpack(parcels, "link", LINK)), len(unpack(parcels, "tally", TALLY))))
+        return merged(shards, waves, found, quota)
+
+    monkeypatch.setattr(Shards, "merged", counting)
+    points = np.random.default_rng(12).normal(size=(1000, 4))
+    search(spark, points, 3, replace(APPROXIMATE, cell_rows=64))
+    assert sent and all(0 < links <= 3 * visits for links, visits in sent)
