@@ -1,8 +1,11 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tabrisk.functions.centres import Centres
 from tabrisk.operators.neighbours import APPROXIMATE, EXACT, NeighbourSearch
 from tabrisk.operators.shards import LINK, TALLY, Shards, unpack
 from tabrisk.runtime import scratch, storage
@@ -167,3 +170,33 @@ def test_a_visit_to_several_cells_sends_home_one_list(spark, monkeypatch):
     points = np.random.default_rng(12).normal(size=(1000, 4))
     search(spark, points, 3, replace(APPROXIMATE, cell_rows=64))
     assert sent and all(0 < links <= 3 * visits for links, visits in sent)
+
+
+def test_a_search_hands_long_rows_to_python_a_few_at_a_time(spark, monkeypatch):
+    def largest_batch():
+        def sizes(batches):
+            return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+        long_rows = spark.range(0, 24, 1, 1).selectExpr("repeat(string(id % 10), 1000000)")
+        return max(size for (size,) in long_rows.mapInArrow(sizes, "size long").collect())
+
+    placed, seen = Shards.placed, []
+    monkeypatch.setattr(Shards, "placed", lambda *own: seen.append(largest_batch()) or placed(*own))
+    search(spark, awkward_points(200), 3, replace(EXACT, cell_rows=64))
+    assert seen[0] < 4e6 and largest_batch() > 2e7
+
+
+def peak_bytes(step, *arguments):
+    tracemalloc.start()
+    try:
+        step(*arguments)
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_rows_choose_their_cells_in_little_memory():
+    points = np.random.default_rng(13).normal(size=(8192, 10))
+    centres = Centres([{0: points[:512]}])
+    assert peak_bytes(centres.in_reach, points, np.full(8192, 0.1)) < 10e6
+    assert peak_bytes(centres.nearest, points, 3) < 10e6
