@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 
 from tabrisk.functions.centres import Centres
-from tabrisk.operators.neighbours import APPROXIMATE, EXACT, NeighbourSearch
-from tabrisk.operators.shards import LINK, TALLY, Shards, unpack
+from tabrisk.operators.neighbours import APPROXIMATE, EXACT, NeighbourSearch, _search_blocks
+from tabrisk.operators.shards import LINK, TALLY, Quota, Shards, records, unpack
 from tabrisk.runtime import scratch, storage
 from tests.support import brute_force_neighbours, examples_from, shuffle_files
 
@@ -200,3 +200,14 @@ def test_rows_choose_their_cells_in_little_memory():
     centres = Centres([{0: points[:512]}])
     assert peak_bytes(centres.in_reach, points, np.full(8192, 0.1)) < 10e6
     assert peak_bytes(centres.nearest, points, 3) < 10e6
+
+
+def test_a_task_makes_no_whole_copy_of_its_visitors():
+    points = np.random.default_rng(14).normal(size=(100_000, 40))
+    common = [("row_id", "i8"), ("point", "f8", (40,)), ("block", "i4")]
+    visit = np.dtype([*common, ("cells", "i8"), ("radius", "f8")])
+    member = np.dtype([*common, ("cell", "i4"), ("label", "i4")])
+    visits = records(visit, 100_000, row_id=range(100_000), point=points, cells=1, radius=5)
+    members = records(member, 200, row_id=range(200), point=points[:200])
+    used = peak_bytes(_search_blocks, visits, members, np.array([1]), Quota(5, False, 5))
+    assert used < visits.nbytes / 2
