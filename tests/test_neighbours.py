@@ -211,3 +211,12 @@ def test_a_task_makes_no_whole_copy_of_its_visitors():
     members = records(member, 200, row_id=range(200), point=points[:200])
     used = peak_bytes(_search_blocks, visits, members, np.array([1]), Quota(5, False, 5))
     assert used < visits.nbytes / 2
+
+
+def test_cells_that_lie_together_share_a_region():
+    points, clump = np.random.default_rng(15).normal(size=(24, 3)), np.arange(24) % 3
+    points[:, 2] += 100 * clump
+    regions = Centres([{0: points}]).regions(8)
+    assert len(set(zip(regions, clump))) == len(set(regions)) == 3
+    with_one_cut_again = Centres([{0: points}, {1: points[:2]}]).regions(8)
+    assert sorted(np.bincount(with_one_cut_again)) == [2, 7, 8, 8]
