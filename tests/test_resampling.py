@@ -93,3 +93,10 @@ def test_no_synthetic_row_descends_from_a_held_out_row(spark):
         assert set(made.row_id) | set(made.neighbour_id) <= parents
         assert set(made.side) == {"train"} and train.attrition.mean() == 0.5
         assert (~fold.synthetic).sum() == (sets.side == "test").sum()
+
+
+def test_cleaning_stores_the_features_only_once(examples, monkeypatch):
+    settled, stored = resampling.settled, []
+    monkeypatch.setattr(resampling, "settled", lambda df: stored.extend(df.columns) or settled(df))
+    rows, counts = resampling.rebalance(examples, COUNTS, "smote_enn")
+    assert rows.count() == counts.total and stored.count("features") == 1
