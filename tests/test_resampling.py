@@ -3,10 +3,12 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tabrisk.models.learner import TrainingSet
 from tabrisk.operators import resampling
 from tabrisk.operators.examples import ClassCounts
 from tabrisk.operators.resampling import ResamplingError
 from tabrisk.queries import sampling
+from tabrisk.runtime import storage
 from tests.support import brute_force_neighbours, data_folder, examples_from, rows_of
 
 COUNTS = ClassCounts(330, 50)
@@ -100,3 +102,12 @@ def test_cleaning_stores_the_features_only_once(examples, monkeypatch):
     monkeypatch.setattr(resampling, "settled", lambda df: stored.extend(df.columns) or settled(df))
     rows, counts = resampling.rebalance(examples, COUNTS, "smote_enn")
     assert rows.count() == counts.total and stored.count("features") == 1
+
+
+def test_a_training_set_leaves_no_oversampled_copy_behind(spark, examples, monkeypatch):
+    expected = rows_of(resampling.rebalance(examples, COUNTS, "smote_enn").rows)
+    checkpoint, kept = storage.checkpoint, []
+    monkeypatch.setattr(storage, "checkpoint", lambda df: kept.extend(df.columns) or checkpoint(df))
+    assert rows_of(TrainingSet.of(examples, "smote_enn").rows) == expected
+    left = storage.list_names(spark, storage.shared_folder(spark))
+    assert kept.count("features") == 1 and not [own for own in left if own.startswith("resampling")]
