@@ -1,9 +1,14 @@
 import pytest
 
+from tabrisk.models.families import Recipe
+from tabrisk.models.linear import Logistic
 from tabrisk.operators.neighbours import NeighbourSearch
 from tabrisk.operators.resampling import SMOTE_NEIGHBOURS
+from tabrisk.plans.comparison import train_and_compare
 from tabrisk.plans.validation import compare_samplers
 
+RECIPES = {sampler: Recipe(Logistic(), sampler) for sampler in ("smote", "smote_enn")}
+
 
 @pytest.fixture
 def searches(monkeypatch):
@@ -21,3 +26,8 @@ def searches(monkeypatch):
 def test_compared_samplers_search_the_minority_once(planted, outputs, searches):
     compared = compare_samplers(planted, outputs, samplers=["smote", "smote_enn"], folds=2)
     assert compared.where("auc > 0.8").count() == 2 and searches.count(SMOTE_NEIGHBOURS) == 1
+
+
+def test_compared_recipes_search_the_minority_once(planted, outputs, searches):
+    compared = train_and_compare(planted, outputs, RECIPES, folds=None)
+    assert compared.where("auc > 0.8").count() == 2 and searches.count(SMOTE_NEIGHBOURS) == 1
