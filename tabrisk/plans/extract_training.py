@@ -20,6 +20,7 @@ from tabrisk.models.bundle import Bundle
 from tabrisk.models.families import Recipe
 from tabrisk.models.stacking import side_by_side
 from tabrisk.operators.encoding import IndicatorEncoder
+from tabrisk.operators.resampling import neighbours_in_class
 from tabrisk.plans.cohort import Cohort
 from tabrisk.plans.comparison import COMPARED
 from tabrisk.plans.ingestion import current_records
@@ -56,7 +57,8 @@ def train_from_extracts(
     encoded = replace(cohort, rows=encoder.transform(cohort.rows), features=features)
     preparation = encoded.fit_preparation()
     examples = encoded.examples(preparation)
-    training = once(partial(resampled_if_possible, examples, cohort.train_counts))
+    known = neighbours_in_class(examples, cohort.train_counts)
+    training = once(partial(resampled_if_possible, examples, cohort.train_counts, known=known))
 
     def trained(name: str, recipe: Recipe) -> Transformer:
         classifier = recipe.learner.fit(training(recipe.sampler, outputs, seed))

@@ -5,7 +5,9 @@ from tabrisk.models.linear import Logistic
 from tabrisk.operators.neighbours import NeighbourSearch
 from tabrisk.operators.resampling import SMOTE_NEIGHBOURS
 from tabrisk.plans.comparison import train_and_compare
+from tabrisk.plans.extract_training import train_from_extracts
 from tabrisk.plans.validation import compare_samplers
+from tabrisk.schema import Roles
 
 RECIPES = {sampler: Recipe(Logistic(), sampler) for sampler in ("smote", "smote_enn")}
 
@@ -31,3 +33,18 @@ def test_compared_samplers_search_the_minority_once(planted, outputs, searches):
 def test_compared_recipes_search_the_minority_once(planted, outputs, searches):
     compared = train_and_compare(planted, outputs, RECIPES, folds=None)
     assert compared.where("auc > 0.8").count() == 2 and searches.count(SMOTE_NEIGHBOURS) == 1
+
+
+def test_training_from_extracts_searches_the_minority_once(planted, outputs, searches, tmp_path):
+    # These staff records are made up for the test.
+    records = planted.where("row_id > 4").selectExpr(
+        "row_id as employee_id",
+        "pay",
+        "hours",
+        "if(noise > 0, 'north', 'south') as site",
+        "if(attrition = 1, 'Yes', 'No') as attrition",
+    )
+    folder, roles = str(tmp_path / "extracts"), Roles(sensitive=(), constant=(), ordinal=())
+    records.write.csv(folder, header=True)
+    scores = train_from_extracts(folder, outputs, RECIPES, records.schema, roles)
+    assert scores.count() == 596 and searches.count(SMOTE_NEIGHBOURS) == 1
