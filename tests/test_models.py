@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tabrisk.models import passes
 from tabrisk.models.calibration import calibrate, fit_sigmoids
 from tabrisk.models.kernel import KernelSvm
 from tabrisk.models.learner import FIT_TASKS_SETTING, Fold, Learner, TrainingSet
@@ -294,3 +295,18 @@ def test_the_fits_on_a_training_set_share_one_scan_for_constant_features(trainin
     assert np.array_equal(training.extremes, [FEATURES.min(axis=0), FEATURES.max(axis=0)])
     leavers = training.where(F.col("label") == 1)
     assert np.array_equal(leavers.extremes[0], FEATURES[LABELS == 1].min(axis=0))
+
+
+def test_a_pass_hands_its_blocks_to_python_a_few_at_a_time(spark, monkeypatch):
+    def largest_batch(batches, **requests):
+        size = np.float64(max(batch.nbytes for batch in batches))
+        yield pa.record_batch({"problem": [0], "start": [0], "amounts": [size.tobytes()]})
+
+    def one_pass():
+        return (yield None)
+
+    monkeypatch.setattr(passes, "_sums", largest_batch)
+    columns = "array_repeat(double(id), 40) as features", "0 as label", "0 as fold"
+    rows = spark.range(0, 60_000, 1, 1).selectExpr(*columns)
+    ((size,),) = passes.solve_together(rows, [passes.Problem(one_pass(), [1, 1])])
+    assert size < 4e6
