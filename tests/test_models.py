@@ -17,6 +17,7 @@ from tabrisk.models.learner import FIT_TASKS_SETTING, Fold, Learner, TrainingSet
 from tabrisk.models.linear import LinearSvm, Logistic
 from tabrisk.models.nystrom import Kernel, Nystrom
 from tabrisk.models.trees import BoostedTrees, RandomForest
+from tabrisk.runtime.concurrency import Slots
 from tests.support import examples_from, newton_logistic, svm_lower_bound
 
 RANDOM = np.random.default_rng(11)
@@ -310,3 +311,11 @@ def test_a_pass_hands_its_blocks_to_python_a_few_at_a_time(spark, monkeypatch):
     rows = spark.range(0, 60_000, 1, 1).selectExpr(*columns)
     ((size,),) = passes.solve_together(rows, [passes.Problem(one_pass(), [1, 1])])
     assert size < 4e6
+
+
+def test_a_tree_fit_waits_for_the_room_that_its_trees_take(training, monkeypatch):
+    taking, shares = Slots.taking, []
+    monkeypatch.setattr(Slots, "taking", lambda *own: shares.append(own[1]) or taking(*own))
+    for learner in (Logistic(), BoostedTrees(1, 1), RandomForest(50, 1), RandomForest(50, 8)):
+        learner.fit(training)
+    assert len(shares) == 4 and (np.diff(shares) > 0).all()
