@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from tabrisk.models import passes
 from tabrisk.models.calibration import calibrate, fit_sigmoids
+from tabrisk.models.families import GRIDS
 from tabrisk.models.kernel import KernelSvm
 from tabrisk.models.learner import FIT_TASKS_SETTING, Fold, Learner, TrainingSet
 from tabrisk.models.linear import LinearSvm, Logistic
 from tabrisk.models.nystrom import Kernel, Nystrom
+from tabrisk.models.search import candidates_from
 from tabrisk.models.trees import BoostedTrees, RandomForest
 from tabrisk.runtime.concurrency import Slots
 from tests.support import examples_from, newton_logistic, svm_lower_bound
@@ -291,6 +293,19 @@ def test_many_logistic_candidates_share_their_passes_and_reach_their_optima(trai
         assert shared == pytest.approx(expected, abs=1e-4)
 
 
+def test_the_full_logistic_grid_takes_a_few_passes_for_all_its_optima(spark, monkeypatch):
+    labels = (FEATURES[:, 0] + np.random.default_rng(1).normal(size=400)).argsort().argsort() // 200
+    evened = TrainingSet.of(examples_from(spark, FEATURES, labels))
+    learners = [Logistic(**settings) for settings in candidates_from(GRIDS["full"]["logistic"])]
+    totals, made = passes._totals, []
+    monkeypatch.setattr(passes, "_totals", lambda *own: made.append(1) or totals(*own))
+    trials, margins = margins_by_member(learners, evened)
+    assert trials == 1 and 0 < len(made) <= 10
+    for learner, shared in zip(learners, margins, strict=True):
+        *slopes, intercept = newton_logistic(FEATURES, labels, np.full(400, learner.c), penalty=1)
+        assert shared == pytest.approx(FEATURES @ slopes + intercept, abs=1e-4)
+
+
 def test_the_fits_on_a_training_set_share_one_scan_for_constant_features(training):
     assert training.extremes is training.extremes
     assert np.array_equal(training.extremes, [FEATURES.min(axis=0), FEATURES.max(axis=0)])
