@@ -5,7 +5,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tabrisk.functions.boxes import cuts_of, in_boxes, near_boxes
 from tabrisk.functions.centres import Centres
+from tabrisk.operators import neighbours, sweep
 from tabrisk.operators.neighbours import APPROXIMATE, EXACT, NeighbourSearch, _search_blocks
 from tabrisk.operators.shards import LINK, TALLY, Quota, Shards, records, unpack
 from tabrisk.runtime import scratch, storage
@@ -140,6 +142,47 @@ def test_the_exact_search_in_waves_matches_brute_force(spark):
     assert found == expected and shuffle_files(spark) <= before
 
 
+def test_the_exact_search_moves_no_row_once_for_each_cell_in_reach(spark, monkeypatch):
+    deliver, moved = neighbours.deliver, []
+
+    def counting(parcels, *rest):
+        moved.extend(int.from_bytes(own[:4]) for own in parcels.toArrow()["records"].to_pylist())
+        return deliver(parcels, *rest)
+
+    for module in (neighbours, sweep):
+        monkeypatch.setattr(module, "deliver", counting)
+    points = np.random.default_rng(16).normal(size=(600, 30))
+    found, expected = search(spark, points, 3, NeighbourSearch(True, cell_rows=10, wave_visits=1))
+    assert found == expected and sum(moved) == 3 * len(points)
+
+
+def test_the_exact_search_finds_labels_that_a_row_s_own_cell_lacks(spark):
+    points = awkward_points(500)
+    labels = (points[:, 0] > 0.5).astype(int) + (points[:, 1] > 1.5)
+    examples = examples_from(spark, points, labels)
+    found = NeighbourSearch(True, cell_rows=30).nearest(examples, 3, per_label=True)
+    assert dict(found.collect()) == dict(EXACT.nearest(examples, 3, per_label=True).collect())
+
+
+def test_a_slab_serves_rows_without_a_radius_in_little_memory():
+    points, ids = np.random.default_rng(17).integers(0, 4, (3000, 6)).astype(float), np.arange(3000)
+    layout = np.dtype([("row_id", "i8"), ("label", "i4"), ("cell", "i4"), ("point", "f8", (6,))])
+    rows = records(layout, 3000, row_id=ids, cell=ids, point=points)
+    slab, asked = sweep.Slab(rows, ids), (rows, np.full(3000, np.inf), 3)
+    found = slab.links(*asked)[["distance", "row_id"]].reshape(-1, 3).tolist()
+    assert dict(enumerate(found)) == brute_force_neighbours(points, ids, 3)
+    assert peak_bytes(slab.links, *asked) < 60e6
+
+
+def test_boxes_rule_out_most_pairs_and_none_within_the_radius():
+    points = np.random.default_rng(18).normal(size=(1500, 8)).round()
+    cuts, extremes = cuts_of(points, 16), (points.min(axis=0), points.max(axis=0))
+    met, visitors = np.zeros((1500, 1500), bool), near_boxes(cuts, extremes, points, np.ones(1500))
+    for near, inside in zip(visitors, in_boxes(cuts, points), strict=True):
+        met[np.ix_(near, inside)] = True
+    assert met[np.linalg.norm(points[:, None] - points, axis=2) <= 1].all() and met.mean() < 0.1
+
+
 @pytest.mark.parametrize("per_label", [False, True])
 def test_the_usual_search_reaches_its_recall_without_further_rounds(spark, per_label):
     points, labels = np.random.default_rng(10).normal(size=(4000, 16)), np.arange(4000) % 3
