@@ -204,6 +204,43 @@ def test_forest_candidates_score_as_the_models_that_would_be_kept(training):
         assert found.margin[found.member == member].to_numpy() == pytest.approx(expected)
 
 
+@pytest.fixture
+def grouped_fits(spark, monkeypatch):
+    """The tasks, rows and model of every fit, where 2,000 leaves and six tasks count as many."""
+    fit, fits = TrainingSet.fit, []
+
+    def noted(training, *arguments):
+        model, vectors = fit(training, *arguments), training.vectors
+        fits.append((vectors.rdd.getNumPartitions(), vectors.count(), model))
+        return model
+
+    monkeypatch.setattr(TrainingSet, "fit", noted)
+    monkeypatch.setattr("tabrisk.models.trees._LEAVES_PER_GROUP", 2_000, raising=False)
+    spark.conf.set(FIT_TASKS_SETTING, "6")
+    yield fits
+    spark.conf.unset(FIT_TASKS_SETTING)
+
+
+def test_large_candidates_are_grown_in_groups_and_every_tree_votes(spark, grouped_fits):
+    training = TrainingSet.of(examples_from(spark, FEATURES, LABELS))
+    learners = [RandomForest(trees, None, min_split=9) for trees in (7, 13, 5, 2)]
+    _, margins = margins_by_member(learners, training)
+    assert [fit[:2] for fit in grouped_fits] == [(2, 400)] * 3
+    by_seed = {model.getSeed(): model for *_, model in grouped_fits}
+    trees = [tree for group in learners[1].groups(training) for tree in by_seed[group.seed].trees]
+    probability = vector_to_array("probability")[1]
+    votes = np.array([column(tree.transform(training.vectors), probability) for tree in trees])
+    assert len(votes) == len(np.unique(votes, axis=0)) == 13
+    for learner, staged in zip(learners, margins, strict=True):
+        assert staged == pytest.approx(votes[: learner.trees].mean(axis=0) - 0.5, abs=1e-12)
+
+
+def test_a_forest_of_few_leaves_is_one_fit_in_all_tasks(spark, grouped_fits):
+    training = TrainingSet.of(examples_from(spark, FEATURES, LABELS))
+    margins_by_member([RandomForest(13, max_depth=3)], training)
+    assert [(*fit, model.getSeed()) for *fit, model in grouped_fits] == [(6, 400, 42)]
+
+
 def test_a_forest_scores_in_a_session_that_has_observed_a_query(spark, training):
     spark.range(3).observe(Observation(), F.count("*").alias("rows")).collect()
     scored = RandomForest(trees=2, max_depth=2).fit(training).transform(training.rows)
