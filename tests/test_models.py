@@ -5,6 +5,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Observation
@@ -235,6 +236,17 @@ def test_large_candidates_are_grown_in_groups_and_every_tree_votes(spark, groupe
         assert staged == pytest.approx(votes[: learner.trees].mean(axis=0) - 0.5, abs=1e-12)
 
 
+def test_a_large_forest_is_kept_whole_and_reloads_as_it_was_tried(spark, grouped_fits, tmp_path):
+    training = TrainingSet.of(examples_from(spark, FEATURES, LABELS))
+    learner = RandomForest(13, None, min_split=9)
+    learner.fit(training).save(str(tmp_path / "forest"))
+    assert [fit[:2] for fit in grouped_fits] == [(2, 400)] * 3
+    loaded = PipelineModel.load(str(tmp_path / "forest"))
+    assert (loaded.stages[1].getNumTrees, loaded.stages[1].getSeed()) == (13, learner.seed)
+    _, (tried,) = margins_by_member([learner], training)
+    assert column(loaded.transform(training.rows), "margin") == pytest.approx(tried, abs=1e-12)
+
+
 def test_a_forest_of_few_leaves_is_one_fit_in_all_tasks(spark, grouped_fits):
     training = TrainingSet.of(examples_from(spark, FEATURES, LABELS))
     margins_by_member([RandomForest(13, max_depth=3)], training)
